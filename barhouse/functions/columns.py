@@ -1,0 +1,30 @@
+"""Short ways to name SQL expressions as columns."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Each expression under its keyword, for `select` and `agg`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """`frame` with each expression added as a column, or replacing the column of that name."""
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def struct_of(columns: Iterable[str]) -> str:
+    """The columns as one value. Structs compare from left to right, nulls least and equal to each other."""
+    return f"struct({', '.join(columns)})"
+
+
+def date_literal(day: date | None) -> str:
+    return f"DATE'{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
+
+
+def date_array(days: Iterable[date]) -> str:
+    return f"CAST(array({', '.join(map(date_literal, days))}) AS ARRAY<DATE>)"
