@@ -39,13 +39,18 @@ def load_landing_folder(warehouse: Warehouse, landing_dir: str, run_date: date |
     _refresh(warehouse, typed_file_records(read_combined_files(warehouse.spark, landing_dir, run_date)), run_date)
 
 
-def load_landed_run(warehouse: Warehouse, run_date: date, allow_empty: bool = False) -> None:
-    """Load a run from the JSON Lines that `ingest` landed in this warehouse."""
-    as_text = replace(LANDED_COMBINED, columns=f"{RECORD_TEXT_COLUMNS}, run_date DATE")
-    landed = warehouse.table(as_text).read([run_date])
-    if not allow_empty and landed.isEmpty():
-        raise FileNotFoundError(f"No combined file was landed for {run_date}.")
-    records = landed.select("run_date", *named(object_key="input_file_name()", record=struct_of(RECORD_FIELDS)))
+def load_landed_run(warehouse: Warehouse, run_date: date | None = None, allow_empty: bool = False) -> None:
+    """Load a run, by default the latest, from the JSON Lines that `ingest` landed in this warehouse.
+
+    With `allow_empty`, a given run that landed no bars empties the table instead of failing.
+    """
+    landed = warehouse.table(replace(LANDED_COMBINED, columns=f"{RECORD_TEXT_COLUMNS}, run_date DATE"))
+    days = [date.fromisoformat(day) for day in landed.partitions()]
+    run_date = run_date or max(days, default=None)
+    if run_date is None or not (allow_empty or run_date in days):
+        raise FileNotFoundError(f"No combined file was landed for {run_date or 'any run'}.")
+    fields = named(object_key="input_file_name()", record=struct_of(RECORD_FIELDS))
+    records = landed.read([run_date]).select("run_date", *fields)
     typed = derive(type_records(records), detail=f"IF({REJECTED}, to_json(record), NULL)")
     _refresh(warehouse, typed.drop("record"), run_date)
 

@@ -57,6 +57,10 @@ class Table:
     def notes(self) -> dict:
         return self._contents.load().get("notes", {})
 
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column, as text."""
+        return sorted(folder.rpartition("=")[2] for folder in self._contents.load().get("folders", []))
+
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as of an earlier `version`. A table never written is empty."""
         folders = self._contents.load(version).get("folders", [])
@@ -78,7 +82,7 @@ class Table:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> list | None:
         """Store `combine(stored, rows)` for the partitions that `rows` touch, and return those."""
         version = self._contents.version()
-        touched = self.partitions_of(rows) if self.spec.partition_by else None
+        touched = self._touched_by(rows) if self.spec.partition_by else None
         self._commit(version, self._write(combine(self.read(touched, version), rows)), touched, notes)
         return touched
 
@@ -86,15 +90,15 @@ class Table:
         """Add `rows`, in place of any stored rows with the same non-null `keys`."""
         self.merge(rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), **notes)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        return sorted(row[0] for row in rows.select(self.spec.partition_by[0]).distinct().collect())
-
     def superseded(self) -> list[str]:
         """Writes that the table no longer uses, for a retention job to remove while no writer runs."""
         in_use = {folder.split("/")[0] for folder in self._contents.load().get("folders", [])}
         writes = Folder(self._spark, self.location).names("write=*")
         return [f"{self.location}/{write}" for write in writes if write not in in_use]
 
+    def _touched_by(self, rows: DataFrame) -> list:
+        return sorted(row[0] for row in rows.select(self.spec.partition_by[0]).distinct().collect())
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid4().hex}"
         path = f"{self.location}/{write}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barhouse.functions.columns import derive
-from barhouse.sources.tables import SCHEMAS, read_table, run_dates, table_path
+from barhouse.sources.tables import SCHEMAS, read_as, read_table, run_dates, table_path
 from barhouse.storage.scratch import scratch_folder
 from barhouse.storage.table import Table, TableSpec
 from barhouse.storage.warehouse import Warehouse
@@ -31,7 +31,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark)
         rows.repartition(batches).write.parquet(folder)
-        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
+        rows = read_as(spark, folder, table)
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
