@@ -1,65 +1,72 @@
 """Figures that go with every bar: returns, bands, averages over calendar spans, and smoothed prices."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import mean_price_of_ticks, price_ratio, ticks
-from barhouse.functions.windows import BY_DATE
+from barhouse.functions.prices import mean_price, price_ratio, ticks
+from barhouse.functions.windows import bar_number, by_date, following, last_rows, previous, so_far, trailing_sum
 from barhouse.models.summary import YEAR_ROWS
-from barhouse.operators.bars import BAR_KEY, CLOSE_RATIO
+from barhouse.operators.bars import BAR_KEY, close_ratio
+from barhouse.operators.spans import Batches, map_in_date_order
 from barhouse.operators.trailing import with_trailing_extremes
 
 CALENDAR_SPANS = {"7_days": 7, "30_days": 30, "52_weeks": 364}
 
+_SMOOTHED_COLUMNS = """symbol STRING, price_date DATE, ema_12 DOUBLE, ema_26 DOUBLE,
+    macd DOUBLE, macd_signal DOUBLE, rsi_14 DOUBLE"""
+
 
 def returns_and_volatility(bars: DataFrame) -> DataFrame:
     """Returns on the previous bar and on the first, and the annualised deviation of the last 30 log returns."""
-    stepped = derive(
-        bars,
-        position=BY_DATE.position(),
-        days_since=f"datediff(price_date, {BY_DATE.previous('price_date')})",
-        ratio=CLOSE_RATIO,
-        growth=price_ratio("close_price", BY_DATE.running("first(close_price)")),
+    stepped = bars.select(
+        *BAR_KEY,
+        bar_number().alias("position"),
+        F.datediff("price_date", previous("price_date")).alias("days_since"),
+        close_ratio().alias("ratio"),
+        price_ratio("close_price", F.first("close_price").over(so_far(by_date()))).alias("growth"),
     )
-    deviation = BY_DATE.trailing("stddev_samp(log_return)", 30)
-    return derive(stepped, daily_return="ratio - 1", log_return="ln(ratio)").selectExpr(
+    deviation = F.stddev_samp("log_return").over(last_rows(by_date(), 30))
+    return stepped.withColumn("log_return", F.ln("ratio")).select(
         *BAR_KEY,
         "days_since",
-        "daily_return",
+        (F.col("ratio") - 1).alias("daily_return"),
         "log_return",
         "growth",
-        f"IF(position > 30, {deviation} * sqrt({YEAR_ROWS}), NULL) AS volatility_30",
+        F.when(F.col("position") > 30, deviation * math.sqrt(YEAR_ROWS)).alias("volatility_30"),
     )
 
 
 def price_bands(bars: DataFrame, span: int = 30, range_span: int = 14) -> DataFrame:
     """From a symbol's `span`-th bar on: bands of two deviations, a volume-weighted price and the true range."""
-    extremes = "high_price, low_price, previous_close"
-    measured = derive(
-        derive(bars, position=BY_DATE.position(), previous_close=BY_DATE.previous("close_price")),
-        close="double(close_price)",
-        true_range=f"""IF(high_price IS NULL OR low_price IS NULL OR previous_close IS NULL, NULL,
-            double(greatest({extremes}) - least({extremes})))""",
-    )
-    rolling = derive(
-        measured,
-        band_middle=BY_DATE.trailing("avg(close)", span),
-        deviation=BY_DATE.trailing("stddev_pop(close)", span),
-        traded=BY_DATE.trailing("sum(close * volume)", span),
-        shares=BY_DATE.trailing("sum(double(volume))", span),
-        avg_true_range=BY_DATE.trailing("avg(true_range)", range_span),
-    )
-    return rolling.where(f"position >= {span}").selectExpr(
+    extremes = ("high_price", "low_price", "previous_close")
+    all_known = F.isnotnull("high_price") & F.isnotnull("low_price") & F.isnotnull("previous_close")
+    measured = bars.withColumns({"position": bar_number(), "previous_close": previous("close_price")}).select(
         *BAR_KEY,
         "close_price",
-        "band_middle",
-        "band_middle + 2 * deviation AS band_upper",
-        "band_middle - 2 * deviation AS band_lower",
-        "traded / shares AS weighted_price",
-        "avg_true_range",
+        "position",
+        F.col("close_price").cast("DOUBLE").alias("close"),
+        F.col("volume").cast("DOUBLE").alias("shares"),
+        F.when(all_known, F.greatest(*extremes) - F.least(*extremes)).cast("DOUBLE").alias("true_range"),
+    )
+
+    recent = last_rows(by_date(), span)
+    rolling = {
+        "band_middle": F.sum("close").over(recent) / span,
+        "deviation": F.stddev_pop("close").over(recent),
+        "weighted_price": F.sum(F.col("close") * F.col("shares")).over(recent) / F.sum("shares").over(recent),
+        "avg_true_range": F.avg("true_range").over(last_rows(by_date(), range_span)),
+    }
+    middle, width = F.col("band_middle"), 2 * F.col("deviation")
+    return (
+        measured.withColumns(rolling)
+        .where(F.col("position") >= span)
+        .withColumns({"band_upper": middle + width, "band_lower": middle - width})
+        .select(*BAR_KEY, "close_price", "band_middle", "band_upper", "band_lower", "weighted_price", "avg_true_range")
     )
 
 
@@ -70,28 +77,21 @@ def calendar_window_summary(bars: DataFrame) -> DataFrame:
     extremes cost the same however long the span is. No span reaches across a gap of a year, so
     longer gaps are shortened to that.
     """
-    year = CALENDAR_SPANS["52_weeks"]
-    gaps = derive(bars, days=f"least(coalesce(datediff({BY_DATE.following('price_date')}, price_date), 1), {year})")
-    prices = {price: f"IF(offset = 0, {price}, NULL)" for price in ("close_price", "high_price", "low_price")}
-    days = derive(gaps, offset="explode(sequence(0, days - 1))").select(
-        "symbol",
-        *named(price_date="price_date + offset", is_bar="int(offset = 0)", **prices),
-        *named(close_ticks=f"IF(offset = 0, {ticks('close_price')}, 0)"),
-    )
-    averaged = ("7_days", "30_days")
-    summed = derive(
-        days,
-        position=BY_DATE.position(),
-        **{f"bars_{name}": f"int({BY_DATE.trailing_sum('is_bar', span)})" for name, span in CALENDAR_SPANS.items()},
-        **{f"ticks_{name}": BY_DATE.trailing_sum("close_ticks", CALENDAR_SPANS[name]) for name in averaged},
-    )
+    year, averaged = CALENDAR_SPANS["52_weeks"], ("7_days", "30_days")
+    days = _on_every_day(bars, longest_gap=year)
+    sums = {f"bars_{name}": trailing_sum(F.col("is_bar"), span).cast("INT") for name, span in CALENDAR_SPANS.items()}
+    sums |= {f"ticks_{name}": trailing_sum(F.col("close_ticks"), CALENDAR_SPANS[name]) for name in averaged}
     ranged = with_trailing_extremes(
-        summed, BY_DATE, year, greatest={"high_52_weeks": "high_price"}, least={"low_52_weeks": "low_price"}
+        days.withColumns({"position": bar_number(), **sums}),
+        ["symbol"],
+        year,
+        greatest={"high_52_weeks": "high_price"},
+        least={"low_52_weeks": "low_price"},
     )
     return ranged.where("is_bar = 1").select(
         *BAR_KEY,
         "close_price",
-        *named(**{f"avg_{name}": mean_price_of_ticks(f"ticks_{name}", f"bars_{name}") for name in averaged}),
+        *(mean_price(F.col(f"ticks_{name}"), F.col(f"bars_{name}")).alias(f"avg_{name}") for name in averaged),
         "high_52_weeks",
         "low_52_weeks",
         *(f"bars_{name}" for name in CALENDAR_SPANS),
@@ -101,32 +101,66 @@ def calendar_window_summary(bars: DataFrame) -> DataFrame:
 def exponential_indicators(bars: DataFrame) -> DataFrame:
     """Exponential averages of 12 and 26 bars, their difference and its signal line, and relative strength.
 
-    Each value depends on the one before, which no window function expresses. Spark hands every
-    symbol's closes, at most one a day, to pandas.
+    Each value depends on the one before, which no window function expresses. The sorted bars stream
+    through pandas, and only the latest smoothed values pass from one batch to the next.
     """
-    closes = bars.selectExpr(*BAR_KEY, f"{ticks('close_price')} AS close_ticks")
-    columns = "symbol STRING, price_date DATE, ema_12 DOUBLE, ema_26 DOUBLE, macd DOUBLE, macd_signal DOUBLE, rsi_14 DOUBLE"
-    return closes.groupBy("symbol").applyInArrow(_smooth_history, columns)
-
-
-def _smooth_history(history: pa.Table) -> pa.Table:
-    def smooth(values: np.ndarray, weight: float) -> np.ndarray:
-        return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
-
-    history = history.sort_by("price_date")
-    close_ticks = history["close_ticks"].to_numpy()
-    fast, slow = smooth(close_ticks / 10_000, 2 / 13), smooth(close_ticks / 10_000, 2 / 27)
-    steps = np.append(np.nan, np.diff(close_ticks))
-    rises, moves = smooth(np.maximum(steps, 0), 1 / 14), smooth(np.abs(steps), 1 / 14)
-    strength = 100 * rises / np.where(moves > 0, moves, np.nan)
-    return pa.table(
-        {
-            "symbol": history["symbol"],
-            "price_date": history["price_date"],
-            "ema_12": fast,
-            "ema_26": slow,
-            "macd": fast - slow,
-            "macd_signal": smooth(fast - slow, 2 / 10),
-            "rsi_14": pa.array(strength, mask=np.isnan(strength)),
-        }
+    closes = bars.select(
+        *BAR_KEY,
+        F.col("close_price").cast("DOUBLE").alias("close"),
+        (F.col("close_price") - previous("close_price")).cast("DOUBLE").alias("step"),
     )
+    return map_in_date_order(closes, _smooth_closes, _SMOOTHED_COLUMNS)
+
+
+def _on_every_day(bars: DataFrame, longest_gap: int) -> DataFrame:
+    """The bars, and after each an empty row for every day until the next, up to `longest_gap` days."""
+    days_to_next = F.coalesce(F.datediff(following("price_date"), "price_date"), F.lit(1))
+    is_bar = F.col("offset") == 0
+    return (
+        bars.withColumn("last_offset", F.least(days_to_next, F.lit(longest_gap)) - 1)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "last_offset")))
+        .select(
+            "symbol",
+            F.date_add("price_date", "offset").alias("price_date"),
+            is_bar.cast("INT").alias("is_bar"),
+            *(F.when(is_bar, F.col(price)).alias(price) for price in ("close_price", "high_price", "low_price")),
+            F.when(is_bar, ticks("close_price")).otherwise(0).alias("close_ticks"),
+        )
+    )
+
+
+class _Smoother:
+    """Exponential smoothing that starts afresh with each symbol, and goes on from one batch to the next."""
+
+    def __init__(self, weight: float):
+        self._weight = weight
+        self._latest = np.nan
+
+    def __call__(self, values: np.ndarray, symbol_no: np.ndarray) -> np.ndarray:
+        """`symbol_no` ascends through a batch, and is 0 for the symbol that the batch before ended with."""
+        continued = pd.Series(np.append(self._latest, values)).groupby(np.append(0, symbol_no))
+        smoothed = continued.ewm(alpha=self._weight, adjust=False).mean().to_numpy()
+        self._latest = smoothed[-1]
+        return smoothed[1:]
+
+
+def _smooth_closes(batches: Batches) -> Batches:
+    fast, slow, signal = _Smoother(2 / 13), _Smoother(2 / 27), _Smoother(2 / 10)
+    rises, moves = _Smoother(1 / 14), _Smoother(1 / 14)
+    for batch in batches:
+        closes, steps = batch["close"].to_numpy(), batch["step"].to_numpy(zero_copy_only=False)
+        # Only a symbol's first bar has no step.
+        symbol_no = np.isnan(steps).cumsum()
+        ema_12, ema_26 = fast(closes, symbol_no), slow(closes, symbol_no)
+        risen, moved = rises(np.maximum(steps, 0), symbol_no), moves(np.abs(steps), symbol_no)
+        yield pa.record_batch(
+            {
+                "symbol": batch["symbol"],
+                "price_date": batch["price_date"],
+                "ema_12": ema_12,
+                "ema_26": ema_26,
+                "macd": ema_12 - ema_26,
+                "macd_signal": signal(ema_12 - ema_26, symbol_no),
+                "rsi_14": pa.array(100 * risen / np.where(moved > 0, moved, np.nan), from_pandas=True),
+            }
+        )

@@ -6,175 +6,175 @@ aggregated or cut to their leaders before the shuffle, or ranked across the clus
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_literal, derive, named
-from barhouse.functions.prices import (
-    FELL,
-    PCT_CHANGE_FROM_POSITIVE_OPEN,
-    ROSE,
-    TRADED_VALUE,
-    WIDE_VOLUME,
-    percentage,
-    price_ratio,
-)
-from barhouse.functions.windows import BY_DATE, NEWEST_FIRST, Series
+from barhouse.functions.prices import fell, percentage, price_ratio, rose, traded_value, whole_quotient, wide_volume
+from barhouse.functions.windows import bar_number, by_date, newest_first, so_far
+from barhouse.models.staging import comparable_pct_change
 from barhouse.models.summary import YEAR_ROWS
+from barhouse.operators.bars import BAR_KEY
 from barhouse.operators.joins import with_group_totals
 from barhouse.operators.large_groups import with_positions
 from barhouse.operators.sessions import session_returns
 from barhouse.operators.trailing import with_moving_averages
 
+RETURN_SPANS_DAYS = (30, 91, 365)
+
 
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     """Each date's biggest gainers, losers and most traded symbols. Ties go to the lesser symbol."""
-    boards = """stack(2,
-        CASE WHEN pct_change > 0 THEN 'gainers' WHEN pct_change < 0 THEN 'losers' END,
-        CAST(abs(pct_change) AS DECIMAL(30,4)),
-        'active', traded_value
-    ) AS (board, score)"""
-    entries = (
-        derive(bars, pct_change=PCT_CHANGE_FROM_POSITIVE_OPEN, traded_value=TRADED_VALUE)
-        .selectExpr("*", boards)
+    change, traded = F.col("pct_change"), F.col("traded_value")
+    side = F.when(change > 0, "gainers").when(change < 0, "losers")
+    entries = [
+        F.struct(side.alias("board"), F.abs(change).cast("DOUBLE").alias("score")),
+        F.struct(F.lit("active").alias("board"), traded.cast("DOUBLE").alias("score")),
+    ]
+    # Doubles sort much faster than wide decimals, which are only needed where two doubles are equal.
+    exact_score = F.when(F.col("board") == "active", traded)
+    board = Window.partitionBy("price_date", "board").orderBy(F.desc("score"), exact_score.desc(), "symbol")
+    return (
+        bars.withColumns({"pct_change": comparable_pct_change(), "traded_value": traded_value()})
+        .select(*BAR_KEY, "close_price", change, traded, F.inline(F.array(*entries)))
         .where("board IS NOT NULL")
-    )
-    ranked = derive(entries, place=Series(("price_date", "board"), ("score DESC", "symbol")).position())
-    return ranked.where(f"place <= {places}").select(
-        "price_date", "board", "place", "symbol", "close_price", "pct_change", "traded_value"
+        .withColumn("place", F.row_number().over(board))
+        .where(F.col("place") <= places)
+        .select("price_date", "board", "place", "symbol", "close_price", change, traded)
     )
 
 
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Per date: advancing and declining symbols and their volume, and the symbols above their 30-bar average."""
-    averaged = with_moving_averages(derive(bars, position=BY_DATE.position()), BY_DATE, moving_avg_30d=30)
+    averaged = with_moving_averages(bars.withColumn("position", bar_number()), by_date(), moving_avg_30d=30)
+    advancers, decliners = F.count_if(rose()), F.count_if(fell())
     days = averaged.groupBy("price_date").agg(
-        *named(
-            advancers=f"count_if({ROSE})",
-            decliners=f"count_if({FELL})",
-            unchanged="count_if((close_price = open_price) IS NOT FALSE)",
-            up_volume=f"sum(IF({ROSE}, {WIDE_VOLUME}, 0))",
-            down_volume=f"sum(IF({FELL}, {WIDE_VOLUME}, 0))",
-            advance_decline_line=f"count_if({ROSE}) - count_if({FELL})",
-            above_avg_30d="count_if(close_price > moving_avg_30d)",
-        )
+        advancers.alias("advancers"),
+        decliners.alias("decliners"),
+        (F.count("*") - advancers - decliners).alias("unchanged"),
+        F.zeroifnull(F.sum(F.when(rose(), wide_volume()))).alias("up_volume"),
+        F.zeroifnull(F.sum(F.when(fell(), wide_volume()))).alias("down_volume"),
+        F.count_if(F.col("close_price") > F.col("moving_avg_30d")).alias("above_avg_30d"),
     )
     # One row a date is left, so the running total needs no partitioning.
-    return derive(days, advance_decline_line=Series((), ("price_date",)).running("sum(advance_decline_line)"))
+    line = F.sum(F.col("advancers") - F.col("decliners")).over(so_far(Window.orderBy("price_date")))
+    return days.select(*days.columns[:-1], line.alias("advance_decline_line"), "above_avg_30d")
 
 
 def performance_rollup(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Symbols, bars, win rate and traded value by sector, year and month, with subtotals and a grand total."""
     sums = {
-        "bars": "count(*)",
-        "up_days": f"count_if({ROSE})",
-        "down_days": f"count_if({FELL})",
-        "traded_value": f"sum({TRADED_VALUE})",
+        "bars": F.count("*"),
+        "up_days": F.count_if(rose()),
+        "down_days": F.count_if(fell()),
+        "traded_value": F.sum(traded_value()),
     }
+    by_month = Window.partitionBy("symbol").orderBy("price_year", "price_month")
     months = (
         bars.repartition("symbol")
-        .groupBy("symbol", *named(price_year="year(price_date)", price_month="month(price_date)"))
-        .agg(*named(**sums))
+        .groupBy("symbol", F.year("price_date").alias("price_year"), F.month("price_date").alias("price_month"))
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("year_before", F.lag("price_year").over(by_month))
+        .join(watchlist.select("symbol", "sector"), "symbol", "left")
+        .fillna({"sector": "Unknown"})
     )
+
+    groups = ("sector", "price_year", "price_month")
+    level = F.lit(["month", "year", "sector", "all"])[F.bit_count(F.grouping_id())]
     # Counting a symbol in its first month of a year, or of all, spares the shuffle of a distinct count.
-    marked = derive(months, year_before=Series(("symbol",), ("price_year", "price_month")).previous("price_year"))
-    in_sectors = marked.join(watchlist.select("symbol", "sector"), "symbol", "left").fillna({"sector": "Unknown"})
-    totals = in_sectors.rollup("sector", "price_year", "price_month").agg(
-        *named(
-            level="CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'sector' ELSE 'all' END",
-            symbols="""CASE grouping_id() WHEN 0 THEN count(*)
-                WHEN 1 THEN count_if(NOT year_before <=> price_year) ELSE count_if(year_before IS NULL) END""",
-            **{name: f"sum({name})" for name in sums},
-        )
+    symbols = (
+        F.when(level == "month", F.count("*"))
+        .when(level == "year", F.count_if(~F.equal_null("year_before", "price_year")))
+        .otherwise(F.count_if(F.isnull("year_before")))
     )
-    return totals.selectExpr(
-        "level",
-        "sector",
-        "price_year",
-        "price_month",
-        "symbols",
-        "bars",
-        "up_days",
-        "down_days",
-        f"{percentage('up_days', 'bars')} AS win_rate_pct",
-        "traded_value",
+    totals = months.rollup(*groups).agg(
+        level.alias("level"), symbols.alias("symbols"), *(F.sum(name).alias(name) for name in sums)
     )
+    win_rate = percentage(F.col("up_days"), F.col("bars")).alias("win_rate_pct")
+    return totals.select("level", *groups, "symbols", "bars", "up_days", "down_days", win_rate, "traded_value")
 
 
 def sector_index(bars: DataFrame, watchlist: DataFrame, sessions: DataFrame) -> DataFrame:
     """An equal-weighted index per sector, chained from 100 over the mean log return of each session."""
-    sectors = watchlist.where("sector IS NOT NULL").select("symbol", "sector")
     days = (
         session_returns(bars, sessions)
-        .join(sectors, "symbol")
-        .groupBy("sector", *named(session_date="price_date"))
-        .agg(*named(members="count(*)", mean_return="avg(log_return)", dispersion="stddev_samp(log_return)"))
+        .join(watchlist.where("sector IS NOT NULL").select("symbol", "sector"), "symbol")
+        .groupBy("sector", F.col("price_date").alias("session_date"))
+        .agg(
+            F.count("*").alias("members"),
+            F.avg("log_return").alias("mean_return"),
+            F.stddev_samp("log_return").alias("dispersion"),
+        )
     )
-    return derive(days, index_level=f"100 * exp({Series(('sector',), ('session_date',)).running('sum(mean_return)')})")
+    chained = F.sum("mean_return").over(so_far(Window.partitionBy("sector").orderBy("session_date")))
+    return days.withColumn("index_level", 100 * F.exp(chained))
 
 
 def symbol_screener(bars: DataFrame, watchlist: DataFrame, as_of: date | None) -> DataFrame:
     """One line per watched symbol on `as_of`: trailing returns, share of its 52-week high, and sector rank."""
-    today = date_literal(as_of)
-    spans = (30, 91, 365)
-    latest = (
-        derive(bars.where(f"price_date <= {today}"), recency=NEWEST_FIRST.position())
+    today = F.lit(as_of).cast("DATE")
+
+    def close_days_ago(days: int) -> Column:
+        return F.max_by("close_price", F.when(F.col("price_date") <= F.date_sub(today, days), F.col("price_date")))
+
+    in_last_year = (F.col("recency") <= YEAR_ROWS) & (F.col("high_price") > 0)
+    last_close, year_high = close_days_ago(0), F.max(F.when(in_last_year, F.col("high_price")))
+    figures = (
+        bars.where(F.col("price_date") <= today)
+        .withColumn("recency", F.row_number().over(newest_first()))
         .groupBy("symbol")
         .agg(
-            *named(
-                last_date="max(price_date)",
-                last_close="max_by(close_price, price_date)",
-                high=f"max(high_price) FILTER (WHERE recency <= {YEAR_ROWS} AND high_price > 0)",
-                **{
-                    f"close_{days}": f"max_by(close_price, price_date) FILTER (WHERE price_date <= {today} - {days})"
-                    for days in spans
-                },
-            )
+            F.max("price_date").alias("last_date"),
+            last_close.alias("last_close"),
+            *((price_ratio(last_close, close_days_ago(n)) - 1).alias(f"return_{n}d") for n in RETURN_SPANS_DAYS),
+            price_ratio(last_close, year_high).alias("share_of_high"),
         )
     )
-    lines = latest.join(watchlist, "symbol").selectExpr(
-        "symbol",
-        "sector",
-        "last_date",
-        "last_close",
-        *(f"{price_ratio('last_close', f'close_{days}')} - 1 AS return_{days}d" for days in spans),
-        f"{price_ratio('last_close', 'high')} AS share_of_high",
-    )
+
+    lines = watchlist.select("symbol", "sector").join(figures, "symbol")
     ordered = with_positions(lines, ["sector"], [F.desc("return_91d"), "symbol"])
-    ranked = with_group_totals(ordered, ["sector", "return_91d"], "symbol", first_of_tie=("min", "position"))
-    return ranked.selectExpr(*lines.columns, "IF(sector IS NULL OR return_91d IS NULL, NULL, first_of_tie) AS sector_rank")
+    ranked = with_group_totals(ordered, ["sector", "return_91d"], "symbol", first_of_tie=(F.min, "position"))
+    rank = F.when(F.isnotnull("sector") & F.isnotnull("return_91d"), F.col("first_of_tie"))
+    return ranked.select(*lines.columns, rank.alias("sector_rank"))
 
 
 def momentum_quintiles(bars: DataFrame, months_back: int = 6) -> DataFrame:
     """Each month's symbols in fifths by past return, with the exact medians of that and of the next month's."""
-    closes = (
-        bars.repartition("symbol")
-        .groupBy("symbol", *named(month_start="trunc(price_date, 'month')"))
-        .agg(*named(close="max_by(close_price, price_date)"))
+    position, members = F.col("position"), F.col("group_rows")
+    values = (
+        with_positions(_monthly_returns(bars, months_back), ["month_start"], ["momentum", "symbol"])
+        .where(members >= 5)
+        .withColumn("quintile", (1 + whole_quotient(5 * (position - 1), members)).cast("INT"))
+        .unpivot(["month_start", "quintile", "symbol"], ["momentum", "forward"], "measure", "value")
+        .where("value IS NOT NULL")
     )
-    monthly = Series(("symbol",), ("year(month_start) * 12 + month(month_start)",))
-    close_then = monthly.over("max(close)", f"RANGE BETWEEN {months_back} PRECEDING AND {months_back} PRECEDING")
-    close_next = monthly.over("max(close)", "RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING")
-    returns = closes.select(
-        "symbol",
-        "month_start",
-        *named(momentum=f"{price_ratio('close', close_then)} - 1", forward=f"{price_ratio(close_next, 'close')} - 1"),
-    ).where("momentum IS NOT NULL")
-
-    ranked = with_positions(returns, ["month_start"], ["momentum", "symbol"]).where("group_rows >= 5")
-    values = ranked.selectExpr(
-        "month_start",
-        "int(1 + 5 * (position - 1) DIV group_rows) AS quintile",
-        "symbol",
-        "stack(2, false, momentum, true, forward) AS (is_forward, value)",
-    ).where("value IS NOT NULL")
-    in_fifths = with_positions(values, ["month_start", "quintile", "is_forward"], ["value", "symbol"])
-    is_middle = "2 * position BETWEEN group_rows AND group_rows + 2"
-    return in_fifths.groupBy("month_start", "quintile").agg(
-        *named(
-            symbols="count_if(NOT is_forward)",
-            followed="count_if(is_forward)",
-            median_momentum=f"avg(value) FILTER (WHERE {is_middle} AND NOT is_forward)",
-            median_forward=f"avg(value) FILTER (WHERE {is_middle} AND is_forward)",
+    # Spark's own exact median would gather all of a fifth's values in one task.
+    ordered = with_positions(values, ["month_start", "quintile", "measure"], ["value", "symbol"])
+    is_forward, in_middle = F.col("measure") == "forward", (2 * position).between(members, members + 2)
+    return ordered.groupBy("month_start", "quintile").agg(
+        F.count_if(~is_forward).alias("symbols"),
+        F.count_if(is_forward).alias("followed"),
+        F.avg(F.when(in_middle & ~is_forward, F.col("value"))).alias("median_momentum"),
+        F.avg(F.when(in_middle & is_forward, F.col("value"))).alias("median_forward"),
+    )
+
+
+def _monthly_returns(bars: DataFrame, months_back: int) -> DataFrame:
+    """Per symbol and month with a `momentum`: that return, and the `forward` one to the next calendar month."""
+    monthly = Window.partitionBy("symbol").orderBy("month_no")
+
+    def close_in(months: int) -> Column:
+        return F.max("close").over(monthly.rangeBetween(months, months))
+
+    return (
+        bars.repartition("symbol")
+        .groupBy("symbol", F.trunc("price_date", "month").alias("month_start"))
+        .agg(F.max_by("close_price", "price_date").alias("close"))
+        .withColumn("month_no", 12 * F.year("month_start") + F.month("month_start"))
+        .select(
+            "symbol",
+            "month_start",
+            (price_ratio("close", close_in(-months_back)) - 1).alias("momentum"),
+            (price_ratio(close_in(1), "close") - 1).alias("forward"),
         )
+        .where("momentum IS NOT NULL")
     )

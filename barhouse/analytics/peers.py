@@ -5,13 +5,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
 from barhouse.operators.sessions import session_returns
 from barhouse.operators.tiles import compare_in_tiles
 from barhouse.storage.scratch import materialise
 
-_PAIR_COLUMNS = "symbol_a STRING, symbol_b STRING, industry_id BIGINT, sessions BIGINT, covariance DOUBLE, correlation DOUBLE"
+_PAIR_COLUMNS = """symbol_a STRING, symbol_b STRING, industry_id BIGINT,
+    sessions BIGINT, covariance DOUBLE, correlation DOUBLE"""
 
 
 def peer_correlations(
@@ -19,16 +20,18 @@ def peer_correlations(
 ) -> DataFrame:
     """Covariance and correlation of every two peers, over the sessions on which both have a return.
 
-    Each symbol's returns travel as one row, so pairs exist only in the result, never per session.
+    A symbol's returns, at most one a session, travel as one row. Pairs exist only in the result, never
+    per session, and a large industry is cut into tiles.
     """
     industries = watchlist.where("industry_id IS NOT NULL").select("symbol", "industry_id")
     histories = (
         session_returns(bars, sessions)
         .groupBy("symbol")
-        .agg(*named(returns="collect_list(struct(session_no, log_return))"))
-        .where(f"size(returns) >= {min_sessions}")
+        .agg(F.collect_list(F.struct("session_no", "log_return")).alias("returns"))
+        .where(F.array_size("returns") >= min_sessions)
     )
-    members = derive(materialise(histories.join(industries, "symbol")), asks="true", answers="true")
+    roles = {"asks": F.lit(True), "answers": F.lit(True)}
+    members = materialise(histories.join(industries, "symbol")).withColumns(roles)
     compare = partial(_pair_statistics, min_sessions=min_sessions)
     return compare_in_tiles(members, "industry_id", compare, _PAIR_COLUMNS, tile_rows)
 

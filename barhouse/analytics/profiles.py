@@ -7,27 +7,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import named
 from barhouse.operators.cells import unit_rows
-from barhouse.operators.sessions import session_returns
+from barhouse.operators.sessions import on_sessions, session_returns
 from barhouse.storage.scratch import materialise
 
+# Allows for sessions on which there are bars, but no returns.
+_SPARE_SESSIONS = 20
+
 
 def return_profiles(bars: DataFrame, sessions: DataFrame, length: int = 100, min_returns: int = 90) -> DataFrame:
     """Each symbol's `profile`: its log returns on the market's last `length` sessions, 0 where it has none.
 
     A symbol with fewer than `min_returns` real returns there, or with no variation, is left out.
     """
-    # A return on one of the market's last sessions is also among the last of its own symbol.
-    newest = f"slice(sort_array(collect_list(struct(session_no, log_return)), false), 1, {length})"
-    recent = materialise(session_returns(bars, sessions).groupBy("symbol").agg(*named(returns=f"map_from_entries({newest})")))
-    traded = recent.selectExpr("explode(map_keys(returns)) AS session_no").distinct()
-    last_sessions = sorted(row.session_no for row in traded.orderBy(F.desc("session_no")).take(length))
-    window = f"CAST(array({', '.join(map(str, last_sessions))}) AS ARRAY<INT>)"
+    # Usually the latest dates hold enough sessions, and the scan can skip all earlier bars.
+    dates = sorted(row.price_date for row in on_sessions(bars.select("price_date").distinct(), sessions).collect())
+    attempts = [bars]
+    if len(dates) > length + _SPARE_SESSIONS:
+        attempts.insert(0, bars.where(F.col("price_date") >= dates[-length - _SPARE_SESSIONS]))
+    for attempt in attempts:
+        recent = materialise(_last_returns(attempt, sessions, length))
+        traded = recent.select(F.explode(F.map_keys("returns")).alias("session_no")).distinct()
+        last_sessions = sorted(row.session_no for row in traded.orderBy(F.desc("session_no")).take(length))
+        if len(last_sessions) == length:
+            break
+
+    window = F.lit(last_sessions).cast("ARRAY<INT>")
+    profile = F.transform(window, lambda session_no: F.zeroifnull(F.col("returns")[session_no]))
     return materialise(
-        recent.where(f"size(array_intersect(map_keys(returns), {window})) >= {min_returns}")
-        .selectExpr("symbol", f"transform({window}, session -> coalesce(returns[session], 0D)) AS profile")
-        .where("array_min(profile) < array_max(profile)")
+        recent.where(F.array_size(F.array_intersect(F.map_keys("returns"), window)) >= min_returns)
+        .select("symbol", profile.alias("profile"))
+        .where(F.array_min("profile") < F.array_max("profile"))
     )
 
 
@@ -59,6 +69,13 @@ def market_factors(profiles: DataFrame, factors: int = 3) -> DataFrame:
     return profiles.mapInArrow(loadings, "symbol STRING, factor INT, loading DOUBLE, variance_share DOUBLE")
 
 
+def _last_returns(bars: DataFrame, sessions: DataFrame, length: int) -> DataFrame:
+    """Each symbol's last `length` returns by session. Any on the market's last sessions are among them."""
+    newest_first = F.sort_array(F.collect_list(F.struct("session_no", "log_return")), asc=False)
+    returns = F.map_from_entries(F.slice(newest_first, 1, length))
+    return session_returns(bars, sessions).groupBy("symbol").agg(returns.alias("returns"))
+
+
 def _second_and_first_moments(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The Gram matrix of the standardised profiles, and their sum."""
 

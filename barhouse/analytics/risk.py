@@ -1,82 +1,90 @@
 """How much a symbol can lose, and how much of its movement is the market's."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
 from barhouse.functions.prices import price_ratio
-from barhouse.functions.windows import BY_DATE
-from barhouse.operators.bars import CLOSE_RATIO
+from barhouse.functions.windows import all_rows, by_date, so_far
+from barhouse.operators.bars import BAR_KEY, close_ratio
 from barhouse.operators.sessions import session_returns
+from barhouse.operators.spans import with_span_figures
 
 INDEX_SYMBOL = "IDXALL"
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from a peak, the earliest on ties, and when the price got back there."""
-    peaked = derive(bars, peak=BY_DATE.running("max(struct(close_price, price_date))"))
-    fallen = derive(peaked, kept=price_ratio("close_price", "peak.close_price"))
-    marked = derive(fallen, trough=BY_DATE.overall("min(IF(kept < 1, struct(kept, price_date, close_price, peak), NULL))"))
-    recovered = "price_date > trough.price_date AND close_price >= trough.peak.close_price"
+    fall = F.when(F.col("kept") < 1, F.struct("kept", "price_date", "close_price", "peak"))
+    marked = (
+        bars.withColumn("peak", F.max(F.struct("close_price", "price_date")).over(so_far(by_date())))
+        .withColumn("kept", price_ratio("close_price", "peak.close_price"))
+        .withColumn("trough", F.min(fall).over(all_rows(by_date())))
+    )
+    recovered = F.expr("price_date > trough.price_date AND close_price >= trough.peak.close_price")
     return marked.groupBy("symbol").agg(
-        *named(
-            max_drawdown="1 - min(kept)",
-            peak_date="min(trough.peak.price_date)",
-            peak_close="min(trough.peak.close_price)",
-            trough_date="min(trough.price_date)",
-            trough_close="min(trough.close_price)",
-            recovery_date=f"min(price_date) FILTER (WHERE {recovered})",
-            current_drawdown="1 - max_by(kept, price_date)",
-        )
+        (1 - F.min("kept")).alias("max_drawdown"),
+        F.first("trough.peak.price_date").alias("peak_date"),
+        F.first("trough.peak.close_price").alias("peak_close"),
+        F.first("trough.price_date").alias("trough_date"),
+        F.first("trough.close_price").alias("trough_close"),
+        F.min(F.when(recovered, F.col("price_date"))).alias("recovery_date"),
+        (1 - F.max_by("kept", "price_date")).alias("current_drawdown"),
     )
 
 
 def value_at_risk(bars: DataFrame) -> DataFrame:
     """The 95% value at risk and expected shortfall from the 100 returns before each bar, and its breaches.
 
-    A symbol's returns, at most one a day, are held as one array. Sorting slices of it is several
-    times faster than collecting a sliding frame for every row.
+    The limit is the fifth worst of those returns, and the shortfall is the mean of the worst five.
     """
     span, tail = 100, 5
-    returns = derive(bars, ratio=CLOSE_RATIO).where("ratio IS NOT NULL")
-    histories = (
-        returns.groupBy("symbol")
-        .agg(*named(steps="sort_array(collect_list(struct(price_date, ratio)))"))
-        .selectExpr("symbol", "steps.ratio AS ratios", f"slice(steps, {span + 1}, size(steps)) AS judged")
-    )
-    days = histories.selectExpr("symbol", "ratios", "posexplode(judged) AS (start, step)")
-    tails = days.selectExpr("symbol", "step.*", f"slice(sort_array(slice(ratios, start + 1, {span})), 1, {tail}) AS worst")
-    limit = f"worst[{tail - 1}]"
-    beyond_limit = " + ".join(f"({limit} - worst[{place}])" for place in range(tail - 1))
-    return tails.selectExpr(
-        "symbol",
-        "price_date",
-        "ratio - 1 AS daily_return",
-        f"1 - {limit} AS var_95",
-        f"1 - {limit} + ({beyond_limit}) / {tail} AS shortfall_95",
-        f"ratio < {limit} AS breach",
+
+    def worst_before(ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        worst = np.partition(ratios[:, :span], tail - 1, axis=1)[:, :tail]
+        return worst[:, -1], (worst[:, -1:] - worst).mean(axis=1)
+
+    returns = bars.select(*BAR_KEY, close_ratio().alias("ratio")).where("ratio IS NOT NULL")
+    ratio, limit = F.col("ratio"), F.col("limit_ratio")
+    return with_span_figures(returns, span + 1, ["ratio"], worst_before, ["limit_ratio", "mean_excess"]).select(
+        *BAR_KEY,
+        (ratio - 1).alias("daily_return"),
+        (1 - limit).alias("var_95"),
+        (1 - limit + F.col("mean_excess")).alias("shortfall_95"),
+        (ratio < limit).alias("breach"),
     )
 
 
 def rolling_beta(bars: DataFrame, sessions: DataFrame, index_symbol: str = INDEX_SYMBOL, span: int = 60) -> DataFrame:
-    """Beta, alpha and correlation against the index, over the last `span` sessions with a return for both."""
+    """Beta, alpha and correlation against the index, over the last `span` sessions with a return for both.
+
+    A figure is null where the returns that it would divide by do not vary.
+    """
     is_index = F.col("symbol") == index_symbol
+    index = session_returns(bars.where(is_index), sessions).select("session_no", F.col("log_return").alias("market"))
     # One symbol has at most one return a session, so the index is as small as the calendar.
-    index = F.broadcast(session_returns(bars.where(is_index), sessions).selectExpr("session_no", "log_return AS market"))
-    shared = session_returns(bars.where(~is_index), sessions).join(index, "session_no")
-    moments = derive(
-        shared,
-        position=BY_DATE.position(),
-        own_mean=BY_DATE.trailing("avg(log_return)", span),
-        market_mean=BY_DATE.trailing("avg(market)", span),
-        own_variance=BY_DATE.trailing("var_pop(log_return)", span),
-        market_variance=BY_DATE.trailing("var_pop(market)", span),
-        covariance=BY_DATE.trailing("covar_pop(log_return, market)", span),
-    )
-    return derive(moments.where(f"position >= {span}"), beta="try_divide(covariance, market_variance)").selectExpr(
+    shared = session_returns(bars.where(~is_index), sessions).join(F.broadcast(index), "session_no")
+
+    returns = ["log_return", "market"]
+    figures = ["own_mean", "market_mean", "own_scatter", "market_scatter", "joint_scatter"]
+    beta = F.try_divide("joint_scatter", "market_scatter")
+    return with_span_figures(shared.select(*BAR_KEY, *returns), span, returns, _joint_moments, figures).select(
         "symbol",
-        "price_date AS session_date",
-        "beta",
-        "own_mean - beta * market_mean AS alpha",
-        "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation",
+        F.col("price_date").alias("session_date"),
+        beta.alias("beta"),
+        (F.col("own_mean") - beta * F.col("market_mean")).alias("alpha"),
+        F.try_divide("joint_scatter", F.sqrt(F.col("own_scatter") * F.col("market_scatter"))).alias("correlation"),
     )
+
+
+def _joint_moments(own: np.ndarray, market: np.ndarray) -> list[np.ndarray]:
+    """Per span: both means, and the sums of squares and of products around them."""
+    x, y = _centred(own), _centred(market)
+    scatters = [np.einsum("ij,ij->i", left, right) for left, right in ((x, x), (y, y), (x, y))]
+    return [own.mean(axis=1), market.mean(axis=1), *scatters]
+
+
+def _centred(spans: np.ndarray) -> np.ndarray:
+    """Measuring from the first value leaves exact zeros for a span whose values are all equal."""
+    shifted = spans - spans[:, :1]
+    return shifted - shifted.mean(axis=1, keepdims=True)

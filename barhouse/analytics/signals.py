@@ -1,155 +1,164 @@
 """Events and patterns in a symbol's history: crossings, records, surges, streaks, seasons and trends."""
 
-from pyspark.sql import DataFrame
-
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import (
-    DIRECTION,
-    PCT_CHANGE_FROM_POSITIVE_OPEN,
-    ROSE,
-    WIDE_VOLUME,
-    percentage,
-    price_ratio,
-    rounded_quotient,
-)
-from barhouse.functions.windows import BY_DATE
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barhouse.functions.prices import percentage, price_ratio, rose, rounded_quotient, wide_volume
+from barhouse.functions.windows import bar_number, by_date, following, previous, trailing_sum, unchanged_since
+from barhouse.models.staging import comparable_pct_change, day_of_week, price_direction
 from barhouse.models.summary import AVERAGE_SPANS, YEAR_ROWS
-from barhouse.operators.bars import BAR_KEY, CLOSE_RATIO
+from barhouse.operators.bars import BAR_KEY, close_ratio
 from barhouse.operators.sessions import on_sessions
 from barhouse.operators.trailing import with_moving_averages, with_trailing_extremes
 
+DAYS_PER_YEAR = 365.25
+
 
 def moving_average_crossovers(bars: DataFrame) -> DataFrame:
     """The bars at which the 7-bar average changes sides of the 30-bar one, and the return to the next change.
 
     A bar has no side before the longer average is complete, or while the two are equal.
     """
-    averaged = with_moving_averages(derive(bars, position=BY_DATE.position()), BY_DATE, **AVERAGE_SPANS)
-    sided = derive(
-        averaged.where(f"position >= {max(AVERAGE_SPANS.values())} AND moving_avg_7d <> moving_avg_30d"),
-        side="IF(moving_avg_7d > moving_avg_30d, 'ABOVE', 'BELOW')",
+    short, long = F.col("moving_avg_7d"), F.col("moving_avg_30d")
+    crossings = (
+        with_moving_averages(bars.withColumn("position", bar_number()), by_date(), **AVERAGE_SPANS)
+        .where((F.col("position") >= max(AVERAGE_SPANS.values())) & (short != long))
+        .withColumn("side", F.when(short > long, "ABOVE").otherwise("BELOW"))
+        .withColumn("side_before", previous("side"))
+        .where("side <> side_before")
     )
-    crossings = derive(sided, side_before=BY_DATE.previous("side")).where("side <> side_before")
-    return crossings.selectExpr(
+    return crossings.select(
         *BAR_KEY,
         "side",
         "close_price",
         *AVERAGE_SPANS,
-        f"{BY_DATE.following('price_date')} AS next_date",
-        f"{price_ratio(BY_DATE.following('close_price'), 'close_price')} - 1 AS return_to_next",
+        following("price_date").alias("next_date"),
+        (price_ratio(following("close_price"), "close_price") - 1).alias("return_to_next"),
     )
 
 
 def week_52_breakouts(bars: DataFrame) -> DataFrame:
     """The bars whose high or low passes that of all 251 bars before, with the record and its latest date."""
-    # A low is a high of the negated price, so that the later date wins a tie for both.
-    reaches = {"high": "high_price", "low": "-low_price"}
-    candidates = {
-        f"{kind}_before": BY_DATE.previous(f"IF({reach} IS NULL, NULL, struct({reach} AS reach, price_date))")
-        for kind, reach in reaches.items()
-    }
-    records = with_trailing_extremes(
-        derive(bars, position=BY_DATE.position(), **candidates),
-        BY_DATE,
-        YEAR_ROWS - 1,
-        greatest={kind: f"{kind}_before" for kind in reaches},
-        least={},
+    high, low = F.col("high_price"), F.col("low_price")
+    # A low reaches as far as its negated price, so that the later date wins a tie for both kinds.
+    kinds = {"HIGH": (high, high), "LOW": (-low, low)}
+    candidates, breakouts = {}, []
+    for kind, (reach, extreme) in kinds.items():
+        entry = F.struct(reach.alias("reach"), "price_date", extreme.alias("extreme"))
+        candidates[f"{kind}_candidate"] = previous(F.when(extreme.isNotNull(), entry))
+        record = F.col(kind)
+        breakout = F.struct(
+            F.lit(kind).alias("kind"),
+            extreme.alias("new_extreme"),
+            record["extreme"].alias("old_extreme"),
+            record["price_date"].alias("old_date"),
+        )
+        breakouts.append(F.when(reach > record["reach"], breakout))
+
+    numbered = bars.withColumns({"position": bar_number(), **candidates})
+    records = {kind: f"{kind}_candidate" for kind in kinds}
+    return (
+        with_trailing_extremes(numbered, ["symbol"], YEAR_ROWS - 1, greatest=records, least={})
+        .where(F.col("position") >= YEAR_ROWS)
+        .select(*BAR_KEY, F.inline(F.array(*breakouts)))
+        .where("kind IS NOT NULL")
     )
-    both_kinds = """stack(2,
-        'HIGH', high_price > high.reach, high_price, high.reach, high.price_date,
-        'LOW', -low_price > low.reach, low_price, -low.reach, low.price_date
-    ) AS (kind, broken, new_extreme, old_extreme, old_date)"""
-    return records.where(f"position >= {YEAR_ROWS}").selectExpr(*BAR_KEY, both_kinds).where("broken").drop("broken")
 
 
 def volume_surges(bars: DataFrame, span: int = 30, multiple: int = 3) -> DataFrame:
     """The bars with at least `multiple` times the mean volume of the `span` before, and what the price did."""
-    compared = derive(
-        bars,
-        position=BY_DATE.position(),
-        volume_before=f"{BY_DATE.trailing_sum(WIDE_VOLUME, span + 1)} - volume",
-        day_return=f"{CLOSE_RATIO} - 1",
-        return_next_5=f"{price_ratio(BY_DATE.following('close_price', 5), 'close_price')} - 1",
+    compared = bars.select(
+        *BAR_KEY,
+        "volume",
+        bar_number().alias("position"),
+        (trailing_sum(wide_volume(), span + 1) - F.col("volume")).alias("volume_before"),
+        (close_ratio() - 1).alias("day_return"),
+        (price_ratio(following("close_price", 5), "close_price") - 1).alias("return_next_5"),
     )
-    surges = compared.where(f"position > {span} AND {WIDE_VOLUME} * {span} >= volume_before * {multiple}")
-    return derive(surges, usual_volume=f"double(volume_before) / {span}").selectExpr(
-        *BAR_KEY, "volume", "usual_volume", "volume / usual_volume AS volume_ratio", "day_return", "return_next_5"
+    usual = F.col("volume_before").cast("DOUBLE") / span
+    return (
+        compared.where((F.col("position") > span) & (wide_volume() * span >= F.col("volume_before") * multiple))
+        .withColumns({"usual_volume": usual, "volume_ratio": F.col("volume") / usual})
+        .select(*BAR_KEY, "volume", "usual_volume", "volume_ratio", "day_return", "return_next_5")
     )
 
 
 def direction_streaks(bars: DataFrame) -> DataFrame:
     """Per symbol and direction: its streaks, the earliest of the longest, and the one under way."""
-    marked = derive(
-        derive(bars, price_direction=DIRECTION),
-        start_date=BY_DATE.stretch_start("price_direction", "price_date"),
-        is_last=f"{BY_DATE.following('price_date')} IS NULL",
-    )
-    streaks = marked.groupBy("symbol", "price_direction", "start_date").agg(
-        *named(length="count(*)", end_date="max(price_date)", is_current="bool_or(is_last)")
+    streaks = (
+        bars.withColumn("price_direction", price_direction())
+        .withColumns({"start_date": unchanged_since("price_direction"), "is_last": following("price_date").isNull()})
+        .groupBy("symbol", "price_direction", "start_date")
+        .agg(
+            F.count("*").alias("length"),
+            F.max("price_date").alias("end_date"),
+            F.bool_or("is_last").alias("is_current"),
+        )
     )
-    longest = "min(struct(-length, start_date, end_date))"
+    longest = F.min(F.struct(-F.col("length"), "start_date", "end_date"))
     return streaks.groupBy("symbol", "price_direction").agg(
-        *named(
-            streaks="count(*)",
-            bars="sum(length)",
-            longest="max(length)",
-            longest_start=f"{longest}.start_date",
-            longest_end=f"{longest}.end_date",
-            current_length="max(IF(is_current, length, 0))",
-        )
+        F.count("*").alias("streaks"),
+        F.sum("length").alias("bars"),
+        F.max("length").alias("longest"),
+        longest["start_date"].alias("longest_start"),
+        longest["end_date"].alias("longest_end"),
+        F.max(F.when(F.col("is_current"), F.col("length")).otherwise(0)).alias("current_length"),
     )
 
 
 def calendar_seasonality(bars: DataFrame) -> DataFrame:
     """Win rate, mean change and relative volume of each symbol by weekday (Sunday is 0) and by month."""
-    slots = "stack(2, 'weekday', dayofweek(price_date) - 1, 'month', month(price_date)) AS (kind, slot)"
+    slots = F.create_map(F.lit("weekday"), day_of_week(), F.lit("month"), F.month("price_date"))
     # Shuffling by symbol before the rows are doubled serves both the grouping and the window.
     totals = (
-        derive(bars.repartition("symbol"), pct_change=PCT_CHANGE_FROM_POSITIVE_OPEN)
-        .selectExpr("*", slots)
+        bars.repartition("symbol")
+        .withColumn("pct_change", comparable_pct_change())
+        .select("*", F.explode(slots).alias("kind", "slot"))
         .groupBy("symbol", "kind", "slot")
         .agg(
-            *named(
-                bars="count(*)",
-                wins=f"count_if({ROSE})",
-                change_total="sum(pct_change)",
-                changes="nullif(count(pct_change), 0)",
-                shares="sum(double(volume))",
-            )
+            F.count("*").alias("bars"),
+            F.count_if(rose()).alias("wins"),
+            F.sum("pct_change").alias("change_total"),
+            F.nullifzero(F.count("pct_change")).alias("changes"),
+            F.sum(F.col("volume").cast("DOUBLE")).alias("shares"),
         )
     )
-    all_slots = "OVER (PARTITION BY symbol, kind)"
-    return totals.selectExpr(
+    all_slots = Window.partitionBy("symbol", "kind")
+    overall_volume = F.sum("shares").over(all_slots) / F.sum("bars").over(all_slots)
+    return totals.select(
         "symbol",
         "kind",
         "slot",
         "bars",
-        f"{percentage('wins', 'bars')} AS win_rate_pct",
-        f"{rounded_quotient('change_total', 'changes', 18, 4)} AS avg_pct_change",
-        f"(shares / bars) / (sum(shares) {all_slots} / sum(bars) {all_slots}) AS relative_volume",
+        percentage(F.col("wins"), F.col("bars")).alias("win_rate_pct"),
+        rounded_quotient(F.col("change_total"), F.col("changes"), 18, 4).alias("avg_pct_change"),
+        (F.col("shares") / F.col("bars") / overall_volume).alias("relative_volume"),
     )
 
 
 def price_trends(bars: DataFrame, sessions: DataFrame, min_bars: int = 50) -> DataFrame:
     """Per symbol, the least-squares line of log close on years, and where the last close stands from it."""
-    points = derive(on_sessions(bars, sessions), years="unix_date(price_date) / 365.25D", level="ln(close_price)")
-    fits = points.groupBy("symbol").agg(
-        *named(
-            bars="count(*)",
-            varies="min(close_price) < max(close_price)",
-            slope="regr_slope(level, years)",
-            explained="regr_r2(level, years)",
-            mean_level="avg(level)",
-            years_from_mean="max(years) - avg(years)",
-            last_close="double(max_by(close_price, price_date))",
+    fits = (
+        on_sessions(bars, sessions)
+        .withColumns({"years": F.unix_date("price_date") / DAYS_PER_YEAR, "level": F.ln("close_price")})
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("bars"),
+            (F.min("close_price") < F.max("close_price")).alias("varies"),
+            F.regr_slope("level", "years").alias("slope"),
+            F.regr_r2("level", "years").alias("explained"),
+            F.avg("level").alias("mean_level"),
+            (F.max("years") - F.avg("years")).alias("years_from_mean"),
+            F.max_by("close_price", "price_date").alias("last_close"),
         )
     )
-    lines = derive(fits.where(f"bars >= {min_bars}"), yearly_slope="IF(varies, slope, 0)")
-    return derive(lines, trend_close="exp(mean_level + yearly_slope * years_from_mean)").selectExpr(
+    slope = F.when(F.col("varies"), F.col("slope")).otherwise(0.0)
+    trend_close = F.exp(F.col("mean_level") + slope * F.col("years_from_mean"))
+    return fits.where(F.col("bars") >= min_bars).select(
         "symbol",
         "bars",
-        "yearly_slope",
-        "IF(varies, explained, NULL) AS r_squared",
-        "trend_close",
-        "last_close / trend_close AS last_to_trend",
+        slope.alias("yearly_slope"),
+        F.when(F.col("varies"), F.col("explained")).alias("r_squared"),
+        trend_close.alias("trend_close"),
+        (F.col("last_close") / trend_close).alias("last_to_trend"),
     )

@@ -5,10 +5,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.windows import Series
 from barhouse.operators.cells import MIN_CELL_ROWS, cell_members, correlations, draw, fit_centres, route, unit_rows
 from barhouse.operators.components import connected_components, least_connected
 from barhouse.operators.joins import with_group_totals
@@ -20,6 +19,8 @@ TILE_ROWS = 2048
 CALIBRATION_SYMBOLS = 500
 
 _CANDIDATE_COLUMNS = "symbol STRING, neighbour STRING, correlation DOUBLE"
+_LINK_COLUMNS = "symbol STRING, root STRING, links BIGINT"
+_CLUSTER_COLUMNS = "symbol STRING, cluster STRING, cluster_size BIGINT, links BIGINT"
 
 
 def similar_symbols(
@@ -57,7 +58,7 @@ def similar_symbols(
 
 
 def comovement_clusters(
-    profiles: DataFrame, min_correlation: float = 0.8, min_cell_rows: int = MIN_CELL_ROWS, tile_rows: int = TILE_ROWS
+    profiles: DataFrame, min_correlation: float = 0.8, min_cell_rows: int = TILE_ROWS, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """The clusters that chains of links form, a link being a correlation of `min_correlation` or more.
 
@@ -67,11 +68,12 @@ def comovement_clusters(
     """
     total = profiles.count()
     if not total:
-        return small_frame(profiles.sparkSession, [], "symbol STRING, cluster STRING, cluster_size BIGINT, links BIGINT")
+        return small_frame(profiles.sparkSession, [], _CLUSTER_COLUMNS)
     centres = fit_centres(profiles, total, min_cell_rows)
-    members = cell_members(materialise(route(profiles, centres, partial(_cells_in_reach, min_correlation=min_correlation))))
+    in_reach = partial(_cells_in_reach, min_correlation=min_correlation)
+    members = cell_members(materialise(route(profiles, centres, in_reach)))
     compare = partial(_linked, min_correlation=min_correlation)
-    linked = materialise(compare_in_tiles(members, "cell", compare, "symbol STRING, root STRING, links BIGINT", tile_rows))
+    linked = materialise(compare_in_tiles(members, "cell", compare, _LINK_COLUMNS, tile_rows))
 
     edges = linked.where("symbol <> root").selectExpr("symbol AS source", "root AS target").distinct()
     facts = (
@@ -80,17 +82,18 @@ def comovement_clusters(
         .unionByName(connected_components(edges).withColumnRenamed("node", "symbol"), allowMissingColumns=True)
     )
     symbols = facts.groupBy("symbol").agg(
-        *named(component="coalesce(max(component), symbol)", links="coalesce(sum(links), 0)")
+        F.coalesce(F.max("component"), "symbol").alias("component"), F.zeroifnull(F.sum("links")).alias("links")
     )
     clustered = with_group_totals(
-        materialise(symbols), ["component"], "symbol", cluster=("min", "symbol"), cluster_size=("sum", "1")
+        materialise(symbols), ["component"], "symbol", cluster=(F.min, "symbol"), cluster_size=(F.sum, F.lit(1))
     )
     return clustered.select("symbol", "cluster", "cluster_size", "links")
 
 
 def _best(candidates: DataFrame, count: int, *extra_columns: str) -> DataFrame:
-    ranked = derive(candidates, place=Series(("symbol",), ("correlation DESC", "neighbour")).position())
-    return ranked.where(f"place <= {count}").select("symbol", "place", "neighbour", "correlation", *extra_columns)
+    closest_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbour")
+    ranked = candidates.withColumn("place", F.row_number().over(closest_first))
+    return ranked.where(F.col("place") <= count).select("symbol", "place", "neighbour", "correlation", *extra_columns)
 
 
 def _closest(asking: pa.Table, answering: pa.Table, count: int) -> pa.Table:

@@ -1 +1 @@
-"""Builders of Spark SQL expressions that the jobs share."""
+"""Column functions that the jobs share: exact price arithmetic, windows, and strict JSON values."""

@@ -4,7 +4,10 @@ Spark's casts are forgiving: they take `2025` for a date and `12d` for a number.
 checks the form first and gives null for anything else.
 """
 
-from pyspark.sql import DataFrame
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 INTEGER = r"-?\d+"
 PLAIN_DECIMAL = r"-?\d+(\.\d+)?"
@@ -13,7 +16,8 @@ ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 ISO_TIME = ISO_DAY + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
-_KIND_BY_TYPE_PREFIX = {
+# The kind of a JSON value, by the first letters of the SQL type that Spark finds for it.
+_KIND_BY_TYPE = {
     "DECI": "double",
     "STRI": "string",
     "BIGI": "bigint",
@@ -25,43 +29,52 @@ _KIND_BY_TYPE_PREFIX = {
 }
 
 
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but `value` is computed once per row whatever follows.
+
+    Catalyst copies an expression into every filter on its column, except through a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def with_json(frame: DataFrame, name: str, text: str, shape: str) -> DataFrame:
-    """Add the column `name`: the JSON in `text`, read as the SQL type `shape`.
+    """Add the column `name`: the JSON in the column `text`, read as the SQL type `shape`.
 
     It is null unless the text is exactly one complete JSON value. Any part that lacks its declared
     shape is null too, and a number read as a string keeps its digits.
     """
     # Spark stops reading after the first value. The envelope makes it go on to the end of the text.
-    envelope = f"""try_parse_json(concat('{{"items":[', {text}, '],"closed":true}}'))"""
-    parsed = f"try_cast({envelope} AS STRUCT<items: ARRAY<{shape}>, closed: BOOLEAN>)"
-    value = f"transform(array({parsed}), e -> IF(e.closed AND size(e.items) = 1, e.items[0], NULL))"
-    # No filter moves below a generator's output, so each text is parsed once whatever follows.
-    return frame.selectExpr("*", f"explode({value}) AS {name}")
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    parsed = F.try_parse_json(enveloped).try_cast(f"STRUCT<items: ARRAY<{shape}>, closed: BOOLEAN>")
+    items, closed = F.col(name)["items"], F.col(name)["closed"]
+    only_item = F.when(closed & (F.array_size(items) == 1), items[0])
+    return with_costly_column(frame, name, parsed).withColumn(name, only_item)
 
 
-def json_kind(variant: str) -> str:
+def json_kind(variant: Column) -> Column:
     """One of bigint, double, string, boolean, nested and null. 77.0 is a double, and "77" a string."""
-    kinds = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KIND_BY_TYPE_PREFIX.items())
-    return f"map({kinds})[left(schema_of_variant({variant}), 4)]"
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(_KIND_BY_TYPE.items())))
+    return kinds[F.substring(F.schema_of_variant(variant), 1, 4)]
 
 
-def matches(text: str, pattern: str) -> str:
-    return rf"({text} RLIKE r'\A{pattern}\z')"
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text has the form `pattern`."""
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def strict_cast(text: str, pattern: str, sql_type: str) -> str:
-    return f"try_cast(IF({matches(text, pattern)}, {text}, NULL) AS {sql_type})"
+def strict_cast(text: Column, pattern: str, sql_type: str) -> Column:
+    """The text as `sql_type`, if it has the form `pattern` and the type can hold it."""
+    return F.when(matches(text, pattern), text).try_cast(sql_type)
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """A numeral as a 64-bit integer, if its value is one: 77.0 is, 77.5 is not."""
-    exact = f"try_cast({text} AS DECIMAL(38,19))"
-    return f"""CASE WHEN {matches(text, INTEGER)} THEN try_cast({text} AS BIGINT)
-        WHEN {matches(text, NUMERAL)} AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"""
+    exact = strict_cast(text, NUMERAL, "DECIMAL(38,19)")
+    return F.when(matches(text, INTEGER), text.try_cast("BIGINT")).when(exact % 1 == 0, exact.try_cast("BIGINT"))
 
 
-def utc_time(text: str) -> str:
+def utc_time(text: Column) -> Column:
     """An ISO timestamp as UTC without a zone. One that names no zone is UTC already."""
     instant = strict_cast(text, ISO_TIME + ISO_ZONE, "TIMESTAMP")
-    shifted = f"TIMESTAMP_NTZ'1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
-    return f"coalesce({strict_cast(text, ISO_TIME, 'TIMESTAMP_NTZ')}, {shifted})"
+    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("TIMESTAMP_NTZ"))
+    return F.coalesce(strict_cast(text, ISO_TIME, "TIMESTAMP_NTZ"), shifted)

@@ -5,52 +5,72 @@ worked out from whole numbers or exact decimals and rounded once, half away from
 would misplace the many true ties, and Spark's decimal `avg` would round twice.
 """
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 PRICE = "DECIMAL(10,4)"
+TICKS_PER_UNIT = 10_000
+
+
+def rose() -> Column:
+    """Whether a bar closed above its open. Null without an open."""
+    return F.expr("close_price > open_price")
+
 
-NORMAL_SYMBOL = "upper(trim(symbol))"
+def fell() -> Column:
+    """Whether a bar closed below its open. Null without an open."""
+    return F.expr("close_price < open_price")
 
-ROSE = "close_price > open_price"
-FELL = "close_price < open_price"
-DIRECTION = f"CASE WHEN {ROSE} THEN 'UP' WHEN {FELL} THEN 'DOWN' ELSE 'FLAT' END"
 
-# The quotient carries 15 places. With a divisor of ten digits, that cannot move it onto a tie at two.
-PCT_CHANGE = "CAST(round(try_divide((close_price - open_price) * 100, open_price), 2) AS DECIMAL(16,2))"
-PCT_CHANGE_FROM_POSITIVE_OPEN = f"IF(open_price > 0, {PCT_CHANGE}, NULL)"
+def wide_volume() -> Column:
+    """The volume in a type whose sums cannot overflow, as sums of 64-bit integers could."""
+    return F.col("volume").cast("DECIMAL(28,0)")
 
-# Sums of 64-bit volumes need more than 64 bits.
-WIDE_VOLUME = "CAST(volume AS DECIMAL(28,0))"
-TRADED_VALUE = "close_price * CAST(volume AS DECIMAL(19,0))"
 
+def traded_value() -> Column:
+    """Close times volume, exactly."""
+    return F.col("close_price") * F.col("volume").cast("DECIMAL(19,0)")
 
-def ticks(price: str) -> str:
-    return f"CAST(({price}) * 10000 AS BIGINT)"
 
+def ticks(price: Column | str) -> Column:
+    """A price as a whole number of ticks."""
+    price = F.col(price) if isinstance(price, str) else price
+    return (price * TICKS_PER_UNIT).cast("BIGINT")
 
-def price_ratio(price: str, base: str) -> str:
+
+def price_ratio(price: Column | str, base: Column | str) -> Column:
     """`price / base` as a double. Equal fractions give the same double, so ties stay ties."""
-    return f"({ticks(price)} / {ticks(base)})"
+    return ticks(price) / ticks(base)
 
 
-def rounded_quotient(total: str, count: str, precision: int, scale: int) -> str:
-    """An exact `total` over a positive `count`, as a decimal rounded half away from zero."""
-    doubled = f"({total}) * {2 * 10**scale}"
-    units = f"({doubled} + IF(({total}) < 0, -({count}), {count})) DIV (2 * ({count}))"
-    return f"CAST(CAST({units} AS DECIMAL(19,0)) * 1E-{scale}BD AS DECIMAL({precision},{scale}))"
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, rounding towards zero. The `/` operator would go through doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def mean_price(total: str, count: str) -> str:
-    return rounded_quotient(total, count, 10, 4)
+def rounded_quotient(total: Column, count: Column, precision: int, scale: int) -> Column:
+    """An exact `total` over a positive `count`, as a decimal rounded half away from zero."""
+    half = F.when(total < 0, -count).otherwise(count)
+    return _from_units(whole_quotient(total * (2 * 10**scale) + half, count * 2), precision, scale)
 
 
-def mean_price_of_ticks(total: str, count: str) -> str:
-    """The same mean for a total of ticks that is not negative, without decimal division."""
-    return f"CAST(CAST((2 * ({total}) + {count}) DIV (2 * {count}) AS DECIMAL(10,0)) * 0.0001 AS {PRICE})"
+def mean_price(total_ticks: Column, count: Column) -> Column:
+    """The mean of `count` positive prices from the sum of their ticks, rounded half up."""
+    return _from_units(whole_quotient(total_ticks * 2 + count, count * 2), 10, 4)
 
 
-def percentage(part: str, whole: str) -> str:
-    return rounded_quotient(f"100 * ({part})", whole, 5, 2)
+def percentage(part: Column, whole: Column) -> Column:
+    """`part` as a percentage of the positive `whole`, to two places."""
+    return rounded_quotient(part * 100, whole, 5, 2)
 
 
-def clipped(value: str, limit: float) -> str:
+def clipped(value: Column, limit: float) -> Column:
     """`value` held within `limit` of zero. Null stays null."""
-    return f"IF(abs({value}) > {limit}D, sign({value}) * {limit}D, {value})"
+    return F.when(F.abs(value) > limit, F.signum(value) * limit).otherwise(value)
+
+
+def _from_units(units: Column, precision: int, scale: int) -> Column:
+    """The decimal whose digits are those of the integer `units`."""
+    return (units.cast(f"DECIMAL({precision},0)") * Decimal(1).scaleb(-scale)).cast(f"DECIMAL({precision},{scale})")

@@ -1,48 +1,69 @@
-"""Window expressions over ordered groups of rows."""
+"""Windows over a symbol's bars, and the frames that the jobs use.
 
-from dataclasses import dataclass
+`by_date` and `newest_first` are for bars that have one row per symbol and date. The calendar then
+bounds each partition, however large the table is and however often a symbol was reported. Rows
+that may repeat a date go through `operators.large_groups` instead.
+"""
 
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
-@dataclass(frozen=True)
-class Series:
-    """The rows that share `keys`, in `order`. Each method returns a SQL window expression."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+def by_date() -> WindowSpec:
+    """Each symbol's bars, oldest first."""
+    return Window.partitionBy("symbol").orderBy("price_date")
 
-    def over(self, function: str, frame: str = "") -> str:
-        partition = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
-        return f"{function} OVER ({partition} ORDER BY {', '.join(self.order)} {frame})"
 
-    def position(self) -> str:
-        return self.over("row_number()")
+def newest_first() -> WindowSpec:
+    """Each symbol's bars, newest first."""
+    return Window.partitionBy("symbol").orderBy(F.desc("price_date"))
 
-    def previous(self, value: str, steps: int = 1) -> str:
-        return self.over(f"lag({value}, {steps})")
 
-    def following(self, value: str, steps: int = 1) -> str:
-        return self.over(f"lead({value}, {steps})")
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows up to and including this one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def running(self, aggregate: str) -> str:
-        return self.over(aggregate, "ROWS UNBOUNDED PRECEDING")
 
-    def overall(self, aggregate: str) -> str:
-        return self.over(aggregate, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+def all_rows(window: WindowSpec) -> WindowSpec:
+    """The whole partition. Keeping the order lets Spark share one sort with other frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def trailing(self, aggregate: str, rows: int) -> str:
-        """`aggregate` over the last `rows` rows, this one included. Spark rereads them for each row."""
-        return self.over(aggregate, f"ROWS {rows - 1} PRECEDING")
 
-    def trailing_sum(self, value: str, rows: int) -> str:
-        """The sum of a non-null `value` over the last `rows` rows, at a cost that ignores `rows`."""
-        leaving = self.over(f"lag({value}, {rows}, 0)")
-        return self.running(f"sum({value} - {leaving})")
+def last_rows(window: WindowSpec, rows: int) -> WindowSpec:
+    """The last `rows` rows, this one included. Spark rereads them all for each row."""
+    return window.rowsBetween(1 - rows, Window.currentRow)
 
-    def stretch_start(self, value: str, label: str) -> str:
-        """The ascending `label` of the row at which the current stretch of equal `value` began."""
-        return self.running(f"max(IF({value} <=> {self.previous(value)}, NULL, {label}))")
 
+def bar_number() -> Column:
+    """A bar's place in its symbol's history, from 1."""
+    return F.row_number().over(by_date())
 
-# With one bar per symbol and date, the calendar bounds these groups however large the table is.
-BY_DATE = Series(("symbol",), ("price_date",))
-NEWEST_FIRST = Series(("symbol",), ("price_date DESC",))
+
+def previous(value: Column | str, bars: int = 1) -> Column:
+    """The value that many bars earlier in the symbol's history."""
+    return F.lag(value, bars).over(by_date())
+
+
+def following(value: Column | str, bars: int = 1) -> Column:
+    """The value that many bars later in the symbol's history."""
+    return F.lead(value, bars).over(by_date())
+
+
+def unchanged_since(column: str) -> Column:
+    """The date of the first bar in the current stretch of bars with an equal `column`."""
+    changed = ~F.col(column).eqNullSafe(previous(column))
+    return F.max(F.when(changed, F.col("price_date"))).over(so_far(by_date()))
+
+
+def trailing_sum(value: Column, rows: int, window: WindowSpec | None = None) -> Column:
+    """The sum of a non-null `value` over the last `rows` rows of `window`, by default `by_date`.
+
+    It is a running sum of what enters the span less what leaves it, so its cost ignores `rows`.
+    """
+    window = window or by_date()
+    return F.sum(value - F.lag(value, rows, 0).over(window)).over(so_far(window))
+
+
+def trailing_mean(value: Column, bars: int) -> Column:
+    """The mean of a non-null `value` over the symbol's last `bars` bars, or fewer at the start."""
+    return trailing_sum(value, bars) / F.least(bar_number(), F.lit(bars))

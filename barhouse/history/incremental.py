@@ -6,9 +6,9 @@ replaced bar leaves no trace.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named, struct_of
-from barhouse.history.merge import PRICE_HISTORY, merge_rows, runs_to_apply
+from barhouse.history.merge import PRICE_HISTORY, merge_rows, pending_runs
 from barhouse.models.performance import MART_PERFORMANCE, TALLY_COLUMNS, performance_from_tallies, tallies
 from barhouse.models.summary import TREND_COLUMNS, TREND_FIGURES, with_bar_trends
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, usable_rows
@@ -41,16 +41,16 @@ def refresh_summary(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
     """
     years = merge_rows(warehouse, fetched)
     summary = warehouse.table(LIVE_SUMMARY)
-    touched = usable_rows(fetched).groupBy("symbol").agg(*named(since="min(price_date)"))
+    touched = usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since"))
     due = with_bar_trends(warehouse.table(PRICE_HISTORY).read().join(touched, "symbol")).where("price_date >= since")
 
     values = (*BAR_VALUES, *TREND_FIGURES)
-    stored = summary.read().where(f"price_year >= {min(years, default=0)}")
-    compared = due.join(stored.select(*BAR_KEY, *named(stored=struct_of(values))), BAR_KEY, "left")
+    stored = summary.read().where(F.col("price_year") >= min(years, default=0))
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     changes = materialise(
-        derive(compared, action="IF(stored IS NULL, 'inserted', 'updated')")
-        .where(f"NOT stored <=> {struct_of(values)}")
-        .select(*BAR_KEY, *values, "price_year", "action")
+        due.join(stored.select(*BAR_KEY, F.struct(*values).alias("stored")), BAR_KEY, "left")
+        .where(~F.equal_null("stored", F.struct(*values)))
+        .select(*BAR_KEY, *values, "price_year", action.alias("action"))
     )
     summary.upsert(changes.drop("action"), BAR_KEY)
     return changes.drop("price_year")
@@ -64,20 +64,20 @@ def start_performance(warehouse: Warehouse) -> None:
         mart.replace(performance_from_tallies(warehouse.store(YEARLY_TALLIES, by_year)))
 
 
-def refresh_performance(warehouse: Warehouse, fetched: DataFrame, **notes) -> None:
+def refresh_performance(warehouse: Warehouse, fetched: DataFrame, years: list[int] | None = None, **notes) -> None:
     """Merge fetched rows into the history, and upsert the lines of the symbols that they touch.
 
     Tallies are kept per symbol and year, so the bars of the years that stay as they are go unread.
     """
-    years = merge_rows(warehouse, fetched)
+    years = merge_rows(warehouse, fetched, years)
     by_year = warehouse.table(YEARLY_TALLIES)
     by_year.replace_partitions(tallies(warehouse.table(PRICE_HISTORY).read(years), "symbol", "price_year"), years)
     touched = usable_rows(fetched).select("symbol").distinct()
-    lines = performance_from_tallies(by_year.read().join(touched, "symbol", "left_semi"))
+    lines = materialise(performance_from_tallies(by_year.read().join(touched, "symbol")))
     warehouse.table(LIVE_PERFORMANCE).upsert(lines, ["symbol"], **notes)
 
 
 def refresh_performance_by_run(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Apply, one at a time, the runs that the performance mart has not taken in."""
-    for _, rows, progress in runs_to_apply(warehouse.table(LIVE_PERFORMANCE), fetched):
-        refresh_performance(warehouse, rows, **progress)
+    for run in pending_runs(warehouse.table(LIVE_PERFORMANCE), fetched):
+        refresh_performance(warehouse, run.rows, run.years, **run.notes)

@@ -4,16 +4,17 @@ The winner of a key is the greatest of all its reports, so runs may be merged tw
 The table is partitioned by year, and a merge rewrites only the years that its run reports on.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named, struct_of
 from barhouse.operators.bars import (
     BAR_KEY,
     BAR_VALUES,
     PRECEDENCE,
+    USABLE,
     daily_bars,
     greatest_per_key,
     unusable_rows,
@@ -27,8 +28,19 @@ PRICE_HISTORY = TableSpec("price_history", f"{BAR_COLUMNS}, price_year INT", ("p
 UNUSABLE_FETCHES = TableSpec("quarantine/fetched_bars", f"{SCHEMAS['fetched_bars']}, reason STRING", ("run_date",))
 
 
+@dataclass(frozen=True)
+class PendingRun:
+    """A run that a table lacks: its `rows`, the `years` they report on, and the `notes` that mark it as applied."""
+
+    run_date: date
+    rows: DataFrame
+    years: list[int]
+    notes: dict
+
+
 def with_year(bars: DataFrame) -> DataFrame:
-    return derive(bars, price_year="year(price_date)")
+    """Add `price_year`, by which tables of bars are partitioned."""
+    return bars.withColumn("price_year", F.year("price_date"))
 
 
 def start_history(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -38,40 +50,47 @@ def start_history(warehouse: Warehouse, raw: DataFrame) -> None:
         history.replace(with_year(daily_bars(raw)))
 
 
-def merge_rows(warehouse: Warehouse, rows: DataFrame, **notes) -> list[int]:
-    """Merge the usable ones of some fetched rows into the history, and return the years they touch."""
+def merge_rows(warehouse: Warehouse, rows: DataFrame, years: list[int] | None = None, **notes) -> list[int]:
+    """Merge the usable ones of some fetched rows into the history, and return the `years` they touch."""
 
     def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return with_year(greatest_per_key(stored.unionByName(incoming), BAR_KEY, PRECEDENCE))
 
     incoming = with_year(usable_rows(rows).select(*BAR_KEY, *PRECEDENCE))
-    return warehouse.table(PRICE_HISTORY).merge(incoming, winners, **notes)
+    return warehouse.table(PRICE_HISTORY).merge(incoming, winners, years, **notes)
 
 
 def merge_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
-    """Merge, one at a time, the runs that the history has not taken in. Unusable rows are set aside."""
-    for run_date, rows, progress in runs_to_apply(warehouse.table(PRICE_HISTORY), fetched):
-        warehouse.table(UNUSABLE_FETCHES).replace_partitions(unusable_rows(rows), [run_date])
-        merge_rows(warehouse, rows, **progress)
+    """Merge, one at a time, the runs that the history has not taken in. Unusable rows are set aside first."""
+    runs = pending_runs(warehouse.table(PRICE_HISTORY), fetched)
+    if days := [run.run_date for run in runs]:
+        unusable = unusable_rows(fetched.where(F.col("run_date").isin(days)))
+        warehouse.table(UNUSABLE_FETCHES).replace_partitions(unusable, days)
+    for run in runs:
+        merge_rows(warehouse, run.rows, run.years, **run.notes)
 
 
-def runs_to_apply(table: Table, fetched: DataFrame) -> Iterator[tuple[date, DataFrame, dict]]:
-    """Each run that `table` lacks: its date, its rows, and the notes that mark it as applied.
+def pending_runs(table: Table, fetched: DataFrame) -> list[PendingRun]:
+    """The runs in `fetched` that `table` has not noted as applied, to be applied in this order.
 
-    A run is noted with its number of rows, so one that has gained late deliveries is applied again.
+    A run is noted with its number of rows, so one that has gained late deliveries is pending again.
     """
-    applied = table.notes().get("runs", {})
-    for run_date, row_count in sorted(fetched.groupBy("run_date").count().collect()):
-        if applied.get(run_date.isoformat()) != row_count:
-            applied = applied | {run_date.isoformat(): row_count}
-            yield run_date, fetched.where(fetched.run_date == run_date), {"runs": applied}
+    years = F.collect_set(F.when(F.expr(USABLE), F.year("price_date")))
+    runs = fetched.groupBy("run_date").agg(F.count("*").alias("row_count"), years.alias("years"))
+    applied, pending = table.notes().get("runs", {}), []
+    for run in sorted(runs.collect()):
+        if applied.get(run.run_date.isoformat()) != run.row_count:
+            applied = applied | {run.run_date.isoformat(): run.row_count}
+            rows = fetched.where(F.col("run_date") == run.run_date)
+            pending.append(PendingRun(run.run_date, rows, sorted(run.years), {"runs": applied}))
+    return pending
 
 
 def history_since_start(warehouse: Warehouse) -> DataFrame:
     """The history, each bar marked as inserted, updated or unchanged since the table was first written."""
     history = warehouse.table(PRICE_HISTORY)
-    values = struct_of(BAR_VALUES)
-    start = history.read(version=1).select(*BAR_KEY, *named(at_start=values))
-    action = f"CASE WHEN at_start IS NULL THEN 'inserted' WHEN at_start = {values} THEN 'unchanged' ELSE 'updated' END"
+    values, at_start = F.struct(*BAR_VALUES), F.col("at_start")
+    start = history.read(version=1).select(*BAR_KEY, values.alias("at_start"))
+    action = F.when(at_start.isNull(), "inserted").when(at_start == values, "unchanged").otherwise("updated")
     compared = history.read().join(start, BAR_KEY, "left")
-    return compared.select(*BAR_KEY, *BAR_VALUES, "fetched_at", *named(action=action))
+    return compared.select(*BAR_KEY, *BAR_VALUES, "fetched_at", action.alias("action"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import DIRECTION, NORMAL_SYMBOL, WIDE_VOLUME, price_ratio
-from barhouse.functions.windows import BY_DATE, NEWEST_FIRST, Series
-from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, keyed_rows
+from barhouse.functions.prices import price_ratio, wide_volume
+from barhouse.functions.windows import by_date, following, last_rows, newest_first
+from barhouse.models.staging import price_direction
+from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, keyed_rows, normal_symbol
 from barhouse.operators.sessions import numbered_sessions, on_sessions
 from barhouse.sources.records import PRICE_FIELDS
 
@@ -15,87 +15,103 @@ GRAINS = ("week", "month", "quarter", "year")
 
 def latest_bars(raw: DataFrame, count: int = 100) -> DataFrame:
     """Each symbol's latest `count` dates, whatever their values, with a `recency` of 1 for the newest."""
-    bars = greatest_per_key(keyed_rows(raw), BAR_KEY, PRECEDENCE)
-    recent = derive(bars, recency=NEWEST_FIRST.position()).where(f"recency <= {count}")
-    return recent.select(*BAR_KEY, "recency", *BAR_VALUES, "fetched_at")
+    return (
+        greatest_per_key(keyed_rows(raw), BAR_KEY, PRECEDENCE)
+        .withColumn("recency", F.row_number().over(newest_first()))
+        .where(F.col("recency") <= count)
+        .select(*BAR_KEY, "recency", *BAR_VALUES, "fetched_at")
+    )
 
 
 def filled_series(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """A row for every session from a symbol's first bar to its last, carrying the close over gaps."""
-    lasting = derive(on_sessions(bars, sessions), gap=f"coalesce({BY_DATE.following('session_no')} - session_no - 1, 0)")
-    carried = derive(derive(lasting, sessions_stale="explode(sequence(0, gap))"), session_no="session_no + sessions_stale")
-    return carried.join(numbered_sessions(sessions, "session_date"), "session_no").selectExpr(
+    filled = F.col("sessions_stale") > 0
+    carried = (
+        on_sessions(bars, sessions)
+        .withColumn("gap", F.zeroifnull(following("session_no") - F.col("session_no") - 1))
+        .withColumn("sessions_stale", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("session_no", F.col("session_no") + F.col("sessions_stale"))
+    )
+    return carried.join(numbered_sessions(sessions, "session_date"), "session_no").select(
         "symbol",
         "session_date",
         "close_price",
-        "IF(sessions_stale > 0, 0, volume) AS volume",
-        "price_date AS source_date",
+        F.when(filled, 0).otherwise(F.col("volume")).alias("volume"),
+        F.col("price_date").alias("source_date"),
         "sessions_stale",
-        "sessions_stale > 0 AS filled",
+        filled.alias("filled"),
     )
 
 
 def announced_splits(splits: DataFrame) -> DataFrame:
     """The dated splits with positive share counts, one per normalised symbol and date."""
     valid = splits.where("split_date IS NOT NULL AND new_shares > 0 AND old_shares > 0")
-    return greatest_per_key(derive(valid, symbol=NORMAL_SYMBOL), ["symbol", "split_date"], ["new_shares", "old_shares"])
+    normalised = valid.withColumn("symbol", normal_symbol())
+    return greatest_per_key(normalised, ["symbol", "split_date"], ["new_shares", "old_shares"])
 
 
 def split_adjusted(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Prices and volumes restated in today's shares, by the `factor` of all splits after the bar."""
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("split_date"))
-    # The stretches between a symbol's splits don't overlap, so a bar matches at most one.
-    stretches = announced_splits(splits).select(
-        *named(split_symbol="symbol", until="split_date"),
-        F.lead("split_date").over(latest_first).alias("since"),
-        F.row_number().over(latest_first).alias("later_splits"),
-        F.product(F.expr("new_shares / old_shares")).over(latest_first).alias("factor"),
+    """Prices and volumes restated in today's shares, by the `factor` of all splits after the bar.
+
+    Splits are sorted in among the bars, newest first, where a running product gives each factor. A
+    join would compare every bar with every split of its symbol.
+    """
+    ratios = announced_splits(splits).select(
+        "symbol", F.col("split_date").alias("price_date"), (F.col("new_shares") / F.col("old_shares")).alias("ratio")
     )
-    within = "split_symbol = symbol AND price_date < until AND (since IS NULL OR price_date >= since)"
-    matched = bars.join(stretches, F.expr(within), "left").fillna({"later_splits": 0, "factor": 1.0})
-    return matched.selectExpr(
-        *BAR_KEY,
-        "later_splits",
-        "factor",
-        *(f"{field}_price / factor AS adj_{field}" for field in PRICE_FIELDS),
-        "volume * factor AS adj_volume",
+    # A bar dated on a split is already in the new shares, so it comes before that split.
+    later = Window.partitionBy("symbol").orderBy(F.desc("price_date"), F.asc_nulls_first("ratio"))
+    factors = {
+        "later_splits": F.count("ratio").over(later).cast("INT"),
+        "factor": F.coalesce(F.product("ratio").over(later), F.lit(1.0)),
+    }
+    factor = F.col("factor")
+    return (
+        bars.unionByName(ratios, allowMissingColumns=True)
+        .withColumns(factors)
+        .where("ratio IS NULL")
+        .select(
+            *BAR_KEY,
+            *factors,
+            *((F.col(column) / factor).alias(f"adj_{field}") for field, column in PRICE_FIELDS.items()),
+            (F.col("volume") * factor).alias("adj_volume"),
+        )
     )
 
 
 def tick_bars(trades: DataFrame) -> DataFrame:
     """Daily bars from single trades of one share: `symbol`, `traded_at`, `trade_id` and `price`."""
     valid = trades.where("symbol IS NOT NULL AND traded_at IS NOT NULL AND price > 0 AND price < double('inf')")
-    in_order = "struct(traded_at, trade_id, price)"
-    bars = valid.groupBy(*named(symbol=NORMAL_SYMBOL, price_date="date(traded_at)")).agg(
-        *named(
-            open_price=f"min({in_order}).price",
-            high_price="max(price)",
-            low_price="min(price)",
-            close_price=f"max({in_order}).price",
-            volume="count(*)",
-        )
+    in_order = F.struct("traded_at", "trade_id", "price")
+    bars = valid.groupBy(normal_symbol().alias("symbol"), F.col("traded_at").cast("DATE").alias("price_date")).agg(
+        F.min(in_order)["price"].alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max(in_order)["price"].alias("close_price"),
+        F.count("*").alias("volume"),
     )
-    return derive(bars, price_direction=DIRECTION, moving_avg_7d=BY_DATE.trailing("avg(close_price)", 7))
+    average = F.avg("close_price").over(last_rows(by_date(), 7))
+    return bars.withColumns({"price_direction": price_direction(), "moving_avg_7d": average})
 
 
 def period_bars(bars: DataFrame) -> DataFrame:
     """Weekly, monthly, quarterly and yearly bars, each with its return on the one before."""
-    periods = ", ".join(f"'{grain}', trunc(price_date, '{grain}')" for grain in GRAINS)
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("price_date", grain).alias("period_start")) for grain in GRAINS
+    ]
     # Shuffling by symbol before the rows are multiplied serves both the grouping and the window.
     rolled_up = (
         bars.repartition("symbol")
-        .selectExpr("*", f"stack({len(GRAINS)}, {periods}) AS (grain, period_start)")
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("symbol", "grain", "period_start")
         .agg(
-            *named(
-                open_price="min_by(open_price, price_date) FILTER (WHERE open_price IS NOT NULL)",
-                high_price="max(high_price)",
-                low_price="min(low_price)",
-                close_price="max_by(close_price, price_date)",
-                total_volume=f"sum({WIDE_VOLUME})",
-                bars="count(*)",
-            )
+            F.min_by("open_price", F.when(F.isnotnull("open_price"), F.col("price_date"))).alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "price_date").alias("close_price"),
+            F.sum(wide_volume()).alias("total_volume"),
+            F.count("*").alias("bars"),
         )
     )
-    previous_close = Series(("symbol", "grain"), ("period_start",)).previous("close_price")
-    return derive(rolled_up, period_return=f"{price_ratio('close_price', previous_close)} - 1")
+    previous_close = F.lag("close_price").over(Window.partitionBy("symbol", "grain").orderBy("period_start"))
+    return rolled_up.withColumn("period_return", price_ratio("close_price", previous_close) - 1)

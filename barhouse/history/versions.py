@@ -1,13 +1,15 @@
 """The fetch log as a record of change: what the source said about a bar, and when that was known."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from barhouse.functions.columns import date_array, derive, named, struct_of
-from barhouse.functions.prices import mean_price_of_ticks, percentage, ticks
-from barhouse.functions.windows import Series
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from barhouse.functions.prices import mean_price, percentage, ticks
+from barhouse.functions.windows import so_far
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, keyed_rows, usable_rows
 from barhouse.operators.large_groups import MAX_GROUP_ROWS, Groups, by_group_size
-from barhouse.sources.tables import PRICE_COLUMNS, run_dates
+from barhouse.sources.tables import PRICE_COLUMNS, run_date_array
 from barhouse.storage.table import TableSpec
 
 BAR_VERSIONS = TableSpec(
@@ -24,67 +26,44 @@ def bar_versions(fetched: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     symbol that is polled all day has no limit to its fetches: keys with more than `max_group_rows`
     rows are worked on in blocks.
     """
-    values = struct_of(BAR_VALUES)
-
-    def mark_changes(observations: DataFrame, series: Series) -> DataFrame:
-        return derive(observations, changed=f"NOT {values} <=> {series.previous(values)}")
-
-    def close_versions(starts: DataFrame, series: Series) -> DataFrame:
-        return derive(
-            starts,
-            valid_to=series.following("fetched_at"),
-            observations=f"coalesce({series.following('first_seen')}, all_seen + 1L) - first_seen",
-        )
 
     def versions(rows: DataFrame, groups: Groups) -> DataFrame:
         observations = greatest_per_key(rows, [*BAR_KEY, "fetched_at"], PRECEDENCE[1:])
-        starts = groups.window(observations, ["fetched_at"], mark_changes, before=1).where("changed")
+        starts = groups.window(observations, ["fetched_at"], _mark_changes, before=1).where("changed")
         starts = starts.withColumnsRenamed({"position": "first_seen", "group_rows": "all_seen"})
-        return groups.window(starts, ["fetched_at"], close_versions, after=1)
+        return groups.window(starts, ["fetched_at"], _close_versions, after=1)
 
-    return by_group_size(keyed_rows(fetched), BAR_KEY, versions, max_group_rows).selectExpr(
+    return by_group_size(keyed_rows(fetched), BAR_KEY, versions, max_group_rows).select(
         *BAR_KEY,
-        "int(position) AS version",
+        F.col("position").cast("INT").alias("version"),
         *BAR_VALUES,
-        "fetched_at AS valid_from",
+        F.col("fetched_at").alias("valid_from"),
         "valid_to",
-        "valid_to IS NULL AS is_current",
+        F.isnull("valid_to").alias("is_current"),
         "observations",
     )
 
 
 def run_changes(fetched: DataFrame) -> DataFrame:
-    """The bars that each run added, revised or dropped, against the symbol's snapshot before it."""
+    """The bars that each run added, revised or dropped, against the symbol's snapshot before it.
+
+    Repeated polls are reduced first, so the windows see at most one row per symbol, date and run.
+    """
     snapshots = greatest_per_key(keyed_rows(fetched), [*BAR_KEY, "run_date"], PRECEDENCE)
-    earlier_runs = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    reports = Series(tuple(BAR_KEY), ("run_date",))
-    rows = derive(
-        snapshots.select(*BAR_KEY, "run_date", *named(bar=struct_of(BAR_VALUES))),
-        run_before=Series(("symbol",), ("run_date",)).over("max(run_date)", earlier_runs),
-        run_after=Series(("symbol",), ("run_date DESC",)).over("min(run_date)", earlier_runs),
-        reported_before=reports.previous("run_date"),
-        reported_after=reports.following("run_date"),
-        bar_before=reports.previous("bar"),
-    )
-    # A row speaks for its own run, and also for the symbol's next run if that no longer has the date.
-    comparisons = """inline(array(
-        struct(run_date AS run, run_before AS previous_run,
-            IF(reported_before = run_before, bar_before, NULL) AS old, bar AS new),
-        struct(run_after AS run, run_date AS previous_run,
-            IF(reported_after <=> run_after, NULL, bar) AS old, IF(false, bar, NULL) AS new)))"""
+    old, new = F.col("old"), F.col("new")
     return (
-        rows.selectExpr(*BAR_KEY, comparisons)
-        .where("previous_run IS NOT NULL AND NOT old <=> new")
-        .selectExpr(
+        _snapshot_comparisons(snapshots)
+        .where(F.isnotnull("previous_run") & ~old.eqNullSafe(new))
+        .select(
             "symbol",
-            "run AS run_date",
+            "run_date",
             "price_date",
             "previous_run",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' ELSE 'revised' END AS change",
-            "old.close_price AS old_close",
-            "new.close_price AS new_close",
-            "old.volume AS old_volume",
-            "new.volume AS new_volume",
+            F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("revised").alias("change"),
+            old["close_price"].alias("old_close"),
+            new["close_price"].alias("new_close"),
+            old["volume"].alias("old_volume"),
+            new["volume"].alias("new_volume"),
         )
     )
 
@@ -95,31 +74,85 @@ def performance_as_known(fetched: DataFrame) -> DataFrame:
     The log is not copied for each day. Every bar records how its arrival or correction changes the
     totals, and running sums of those changes give each day's figures.
     """
-    arrivals = derive(usable_rows(fetched), known_on="date(loaded_at)")
-    best_of_day = greatest_per_key(arrivals, [*BAR_KEY, "known_on"], PRECEDENCE[: PRECEDENCE.index("open_price") + 1])
-    per_bar = Series(tuple(BAR_KEY), ("known_on",))
-    known = derive(
-        best_of_day.repartition("symbol"),
-        bar=per_bar.running("max(struct(price_date, fetched_at, close_price, volume, open_price))"),
-    )
-    shares = {"days": "1", "close_ticks": ticks("bar.close_price"), "wins": "IF(bar.close_price > bar.open_price, 1, 0)"}
-    changes = derive(known, **{name: f"{sql} - coalesce({per_bar.previous(sql)}, 0)" for name, sql in shares.items()})
-    daily = changes.groupBy("symbol", "known_on").agg(*named(last="max(bar)", **{name: f"sum({name})" for name in shares}))
-
-    per_symbol = Series(("symbol",), ("known_on",))
-    states = derive(
-        daily,
-        last=per_symbol.running("max(last)"),
-        next_change=per_symbol.following("known_on"),
-        **{name: per_symbol.running(f"sum({name})") for name in shares},
+    per_symbol = Window.partitionBy("symbol").orderBy("known_on")
+    states = _daily_changes(fetched).select(
+        "symbol",
+        "known_on",
+        F.lead("known_on").over(per_symbol).alias("next_change"),
+        F.max("last_bar").over(so_far(per_symbol)).alias("last_bar"),
+        *(F.sum(total).over(so_far(per_symbol)).alias(total) for total in ("days", "close_ticks", "wins")),
     )
-    days_in_force = f"filter({date_array(run_dates(fetched))}, d -> d >= known_on AND (d < next_change) IS NOT FALSE)"
-    return states.selectExpr(
-        f"explode({days_in_force}) AS as_of",
+    since, until, days = F.col("known_on"), F.col("next_change"), F.col("days")
+    in_force = F.filter(run_date_array(fetched), lambda day: (day >= since) & (until.isNull() | (day < until)))
+    return states.select(
+        F.explode(in_force).alias("as_of"),
         "symbol",
-        "days AS total_trading_days",
-        "last.price_date AS last_date",
-        "last.close_price AS last_close",
-        f"{mean_price_of_ticks('close_ticks', 'days')} AS avg_close_price",
-        f"{percentage('wins', 'days')} AS win_rate_pct",
+        days.alias("total_trading_days"),
+        F.col("last_bar.price_date").alias("last_date"),
+        F.col("last_bar.close_price").alias("last_close"),
+        mean_price(F.col("close_ticks"), days).alias("avg_close_price"),
+        percentage(F.col("wins"), days).alias("win_rate_pct"),
+    )
+
+
+def _mark_changes(observations: DataFrame, window: WindowSpec, _keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*BAR_VALUES)
+    return observations.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(window)))
+
+
+def _close_versions(starts: DataFrame, window: WindowSpec, _keys: Sequence[str]) -> DataFrame:
+    next_start = F.coalesce(F.lead("first_seen").over(window), F.col("all_seen") + 1)
+    ends = {"valid_to": F.lead("fetched_at").over(window), "observations": next_start - F.col("first_seen")}
+    return starts.withColumns(ends)
+
+
+def _snapshot_comparisons(snapshots: DataFrame) -> DataFrame:
+    """Each date's `old` and `new` values from one of a symbol's runs to the next, null where a run lacks it."""
+    earlier = Window.partitionBy("symbol").rangeBetween(Window.unboundedPreceding, -1)
+    reports = Window.partitionBy(*BAR_KEY).orderBy("run_date")
+    bar = F.col("bar")
+    rows = snapshots.withColumns({"bar": F.struct(*BAR_VALUES), "run_day": F.unix_date("run_date")}).select(
+        *BAR_KEY,
+        "run_date",
+        bar,
+        F.max("run_date").over(earlier.orderBy("run_day")).alias("run_before"),
+        F.min("run_date").over(earlier.orderBy(F.desc("run_day"))).alias("run_after"),
+        F.lag("run_date").over(reports).alias("reported_before"),
+        F.lead("run_date").over(reports).alias("reported_after"),
+        F.lag(bar).over(reports).alias("bar_before"),
+    )
+    # A row speaks for its own run, and also for the symbol's next run if that no longer has the date.
+    for_own_run = F.struct(
+        F.col("run_date"),
+        F.col("run_before").alias("previous_run"),
+        F.when(F.col("reported_before") == F.col("run_before"), F.col("bar_before")).alias("old"),
+        bar.alias("new"),
+    )
+    for_next_run = F.struct(
+        F.col("run_after").alias("run_date"),
+        F.col("run_date").alias("previous_run"),
+        F.when(~F.equal_null("reported_after", "run_after"), bar).alias("old"),
+        F.lit(None).alias("new"),
+    )
+    return rows.select(*BAR_KEY, F.inline(F.array(for_own_run, for_next_run)))
+
+
+def _daily_changes(fetched: DataFrame) -> DataFrame:
+    """Per symbol and day of loading: the change to its days, closes and wins, and its latest bar touched."""
+    compared = PRECEDENCE[: PRECEDENCE.index("open_price") + 1]
+    arrivals = usable_rows(fetched).withColumn("known_on", F.col("loaded_at").cast("DATE"))
+    best_of_day = greatest_per_key(arrivals, [*BAR_KEY, "known_on"], compared)
+
+    per_bar = Window.partitionBy(*BAR_KEY).orderBy("known_on")
+    shares = {
+        "days": F.lit(1),
+        "close_ticks": ticks("bar.close_price"),
+        "wins": F.when(F.col("bar.close_price") > F.col("bar.open_price"), 1).otherwise(0),
+    }
+    return (
+        best_of_day.repartition("symbol")
+        .withColumn("bar", F.max(F.struct("price_date", *compared)).over(so_far(per_bar)))
+        .withColumns({name: share - F.lag(share, 1, 0).over(per_bar) for name, share in shares.items()})
+        .groupBy("symbol", "known_on")
+        .agg(F.max("bar").alias("last_bar"), *(F.sum(name).alias(name) for name in shares))
     )

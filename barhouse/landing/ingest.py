@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
 from barhouse.operators.bars import BAR_VALUES, greatest_per_key
 from barhouse.operators.joins import with_group_totals
 from barhouse.sources.records import PRICE_FIELDS, RECORD_COLUMNS
@@ -38,58 +38,77 @@ def ingest(warehouse: Warehouse, responses: DataFrame, run_date: date | None = N
     the report tells which symbols were skipped. Only the run dates at hand are replaced.
     """
     if run_date:
-        responses = responses.where(responses.run_date == run_date)
+        responses = responses.where(F.col("run_date") == run_date)
     days = [run_date] if run_date else run_dates(responses)
-    parsed = materialise(derive(parse_responses(spread(responses)), body=f"IF({MALFORMED}, body, NULL)"))
-    chosen = greatest_per_key(parsed.where("outcome = 'ok'"), _CALL, ["fetched_at", "response_id", "bars"])
-    records = chosen.selectExpr(*_CALL, "fetched_at", "inline(bars)").selectExpr(
-        *_CALL,
-        "symbol AS file_symbol",
-        "date_text AS date",
-        *(f"{field}_price AS {field}" for field in PRICE_FIELDS),
-        "volume",
-        "replace(string(fetched_at), ' ', 'T') AS fetched_at",
-    )
+    body_if_malformed = F.when(F.expr(MALFORMED), F.col("body"))
+    parsed = materialise(parse_responses(spread(responses)).withColumn("body", body_if_malformed))
+    decisive = materialise(_decisive_responses(parsed, "bars"))
+    records = _as_records(spread(decisive).where("usable"))
     malformed = parsed.where(MALFORMED).dropDuplicates(["response_id"])
     warehouse.together(
         lambda: warehouse.table(LANDED_STOCKS).replace_partitions(records, days),
         lambda: warehouse.table(LANDED_COMBINED).replace_partitions(records, days),
         lambda: warehouse.table(QUARANTINED_RESPONSES).replace_partitions(malformed, days),
-        lambda: warehouse.table(INGEST_REPORT).replace_partitions(ingest_report(parsed), days),
+        lambda: warehouse.table(INGEST_REPORT).replace_partitions(_as_report(decisive), days),
     )
 
 
 def landed_bars(warehouse: Warehouse) -> DataFrame:
     """The bars of all landed runs, read back from the combined JSON."""
-    records = warehouse.table(LANDED_COMBINED).read()
-    renamed = records.withColumnsRenamed({"date": "date_text"} | {field: f"{field}_price" for field in PRICE_FIELDS})
-    return renamed.selectExpr(*_CALL, "date_text", *BAR_VALUES, "CAST(fetched_at AS TIMESTAMP_NTZ) AS fetched_at")
+    records = warehouse.table(LANDED_COMBINED).read().withColumnsRenamed({"date": "date_text", **PRICE_FIELDS})
+    return records.select(*_CALL, "date_text", *BAR_VALUES, F.col("fetched_at").cast("TIMESTAMP_NTZ"))
 
 
-def ingest_report(parsed: DataFrame) -> DataFrame:
+def ingest_report(responses: DataFrame) -> DataFrame:
     """Per run and symbol called: the response used and its bars or, if it was skipped, its last reply."""
-    judged = derive(parsed, usable="outcome = 'ok'")
-    decisive = greatest_per_key(judged, _CALL, ["usable", "fetched_at", "response_id", "outcome", "entries"])
-    return decisive.select(
-        *_CALL, "response_id", "outcome", *named(bars_landed="IF(usable, entries, 0)", skipped="NOT usable")
-    )
+    return _as_report(_decisive_responses(parse_responses(spread(responses))))
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Per call: its outcome, whether its run `used` it, and whether its symbol was skipped in that run."""
     parsed = parse_responses(spread(responses))
     calls = materialise(parsed.select("response_id", *_CALL, "fetched_at", "outcome", "entries").distinct())
-    recency = "struct(fetched_at, response_id)"
-    compared = with_group_totals(calls, _CALL, "response_id", best=("max", f"IF(outcome = 'ok', {recency}, NULL)"))
+    recency = F.struct("fetched_at", "response_id")
+    compared = with_group_totals(calls, _CALL, "response_id", best=(F.max, F.when(F.col("outcome") == "ok", recency)))
     return compared.select(
-        "response_id", *_CALL, "outcome", "entries", *named(used=f"best <=> {recency}", symbol_skipped="best IS NULL")
+        "response_id",
+        *_CALL,
+        "outcome",
+        "entries",
+        F.equal_null("best", recency).alias("used"),
+        F.isnull("best").alias("symbol_skipped"),
     )
 
 
 def response_preview(responses: DataFrame, days: int = 3) -> DataFrame:
     """The entries with the greatest keys of each response, their values as delivered and unchecked."""
     fields = PRICE_KEYS | {"volume": VOLUME_KEY}
-    texts = ", ".join(f"string(series[day].`{key}`) AS {name}_text" for name, key in fields.items())
-    newest = f"slice(sort_array(map_keys(series), false), 1, {days})"
-    entries = f"transform({newest}, (day, i) -> struct(i + 1 AS position, symbol, day AS date_text, {texts}))"
-    return with_series(spread(responses)).selectExpr("response_id", f"inline({entries})").distinct()
+
+    def as_line(day: Column, index: Column) -> Column:
+        entry = F.col("series")[day]
+        texts = [entry[key].cast("STRING").alias(f"{name}_text") for name, key in fields.items()]
+        return F.struct((index + 1).alias("position"), "symbol", day.alias("date_text"), *texts)
+
+    newest = F.slice(F.sort_array(F.map_keys("series"), asc=False), 1, days)
+    return with_series(spread(responses)).select("response_id", F.inline(F.transform(newest, as_line))).distinct()
+
+
+def _decisive_responses(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Per run and symbol, the latest usable response, or else the latest of any kind."""
+    judged = parsed.withColumn("usable", F.col("outcome") == "ok")
+    return greatest_per_key(judged, _CALL, ["usable", "fetched_at", "response_id", "outcome", "entries", *columns])
+
+
+def _as_report(decisive: DataFrame) -> DataFrame:
+    counts = ("IF(usable, entries, 0) AS bars_landed", "NOT usable AS skipped")
+    return decisive.selectExpr(*_CALL, "response_id", "outcome", *counts)
+
+
+def _as_records(responses: DataFrame) -> DataFrame:
+    # Not every file system takes a long or non-ASCII name. Such a symbol's folder is named by its hash.
+    symbol = F.col("symbol")
+    folder_name = F.when(symbol.rlike(r"\A[ -~]{1,64}\z"), symbol).otherwise(F.md5(symbol))
+    iso_time = F.translate(F.col("fetched_at").cast("STRING"), " ", "T")
+    described = responses.withColumns({"file_symbol": folder_name, "fetched_at": iso_time})
+    field_names = {"date_text": "date"} | {column: field for field, column in PRICE_FIELDS.items()}
+    return described.select(*_CALL, "file_symbol", "fetched_at", F.inline("bars")).withColumnsRenamed(field_names)

@@ -5,10 +5,11 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named, struct_of
 from barhouse.landing.ingest import LANDED_COMBINED
-from barhouse.sources.landed_files import dataset_files, latest_combined_date, read_combined_files
+from barhouse.sources.landed_files import dataset_files
+from barhouse.sources.landing_folder import combined_run_dates, read_combined_files
 from barhouse.sources.records import (
     FITS,
     RECORD_FIELDS,
@@ -35,7 +36,9 @@ class LoadMismatch(Exception):
 
 def load_landing_folder(warehouse: Warehouse, landing_dir: str, run_date: date | None = None) -> None:
     """Load a run, by default the latest, from a folder of JSON arrays that another system lands."""
-    run_date = run_date or latest_combined_date(warehouse.spark, landing_dir)
+    run_date = run_date or max(combined_run_dates(warehouse.spark, landing_dir), default=None)
+    if run_date is None:
+        raise FileNotFoundError(f"No combined file in {landing_dir}.")
     _refresh(warehouse, typed_file_records(read_combined_files(warehouse.spark, landing_dir, run_date)), run_date)
 
 
@@ -49,9 +52,13 @@ def load_landed_run(warehouse: Warehouse, run_date: date | None = None, allow_em
     run_date = run_date or max(days, default=None)
     if run_date is None or not (allow_empty or run_date in days):
         raise FileNotFoundError(f"No combined file was landed for {run_date or 'any run'}.")
-    fields = named(object_key="input_file_name()", record=struct_of(RECORD_FIELDS))
-    records = landed.read([run_date]).select("run_date", *fields)
-    typed = derive(type_records(records), detail=f"IF({REJECTED}, to_json(record), NULL)")
+    records = landed.read([run_date]).select(
+        "run_date",
+        F.input_file_name().alias("object_key"),
+        F.lit(None).cast("INT").alias("record_no"),
+        F.struct(*RECORD_FIELDS).alias("record"),
+    )
+    typed = type_records(records).withColumn("detail", F.when(F.expr(REJECTED), F.to_json("record")))
     _refresh(warehouse, typed.drop("record"), run_date)
 
 
@@ -64,10 +71,14 @@ def quarantine_rejects(warehouse: Warehouse, objects: DataFrame) -> None:
 
 def verify_counts(expected: DataFrame, stored: DataFrame) -> None:
     """Raise unless both have the same number of rows, in total and for every symbol."""
+    due = F.col("due")
     sides = expected.selectExpr("symbol", "true AS due").unionByName(stored.selectExpr("symbol", "false AS due"))
-    per_symbol = sides.groupBy("symbol").agg(*named(read="count_if(due)", written="count_if(NOT due)"))
-    symbols, read, written, differing = per_symbol.selectExpr(
-        "count(*)", "coalesce(sum(read), 0)", "coalesce(sum(written), 0)", "count_if(read <> written)"
+    per_symbol = sides.groupBy("symbol").agg(F.count_if(due).alias("read"), F.count_if(~due).alias("written"))
+    symbols, read, written, differing = per_symbol.agg(
+        F.count("*"),
+        F.zeroifnull(F.sum("read")),
+        F.zeroifnull(F.sum("written")),
+        F.count_if(F.col("read") != F.col("written")),
     ).first()
     if read != written or differing:
         raise LoadMismatch(f"Read {read} rows and stored {written}; the counts of {differing} symbols differ.")
@@ -78,7 +89,7 @@ def _refresh(warehouse: Warehouse, typed: DataFrame, run_date: date) -> None:
     """Quarantine what doesn't fit, then replace the raw table with the rest once its counts are verified."""
     typed = materialise(typed)
     loaded_at = datetime.now(UTC).replace(tzinfo=None)
-    rows = derive(typed.where(FITS), loaded_at=f"TIMESTAMP_NTZ'{loaded_at}'")
+    rows = typed.where(FITS).withColumn("loaded_at", F.lit(loaded_at.isoformat()).cast("TIMESTAMP_NTZ"))
     warehouse.table(LOAD_REJECTS).replace_partitions(typed.where(REJECTED), [run_date])
     warehouse.table(RAW_PRICES).replace(
         rows, verify=lambda stored: verify_counts(rows, stored), run_date=run_date.isoformat()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.landing import audit, ingest, load, rebuild
-from barhouse.sources.landed_files import dataset_files, restore_files
-from barhouse.sources.responses import parse_responses
-from barhouse.sources.tables import read_table, run_dates, spread, table_path
+from barhouse.sources.landed_files import dataset_files
+from barhouse.sources.landing_folder import restore_files
+from barhouse.sources.tables import read_table, run_dates, table_path
 from barhouse.storage.scratch import scratch_folder
 from barhouse.storage.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each symbol gave in each run, or why it was skipped."""
-    return ingest.ingest_report(parse_responses(spread(read_table(spark, data_dir, "api_responses"))))
+    return ingest.ingest_report(read_table(spark, data_dir, "api_responses"))
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Rebuilding larger data sets from the many small per-symbol files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
 from barhouse.functions.json_values import NUMERAL, strict_cast
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, keyed_rows
 from barhouse.sources.landed_files import dataset_files, with_records
@@ -40,18 +40,18 @@ def combine_symbol_files(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     files = dataset_files(objects, "stocks")
     days = run_dates(files)
     parsed = with_records(spread(files), f"STRUCT<{RECORD_TEXT_COLUMNS}>")
-    parsed = materialise(parsed.select("object_key", "run_date", "records", *named(body="IF(records IS NULL, body, NULL)")))
-    records = derive(
-        parsed.selectExpr("run_date", "split_part(object_key, '/', 3) AS file_symbol", "inline(records)"),
-        **{field: strict_cast(field, NUMERAL, "DOUBLE") for field in (*PRICE_FIELDS, "volume")},
+    parsed = materialise(parsed.withColumn("body", F.when(F.isnull("records"), F.col("body"))))
+    records = (
+        parsed.withColumn("file_symbol", F.split("object_key", "/")[2])
+        .select("run_date", "file_symbol", F.inline("records"))
+        .withColumns({field: strict_cast(F.col(field), NUMERAL, "DOUBLE") for field in (*PRICE_FIELDS, "volume")})
     )
     combined = warehouse.table(RECOMBINED)
     warehouse.together(
         lambda: combined.replace_partitions(records, days),
         lambda: warehouse.table(UNREADABLE_FILES).replace_partitions(parsed.where("records IS NULL"), days),
     )
-    names = {"date": "date_text", "fetched_at": "fetched_text"} | {field: f"{field}_price" for field in PRICE_FIELDS}
-    stored = combined.read(days).withColumnsRenamed(names)
+    stored = combined.read(days).withColumnsRenamed({"date": "date_text", "fetched_at": "fetched_text", **PRICE_FIELDS})
     return stored.select("run_date", "file_symbol", "symbol", "date_text", *BAR_VALUES, "fetched_text")
 
 
@@ -62,9 +62,8 @@ def history_from_landing(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     """
     files = dataset_files(objects, "stocks")
     typed = materialise(typed_file_records(spread(files)))
-    history = greatest_per_key(
-        keyed_rows(typed.where(FITS)), BAR_KEY, ("run_date", *PRECEDENCE), runs_seen="size(collect_set(run_date))"
-    )
+    runs_seen = F.array_size(F.collect_set("run_date")).alias("runs_seen")
+    history = greatest_per_key(keyed_rows(typed.where(FITS)), BAR_KEY, ("run_date", *PRECEDENCE), runs_seen)
     stored, _ = warehouse.together(
         lambda: warehouse.store(LANDED_HISTORY, history),
         lambda: warehouse.table(SYMBOL_FILE_REJECTS).replace(typed.where(REJECTED)),

@@ -1,12 +1,11 @@
 """Suspicious bars that pass every fixed check, judged against what is normal for their symbol and peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import clipped
-from barhouse.functions.windows import BY_DATE
-from barhouse.operators.bars import BAR_KEY, LOG_RETURN
+from barhouse.functions.prices import clipped, price_ratio
+from barhouse.functions.windows import previous, trailing_mean
+from barhouse.operators.bars import BAR_KEY, log_return
 from barhouse.operators.joins import with_group_totals
 from barhouse.operators.large_groups import with_positions
 from barhouse.storage.scratch import materialise
@@ -17,6 +16,8 @@ ASPECTS = {"own_return": 0.002, "opening_gap": 0.002, "day_range": 0.1, "volume_
 
 _MAD_TO_DEVIATION = 1.4826
 _LARGEST_PEER_RETURN = 0.15
+_NARROWEST_RANGE = 0.002
+_RECENT_BARS = 20
 
 
 def bar_anomaly_scores(bars: DataFrame, watchlist: DataFrame, min_score: float = 6.0, min_bars: int = 30) -> DataFrame:
@@ -26,58 +27,63 @@ def bar_anomaly_scores(bars: DataFrame, watchlist: DataFrame, min_score: float =
     log of the day's range, and volume against its recent level. Each is measured in robust
     deviations from the symbol's own median, and the score is the length of those four together.
     """
-    z_scores = [f"{aspect}_z" for aspect in ASPECTS]
-    most_unusual = ", ".join(f"struct(abs({aspect}_z) AS size, '{aspect}' AS aspect)" for aspect in ASPECTS)
-    scored = _with_z_scores(_aspects(bars, watchlist), min_bars).select(
+    z_scores = {aspect: F.col(f"{aspect}_z") for aspect in ASPECTS}
+    sizes = [F.struct(F.abs(z).alias("size"), F.lit(aspect).alias("aspect")) for aspect, z in z_scores.items()]
+    scored = _with_z_scores(_with_own_returns(_day_measures(bars), watchlist), min_bars).select(
         *BAR_KEY,
         "close_price",
         "volume",
-        *z_scores,
-        *named(score=f"sqrt({' + '.join(f'pow({z}, 2)' for z in z_scores)})", reason=f"greatest({most_unusual}).aspect"),
+        *z_scores.values(),
+        F.sqrt(sum(z * z for z in z_scores.values())).alias("score"),
+        F.greatest(*sizes)["aspect"].alias("reason"),
     )
-    ranked = with_positions(materialise(scored.where(f"score >= {min_score}")), [], [F.desc("score"), *BAR_KEY])
-    return ranked.selectExpr("position AS anomaly_rank", *scored.columns)
+    suspicious = materialise(scored.where(F.col("score") >= min_score))
+    ranked = with_positions(suspicious, [], [F.desc("score"), *BAR_KEY])
+    return ranked.select(F.col("position").alias("anomaly_rank"), *scored.columns)
 
 
-def _aspects(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Moves across an outage are scaled down to those of a day, as for a random walk."""
-    days_apart = f"sqrt(greatest(datediff(price_date, {BY_DATE.previous('price_date')}) - 2, 1))"
-    measured = bars.select(
+def _day_measures(bars: DataFrame) -> DataFrame:
+    """Moves across an outage are scaled down to those of a day, as for a random walk. A weekend is no outage."""
+    scale = F.sqrt(F.greatest(F.datediff("price_date", previous("price_date")) - 2, F.lit(1)))
+    day_range = price_ratio(F.col("high_price") - F.col("low_price"), "close_price")
+    return bars.select(
         *BAR_KEY,
         "close_price",
         "volume",
-        *named(
-            day_return=f"{LOG_RETURN} / {days_apart}",
-            opening_gap=f"ln(double(open_price) / {BY_DATE.previous('close_price')}) / {days_apart}",
-            day_range="ln(double(high_price - low_price) / close_price + 0.002D)",
-            volume_lift=f"ln(volume) - {BY_DATE.trailing_sum('ln(volume)', 20)} / least({BY_DATE.position()}, 20)",
-        ),
+        (log_return() / scale).alias("day_return"),
+        (F.ln(price_ratio("open_price", previous("close_price"))) / scale).alias("opening_gap"),
+        F.ln(day_range + _NARROWEST_RANGE).alias("day_range"),
+        (F.ln("volume") - trailing_mean(F.ln("volume"), _RECENT_BARS)).alias("volume_lift"),
     ).where("day_return IS NOT NULL")
-    # A symbol without an industry is a peer group of its own.
-    grouped = derive(
-        measured.join(watchlist.select("symbol", "industry_id"), "symbol", "left"),
-        loner="IF(industry_id IS NULL, symbol, NULL)",
-        shared_return=clipped("day_return", _LARGEST_PEER_RETURN),
+
+
+def _with_own_returns(measured: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add the part of each return that its peers did not share. A symbol without an industry has no peers."""
+    grouped = measured.join(watchlist.select("symbol", "industry_id"), "symbol", "left").select(
+        "*",
+        F.when(F.isnull("industry_id"), F.col("symbol")).alias("loner"),
+        clipped(F.col("day_return"), _LARGEST_PEER_RETURN).alias("shared_return"),
     )
     among_peers = with_group_totals(
         materialise(grouped),
         ["industry_id", "loner", "price_date"],
         "symbol",
-        group_return=("sum", "shared_return"),
-        group_size=("sum", "1"),
+        group_return=(F.sum, "shared_return"),
+        group_size=(F.sum, F.lit(1)),
     )
-    return derive(among_peers, own_return="day_return - (group_return - shared_return) / group_size")
+    peer_return = (F.col("group_return") - F.col("shared_return")) / F.col("group_size")
+    return among_peers.withColumn("own_return", F.col("day_return") - peer_return)
 
 
 def _with_z_scores(aspects: DataFrame, min_bars: int) -> DataFrame:
-    history = "OVER (PARTITION BY symbol)"
-    centred = derive(
-        aspects,
-        history_bars=f"count(*) {history}",
-        **{aspect: f"{aspect} - median({aspect}) {history}" for aspect in ASPECTS},
-    )
-    z_scores = {
-        f"{aspect}_z": f"{aspect} / greatest({_MAD_TO_DEVIATION}D * median(abs({aspect})) {history}, {floor}D)"
+    history = Window.partitionBy("symbol")
+    offsets = {aspect: F.col(aspect) - F.median(aspect).over(history) for aspect in ASPECTS}
+    deviations = {
+        aspect: F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(aspect)).over(history), F.lit(floor))
         for aspect, floor in ASPECTS.items()
     }
-    return derive(centred.where(f"history_bars >= {min_bars}"), **z_scores)
+    return (
+        aspects.withColumns({"history_bars": F.count("*").over(history), **offsets})
+        .where(F.col("history_bars") >= min_bars)
+        .withColumns({f"{aspect}_z": F.col(aspect) / deviation for aspect, deviation in deviations.items()})
+    )

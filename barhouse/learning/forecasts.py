@@ -4,15 +4,13 @@ One model serves all symbols, so features are relative to a symbol's own recent
 clipped, since slipped decimal points and unadjusted splits would otherwise dominate the fit.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import ROSE, clipped
-from barhouse.functions.windows import BY_DATE
-from barhouse.learning.training import Forecast
-from barhouse.operators.bars import BAR_KEY, LOG_RETURN
+from barhouse.functions.prices import clipped, rose
+from barhouse.functions.windows import bar_number, by_date, following, previous, trailing_sum
+from barhouse.learning.training import Forecast, fit_least_squares, fit_logistic
+from barhouse.operators.bars import BAR_KEY, log_return
 
 # A bar is an example once its symbol has this many earlier ones.
 WARM_UP_BARS = 30
@@ -24,100 +22,92 @@ _MOVE_SPANS = (3, 10, 30, 120)
 _LARGEST_ORDINARY_MOVE = 0.12
 _SMALLEST_MOVE = 0.0005
 
+# How far, as a logarithm, a value may lie from the symbol's level: in an example, and in a forecast.
+_LARGEST_LIFT = 1.5
+_LARGEST_FORECAST_LIFT = 3.0
+_LARGEST_LOG_ODDS = 10.0
+
 
 def direction_examples(bars: DataFrame) -> DataFrame:
     """Whether each bar rose, beside the directions of the bars before it."""
-    direction = "coalesce(sign(close_price - open_price), 0D)"
-    lagged = derive(
-        bars,
-        position=BY_DATE.position(),
-        last_direction=f"coalesce({BY_DATE.previous(direction)}, 0D)",
-        direction_before=BY_DATE.previous(direction, 2),
-    )
-    rolled = derive(lagged, recent_direction=_trailing_mean("last_direction", WARM_UP_BARS))
-    return rolled.where(f"position > {WARM_UP_BARS}").select(
+    direction = F.zeroifnull(F.signum(F.col("close_price") - F.col("open_price")))
+    lagged = bars.select(
         *BAR_KEY,
-        "last_direction",
-        "direction_before",
-        "recent_direction",
-        *named(
-            last_was_flat="double(last_direction = 0)",
-            is_up=f"({ROSE}) IS TRUE",
-            label=f"IF({ROSE}, 1D, 0D)",
-            known_on="price_date",
-        ),
+        rose().eqNullSafe(True).alias("is_up"),
+        bar_number().alias("position"),
+        F.zeroifnull(previous(direction)).alias("last_direction"),
+        previous(direction, 2).alias("direction_before"),
     )
+    return lagged.select(
+        "*",
+        _mean_since_second_bar(F.col("last_direction"), WARM_UP_BARS).alias("recent_direction"),
+        (F.col("last_direction") == 0).cast("DOUBLE").alias("last_was_flat"),
+        F.col("is_up").cast("DOUBLE").alias("label"),
+        F.col("price_date").alias("known_on"),
+    ).where(F.col("position") > WARM_UP_BARS)
 
 
 def volume_examples(bars: DataFrame) -> DataFrame:
     """Each bar's log volume against the mean of the 30 before, beside shorter means and its weekday."""
-    lagged = derive(bars, position=BY_DATE.position(), last=f"coalesce({BY_DATE.previous('ln(volume)')}, 0D)")
-    rolled = derive(
-        lagged,
-        level=_trailing_mean("last", WARM_UP_BARS),
-        **{f"mean_{span}": _trailing_mean("last", span) for span in _VOLUME_SPANS},
-    )
-    return rolled.where(f"position > {WARM_UP_BARS}").select(
+    last, level = F.col("last"), F.col("level")
+    lagged = bars.withColumns({"position": bar_number(), "last": F.zeroifnull(previous(F.ln("volume")))})
+    means = {f"mean_{span}": _mean_since_second_bar(last, span) for span in _VOLUME_SPANS}
+    rolled = lagged.withColumns({"level": _mean_since_second_bar(last, WARM_UP_BARS), **means})
+    return rolled.where(F.col("position") > WARM_UP_BARS).select(
         *BAR_KEY,
         "volume",
-        "last",
-        "level",
-        *named(
-            label=clipped("ln(volume) - level", 1.5),
-            known_on="price_date",
-            **{f"lift_{span}": clipped(f"mean_{span} - level", 1.5) for span in _VOLUME_SPANS},
-            **{day: f"double(weekday(price_date) = {number})" for day, number in _WEEKDAYS.items()},
-        ),
+        last,
+        level,
+        clipped(F.ln("volume") - level, _LARGEST_LIFT).alias("label"),
+        F.col("price_date").alias("known_on"),
+        *(clipped(F.col(f"mean_{span}") - level, _LARGEST_LIFT).alias(f"lift_{span}") for span in _VOLUME_SPANS),
+        *((F.weekday("price_date") == number).cast("DOUBLE").alias(day) for day, number in _WEEKDAYS.items()),
     )
 
 
 def move_examples(bars: DataFrame) -> DataFrame:
     """The mean absolute log return of the next ten bars, beside that of shorter and longer pasts."""
-    moved = derive(bars, position=BY_DATE.position(), move=f"coalesce(abs({LOG_RETURN}), 0D)")
-    ordinary = f"least(move, {_LARGEST_ORDINARY_MOVE}D)"
-    rolled = derive(
-        moved,
-        realised_move=BY_DATE.over("avg(move)", f"ROWS BETWEEN 1 FOLLOWING AND {MOVE_HORIZON_BARS} FOLLOWING"),
-        known_on=BY_DATE.following("price_date", MOVE_HORIZON_BARS),
-        recent_move=_trailing_mean("move", MOVE_HORIZON_BARS),
-        **{f"mean_{span}": _trailing_mean(ordinary, span) for span in _MOVE_SPANS},
-    )
-    return rolled.where(f"position > {WARM_UP_BARS} AND known_on IS NOT NULL").select(
+    moved = bars.withColumns({"position": bar_number(), "move": F.zeroifnull(F.abs(log_return()))})
+    ordinary_move = F.least("move", F.lit(_LARGEST_ORDINARY_MOVE))
+    rolled = moved.select(
         *BAR_KEY,
-        "realised_move",
-        "recent_move",
-        "known_on",
-        *named(
-            level=_log_move("mean_30"),
-            label=clipped(f"{_log_move('realised_move')} - {_log_move('mean_30')}", 1.5),
-            **{f"log_mean_{span}": _log_move(f"mean_{span}") for span in _MOVE_SPANS},
-        ),
+        "position",
+        F.avg("move").over(by_date().rowsBetween(1, MOVE_HORIZON_BARS)).alias("realised_move"),
+        following("price_date", MOVE_HORIZON_BARS).alias("known_on"),
+        _mean_since_second_bar(F.col("move"), MOVE_HORIZON_BARS).alias("recent_move"),
+        *(_log_move(_mean_since_second_bar(ordinary_move, span)).alias(f"log_mean_{span}") for span in _MOVE_SPANS),
     )
+    label = clipped(_log_move(F.col("realised_move")) - F.col("log_mean_30"), _LARGEST_LIFT)
+    return rolled.where((F.col("position") > WARM_UP_BARS) & F.isnotnull("known_on")).withColumn("label", label)
+
+
+def _mean_since_second_bar(value: Column, span: int) -> Column:
+    """The mean over the last `span` bars of a value that a symbol's first bar lacks, and holds as 0."""
+    return trailing_sum(value, span) / F.greatest(F.least(F.col("position") - 1, F.lit(span)), F.lit(1))
 
 
-def _trailing_mean(value: str, span: int) -> str:
-    """The mean of a value that a symbol's first bar lacks, and holds as 0."""
-    return f"{BY_DATE.trailing_sum(value, span)} / greatest(least(position - 1, {span}), 1)"
+def _log_move(move: Column) -> Column:
+    return F.ln(move + _SMALLEST_MOVE)
 
 
-def _log_move(move: str) -> str:
-    return f"ln({move} + {_SMALLEST_MOVE}D)"
+def _forecast_move(lift: Column) -> Column:
+    move = F.exp(F.col("log_mean_30") + clipped(lift, _LARGEST_FORECAST_LIFT)) - _SMALLEST_MOVE
+    return F.greatest(move, F.lit(0.0))
 
 
-def _least_squares() -> LinearRegression:
-    """Solved from sums gathered in one pass. The slight ridge keeps a constant feature harmless."""
-    return LinearRegression(solver="normal", regParam=1e-5)
+def _log_loss(up_chance: Column) -> Column:
+    return -F.ln(F.greatest(F.when(F.col("is_up"), up_chance).otherwise(1 - up_chance), F.lit(1e-15)))
 
 
 DIRECTION = Forecast(
     name="direction",
     examples=direction_examples,
     features=("last_direction", "direction_before", "recent_direction", "last_was_flat"),
-    estimator=lambda: LogisticRegression(regParam=1e-3, maxIter=30),
+    fit=fit_logistic,
     outcome="is_up",
     output="up_probability",
-    prediction=f"1 / (1 + exp(-{clipped('score', 10)}))",
-    loss="-ln(greatest(IF(is_up, {guess}, 1 - {guess}), 1e-15))",
+    prediction=lambda log_odds: 1 / (1 + F.exp(-clipped(log_odds, _LARGEST_LOG_ODDS))),
+    loss=_log_loss,
     baselines={"training_share": "mean_label"},
 )
 
@@ -125,11 +115,11 @@ VOLUME = Forecast(
     name="volume",
     examples=volume_examples,
     features=(*(f"lift_{span}" for span in _VOLUME_SPANS), *_WEEKDAYS),
-    estimator=_least_squares,
+    fit=fit_least_squares,
     outcome="volume",
     output="forecast_volume",
-    prediction=f"exp(level + {clipped('score', 3)})",
-    loss="abs(ln({guess} / volume))",
+    prediction=lambda lift: F.exp(F.col("level") + clipped(lift, _LARGEST_FORECAST_LIFT)),
+    loss=lambda guess: F.abs(F.ln(guess / F.col("volume"))),
     baselines={"previous_volume": "exp(last)", "geometric_mean_30": "exp(level)"},
 )
 
@@ -138,10 +128,10 @@ VOLATILITY = Forecast(
     name="volatility",
     examples=move_examples,
     features=tuple(f"log_mean_{span}" for span in _MOVE_SPANS),
-    estimator=_least_squares,
+    fit=fit_least_squares,
     outcome="realised_move",
     output="forecast_move",
-    prediction=f"greatest(exp(level + {clipped('score', 3)}) - {_SMALLEST_MOVE}D, 0D)",
-    loss="abs({guess} - realised_move)",
+    prediction=_forecast_move,
+    loss=lambda guess: F.abs(guess - F.col("realised_move")),
     baselines={"last_10_bars": "recent_move"},
 )

@@ -2,12 +2,11 @@
 
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
 from barhouse.functions.prices import clipped
-from barhouse.functions.windows import BY_DATE, Series
+from barhouse.functions.windows import all_rows, last_rows, trailing_mean
 from barhouse.operators.sessions import session_returns
 from barhouse.storage.scratch import materialise
 from barhouse.storage.warehouse import Warehouse
@@ -23,23 +22,24 @@ STRESS_SIGNS = {
 }
 
 _MIN_SESSIONS = 30
+_RECENT_BARS = 60
+_LARGEST_RETURN = 0.15
+_LARGEST_VOLUME_LIFT = 2.0
 
 
 def session_statistics(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session, across all symbols: mean return and move, net share advancing, and volume against usual."""
-    recent_level = f"{BY_DATE.trailing_sum('ln(volume)', 60)} / least({BY_DATE.position()}, 60)"
-    returns = session_returns(derive(bars, volume_lift=f"ln(volume) - {recent_level}"), sessions)
+    lifted = bars.withColumn("volume_lift", F.ln("volume") - trailing_mean(F.ln("volume"), _RECENT_BARS))
+    day_return = clipped(F.col("log_return"), _LARGEST_RETURN)
     return (
-        derive(returns, log_return=clipped("log_return", 0.15))
-        .groupBy(*named(session_date="price_date"))
+        session_returns(lifted, sessions)
+        .groupBy(F.col("price_date").alias("session_date"))
         .agg(
-            *named(
-                symbols="count(*)",
-                market_return="avg(log_return)",
-                typical_move="avg(abs(log_return))",
-                breadth="avg(sign(log_return))",
-                relative_volume=f"exp(avg({clipped('volume_lift', 2)}))",
-            )
+            F.count("*").alias("symbols"),
+            F.avg(day_return).alias("market_return"),
+            F.avg(F.abs(day_return)).alias("typical_move"),
+            F.avg(F.signum(day_return)).alias("breadth"),
+            F.exp(F.avg(clipped(F.col("volume_lift"), _LARGEST_VOLUME_LIFT))).alias("relative_volume"),
         )
     )
 
@@ -52,25 +52,29 @@ def market_regimes(warehouse: Warehouse, bars: DataFrame, sessions: DataFrame, s
     one, and both are stored. With too few sessions to learn from, all are calm.
     """
     statistics = session_statistics(bars, sessions)
-    # One row a session is left, so these windows need no partitioning.
-    by_session = Series((), ("session_date",))
-    smoothed = derive(statistics, **{sign: by_session.trailing(f"avg({sql})", smoothing) for sign, sql in STRESS_SIGNS.items()})
-    scaled = [
-        f"({sign} - {by_session.overall(f'avg({sign})')}) / greatest({by_session.overall(f'stddev_pop({sign})')}, 1e-9)"
-        for sign in STRESS_SIGNS
-    ]
-    points = materialise(smoothed.withColumn("features", array_to_vector(F.array(*map(F.expr, scaled)))))
-
+    points = materialise(_with_stress_features(statistics, smoothing))
     probability = F.lit(0.0)
     if points.select("move_size").distinct().count() >= _MIN_SESSIONS:
         mixture = GaussianMixture(k=2, seed=1, maxIter=50, tol=0.1).fit(points)
-        means = [component.mean.tolist() for component in mixture.gaussians]
-        turbulent = means.index(max(means))
-        regimes = {
-            name: {"weight": mixture.weights[number], "mean": dict(zip(STRESS_SIGNS, means[number], strict=True))}
-            for name, number in (("calm", 1 - turbulent), ("turbulent", turbulent))
-        }
-        warehouse.document(REGIME_MODEL).save(regimes)
+        components = [
+            {"weight": weight, "mean": dict(zip(STRESS_SIGNS, gaussian.mean.tolist(), strict=True))}
+            for weight, gaussian in zip(mixture.weights, mixture.gaussians, strict=True)
+        ]
+        calm, turbulent = sorted(range(2), key=lambda number: components[number]["mean"]["move_size"])
+        warehouse.document(REGIME_MODEL).save({"calm": components[calm], "turbulent": components[turbulent]})
         points, probability = mixture.transform(points), vector_to_array("probability")[turbulent]
-    labelled = points.select(*statistics.columns, probability.alias("turbulence_probability"))
-    return derive(labelled, regime="IF(turbulence_probability > 0.5, 'turbulent', 'calm')")
+    regime = F.when(probability > 0.5, "turbulent").otherwise("calm")
+    return points.select(*statistics.columns, probability.alias("turbulence_probability"), regime.alias("regime"))
+
+
+def _with_stress_features(statistics: DataFrame, smoothing: int) -> DataFrame:
+    """Add the smoothed signs of stress, and their standardised values as the vector `features`."""
+    # One row a session is left, so these windows need no partitioning.
+    by_session = Window.orderBy("session_date")
+    recent, overall = last_rows(by_session, smoothing), all_rows(by_session)
+    signs = {sign: F.avg(F.expr(measure)).over(recent) for sign, measure in STRESS_SIGNS.items()}
+    scaled = [
+        (F.col(sign) - F.avg(sign).over(overall)) / F.greatest(F.stddev_pop(sign).over(overall), F.lit(1e-9))
+        for sign in signs
+    ]
+    return statistics.withColumns(signs).withColumn("features", array_to_vector(F.array(*scaled)))

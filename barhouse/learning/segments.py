@@ -2,31 +2,36 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import ROSE
-from barhouse.operators.bars import LOG_RETURN
+from barhouse.functions.prices import rose
+from barhouse.operators.bars import log_return
 from barhouse.storage.scratch import materialise
 from barhouse.storage.warehouse import Warehouse
 
 SEGMENT_MODEL = "models/segments"
 
-TRAITS = {
-    "log_close": "ln(median(double(close_price)))",
-    "log_volume": "ln(median(double(volume)))",
-    "typical_move": "median(move)",
-    "up_share": f"count_if({ROSE}) / count(*)",
-}
+TRAITS = ("log_close", "log_volume", "typical_move", "up_share")
 
 _ATTEMPTS = 10
 
 
 def symbol_traits(bars: DataFrame, min_bars: int = 50) -> DataFrame:
     """The traits of each symbol with at least `min_bars` bars. Medians keep bad ticks from shaping them."""
-    traits = derive(bars, move=f"abs({LOG_RETURN})").groupBy("symbol").agg(*named(bars="count(*)", **TRAITS))
-    return traits.where(f"bars >= {min_bars}").drop("bars")
+    return (
+        bars.withColumn("move", F.abs(log_return()))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("bars"),
+            F.ln(F.median(F.col("close_price").cast("DOUBLE"))).alias("log_close"),
+            F.ln(F.median(F.col("volume").cast("DOUBLE"))).alias("log_volume"),
+            F.median("move").alias("typical_move"),
+            (F.count_if(rose()) / F.count("*")).alias("up_share"),
+        )
+        .where(F.col("bars") >= min_bars)
+        .drop("bars")
+    )
 
 
 def segment_symbols(warehouse: Warehouse, bars: DataFrame, segments: int = 5) -> DataFrame:
@@ -38,13 +43,8 @@ def segment_symbols(warehouse: Warehouse, bars: DataFrame, segments: int = 5) ->
 
 def fit_segments(warehouse: Warehouse, traits: DataFrame, segments: int) -> None:
     """Store the scaling of the traits, and the k-means centres of the scaled traits."""
-    moments = {
-        trait: f"""struct(coalesce(avg({trait}), 0D) AS mean,
-            IF(min({trait}) < max({trait}), stddev_pop({trait}), 0D) AS deviation)"""
-        for trait in TRAITS
-    }
-    scaling = traits.agg(*named(**moments)).first().asDict(recursive=True)
-    points = traits.select(array_to_vector(F.array(*map(F.expr, _scaled(scaling)))).alias("features"))
+    scaling = traits.agg(*(_moments(trait).alias(trait) for trait in TRAITS)).first().asDict(recursive=True)
+    points = traits.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
     possible = traits.select(*TRAITS).distinct().limit(segments).count()
     centres = []
     # A start can leave a segment without members. Another seed is then tried.
@@ -60,17 +60,23 @@ def fit_segments(warehouse: Warehouse, traits: DataFrame, segments: int) -> None
 def assign_segments(warehouse: Warehouse, traits: DataFrame) -> DataFrame:
     """Add the `segment` of the stored model whose mean is nearest."""
     model = warehouse.document(SEGMENT_MODEL).load()
+    if not model:
+        raise FileNotFoundError("The segments have not been learnt.")
     scaled = _scaled(model["scaling"])
-    distances = [
-        " + ".join(f"pow({value} - ({centre}D), 2)" for value, centre in zip(scaled, mean, strict=True))
-        for mean in model["means"]
-    ]
-    measured = derive(traits, distances=f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>)")
-    return derive(measured, segment="int(array_position(distances, array_min(distances))) - 1").drop("distances")
+    squares = [sum((x - centre) ** 2 for x, centre in zip(scaled, mean, strict=True)) for mean in model["means"]]
+    nearest = F.array_position("distances", F.array_min("distances")).cast("INT") - 1
+    measured = traits.withColumn("distances", F.array(*squares).cast("ARRAY<DOUBLE>"))
+    return measured.withColumn("segment", nearest).drop("distances")
+
+
+def _moments(trait: str) -> Column:
+    deviation = F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)).otherwise(0.0)
+    return F.struct(F.zeroifnull(F.avg(trait)).alias("mean"), deviation.alias("deviation"))
 
 
-def _scaled(scaling: dict[str, dict]) -> list[str]:
+def _scaled(scaling: dict[str, dict]) -> list[Column]:
+    """The standardised traits. One that does not vary becomes 0."""
     return [
-        f"({trait} - ({moments['mean']}D)) / {moments['deviation']}D" if moments["deviation"] else "0D"
+        (F.col(trait) - moments["mean"]) / moments["deviation"] if moments["deviation"] else F.lit(0.0)
         for trait, moments in scaling.items()
     ]

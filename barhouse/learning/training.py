@@ -1,16 +1,16 @@
 """The life of a forecast: train on the past, store the model, score later bars, and report the error."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_literal, derive, named
 from barhouse.operators.bars import BAR_KEY
 from barhouse.storage.scratch import materialise
 from barhouse.storage.warehouse import Warehouse
@@ -18,63 +18,91 @@ from barhouse.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """What is stored of a fit. A classifier also keeps `mean_label`, its share of positive examples."""
+
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
+    mean_label: float | None = None
+
+    def score(self) -> Column:
+        """The model as an expression over the feature columns."""
+        return sum((weight * F.col(feature) for feature, weight in self.weights.items()), F.lit(self.intercept))
+
+
 @dataclass(frozen=True)
 class Forecast:
     """A linear model of some figure of a bar.
 
     `examples` turns bars into rows with the `features`, the `label` to learn, the true `outcome`,
-    and `known_on`, the date from which the label is known. `prediction` turns the model's `score`
-    into the column `output`. `loss` is a row's error for a `{guess}`, and is also taken for each of
-    the `baselines`, which may use the `mean_label` of the training examples.
+    and `known_on`, the date from which the label is known. `prediction` turns the model's score
+    into the column `output`. `loss` is a row's error for a guess. It is also taken for each of the
+    `baselines`, which are SQL over the examples and the model's `mean_label`.
     """
 
     name: str
     examples: Callable[[DataFrame], DataFrame]
-    features: tuple[str, ...]
-    estimator: Callable[[], Estimator]
+    features: Sequence[str]
+    fit: Callable[[DataFrame, Sequence[str]], LinearModel]
     outcome: str
     output: str
-    prediction: str
-    loss: str
+    prediction: Callable[[Column], Column]
+    loss: Callable[[Column], Column]
     baselines: dict[str, str]
 
 
+def fit_least_squares(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Solved from sums rather than by iteration. The slight ridge keeps a constant feature harmless."""
+    if examples.isEmpty():
+        return LinearModel()
+    fit = LinearRegression(solver="normal", regParam=1e-5).fit(_with_vector(examples, features))
+    return LinearModel(fit.intercept, dict(zip(features, fit.coefficients.toArray().tolist(), strict=True)))
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Equal examples become one weighted row, so with discrete features the iterations read very little."""
+    cases = materialise(examples.groupBy("label", *features).count())
+    share = cases.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
+    if share in (None, 0, 1):
+        return LinearModel(mean_label=share)
+    fit = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30).fit(_with_vector(cases, features))
+    return LinearModel(fit.intercept, dict(zip(features, fit.coefficients.toArray().tolist(), strict=True)), share)
+
+
 def train_and_score(warehouse: Warehouse, forecast: Forecast, bars: DataFrame, cutoff: date) -> DataFrame:
     """Train on what was known before `cutoff`, and return the stored model's forecasts from that day on."""
     examples = materialise(forecast.examples(bars))
-    train(warehouse, forecast, examples.where(f"known_on < {date_literal(cutoff)}"))
-    scored = score(warehouse, forecast, examples.where(f"price_date >= {date_literal(cutoff)}"))
+    train(warehouse, forecast, examples.where(F.col("known_on") < cutoff))
+    scored = score(warehouse, forecast, examples.where(F.col("price_date") >= cutoff))
     report_errors(warehouse, forecast, scored)
     return scored.select(*BAR_KEY, forecast.outcome, forecast.output)
 
 
 def train(warehouse: Warehouse, forecast: Forecast, examples: DataFrame) -> None:
     """Fit the model and store it as a new version. With nothing to learn from, its score is always 0."""
-    labels = named(examples="count(*)", mean_label="coalesce(avg(label), 0.5D)", fitted="min(label) < max(label)")
-    model = examples.agg(*labels).first().asDict() | {"intercept": 0.0, "weights": {}}
-    if model["fitted"]:
-        vectors = examples.select("label", array_to_vector(F.array(*forecast.features)).alias("features"))
-        fit = forecast.estimator().fit(vectors)
-        weights = dict(zip(forecast.features, fit.coefficients.toArray().tolist(), strict=True))
-        model |= {"intercept": fit.intercept, "weights": weights}
-    warehouse.document(f"models/{forecast.name}").save(model)
+    warehouse.document(f"models/{forecast.name}").save(asdict(forecast.fit(examples, forecast.features)))
 
 
 def score(warehouse: Warehouse, forecast: Forecast, examples: DataFrame) -> DataFrame:
     """Add the forecast of the latest stored model. It is a plain expression, so it needs no shuffle."""
-    model = warehouse.document(f"models/{forecast.name}").load()
-    if not model:
+    stored = warehouse.document(f"models/{forecast.name}").load()
+    if not stored:
         raise FileNotFoundError(f"The model {forecast.name} has not been trained.")
-    terms = [f"{model['intercept']}D", *(f"{weight}D * {feature}" for feature, weight in model["weights"].items())]
-    scored = derive(examples, score=" + ".join(terms), mean_label=f"{model['mean_label']}D")
-    return derive(scored, **{forecast.output: forecast.prediction})
+    model = LinearModel(**stored)
+    mean_label = F.lit(model.mean_label).cast("DOUBLE")
+    return examples.withColumns({forecast.output: forecast.prediction(model.score()), "mean_label": mean_label})
 
 
 def report_errors(warehouse: Warehouse, forecast: Forecast, scored: DataFrame) -> dict:
     """Store, log and return the model's mean loss beside that of each baseline."""
     guesses = {"model": forecast.output} | forecast.baselines
-    losses = {name: f"avg({forecast.loss.format(guess=guess)})" for name, guess in guesses.items()}
-    errors = scored.agg(*named(rows="count(*)", **losses)).first().asDict()
+    losses = [F.avg(forecast.loss(F.expr(guess))).alias(name) for name, guess in guesses.items()]
+    errors = scored.agg(F.count("*").alias("rows"), *losses).first().asDict()
     warehouse.document(f"reports/{forecast.name}").save(errors)
     log.info("Errors of %s: %s", forecast.name, errors)
     return errors
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features)))

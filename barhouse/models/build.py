@@ -2,9 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import named
 from barhouse.models.performance import MART_PERFORMANCE, symbol_performance
 from barhouse.models.staging import STAGING_MODEL, create_staging_view
 from barhouse.models.summary import MART_SUMMARY, daily_summary
@@ -47,8 +47,7 @@ def run_model_tests(warehouse: Warehouse, raw_table: str) -> DataFrame:
         not_null_tests(MART_PERFORMANCE.name, stored, "symbol"),
         unique_test(MART_PERFORMANCE.name, stored, "symbol"),
     ]
-    judged = reduce(DataFrame.unionByName, results).selectExpr("*", "failures = 0 AS passed")
-    report = warehouse.store(MODEL_TEST_REPORT, judged)
+    report = warehouse.store(MODEL_TEST_REPORT, reduce(DataFrame.unionByName, results))
     failed = [f"{row.test}({row.model}.{row.column_name})" for row in report.where("NOT passed").collect()]
     if failed:
         raise ModelTestsFailed(f"Model tests failed: {', '.join(sorted(failed))}")
@@ -57,21 +56,23 @@ def run_model_tests(warehouse: Warehouse, raw_table: str) -> DataFrame:
 
 def not_null_tests(model: str, rows: DataFrame, *columns: str) -> DataFrame:
     """One result per column from a single scan. Failures are the rows in which it is null."""
-    results = ", ".join(f"struct('{name}' AS column_name, count_if({name} IS NULL) AS failures)" for name in columns)
-    counted = rows.agg(*named(rows_tested="count(*)", results=f"array({results})"))
-    return counted.selectExpr(f"'{model}' AS model", "'not_null' AS test", "rows_tested", "inline(results)")
+    results = [_result(model, column, "not_null", F.count("*"), F.count_if(F.isnull(column))) for column in columns]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def unique_test(model: str, rows: DataFrame, column: str) -> DataFrame:
     """Failures are the non-null values of `column` that occur more than once."""
-    return (
-        rows.groupBy(column)
-        .count()
-        .selectExpr(
-            f"'{model}' AS model",
-            f"'{column}' AS column_name",
-            "'unique' AS test",
-            "coalesce(sum(count), 0) AS rows_tested",
-            f"count_if(count > 1 AND {column} IS NOT NULL) AS failures",
-        )
+    repeated = (F.col("count") > 1) & F.isnotnull(column)
+    result = _result(model, column, "unique", F.zeroifnull(F.sum("count")), F.count_if(repeated))
+    return rows.groupBy(column).count().agg(result.alias("result")).select("result.*")
+
+
+def _result(model: str, column: str, test: str, rows_tested: Column, failures: Column) -> Column:
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.lit(test).alias("test"),
+        rows_tested.alias("rows_tested"),
+        failures.alias("failures"),
+        (failures == 0).alias("passed"),
     )

@@ -1,9 +1,9 @@
 """The performance mart: one line per symbol over its whole history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import named
-from barhouse.functions.prices import FELL, ROSE, WIDE_VOLUME, mean_price, percentage, rounded_quotient
+from barhouse.functions.prices import fell, percentage, rose, rounded_quotient, wide_volume
 from barhouse.storage.table import TableSpec
 
 _EXTENT_COLUMNS = """symbol STRING, total_trading_days BIGINT, first_date DATE, last_date DATE,
@@ -18,17 +18,17 @@ MART_PERFORMANCE = TableSpec(
 TALLY_COLUMNS = f"""{_EXTENT_COLUMNS}, close_total DECIMAL(28,4), volume_total DECIMAL(38,0),
     up_days BIGINT, down_days BIGINT"""
 
-# Each tally: how it is taken from bars, and the function that combines several of them.
-_TALLIES = {
-    "total_trading_days": ("count(*)", "sum"),
-    "first_date": ("min(price_date)", "min"),
-    "last_date": ("max(price_date)", "max"),
-    "all_time_low": ("min(low_price)", "min"),
-    "all_time_high": ("max(high_price)", "max"),
-    "close_total": ("sum(CAST(close_price AS DECIMAL(18,4)))", "sum"),
-    "volume_total": (f"sum({WIDE_VOLUME})", "sum"),
-    "up_days": (f"count_if({ROSE})", "sum"),
-    "down_days": (f"count_if({FELL})", "sum"),
+# How several tallies of one symbol combine.
+_COMBINED_BY = {
+    "total_trading_days": F.sum,
+    "first_date": F.min,
+    "last_date": F.max,
+    "all_time_low": F.min,
+    "all_time_high": F.max,
+    "close_total": F.sum,
+    "volume_total": F.sum,
+    "up_days": F.sum,
+    "down_days": F.sum,
 }
 
 
@@ -39,28 +39,37 @@ def symbol_performance(bars: DataFrame) -> DataFrame:
 
 def tallies(bars: DataFrame, *keys: str) -> DataFrame:
     """The counts, sums and extremes behind the mart, per `keys`. Unlike means, they can be combined."""
-    return bars.groupBy(*keys).agg(*named(**{name: take for name, (take, _) in _TALLIES.items()}))
+    return bars.groupBy(*keys).agg(
+        F.count("*").alias("total_trading_days"),
+        F.min("price_date").alias("first_date"),
+        F.max("price_date").alias("last_date"),
+        F.min("low_price").alias("all_time_low"),
+        F.max("high_price").alias("all_time_high"),
+        F.sum(F.col("close_price").cast("DECIMAL(18,4)")).alias("close_total"),
+        F.sum(wide_volume()).alias("volume_total"),
+        F.count_if(rose()).alias("up_days"),
+        F.count_if(fell()).alias("down_days"),
+    )
 
 
 def performance_from_tallies(parts: DataFrame) -> DataFrame:
     """The mart's rows from tallies that each cover a different part of a symbol's history."""
-    combined = {name: f"{combine}({name})" for name, (_, combine) in _TALLIES.items()}
-    return _figures(parts.groupBy("symbol").agg(*named(**combined)))
+    return _figures(parts.groupBy("symbol").agg(*(combine(name).alias(name) for name, combine in _COMBINED_BY.items())))
 
 
 def _figures(totals: DataFrame) -> DataFrame:
-    days = "total_trading_days"
-    return totals.selectExpr(
+    days, up_days, down_days = F.col("total_trading_days"), F.col("up_days"), F.col("down_days")
+    return totals.select(
         "symbol",
         days,
         "first_date",
         "last_date",
         "all_time_low",
         "all_time_high",
-        f"{mean_price('close_total', days)} AS avg_close_price",
-        f"CAST({rounded_quotient('volume_total', days, 19, 0)} AS BIGINT) AS avg_daily_volume",
-        "up_days",
-        "down_days",
-        f"{days} - up_days - down_days AS flat_days",
-        f"{percentage('up_days', days)} AS win_rate_pct",
+        rounded_quotient(F.col("close_total"), days, 10, 4).alias("avg_close_price"),
+        rounded_quotient(F.col("volume_total"), days, 19, 0).cast("BIGINT").alias("avg_daily_volume"),
+        up_days,
+        down_days,
+        (days - up_days - down_days).alias("flat_days"),
+        percentage(up_days, days).alias("win_rate_pct"),
     )

@@ -1,28 +1,43 @@
-"""The staging model: usable raw rows with normalised symbols, calendar fields and the day's change."""
+"""The staging model: usable raw rows with normalised symbols, calendar fields and the day's change.
 
-from pyspark.sql import DataFrame, SparkSession
+The model is written as SQL, because only a view defined by its text follows the raw table when that
+is replaced. The same text serves the DataFrame functions.
+"""
 
-from barhouse.functions.prices import DIRECTION, NORMAL_SYMBOL, PCT_CHANGE
-from barhouse.operators.bars import BAR_VALUES, USABLE
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barhouse.operators.bars import BAR_VALUES, NORMAL_SYMBOL, USABLE
 
 STAGING_MODEL = "stg_prices"
 
+_DAY_OF_WEEK = "dayofweek(price_date) - 1"
+_DIRECTION = "CASE WHEN close_price > open_price THEN 'UP' WHEN close_price < open_price THEN 'DOWN' ELSE 'FLAT' END"
+
+# Hundredths of a percent by integer division of ticks, which is exact and far cheaper than dividing
+# decimals. Adding half of the divisor first rounds half away from zero.
+_PCT_CHANGE = """CAST(
+    (20000 * bigint((close_price - open_price) * 10000)
+        + IF(close_price < open_price, -1, 1) * abs(bigint(open_price * 10000)))
+    DIV nullif(2 * bigint(open_price * 10000), 0) * 0.01
+AS DECIMAL(16,2))"""
+
 _COLUMNS = (
     f"{NORMAL_SYMBOL} AS symbol",
     "price_date",
     "year(price_date) AS price_year",
     "month(price_date) AS price_month",
-    "dayofweek(price_date) - 1 AS day_of_week",
+    f"{_DAY_OF_WEEK} AS day_of_week",
     *BAR_VALUES,
     "close_price - open_price AS price_change",
-    f"{PCT_CHANGE} AS pct_change",
-    f"{DIRECTION} AS price_direction",
+    f"{_PCT_CHANGE} AS pct_change",
+    f"{_DIRECTION} AS price_direction",
     "fetched_at",
 )
 
 
 def stage(raw: DataFrame) -> DataFrame:
-    """One row per usable raw row, repeats included. Sunday is day 0, and a null open counts as FLAT."""
+    """One row per usable raw row, repeats included. `pct_change` is null if the open is null or zero."""
     return raw.where(USABLE).selectExpr(*_COLUMNS)
 
 
@@ -30,3 +45,18 @@ def create_staging_view(spark: SparkSession, raw_table: str, view: str = STAGING
     """Offer the model as a SQL view. It looks `raw_table` up by name at every use, and so follows it."""
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {', '.join(_COLUMNS)} FROM {raw_table} WHERE {USABLE}")
     return spark.table(view)
+
+
+def day_of_week() -> Column:
+    """A bar's weekday, from 0 for Sunday to 6 for Saturday."""
+    return F.expr(_DAY_OF_WEEK)
+
+
+def price_direction() -> Column:
+    """UP, DOWN or FLAT, by the close against the open. A bar without an open is FLAT."""
+    return F.expr(_DIRECTION)
+
+
+def comparable_pct_change() -> Column:
+    """The percent change from open to close, to two places. Null unless the open is positive."""
+    return F.when(F.col("open_price") > 0, F.expr(_PCT_CHANGE))

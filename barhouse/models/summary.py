@@ -1,9 +1,10 @@
 """The daily summary mart: each bar with its moving averages and 52-week range."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from barhouse.functions.columns import derive
-from barhouse.functions.windows import BY_DATE, Series
+from pyspark.sql import DataFrame, WindowSpec
+
+from barhouse.functions.windows import bar_number, by_date
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE
 from barhouse.operators.large_groups import MAX_GROUP_ROWS, Groups, by_group_size
 from barhouse.operators.trailing import with_moving_averages, with_trailing_extremes
@@ -48,11 +49,11 @@ def daily_summary(staged: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
 
 def with_bar_trends(bars: DataFrame) -> DataFrame:
     """Add the same averages and range to bars that have one row per symbol and date."""
-    return _with_trends(derive(bars, position=BY_DATE.position()), BY_DATE).drop("position")
+    return _with_trends(bars.withColumn("position", bar_number()), by_date(), ["symbol"]).drop("position")
 
 
-def _with_trends(rows: DataFrame, series: Series) -> DataFrame:
-    averaged = with_moving_averages(rows, series, **AVERAGE_SPANS)
+def _with_trends(rows: DataFrame, window: WindowSpec, keys: Sequence[str]) -> DataFrame:
+    averaged = with_moving_averages(rows, window, **AVERAGE_SPANS)
     return with_trailing_extremes(
-        averaged, series, YEAR_ROWS, greatest={"week_52_high": "high_price"}, least={"week_52_low": "low_price"}
+        averaged, keys, YEAR_ROWS, greatest={"week_52_high": "high_price"}, least={"week_52_low": "low_price"}
     )

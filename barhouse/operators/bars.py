@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named, struct_of
-from barhouse.functions.prices import NORMAL_SYMBOL, price_ratio
-from barhouse.functions.windows import BY_DATE
+from barhouse.functions.prices import price_ratio
+from barhouse.functions.windows import previous
 
 BAR_KEY = ["symbol", "price_date"]
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -14,6 +14,8 @@ BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 # Of two reports of a bar the later fetch wins. The values settle ties, so row order never matters.
 PRECEDENCE = ("fetched_at", "close_price", "volume", "open_price", "high_price", "low_price")
 
+NORMAL_SYMBOL = "upper(trim(symbol))"
+
 # What a row needs to be usable, under the reason given for a row that lacks it.
 REQUIREMENTS = {
     "null_symbol": "symbol IS NOT NULL",
@@ -23,35 +25,51 @@ REQUIREMENTS = {
 }
 USABLE = " AND ".join(REQUIREMENTS.values())
 
-# A bar's close against that of its symbol's previous bar, however old. Null on the first bar.
-CLOSE_RATIO = price_ratio("close_price", BY_DATE.previous("close_price"))
-LOG_RETURN = f"ln({CLOSE_RATIO})"
+
+def normal_symbol() -> Column:
+    """The symbol in upper case, without the spaces around it."""
+    return F.expr(NORMAL_SYMBOL)
+
+
+def fails(condition: str) -> Column:
+    """Whether a SQL condition is false or unknown, as it is with a null operand."""
+    return ~F.expr(condition).eqNullSafe(True)
+
+
+def close_ratio() -> Column:
+    """A bar's close over that of its symbol's previous bar, however old. Null on the first bar."""
+    return price_ratio("close_price", previous("close_price"))
+
+
+def log_return() -> Column:
+    """The natural logarithm of `close_ratio`."""
+    return F.ln(close_ratio())
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:
     """The rows that name a symbol and a date, whatever their values, with the symbol normalised."""
-    return derive(rows.where("symbol IS NOT NULL AND price_date IS NOT NULL"), symbol=NORMAL_SYMBOL)
+    return rows.where("symbol IS NOT NULL AND price_date IS NOT NULL").withColumn("symbol", normal_symbol())
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:
     """The rows that also have a positive close and volume, with the symbol normalised."""
-    return derive(rows.where(USABLE), symbol=NORMAL_SYMBOL)
+    return rows.where(USABLE).withColumn("symbol", normal_symbol())
 
 
 def unusable_rows(rows: DataFrame) -> DataFrame:
     """All other rows, unchanged, with the first `reason` that applies."""
-    unmet = " ".join(f"WHEN ({needed}) IS NOT TRUE THEN '{reason}'" for reason, needed in REQUIREMENTS.items())
-    return derive(rows.where(f"({USABLE}) IS NOT TRUE"), reason=f"CASE {unmet} END")
+    reasons = [F.when(fails(needed), reason) for reason, needed in REQUIREMENTS.items()]
+    return rows.where(fails(USABLE)).withColumn("reason", F.coalesce(*reasons))
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: str) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key, the columns `by` of the row that is greatest in them, and any further aggregates.
 
-    Each task reduces its own rows before the shuffle, so a key reported a billion times costs one
-    shuffled row per task.
+    Rows compare from left to right, nulls least. Each task reduces its own rows before the shuffle,
+    so a key reported a billion times costs one shuffled row per task.
     """
-    winners = rows.groupBy(*keys).agg(*named(winner=f"max({struct_of(by)})", **aggregates))
-    return winners.selectExpr(*keys, "winner.*", *aggregates)
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*by)).alias("winner"), *aggregates)
+    return winners.select(*("winner.*" if name == "winner" else name for name in winners.columns))
 
 
 def daily_bars(rows: DataFrame, *values: str) -> DataFrame:

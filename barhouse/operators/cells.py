@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive
-
 # Below this size, sending a profile to a cell costs more than comparing it with all the members.
 MIN_CELL_ROWS = 256
 # These bound the broadcast centres and the sample that places them: 3 MB and 52 MB at 100 sessions.
@@ -32,6 +30,7 @@ def unit_rows(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def correlations(left: pa.Table | pa.RecordBatch, right: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The correlation of every `left` profile with every `right` one."""
     if not (left.num_rows and right.num_rows):
         return np.empty((left.num_rows, right.num_rows))
     return np.clip(unit_rows(left) @ unit_rows(right).T, -1, 1)
@@ -39,7 +38,7 @@ def correlations(left: pa.Table | pa.RecordBatch, right: pa.Table | pa.RecordBat
 
 def draw(profiles: DataFrame, total: int, size: int, seed: int) -> pa.Table:
     """Up to `size` of the `total` profiles, picked by a hash so that every run picks the same."""
-    lot = F.expr(f"xxhash64(symbol, {seed}) / pow(2, 64) + 0.5")
+    lot = F.xxhash64("symbol", F.lit(seed)) / 2.0**64 + 0.5
     return profiles.where(lot <= (2 * size + 100) / max(total, 1)).orderBy(lot).limit(size).toArrow()
 
 
@@ -57,7 +56,9 @@ def fit_centres(profiles: DataFrame, total: int, min_cell_rows: int = MIN_CELL_R
     return centres
 
 
-def route(profiles: DataFrame, centres: np.ndarray, visits: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def route(
+    profiles: DataFrame, centres: np.ndarray, visits: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
     """Add each profile's `home`, the nearest cell, and the cells that it `visits`.
 
     `visits` gets the profiles' correlations with the centres, and the centres, and marks the cells to visit.
@@ -79,6 +80,6 @@ def route(profiles: DataFrame, centres: np.ndarray, visits: Callable[[np.ndarray
 
 def cell_members(routed: DataFrame) -> DataFrame:
     """Routed profiles as the members of each `cell`: they answer at home, and ask where they visit."""
-    return derive(routed, cell="explode(array_union(visits, array(home)))").selectExpr(
+    return routed.withColumn("cell", F.explode(F.array_union("visits", F.array("home")))).selectExpr(
         "cell", "symbol", "profile", "home", "array_contains(visits, cell) AS asks", "cell = home AS answers"
     )

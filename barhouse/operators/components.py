@@ -7,12 +7,14 @@ nodes. The number of levels is therefore logarithmic, even for a graph that is o
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import named
 from barhouse.storage.scratch import materialise
 
 MAX_EDGES_PER_TASK = 200_000
 
+_ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK, level: int = 0) -> DataFrame:
     """A `component` label for each `node` of the undirected edges (`source`, `target`).
@@ -23,12 +25,13 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     if edges.count() <= max_edges_per_task:
         return edges.groupBy().applyInArrow(_label_nodes, "node STRING, component STRING")
 
-    pairs = "stack(4, source, source, source, target, target, source, target, target) AS (node, near)"
-    leaders = materialise(
-        edges.selectExpr(pairs).groupBy("node").agg(*named(leader=f"min(struct(xxhash64(near, {level}), near)).near"))
-    )
+    # Every node draws a lot, and follows the least lot among itself and its neighbours.
+    lots = [F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("node")) for end in _ENDS]
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*lots).alias("lot"))
+    leaders = materialise(offers.groupBy("node").agg(F.min("lot")["node"].alias("leader")))
+
     contracted = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         followed = contracted.join(leaders.withColumnRenamed("node", end), end)
         contracted = followed.drop(end).withColumnRenamed("leader", end)
     contracted = contracted.where("source <> target").selectExpr(

@@ -1,15 +1,16 @@
 """Joins that stay safe for null keys, hot keys and sides of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 4096
 
+# An aggregate that can be applied again to its own partial results (min, max or sum), and its argument.
+Total = tuple[Callable[[Column | str], Column], Column | str]
+
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Broadcast a narrow frame of counted `rows`. A larger one is shuffled, and Spark splits skewed parts."""
@@ -19,19 +20,18 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other."""
     renamed = {key: f"right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    same_keys = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def with_group_totals(frame: DataFrame, keys: Sequence[str], row_id: str, **totals: tuple[str, str]) -> DataFrame:
+def with_group_totals(frame: DataFrame, keys: Sequence[str], row_id: str, **totals: Total) -> DataFrame:
     """Give every row figures of its whole group, without bringing the group into one task.
 
-    Each total is a function (min, max or sum) and the value to apply it to. Groups are salted by
-    `row_id`, and only one partial result per salt is ever gathered. `frame` is read twice.
+    Groups are salted by the column `row_id`, and only one partial result per salt is ever gathered.
+    `frame` is read twice.
     """
-    salted = derive(frame, salt=f"pmod(xxhash64({row_id}), {SALTS})")
-    parts = {name: f"{function}({value})" for name, (function, value) in totals.items()}
-    group = f"OVER (PARTITION BY {', '.join(keys)})"
-    wholes = {name: f"{function}({name}) {group}" for name, (function, _) in totals.items()}
-    figures = derive(salted.groupBy(*keys, "salt").agg(*named(**parts)), **wholes)
-    return join_with_nulls(salted, figures, [*keys, "salt"]).drop("salt")
+    salted = frame.withColumn("salt", F.pmod(F.xxhash64(row_id), SALTS))
+    parts = salted.groupBy(*keys, "salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    wholes = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
+    return join_with_nulls(salted, wholes, [*keys, "salt"]).drop("salt")

@@ -7,17 +7,19 @@ operators give the same results with every task's share bounded.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.windows import Series
+from barhouse.functions.prices import whole_quotient
+from barhouse.functions.windows import all_rows, so_far
 from barhouse.operators.joins import broadcast_if_small, join_with_nulls
 from barhouse.storage.scratch import materialise
 
 # About two centuries of trading days, so only repeats can make a symbol this large.
 MAX_GROUP_ROWS = 50_000
 
-Compute = Callable[[DataFrame, Series], DataFrame]
+# Adds window columns to some rows. It also gets the window to use, and that window's partition columns.
+Compute = Callable[[DataFrame, WindowSpec, Sequence[str]], DataFrame]
 
 
 def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -28,36 +30,37 @@ def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str |
     """
     ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Slice borders come from a sample, so they are stored before anything is counted.
-    placed = materialise(derive(ordered, slice="spark_partition_id()", serial="monotonically_increasing_id()"))
-    slices = Series(tuple(keys), ("slice",))
-    sizes = placed.groupBy(*keys, "slice").agg(*named(size="count(*)", first_serial="min(serial)"))
-    offsets = sizes.select(
+    places = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    placed = materialise(ordered.withColumns(places))
+
+    slices = placed.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    in_order = Window.partitionBy(*keys).orderBy("slice")
+    offsets = slices.select(
         *keys,
         "slice",
-        *named(
-            shift=f"{slices.running('sum(size)')} - size - first_serial + 1",
-            group_rows=slices.overall("sum(size)"),
-        ),
+        (F.sum("size").over(so_far(in_order)) - F.col("last_serial")).alias("offset"),
+        F.sum("size").over(all_rows(in_order)).alias("group_rows"),
     )
     joined = join_with_nulls(placed, offsets, [*keys, "slice"])
-    return derive(joined, position="serial + shift").drop("slice", "serial", "shift")
+    return joined.withColumn("position", F.col("serial") + F.col("offset")).drop(*places, "offset")
 
 
 @dataclass(frozen=True)
 class Groups:
     """Runs windows over groups that each fit in a task."""
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
 
     def window(
         self, frame: DataFrame, order: Sequence[str], compute: Compute, before: int = 0, after: int = 0
     ) -> DataFrame:
-        """Apply `compute`, which adds columns that look at most `before` rows back and `after` ahead.
+        """Apply `compute`, whose columns look at most `before` rows back and `after` rows ahead.
 
-        It gets the rows with their `position` and `group_rows`, and the series to write windows over.
+        It gets the rows with their `position` and `group_rows`.
         """
-        series = Series(self.keys, tuple(order))
-        return compute(derive(frame, position=series.position(), group_rows=series.overall("count(*)")), series)
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        places = {"position": F.row_number().over(window), "group_rows": F.count("*").over(all_rows(window))}
+        return compute(frame.withColumns(places), window, self.keys)
 
 
 @dataclass(frozen=True)
@@ -70,20 +73,23 @@ class SplitGroups(Groups):
         self, frame: DataFrame, order: Sequence[str], compute: Compute, before: int = 0, after: int = 0
     ) -> DataFrame:
         # Stored ids let even identical rows be split, and the same way again when a task is retried.
-        distinguished = materialise(derive(frame, row_id="monotonically_increasing_id()"))
+        distinguished = materialise(frame.withColumn("row_id", F.monotonically_increasing_id()))
         placed = with_positions(distinguished, self.keys, [*order, "row_id"]).drop("row_id")
-        first, last = f"greatest(position - {after}, 1)", f"least(position + {before}, group_rows)"
-        blocks = derive(placed, block=f"explode(sequence({self._block(first)}, {self._block(last)}))")
-        computed = compute(blocks, Series((*self.keys, "block"), ("position",)))
-        return computed.where(f"block = {self._block('position')}").drop("block")
 
-    def _block(self, position: str) -> str:
-        return f"({position} - 1) DIV {self.block_rows}"
+        position = F.col("position")
+        first_reader, last_reader = F.greatest(position - after, F.lit(1)), F.least(position + before, "group_rows")
+        blocks = placed.withColumn("block", F.explode(F.sequence(self._block(first_reader), self._block(last_reader))))
+        block_keys = [*self.keys, "block"]
+        computed = compute(blocks, Window.partitionBy(*block_keys).orderBy("position"), block_keys)
+        return computed.where(F.col("block") == self._block(position)).drop("block")
+
+    def _block(self, position: Column) -> Column:
+        return whole_quotient(position - 1, self.block_rows)
 
 
 def by_group_size(
     frame: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     job: Callable[[DataFrame, Groups], DataFrame],
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
@@ -91,12 +97,10 @@ def by_group_size(
 
     Finding out costs one count of the non-null `keys`. Without a large group, that is all it costs.
     """
-    keys = list(keys)
-    whole, split = Groups(tuple(keys)), SplitGroups(tuple(keys), max_group_rows)
-    large = materialise(frame.groupBy(*keys).count().where(f"count > {max_group_rows}").select(*keys))
-    found = large.count()
-    if not found:
-        return job(frame, whole)
-    large = broadcast_if_small(large, found)
-    ordinary = job(frame.join(large, keys, "left_anti"), whole)
-    return ordinary.unionByName(job(frame.join(large, keys, "left_semi"), split))
+    large = frame.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
+    if large.isEmpty():
+        return job(frame, Groups(keys))
+    large = materialise(large)
+    large = broadcast_if_small(large, large.count())
+    ordinary = job(frame.join(large, keys, "left_anti"), Groups(keys))
+    return ordinary.unionByName(job(frame.join(large, keys, "left_semi"), SplitGroups(keys, max_group_rows)))

@@ -1,20 +1,19 @@
 """The trading calendar, and returns measured on it.
 
-The calendar has at most one row a day and does not grow with the market, so it is broadcast.
+The calendar has at most one row a day and does not grow with the market. A century of it takes
+under a megabyte, so it is broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive
-from barhouse.functions.windows import BY_DATE
-from barhouse.operators.bars import LOG_RETURN
+from barhouse.functions.windows import previous
+from barhouse.operators.bars import log_return
 
 
 def numbered_sessions(sessions: DataFrame, day: str = "price_date", number: str = "session_no") -> DataFrame:
     """The sessions numbered from 0, under the given column names and ready to be joined."""
-    days = sessions.selectExpr("sort_array(collect_set(session_date)) AS days")
-    return F.broadcast(days.selectExpr(f"posexplode(days) AS ({number}, {day})"))
+    return F.broadcast(_in_order(sessions).select(F.posexplode("days").alias(number, day)))
 
 
 def on_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -24,25 +23,26 @@ def on_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def session_returns(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """The bars whose symbol also has one on the preceding session, with the `log_return` since then."""
-    stepped = derive(
-        on_sessions(bars, sessions),
-        step=f"session_no - {BY_DATE.previous('session_no')}",
-        log_return=LOG_RETURN,
-    )
-    return stepped.where("step = 1").drop("step")
+    steps = {"step": F.col("session_no") - previous("session_no"), "log_return": log_return()}
+    return on_sessions(bars, sessions).withColumns(steps).where("step = 1").drop("step")
 
 
-def with_sessions_elapsed(frame: DataFrame, sessions: DataFrame, **days: str) -> DataFrame:
+def with_sessions_elapsed(frame: DataFrame, sessions: DataFrame, **days: Column) -> DataFrame:
     """Add, under each keyword, the number of sessions up to and including the day that it gives."""
-    calendar = numbered_sessions(sessions, day="session_date")
-    until_next = numbered_sessions(sessions, day="next_date").selectExpr("session_no - 1 AS session_no", "next_date")
-    every_day = calendar.join(until_next, "session_no").selectExpr(
-        "explode(sequence(session_date, next_date - 1)) AS calendar_day", "session_no + 1 AS elapsed"
+    numbered = _in_order(sessions).select("days", F.posexplode("days").alias("session_no", "session_date"))
+    elapsed = F.col("session_no") + 1
+    eve_of_next = F.coalesce(F.date_sub(F.get("days", elapsed), 1), "session_date")
+    every_day = numbered.select(
+        F.explode(F.sequence("session_date", eve_of_next)).alias("calendar_day"), elapsed.alias("elapsed")
     )
-    extent = sessions.selectExpr("struct(max(session_date) AS last_day, count(*) AS sessions)").scalar()
-    frame = frame.withColumn("extent", extent)
+
+    frame = frame.withColumn("last_session", sessions.agg(F.max("session_date")).scalar())
     for name, day in days.items():
-        found = frame.join(F.broadcast(every_day), F.expr(f"calendar_day = {day}"), "left")
-        outside = f"CASE WHEN {day} >= extent.last_day THEN extent.sessions WHEN {day} IS NOT NULL THEN 0 END"
-        frame = derive(found, **{name: f"coalesce(elapsed, {outside})"}).drop("calendar_day", "elapsed")
-    return frame.drop("extent")
+        found = frame.join(F.broadcast(every_day), F.col("calendar_day") == F.least(day, "last_session"), "left")
+        counted = F.when(day.isNotNull(), F.zeroifnull("elapsed").cast("BIGINT"))
+        frame = found.withColumn(name, counted).drop("calendar_day", "elapsed")
+    return frame.drop("last_session")
+
+
+def _in_order(sessions: DataFrame) -> DataFrame:
+    return sessions.agg(F.sort_array(F.collect_set("session_date")).alias("days"))

@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
 from barhouse.operators.joins import broadcast_if_small
 from barhouse.storage.scratch import materialise
 
@@ -27,19 +27,25 @@ def compare_in_tiles(
     `members` has a row per `group` and `symbol`, with the flags `asks` and `answers`, and is read
     twice. A side of a tile has about `tile_rows` members at most.
     """
-    bands = {"rows": f"ceil(count_if(asks) / {tile_rows})", "columns": f"ceil(count_if(answers) / {tile_rows})"}
-    grids = materialise(members.groupBy(group).agg(*named(**bands)).where("rows > 0 AND columns > 0"))
-    placed = derive(
-        members.join(broadcast_if_small(grids, grids.count()), group),
-        own_row="pmod(xxhash64(symbol), rows)",
-        own_column="pmod(xxhash64(symbol), columns)",
+    grids = members.groupBy(group).agg(
+        F.ceil(F.count_if("asks") / tile_rows).alias("rows"), F.ceil(F.count_if("answers") / tile_rows).alias("columns")
     )
-    along_row = "IF(asks, sequence(own_row * columns, (own_row + 1) * columns - 1), array())"
-    along_column = "IF(answers, sequence(own_column, rows * columns - 1, columns), array())"
-    tiled = derive(
-        derive(placed, tile=f"explode(array_union({along_row}, {along_column}))"),
-        asks="asks AND tile DIV columns = own_row",
-        answers="answers AND pmod(tile, columns) = own_column",
+    grids = materialise(grids.where("rows > 0 AND columns > 0"))
+
+    # Tiles are numbered row by row. A member asks along one row of the grid, and answers along one column.
+    rows, columns = F.col("rows"), F.col("columns")
+    own_row, own_column = F.pmod(F.xxhash64("symbol"), rows), F.pmod(F.xxhash64("symbol"), columns)
+    row_start, row_end = own_row * columns, (own_row + 1) * columns - 1
+    along_row = F.when(F.col("asks"), F.sequence(row_start, row_end)).otherwise(F.array())
+    along_column = F.when(F.col("answers"), F.sequence(own_column, rows * columns - 1, columns)).otherwise(F.array())
+    roles = {
+        "asks": F.col("asks") & F.col("tile").between(row_start, row_end),
+        "answers": F.col("answers") & (F.pmod("tile", columns) == own_column),
+    }
+    tiled = (
+        members.join(broadcast_if_small(grids, grids.count()), group)
+        .withColumn("tile", F.explode(F.array_union(along_row, along_column)))
+        .withColumns(roles)
     )
 
     def compare_sides(tile: pa.Table) -> pa.Table:

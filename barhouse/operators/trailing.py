@@ -1,44 +1,50 @@
 """Moving averages and extremes at a constant cost per row.
 
-Spark evaluates a sliding frame from scratch for every row, which makes a 252-row extreme about ten
-times slower than the running aggregates used here. Frames need `position`, each row's number in
-its series from 1.
+Spark evaluates a sliding frame from scratch for every row, so a 252-row extreme reads each row 252
+times. These operators use running aggregates instead. Their frames need `position`, each row's
+number in its series from 1.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
 
-from barhouse.functions.columns import derive
-from barhouse.functions.prices import mean_price_of_ticks, ticks
-from barhouse.functions.windows import Series
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from barhouse.functions.prices import mean_price, ticks, whole_quotient
+from barhouse.functions.windows import so_far, trailing_sum
 
-def with_moving_averages(bars: DataFrame, series: Series, **spans: int) -> DataFrame:
+
+def with_moving_averages(bars: DataFrame, window: WindowSpec, **spans: int) -> DataFrame:
     """Add, under each keyword, the exactly rounded mean close of that many rows, or fewer at the start."""
-    totals = {name: series.trailing_sum("close_ticks", rows) for name, rows in spans.items()}
-    means = {name: mean_price_of_ticks(name, f"least(position, {rows})") for name, rows in spans.items()}
-    summed = derive(derive(bars, close_ticks=ticks("close_price")), **totals)
-    return derive(summed, **means).drop("close_ticks")
+    totals = {name: trailing_sum(F.col("close_ticks"), rows, window) for name, rows in spans.items()}
+    means = {name: mean_price(F.col(name), F.least("position", F.lit(rows))) for name, rows in spans.items()}
+    summed = bars.withColumn("close_ticks", ticks("close_price")).withColumns(totals)
+    return summed.withColumns(means).drop("close_ticks")
 
 
 def with_trailing_extremes(
-    frame: DataFrame, series: Series, rows: int, greatest: dict[str, str], least: dict[str, str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    rows: int,
+    greatest: Mapping[str, Column | str],
+    least: Mapping[str, Column | str],
 ) -> DataFrame:
-    """Add the greatest and least of the given values over the last `rows` rows, ignoring nulls.
+    """Add the greatest and least of the given values over the last `rows` rows of `keys`, ignoring nulls.
 
     Cut into segments of `rows` rows, any span is the end of one segment and the start of the next,
     and both are running aggregates (van Herk 1992; Gil and Werman 1993). That takes two sorts
     within the partitions, and no further shuffle.
     """
-    measures = {name: (f"max({value})", "greatest") for name, value in greatest.items()}
-    measures |= {name: (f"min({value})", "least") for name, value in least.items()}
-    backward = Series((*series.keys, "segment"), ("position DESC",))
-    forward = Series((*series.keys, "segment"), ("position",))
-    across = Series(series.keys, ("segment", "position"))
-
-    segmented = derive(frame, segment=f"position DIV {rows}")
-    ends = derive(segmented, **{name: backward.running(extreme) for name, (extreme, _) in measures.items()})
+    measures = {name: (F.max(value), F.greatest) for name, value in greatest.items()}
+    measures |= {name: (F.min(value), F.least) for name, value in least.items()}
+    segment = Window.partitionBy(*keys, "segment")
+    to_segment_end, from_segment_start = so_far(segment.orderBy(F.desc("position"))), so_far(segment.orderBy("position"))
+    series = Window.partitionBy(*keys).orderBy("segment", "position")
+
+    ends = {name: extreme.over(to_segment_end) for name, (extreme, _) in measures.items()}
     spans = {
-        name: f"{pick}({across.previous(name, rows - 1)}, {forward.running(extreme)})"
+        name: pick(F.lag(name, rows - 1).over(series), extreme.over(from_segment_start))
         for name, (extreme, pick) in measures.items()
     }
-    return derive(ends, **spans).drop("segment")
+    segmented = frame.withColumn("segment", whole_quotient(F.col("position"), rows))
+    return segmented.withColumns(ends).withColumns(spans).drop("segment")

@@ -13,14 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_literal, derive
-from barhouse.functions.prices import NORMAL_SYMBOL
 from barhouse.landing.ingest import ingest
 from barhouse.landing.load import RAW_PRICES, load_landed_run
 from barhouse.models.build import build_models, run_model_tests
 from barhouse.models.performance import MART_PERFORMANCE
 from barhouse.models.summary import MART_SUMMARY
-from barhouse.operators.bars import greatest_per_key
+from barhouse.operators.bars import greatest_per_key, normal_symbol
 from barhouse.plans.journal import DONE, Journal
 from barhouse.quality.coverage import closing_summary
 from barhouse.quality.suites import QualityChecksFailed, enforce, gate_report
@@ -116,14 +114,14 @@ class _Run:
         marts = self._read(MART_PERFORMANCE).join(last_day, "symbol")
         marts = marts.withColumnsRenamed({"symbol": "mart_symbol", "moving_avg_30d": "last_avg_30d"})
         loaded = closing_summary(self._read(RAW_PRICES))
-        self._store_report(RUN_REPORTS, loaded.join(marts, F.expr(f"mart_symbol = {NORMAL_SYMBOL}"), "left"))
+        self._store_report(RUN_REPORTS, loaded.join(marts, F.col("mart_symbol") == normal_symbol(), "left"))
 
     def _read(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.table(spec).read()
 
     def _store_report(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         table = self.warehouse.table(spec)
-        table.replace_partitions(derive(rows, run_date=date_literal(self.run_date)), [self.run_date])
+        table.replace_partitions(rows.withColumn("run_date", F.lit(self.run_date)), [self.run_date])
         return table.read([self.run_date])
 
 

@@ -1,48 +1,44 @@
 """What a load delivered, and what is missing, repeated or stale."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_array, derive, named, struct_of
-from barhouse.functions.prices import NORMAL_SYMBOL
-from barhouse.functions.windows import BY_DATE, Series
-from barhouse.operators.bars import BAR_KEY, BAR_VALUES, keyed_rows
+from barhouse.functions.windows import previous, so_far
+from barhouse.operators.bars import BAR_KEY, BAR_VALUES, keyed_rows, normal_symbol
 from barhouse.operators.joins import join_with_nulls
 from barhouse.operators.large_groups import with_positions
 from barhouse.operators.sessions import numbered_sessions, on_sessions, with_sessions_elapsed
 from barhouse.quality.rules import TOO_SHORT
 from barhouse.quality.suites import beside_watchlist
-from barhouse.sources.tables import run_dates
+from barhouse.sources.tables import run_date_array
 
 
 def rows_per_symbol(rows: DataFrame) -> DataFrame:
     """The `row_count` of each symbol as stored. Null is a symbol of its own."""
-    return rows.groupBy("symbol").agg(*named(row_count="count(*)"))
+    return rows.groupBy("symbol").agg(F.count("*").alias("row_count"))
 
 
 def load_listing(raw: DataFrame) -> DataFrame:
     """Rows per symbol, numbered in symbol order with null last, beside the table's totals."""
-    listed = with_positions(rows_per_symbol(raw), [], [F.asc_nulls_last("symbol")])
-    return listed.select(
+    return with_positions(rows_per_symbol(raw), [], [F.asc_nulls_last("symbol")]).select(
         "symbol",
         "position",
         "row_count",
-        raw.selectExpr("count(*)").scalar().alias("total_rows"),
+        raw.agg(F.count("*")).scalar().alias("total_rows"),
         F.col("group_rows").alias("total_symbols"),
     )
 
 
 def closing_summary(raw: DataFrame) -> DataFrame:
     """Per symbol as stored: the rows loaded, the highest close, and the close of the latest date."""
-    complete = "price_date IS NOT NULL AND close_price IS NOT NULL"
-    totals = raw.groupBy("symbol").agg(
-        *named(
-            days_loaded="count(*)",
-            max_close="max(close_price)",
-            latest=f"max(struct(price_date, fetched_at, close_price)) FILTER (WHERE {complete})",
-        )
+    complete = F.isnotnull("price_date") & F.isnotnull("close_price")
+    latest = F.max(F.when(complete, F.struct("price_date", "fetched_at", "close_price")))
+    return raw.groupBy("symbol").agg(
+        F.count("*").alias("days_loaded"),
+        F.max("close_price").alias("max_close"),
+        latest["price_date"].alias("latest_date"),
+        latest["close_price"].alias("latest_close"),
     )
-    return derive(totals, latest_date="latest.price_date", latest_close="latest.close_price").drop("latest")
 
 
 def symbol_coverage(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -50,14 +46,13 @@ def symbol_coverage(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     `meant_symbol` is the watchlist symbol that an unexpected one becomes once it is normalised.
     """
-    symbols = derive(
-        beside_watchlist(rows_per_symbol(raw), watchlist),
-        status="CASE WHEN row_count = 0 THEN 'missing' WHEN expected THEN 'present' ELSE 'unexpected' END",
-        too_short=TOO_SHORT,
-    )
-    meant = watchlist.selectExpr("symbol AS meant_symbol")
-    return symbols.join(meant, F.expr(f"NOT expected AND meant_symbol = {NORMAL_SYMBOL}"), "left").select(
-        "symbol", "status", "row_count", "too_short", "meant_symbol"
+    expected = F.col("expected")
+    status = F.when(F.col("row_count") == 0, "missing").when(expected, "present").otherwise("unexpected")
+    meant = watchlist.select(F.col("symbol").alias("meant_symbol"))
+    return (
+        beside_watchlist(rows_per_symbol(raw), watchlist)
+        .join(meant, ~expected & (F.col("meant_symbol") == normal_symbol()), "left")
+        .select("symbol", status.alias("status"), "row_count", F.expr(TOO_SHORT).alias("too_short"), "meant_symbol")
     )
 
 
@@ -67,47 +62,44 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     One of `versions` means mere copies. A key is `hidden` if all its rows spell the symbol
     differently, so that a check on stored symbols misses it.
     """
-    rows = derive(raw, spelling="symbol", symbol=NORMAL_SYMBOL)
+    rows = raw.withColumns({"spelling": F.col("symbol"), "symbol": normal_symbol()})
     keys = rows.groupBy(*BAR_KEY).agg(
-        *named(
-            row_count="count(*)",
-            versions=f"count(DISTINCT {struct_of(BAR_VALUES)})",
-            normal_spellings="max(IF(spelling <=> symbol, 1, 0))",
-            min_close="min(close_price)",
-            max_close="max(close_price)",
-        )
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.struct(*BAR_VALUES)).alias("versions"),
+        F.bool_or(F.equal_null("spelling", "symbol")).cast("INT").alias("normal_spellings"),
+        F.min("close_price").alias("min_close"),
+        F.max("close_price").alias("max_close"),
     )
     # A second distinct count in the same aggregation would triple the shuffle for the sake of a few rows.
-    misspelt = rows.where("spelling <> symbol").groupBy(*BAR_KEY).agg(*named(others="count(DISTINCT spelling)"))
-    repeated = join_with_nulls(keys.where("row_count > 1"), misspelt, BAR_KEY, "left")
-    return derive(repeated, spellings="normal_spellings + coalesce(others, 0)").selectExpr(
-        *BAR_KEY, "row_count", "spellings", "versions", "min_close", "max_close", "spellings = row_count AS hidden"
+    misspelt = rows.where("spelling <> symbol").groupBy(*BAR_KEY).agg(F.count_distinct("spelling").alias("others"))
+    spellings = F.col("normal_spellings") + F.zeroifnull("others")
+    return join_with_nulls(keys.where("row_count > 1"), misspelt, BAR_KEY, "left").select(
+        *BAR_KEY,
+        "row_count",
+        spellings.alias("spellings"),
+        "versions",
+        "min_close",
+        "max_close",
+        (spellings == F.col("row_count")).alias("hidden"),
     )
 
 
 def missing_sessions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
     """The stretches of sessions without a positive close that lie inside each symbol's history."""
     covered = on_sessions(keyed_rows(raw).where("close_price > 0").select(*BAR_KEY).distinct(), sessions)
-    gaps = covered.select(
+    between = covered.select(
         "symbol",
-        *named(
-            date_before=BY_DATE.previous("price_date"),
-            date_after="price_date",
-            first_no=f"{BY_DATE.previous('session_no')} + 1",
-            last_no="session_no - 1",
-        ),
-    ).where("first_no <= last_no")
+        previous("price_date").alias("date_before"),
+        F.col("price_date").alias("date_after"),
+        (previous("session_no") + 1).alias("first_no"),
+        (F.col("session_no") - 1).alias("last_no"),
+    )
     return (
-        gaps.join(numbered_sessions(sessions, "gap_start", "first_no"), "first_no")
+        between.withColumn("sessions_missing", (F.col("last_no") - F.col("first_no") + 1).cast("BIGINT"))
+        .where("sessions_missing > 0")
+        .join(numbered_sessions(sessions, "gap_start", "first_no"), "first_no")
         .join(numbered_sessions(sessions, "gap_end", "last_no"), "last_no")
-        .selectExpr(
-            "symbol",
-            "gap_start",
-            "gap_end",
-            "last_no - first_no + 1L AS sessions_missing",
-            "date_before",
-            "date_after",
-        )
+        .select("symbol", "gap_start", "gap_end", "sessions_missing", "date_before", "date_after")
     )
 
 
@@ -115,19 +107,19 @@ def symbol_freshness(fetched: DataFrame, watchlist: DataFrame, sessions: DataFra
     """After each run, how many sessions every watched symbol lags behind. One never fetched is stale."""
     reports = keyed_rows(fetched).where("close_price > 0 AND price_date <= run_date")
     delivered = reports.groupBy("symbol", "run_date").agg(
-        *named(fetches="count(DISTINCT fetched_at)", newest="max(price_date)")
+        F.count_distinct("fetched_at").alias("fetches"), F.max("price_date").alias("newest")
     )
-    due = watchlist.selectExpr("symbol", f"explode({date_array(run_dates(fetched))}) AS run_date")
-    by_run = Series(("symbol",), ("run_date",))
+    due = watchlist.select("symbol", F.explode(run_date_array(fetched)).alias("run_date"))
+    runs_so_far = so_far(Window.partitionBy("symbol").orderBy("run_date"))
     known = due.join(delivered, ["symbol", "run_date"], "left").select(
         "symbol",
         "run_date",
-        *named(
-            fetches="coalesce(fetches, 0)",
-            last_run=by_run.running("max(IF(newest IS NULL, NULL, run_date))"),
-            latest_date=by_run.running("max(newest)"),
-        ),
+        F.zeroifnull("fetches").alias("fetches"),
+        F.max(F.when(F.isnotnull("newest"), F.col("run_date"))).over(runs_so_far).alias("last_run"),
+        F.max("newest").over(runs_so_far).alias("latest_date"),
     )
-    counted = with_sessions_elapsed(known, sessions, due="run_date - 1", held="latest_date")
-    behind = derive(counted, sessions_behind="IF(held > due, 0L, due - held)").drop("due", "held")
-    return derive(behind, stale="(sessions_behind = 0) IS NOT TRUE")
+
+    counted = with_sessions_elapsed(known, sessions, past=F.date_sub("run_date", 1), held=F.col("latest_date"))
+    lag = F.col("past") - F.col("held")
+    behind = F.when(lag < 0, 0).otherwise(lag)
+    return counted.select(*known.columns, behind.alias("sessions_behind"), (~behind.eqNullSafe(0)).alias("stale"))

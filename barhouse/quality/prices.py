@@ -1,13 +1,16 @@
 """Suspicious prices that pass every fixed limit: stuck feeds, slipped decimal points and wild returns."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.prices import WIDE_VOLUME, ticks
-from barhouse.functions.windows import BY_DATE
-from barhouse.operators.bars import BAR_KEY, LOG_RETURN
+from barhouse.functions.prices import ticks, whole_quotient, wide_volume
+from barhouse.functions.windows import by_date, following, unchanged_since
+from barhouse.operators.bars import BAR_KEY, log_return
+from barhouse.sources.tables import arrow_schema
 
 _LIMIT_COLUMNS = """symbol STRING, total_returns BIGINT, kept_returns BIGINT, rounds INT,
     deviation DOUBLE, lower_limit DOUBLE, upper_limit DOUBLE"""
@@ -15,63 +18,74 @@ _LIMIT_COLUMNS = """symbol STRING, total_returns BIGINT, kept_returns BIGINT, ro
 
 def frozen_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """The stretches of at least `min_bars` consecutive bars with one close, and whether each goes on."""
-    marked = derive(
-        bars,
-        start_date=BY_DATE.stretch_start("close_price", "price_date"),
-        is_last=f"{BY_DATE.following('price_date')} IS NULL",
-    )
-    runs = marked.groupBy("symbol", "start_date").agg(
-        *named(
-            end_date="max(price_date)",
-            bars="count(*)",
-            close_price="max(close_price)",
-            total_volume=f"sum({WIDE_VOLUME})",
-            ongoing="bool_or(is_last)",
+    marks = {"start_date": unchanged_since("close_price"), "is_last": following("price_date").isNull()}
+    return (
+        bars.withColumns(marks)
+        .groupBy("symbol", "start_date")
+        .agg(
+            F.max("price_date").alias("end_date"),
+            F.count("*").alias("bars"),
+            F.max("close_price").alias("close_price"),
+            F.sum(wide_volume()).alias("total_volume"),
+            F.bool_or("is_last").alias("ongoing"),
         )
+        .where(F.col("bars") >= min_bars)
     )
-    return runs.where(f"bars >= {min_bars}")
 
 
 def price_spikes(bars: DataFrame, reach: int = 5, min_bars: int = 5) -> DataFrame:
-    """The closes above twice, or below half, the median of themselves and `reach` bars on each side."""
-    around = BY_DATE.over("collect_list(close_ticks)", f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
-    gathered = derive(derive(bars, close_ticks=ticks("close_price")), closes=f"sort_array({around})")
-    centred = derive(gathered, twice_median="closes[int((size(closes) - 1) / 2)] + closes[int(size(closes) / 2)]")
-    return centred.where("close_ticks > twice_median OR 4 * close_ticks < twice_median").selectExpr(
-        *BAR_KEY,
-        "close_price",
-        "CAST(twice_median * 0.00005 AS DECIMAL(11,5)) AS median_close",
-        "size(closes) AS neighbourhood_bars",
-        "2 * close_ticks / twice_median AS ratio",
+    """The closes above twice, or below half, the median of themselves and `reach` bars on each side.
+
+    A neighbourhood of fewer than `min_bars` bars is too small to judge by.
+    """
+    close, size = F.col("close_ticks"), F.array_size("closes")
+    twice_median = F.get("closes", whole_quotient(size - 1, 2)) + F.get("closes", whole_quotient(size, 2))
+    return (
+        bars.withColumn("close_ticks", ticks("close_price"))
+        .withColumn("closes", F.sort_array(F.collect_list(close).over(by_date().rowsBetween(-reach, reach))))
+        .where((size >= min_bars) & ((close > twice_median) | (4 * close < twice_median)))
+        .select(
+            *BAR_KEY,
+            "close_price",
+            (twice_median.cast("DECIMAL(11,0)") / 20_000).cast("DECIMAL(11,5)").alias("median_close"),
+            size.alias("neighbourhood_bars"),
+            (2 * close / twice_median).alias("ratio"),
+        )
     )
 
 
 def clipped_return_limits(bars: DataFrame, deviations: float = 3.0, min_returns: int = 50) -> DataFrame:
     """Per symbol, the limits of a plausible log return, found by discarding outliers until none is left.
 
-    Symbols need different numbers of passes, so each is finished in its task after one shuffle.
+    Symbols need different numbers of passes. Rather than a Spark job for each pass, a symbol's
+    returns, at most one a day, are gathered into one row and finished there.
     """
+    schema = arrow_schema(_LIMIT_COLUMNS)
+
+    def limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [
+                {"symbol": symbol, **_settled_limits(returns.values.to_numpy(), deviations)}
+                for symbol, returns in zip(batch["symbol"].to_pylist(), batch["returns"], strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(lines, schema)
+
+    stepped = bars.withColumn("log_return", log_return())
+    histories = stepped.groupBy("symbol").agg(F.collect_list("log_return").alias("returns"))
+    return histories.where(F.array_size("returns") >= min_returns).mapInArrow(limits, _LIMIT_COLUMNS)
 
-    def limits(history: pa.Table) -> pa.Table:
-        kept, passes = history["log_return"].to_numpy(), 0
-        # The margin keeps a return that lies exactly on the limit from falling to rounding noise.
-        while not (inside := np.abs(kept - kept.mean()) <= deviations * kept.std() * (1 + 1e-12)).all():
-            kept, passes = kept[inside], passes + 1
-        return pa.table(
-            {
-                "symbol": history["symbol"][:1],
-                "total_returns": [history.num_rows],
-                "kept_returns": [len(kept)],
-                "rounds": pa.array([passes], pa.int32()),
-                "deviation": [kept.std()],
-                "lower_limit": [kept.mean() - deviations * kept.std()],
-                "upper_limit": [kept.mean() + deviations * kept.std()],
-            }
-        )
 
-    returns = derive(
-        bars,
-        log_return=LOG_RETURN,
-        history_bars=BY_DATE.overall("count(*)"),
-    ).where(f"log_return IS NOT NULL AND history_bars > {min_returns}")
-    return returns.select("symbol", "log_return").groupBy("symbol").applyInArrow(limits, _LIMIT_COLUMNS)
+def _settled_limits(returns: np.ndarray, deviations: float) -> dict:
+    kept, passes = returns, 0
+    # The margin keeps a return that lies exactly on the limit from falling to rounding noise.
+    while not (inside := np.abs(kept - kept.mean()) <= deviations * kept.std() * (1 + 1e-12)).all():
+        kept, passes = kept[inside], passes + 1
+    mean, deviation = kept.mean(), kept.std()
+    return {
+        "total_returns": len(returns),
+        "kept_returns": len(kept),
+        "rounds": passes,
+        "deviation": deviation,
+        "lower_limit": mean - deviations * deviation,
+        "upper_limit": mean + deviations * deviation,
+    }

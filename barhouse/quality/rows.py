@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_literal, derive, named
-from barhouse.functions.windows import Series
+from barhouse.operators.bars import fails
 from barhouse.quality.rules import DATES_PAST, FULL_SUITE, TRADED, row_checks
 from barhouse.sources.tables import SCHEMAS, load_date
 from barhouse.storage.table import TableSpec
@@ -17,16 +17,16 @@ QUARANTINED_PRICES = TableSpec("quarantine/prices", f"{SCHEMAS['raw_prices']}, f
 
 def with_failed_checks(raw: DataFrame, watchlist: DataFrame, as_of: date | None = None) -> DataFrame:
     """Add `failed_checks`: the ids of the checks that a row breaks, such as "3,9", or "" for none."""
-    # Only the few rows without volume need the watchlist, so the rest of the table is never shuffled.
+    # Only the rows without volume need the watchlist, so the rest of the table is never shuffled.
     exempt = watchlist.where("zero_volume_ok").select("symbol", "zero_volume_ok")
     untraded = raw.where("volume = 0").join(exempt, "symbol", "left")
     rows = raw.where("volume <> 0 OR volume IS NULL").unionByName(untraded, allowMissingColumns=True)
 
-    broken = {check: check.broken for check in row_checks(FULL_SUITE).values()}
-    broken[TRADED] = "volume = 0 AND zero_volume_ok IS NOT TRUE"
-    broken[DATES_PAST] = f"price_date > {date_literal(as_of or load_date(raw))}"
-    ids = [f"IF({broken[check]}, '{check_id}', NULL)" for check_id, check in FULL_SUITE.items() if check in broken]
-    return rows.selectExpr(*raw.columns, f"concat_ws(',', {', '.join(ids)}) AS failed_checks")
+    broken = {check: check.broken() for check in row_checks(FULL_SUITE).values()}
+    broken[TRADED] = (F.col("volume") == 0) & fails("zero_volume_ok")
+    broken[DATES_PAST] = F.col("price_date") > F.lit(as_of or load_date(raw))
+    ids = [F.when(broken[check], str(check_id)) for check_id, check in FULL_SUITE.items() if check in broken]
+    return rows.select(*raw.columns, F.concat_ws(",", *ids).alias("failed_checks"))
 
 
 def quarantine_rows(warehouse: Warehouse, raw: DataFrame, watchlist: DataFrame, as_of: date | None = None) -> None:
@@ -44,25 +44,28 @@ def checks_by_run(fetched: DataFrame) -> DataFrame:
     A record that was delivered several times counts once.
     """
     checks = row_checks(FULL_SUITE)
-    bits = " | ".join(f"IF({check.broken}, {1 << check_id}, 0)" for check_id, check in checks.items())
     # Records shrink to an id and a bit per broken check before repeats are shuffled out.
-    records = (
-        derive(fetched, broken=bits)
-        .selectExpr("record_id", "run_date", "broken", "IF(broken > 0, symbol, NULL) AS symbol")
+    bits = sum(check.broken().cast("INT") * (1 << check_id) for check_id, check in checks.items())
+    alike = (
+        fetched.withColumn("broken", bits)
+        .select("record_id", "run_date", "broken", F.when(F.col("broken") > 0, F.col("symbol")).alias("symbol"))
         .distinct()
+        .groupBy("run_date", "broken", "symbol")
+        .count()
     )
-    alike = records.groupBy("run_date", "broken", "symbol").count()
-    per_check = derive(alike, check_id=f"explode(array({', '.join(map(str, checks))}))")
-    counts = per_check.groupBy("run_date", "check_id").agg(
-        *named(
-            records="sum(count)",
-            violations="sum(count * getbit(broken, check_id))",
-            symbols_affected="count(DISTINCT IF(getbit(broken, check_id) = 1, symbol, NULL))",
+
+    violated = F.getbit("broken", "check_id") == 1
+    counts = (
+        alike.withColumn("check_id", F.explode(F.lit(list(checks))))
+        .groupBy("run_date", "check_id")
+        .agg(
+            F.sum("count").alias("records"),
+            F.sum(F.when(violated, F.col("count")).otherwise(0)).alias("violations"),
+            F.count_distinct(F.when(violated, F.col("symbol"))).alias("symbols_affected"),
         )
     )
-    rates = derive(
-        counts,
-        violation_rate="violations / records",
-        previous_rate=Series(("check_id",), ("run_date",)).previous("violations / records"),
+    return (
+        counts.withColumn("violation_rate", F.col("violations") / F.col("records"))
+        .withColumn("previous_rate", F.lag("violation_rate").over(Window.partitionBy("check_id").orderBy("run_date")))
+        .withColumn("newly_failing", (F.col("violations") > 0) & F.col("previous_rate").eqNullSafe(0))
     )
-    return derive(rates, newly_failing="violations > 0 AND previous_rate <=> 0")

@@ -2,6 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
+from barhouse.operators.bars import fails
+
 # The limits of believable data.
 MIN_CLOSE = "0.01"
 MAX_CLOSE = "10000"
@@ -12,22 +16,24 @@ MIN_SYMBOLS = 3
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A condition that every row must meet. A row with a null operand does not."""
+    """A SQL condition that every row must meet. A row with a null operand does not."""
 
     name: str
     description: str
     holds: str
 
-    @property
-    def broken(self) -> str:
-        return f"(({self.holds}) IS NOT TRUE)"
+    def broken(self) -> Column:
+        """Whether a row breaks the check."""
+        return fails(self.holds)
 
 
 @dataclass(frozen=True)
 class TableCheck:
-    """A check on the table as a whole, as aggregates over its profile of one row per symbol.
+    """A check on the table as a whole, as SQL aggregates over its profile of one row per symbol.
 
-    It passes if `violations` is zero and `requires` is true.
+    It passes if `violations` is zero and `requires` is true. The profile has `symbol`, `row_count`,
+    `distinct_days` and `dated`. In the full report it also has `untraded_rows`, `future_rows`, and
+    from the watchlist `expected` and `zero_volume_ok`.
     """
 
     description: str

@@ -1,12 +1,12 @@
 """Profiles of the data from sketches of bounded size, so that almost nothing is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_array, derive, named
-from barhouse.functions.prices import NORMAL_SYMBOL, PCT_CHANGE_FROM_POSITIVE_OPEN
-from barhouse.functions.windows import Series
-from barhouse.operators.bars import BAR_VALUES, keyed_rows, usable_rows
-from barhouse.sources.tables import run_dates
+from barhouse.functions.windows import so_far
+from barhouse.models.staging import comparable_pct_change
+from barhouse.operators.bars import BAR_KEY, BAR_VALUES, keyed_rows, normal_symbol, usable_rows
+from barhouse.sources.tables import run_date_array, run_dates
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 
@@ -15,30 +15,30 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
 HLL_BITS = 14
 
-RUN_SKETCHES = TableSpec(
-    "run_sketches", "run_date DATE, row_count BIGINT, symbols BINARY, bars BINARY", partition_by=("run_date",)
-)
+RUN_SKETCHES = TableSpec("run_sketches", "run_date DATE, row_count BIGINT, symbols BINARY, bars BINARY", ("run_date",))
 
 
 def change_quantiles(raw: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Percentiles of volume and of percent change, per year and overall, within 1/`accuracy` in rank."""
-    measures = ("volume", "pct_change")
-    values = usable_rows(raw).selectExpr(
-        "year(price_date) AS year",
-        "double(volume) AS volume",
-        f"double({PCT_CHANGE_FROM_POSITIVE_OPEN}) AS pct_change",
-    )
-    shares = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-    summaries = ", ".join(
-        f"""struct('{measure}' AS measure, count({measure}) AS n,
-            percentile_approx({measure}, array({shares}), {accuracy}) AS estimates)"""
-        for measure in measures
+    measures = {"volume": F.col("volume"), "pct_change": comparable_pct_change()}
+    values = usable_rows(raw).select(
+        F.year("price_date").alias("year"), *(value.cast("DOUBLE").alias(name) for name, value in measures.items())
     )
+    shares = [percentile / 100 for percentile in PERCENTILES]
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("n"),
+            F.percentile_approx(name, shares, accuracy).alias("estimates"),
+        )
+        for name in measures
+    ]
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     return (
         values.rollup("year")
-        .agg(*named(summaries=f"array({summaries})"))
-        .selectExpr("coalesce(string(year), 'all') AS period", "inline(summaries)")
-        .selectExpr("*", f"explode(map_from_arrays(array{PERCENTILES}, estimates)) AS (percentile, estimate)")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.coalesce(F.col("year").cast("STRING"), F.lit("all")).alias("period"), F.inline("summaries"))
+        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
         .select("period", "measure", "percentile", "n", "estimate")
     )
 
@@ -48,15 +48,21 @@ def feed_profile(fetched: DataFrame) -> DataFrame:
 
     The range of symbols is that of their lengths, and the range of dates is in days since 1970.
     """
-    as_number = {"symbol": "length(symbol)", "price_date": "unix_date(price_date)"} | {c: c for c in BAR_VALUES}
-    profiles = ", ".join(
-        f"""struct('{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
-            double(min({number})) AS min_value, double(max({number})) AS max_value,
-            hll_sketch_estimate({_distinct_sketch(column)}) AS distinct_estimate)"""
+    as_number = {"symbol": F.length("symbol"), "price_date": F.unix_date("price_date")}
+    as_number |= {column: F.col(column) for column in BAR_VALUES}
+    profiles = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.min(number).cast("DOUBLE").alias("min_value"),
+            F.max(number).cast("DOUBLE").alias("max_value"),
+            F.hll_sketch_estimate(_distinct_sketch(column)).alias("distinct_estimate"),
+        )
         for column, number in as_number.items()
-    )
-    per_run = fetched.groupBy("run_date").agg(*named(profiles=f"array({profiles})"))
-    return per_run.selectExpr("run_date", "inline(profiles)")
+    ]
+    per_run = fetched.groupBy("run_date").agg(F.array(*profiles).alias("profiles"))
+    return per_run.select("run_date", F.inline("profiles"))
 
 
 def heavy_symbols(fetched: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -65,19 +71,14 @@ def heavy_symbols(fetched: DataFrame, min_share: float = 0.01) -> DataFrame:
     The frequent-items sketch errs by under 4% of `min_share`, so a cut at 90% of it misses none.
     """
     cut = 0.9 * min_share
-    per_run = (
+    listed, tracked = int(2 / cut), int(100 / min_share)
+    frequent = F.call_function("approx_top_k", normal_symbol(), F.lit(listed), F.lit(tracked))
+    return (
         fetched.where("symbol IS NOT NULL")
         .groupBy("run_date")
-        .agg(
-            *named(
-                run_rows="count(*)",
-                frequent=f"approx_top_k({NORMAL_SYMBOL}, {int(2 / cut)}, {int(100 / min_share)})",
-            )
-        )
-    )
-    return (
-        per_run.selectExpr("run_date", "inline(frequent) AS (symbol, rows_estimate)", "run_rows")
-        .where(f"rows_estimate >= {cut}D * run_rows")
+        .agg(F.count("*").alias("run_rows"), frequent.alias("frequent"))
+        .select("run_date", F.inline("frequent").alias("symbol", "rows_estimate"), "run_rows")
+        .where(F.col("rows_estimate") >= cut * F.col("run_rows"))
     )
 
 
@@ -87,11 +88,9 @@ def store_run_sketches(warehouse: Warehouse, fetched: DataFrame) -> None:
         keyed_rows(fetched)
         .groupBy("run_date")
         .agg(
-            *named(
-                row_count="count(*)",
-                symbols=_distinct_sketch("symbol"),
-                bars=_distinct_sketch("struct(symbol, price_date)"),
-            )
+            F.count("*").alias("row_count"),
+            _distinct_sketch("symbol").alias("symbols"),
+            _distinct_sketch(F.struct(*BAR_KEY)).alias("bars"),
         )
     )
     warehouse.table(RUN_SKETCHES).replace_partitions(summaries, run_dates(fetched))
@@ -99,19 +98,17 @@ def store_run_sketches(warehouse: Warehouse, fetched: DataFrame) -> None:
 
 def span_coverage(summaries: DataFrame) -> DataFrame:
     """For every span of runs, its rows and estimates of its distinct symbols and bars, from summaries alone."""
-    spans = derive(summaries, first_run=f"explode({date_array(run_dates(summaries))})").where("first_run <= run_date")
-    onward = Series(("first_run",), ("run_date",))
+    spans = summaries.withColumn("first_run", F.explode(run_date_array(summaries))).where("first_run <= run_date")
+    span = so_far(Window.partitionBy("first_run").orderBy("run_date"))
     return spans.select(
         "first_run",
-        *named(
-            last_run="run_date",
-            row_count=onward.running("sum(row_count)"),
-            symbols_estimate=f"hll_sketch_estimate({onward.running('hll_union_agg(symbols)')})",
-            bars_estimate=f"hll_sketch_estimate({onward.running('hll_union_agg(bars)')})",
-        ),
+        F.col("run_date").alias("last_run"),
+        F.sum("row_count").over(span).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("symbols").over(span)).alias("symbols_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("bars").over(span)).alias("bars_estimate"),
     )
 
 
-def _distinct_sketch(value: str) -> str:
+def _distinct_sketch(value: Column | str) -> Column:
     """Hashing first admits every type, and the empty string, which the sketch would ignore."""
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {HLL_BITS})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), HLL_BITS)

@@ -6,9 +6,9 @@ All checks of a suite come from one pass, which reduces the table to a row per s
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_literal, derive, named
 from barhouse.quality.rules import FULL_SUITE, GATE_SUITE, RowCheck, Suite, TableCheck, row_checks
 from barhouse.sources.tables import load_date
 
@@ -25,33 +25,33 @@ class QualityChecksFailed(Exception):
 
 def gate_report(raw: DataFrame) -> DataFrame:
     """The eight checks of the daily run, and whether they leave the models `blocked`."""
-    return _report(_profile(raw, GATE_SUITE), GATE_SUITE, blocked="exists(results, r -> NOT r.passed)")
+    report = _report(_profile(raw, GATE_SUITE), GATE_SUITE)
+    return report.withColumn("blocked", F.col("checks_failed") > 0).drop("checks_failed")
 
 
-def full_report(raw: DataFrame, watchlist: DataFrame, as_of: date | None = None) -> DataFrame:
-    """All 14 checks and how many failed. Dates after `as_of`, by default the last load, lie ahead."""
+def full_report(
+    raw: DataFrame, watchlist: DataFrame, as_of: date | None = None, suite: Suite = FULL_SUITE
+) -> DataFrame:
+    """Every check of `suite` and how many failed. Dates after `as_of`, by default the last load, lie ahead."""
     profile = _profile(
         raw,
-        FULL_SUITE,
-        untraded_rows="volume = 0",
-        future_rows=f"price_date > {date_literal(as_of or load_date(raw))}",
-    )
-    return _report(
-        beside_watchlist(profile, watchlist), FULL_SUITE, checks_failed="size(filter(results, r -> NOT r.passed))"
+        suite,
+        untraded_rows=F.col("volume") == 0,
+        future_rows=F.col("price_date") > F.lit(as_of or load_date(raw)),
     )
+    return _report(beside_watchlist(profile, watchlist), suite)
 
 
 def summarise_report(report: DataFrame) -> DataFrame:
     """One line for a report: how many checks ran, passed and failed, and which failed."""
-    failures = "sort_array(collect_list(struct(check_id, description)) FILTER (WHERE NOT passed))"
+    failed = ~F.col("passed")
+    failures = F.sort_array(F.collect_list(F.when(failed, F.struct("check_id", "description"))))
     return report.agg(
-        *named(
-            checks_total="count(*)",
-            checks_passed="count_if(passed)",
-            checks_failed="count_if(NOT passed)",
-            failed_ids=f"concat_ws(',', CAST({failures}.check_id AS ARRAY<STRING>))",
-            failed_descriptions=f"concat_ws('; ', {failures}.description)",
-        )
+        F.count("*").alias("checks_total"),
+        F.count_if("passed").alias("checks_passed"),
+        F.count_if(failed).alias("checks_failed"),
+        F.concat_ws(",", failures["check_id"].cast("ARRAY<STRING>")).alias("failed_ids"),
+        F.concat_ws("; ", failures["description"]).alias("failed_descriptions"),
     )
 
 
@@ -69,34 +69,38 @@ def enforce(report: DataFrame) -> None:
 
 def beside_watchlist(per_symbol: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The symbols of both sides, compared exactly: whether each is `expected`, with a `row_count` of 0 or more."""
-    expected = watchlist.selectExpr("symbol", "zero_volume_ok", "true AS expected")
-    both = per_symbol.join(expected, "symbol", "full")
-    return derive(both, row_count="coalesce(row_count, 0)", expected="expected IS TRUE")
+    expected = watchlist.select("symbol", "zero_volume_ok", F.lit(True).alias("expected"))
+    return per_symbol.join(expected, "symbol", "full").fillna({"row_count": 0, "expected": False})
 
 
-def _profile(raw: DataFrame, suite: Suite, **counted: str) -> DataFrame:
-    """Per symbol as stored: its rows, its distinct days, and the rows that meet each condition."""
-    counted = {"row_count": "true", **counted, **{c.name: c.broken for c in row_checks(suite).values()}}
+def _profile(raw: DataFrame, suite: Suite, **conditions: Column) -> DataFrame:
+    """Per symbol as stored: its rows, its distinct days, and the rows that meet each condition or break a check."""
+    conditions |= {"row_count": F.lit(True)} | {check.name: check.broken() for check in row_checks(suite).values()}
     # A bit per day of the month counts distinct days exactly, and shuffles months instead of days.
-    months = raw.groupBy("symbol", *named(month="trunc(price_date, 'month')")).agg(
-        *named(days="bit_or(shiftleft(1L, coalesce(day(price_date), 0)))"),
-        *named(**{name: f"count_if({condition})" for name, condition in counted.items()}),
+    months = raw.groupBy("symbol", F.trunc("price_date", "month").alias("month")).agg(
+        F.bit_or(F.expr("shiftleft(1L, coalesce(day(price_date), 0))")).alias("days"),
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
     return months.groupBy("symbol").agg(
-        *named(distinct_days="sum(bit_count(days))", dated="count(month) > 0"),
-        *named(**{name: f"sum({name})" for name in counted}),
+        F.sum(F.bit_count("days")).alias("distinct_days"),
+        (F.count("month") > 0).alias("dated"),
+        *(F.sum(name).alias(name) for name in conditions),
     )
 
 
-def _report(profile: DataFrame, suite: Suite, **verdict: str) -> DataFrame:
-    results = []
-    for check_id, check in suite.items():
-        if isinstance(check, RowCheck):
-            check = TableCheck(check.description, f"sum({check.name})")
-        violations = f"coalesce({check.violations}, 0L)"
-        results.append(
-            f"""struct({check_id} AS check_id, '{check.description}' AS description,
-                {violations} AS violations, {violations} = 0 AND {check.requires} AS passed)"""
-        )
-    evaluated = profile.agg(*named(results=f"array({', '.join(results)})"))
-    return derive(evaluated, **verdict).selectExpr("inline(results)", *verdict)
+def _report(profile: DataFrame, suite: Suite) -> DataFrame:
+    results = F.array(*(_result(check_id, check) for check_id, check in suite.items()))
+    failures = F.array_size(F.filter("results", lambda result: ~result["passed"]))
+    return profile.agg(results.alias("results")).select(F.inline("results"), failures.alias("checks_failed"))
+
+
+def _result(check_id: int, check: RowCheck | TableCheck) -> Column:
+    if isinstance(check, RowCheck):
+        check = TableCheck(check.description, violations=f"sum({check.name})")
+    violations = F.zeroifnull(F.expr(check.violations)).cast("BIGINT")
+    return F.struct(
+        F.lit(check_id).alias("check_id"),
+        F.lit(check.description).alias("description"),
+        violations.alias("violations"),
+        ((violations == 0) & F.expr(check.requires)).alias("passed"),
+    )

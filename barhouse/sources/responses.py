@@ -1,9 +1,20 @@
 """Replies of the market data API: one JSON body per call, holding a series of daily entries."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
 
-from barhouse.functions.columns import derive
-from barhouse.functions.json_values import INTEGER, PLAIN_DECIMAL, json_kind, strict_cast, with_json
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barhouse.functions.json_values import (
+    INTEGER,
+    PLAIN_DECIMAL,
+    json_kind,
+    strict_cast,
+    with_costly_column,
+    with_json,
+)
+from barhouse.operators.bars import BAR_VALUES
 
 # The API's names for the daily series and for the fields of one day.
 SERIES_KEY = "Time Series (Daily)"
@@ -16,8 +27,9 @@ BODY_SCHEMA = f"STRUCT<`{SERIES_KEY}`: MAP<STRING, STRUCT<{', '.join(_ENTRY_FIEL
 
 def with_series(responses: DataFrame) -> DataFrame:
     """Add `is_object`, and `series`: the entries by their key, or null if the body has no such object."""
+    document = F.col("document")
     parsed = with_json(responses, "document", "body", BODY_SCHEMA)
-    return derive(parsed, is_object="document IS NOT NULL", series=f"document.`{SERIES_KEY}`").drop("document")
+    return parsed.withColumns({"is_object": document.isNotNull(), "series": document[SERIES_KEY]}).drop("document")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -26,28 +38,33 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The other outcomes are no_body, not_object, no_series (such as a note that the call budget is
     spent) and bad_entry. One bad entry spoils the whole response. No body makes the job fail.
     """
-    numbers = {
-        f"{name}_price": strict_cast(f"e.value.`{key}`", PLAIN_DECIMAL, "DOUBLE")
-        for name, key in PRICE_KEYS.items()
-    }
-    volume = f"e.value.`{VOLUME_KEY}`"
-    integer = strict_cast(f"CAST({volume} AS STRING)", INTEGER, "BIGINT")
-    numbers["volume"] = f"IF({json_kind(volume)} = 'double', NULL, {integer})"
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in numbers.items())
-    incomplete = " OR ".join(f"bar.{name} IS NULL" for name in numbers)
-
-    typed = with_series(responses).selectExpr(
-        *responses.columns,
-        "is_object",
-        f"explode(array(transform(map_entries(series), e -> struct(e.key AS date_text, {fields})))) AS bars",
+    entries = F.zeroifnull(F.array_size("bars")).cast("BIGINT")
+    outcome = (
+        F.when(F.isnull("body") | ~F.col("body").rlike(r"\S"), "no_body")
+        .when(~F.col("is_object"), "not_object")
+        .when(entries == 0, "no_series")
+        .when(F.exists("bars", _lacks_a_value), "bad_entry")
+        .otherwise("ok")
     )
-    judged = derive(
-        typed,
-        entries="CAST(coalesce(array_size(bars), 0) AS BIGINT)",
-        outcome=rf"""CASE WHEN body IS NULL OR body NOT RLIKE r'\S' THEN 'no_body'
-            WHEN NOT is_object THEN 'not_object'
-            WHEN coalesce(array_size(bars), 0) = 0 THEN 'no_series'
-            WHEN exists(bars, bar -> {incomplete}) THEN 'bad_entry'
-            ELSE 'ok' END""",
+    return (
+        with_costly_column(with_series(responses), "bars", F.transform(F.map_entries("series"), _as_bar))
+        .withColumns({"entries": entries, "outcome": outcome})
+        .withColumn("bars", F.when(F.col("outcome") == "ok", F.col("bars")))
+        .drop("is_object", "series")
     )
-    return derive(judged, bars="IF(outcome = 'ok', bars, NULL)").drop("is_object")
+
+
+def _as_bar(entry: Column) -> Column:
+    """A key and value of the series as a bar, with null for each field that is no proper numeral."""
+    fields = entry["value"]
+    prices = [
+        strict_cast(fields[key], PLAIN_DECIMAL, "DOUBLE").alias(f"{name}_price") for name, key in PRICE_KEYS.items()
+    ]
+    # An unquoted 77.0 would turn into the text "77", so its kind has to give it away.
+    volume = fields[VOLUME_KEY]
+    shares = F.when(json_kind(volume) != "double", strict_cast(volume.cast("STRING"), INTEGER, "BIGINT"))
+    return F.struct(entry["key"].alias("date_text"), *prices, shares.alias("volume"))
+
+
+def _lacks_a_value(bar: Column) -> Column:
+    return reduce(or_, (bar[value].isNull() for value in BAR_VALUES))

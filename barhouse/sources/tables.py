@@ -3,7 +3,8 @@
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table `name` lies in a folder of input tables."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -34,21 +36,27 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table from a folder of input tables."""
     return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables from a folder of input tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of columns given as DDL."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def small_frame(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """A few report lines as a DataFrame. Going through Arrow saves Spark a job in Python workers."""
-    schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(columns)), StructType.fromDDL(columns))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a small scan among all cores before costly parsing. A large one is left as it is."""
+    """Share a small scan among all cores before costly work on its rows. A large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
@@ -58,6 +66,11 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
+def run_date_array(rows: DataFrame) -> Column:
+    """The same dates as an array literal."""
+    return F.lit(run_dates(rows)).cast("ARRAY<DATE>")
+
+
 def load_date(raw: DataFrame) -> date | None:
     """The day of the latest load, which stands for "today" so that results don't depend on the clock."""
-    return raw.selectExpr("CAST(max(loaded_at) AS DATE)").first()[0]
+    return raw.agg(F.max("loaded_at").cast("DATE")).first()[0]

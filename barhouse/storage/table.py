@@ -15,6 +15,12 @@ from pyspark.sql.types import StructType
 
 from barhouse.storage.files import Document, Folder
 
+# Makes the rows to store from the stored rows and the incoming ones.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# The contents document tells which writes are complete, so Spark's marker file is not needed.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -52,18 +58,20 @@ class Table:
         self._before_commit = before_commit
 
     def exists(self) -> bool:
+        """Whether anything was ever stored, if only no rows."""
         return self._contents.version() > 0
 
     def notes(self) -> dict:
+        """What the changes so far have noted, later notes replacing earlier ones of the same name."""
         return self._contents.load().get("notes", {})
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text."""
-        return sorted(folder.rpartition("=")[2] for folder in self._contents.load().get("folders", []))
+        return sorted({folder.rpartition("=")[2] for folder in self._folders()})
 
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as of an earlier `version`. A table never written is empty."""
-        folders = self._contents.load(version).get("folders", [])
+        folders = self._folders(version)
         return self._scan(folders if partitions is None else self._within(folders, partitions))
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, **notes) -> None:
@@ -72,19 +80,27 @@ class Table:
         written = self._write(rows)
         if verify:
             verify(self._scan(written))
-        self._commit(version, written, None, notes)
+        self._commit(version, written, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
         """Replace the given partitions and no others. One for which `rows` has nothing is emptied."""
+        self._rewrite(self._contents.version(), rows, list(partitions), notes)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows. The stored ones are neither read nor rewritten."""
         version = self._contents.version()
-        self._commit(version, self._write(rows), list(partitions), notes)
+        self._commit(version, self._folders(version) + self._write(rows), notes)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> list | None:
-        """Store `combine(stored, rows)` for the partitions that `rows` touch, and return those."""
+    def merge(self, rows: DataFrame, combine: Combine, partitions: list | None = None, **notes) -> list | None:
+        """Store `combine(stored, rows)` for the partitions that `rows` touch, and return those.
+
+        A caller that knows these `partitions` saves the pass over `rows` that finds them.
+        """
         version = self._contents.version()
-        touched = self._touched_by(rows) if self.spec.partition_by else None
-        self._commit(version, self._write(combine(self.read(touched, version), rows)), touched, notes)
-        return touched
+        if partitions is None and self.spec.partition_by:
+            partitions = sorted(row[0] for row in rows.select(self.spec.partition_by[0]).distinct().collect())
+        self._rewrite(version, combine(self.read(partitions, version), rows), partitions, notes)
+        return partitions
 
     def upsert(self, rows: DataFrame, keys: list[str], **notes) -> None:
         """Add `rows`, in place of any stored rows with the same non-null `keys`."""
@@ -92,33 +108,37 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Writes that the table no longer uses, for a retention job to remove while no writer runs."""
-        in_use = {folder.split("/")[0] for folder in self._contents.load().get("folders", [])}
+        in_use = {folder.split("/")[0] for folder in self._folders()}
         writes = Folder(self._spark, self.location).names("write=*")
         return [f"{self.location}/{write}" for write in writes if write not in in_use]
 
-    def _touched_by(self, rows: DataFrame) -> list:
-        return sorted(row[0] for row in rows.select(self.spec.partition_by[0]).distinct().collect())
+    def _folders(self, version: int | None = None) -> list[str]:
+        return self._contents.load(version).get("folders", [])
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid4().hex}"
         path = f"{self.location}/{write}"
-        rows.to(self._schema).write.save(path, self.spec.file_format, partitionBy=list(self.spec.partition_by))
+        typed = rows.select(*self._schema.names).to(self._schema)
+        typed.write.save(path, self.spec.file_format, partitionBy=list(self.spec.partition_by), **_WRITE_OPTIONS)
         if not self.spec.partition_by:
             return [write]
         return [f"{write}/{partition}" for partition in Folder(self._spark, path).names("*=*")]
 
-    def _commit(self, version: int, written: list[str], partitions: list | None, notes: dict) -> None:
-        before = self._contents.load(version)
-        kept = set()
+    def _rewrite(self, version: int, rows: DataFrame, partitions: list | None, notes: dict) -> None:
+        """Put `rows` in place of the given partitions, or of the whole table if that is None."""
+        written, kept = self._write(rows), set()
         if partitions is not None:
             if self._within(written, partitions) != written:
                 raise ValueError(f"Rows for {self.spec.name} lie outside the partitions {partitions}.")
-            folders = before.get("folders", [])
-            kept = set(folders) - set(self._within(folders, partitions))
+            stored = self._folders(version)
+            kept = set(stored) - set(self._within(stored, partitions))
+        self._commit(version, sorted(kept) + written, notes)
+
+    def _commit(self, version: int, folders: list[str], notes: dict) -> None:
         if self._before_commit:
             self._before_commit(self.spec.name)
-        contents = {"folders": sorted(kept) + written, "notes": before.get("notes", {}) | notes}
-        self._contents.save(contents, after=version)
+        notes = self._contents.load(version).get("notes", {}) | notes
+        self._contents.save({"folders": folders, "notes": notes}, after=version)
 
     def _within(self, folders: list[str], partitions: Iterable) -> list[str]:
         wanted = {f"{self.spec.partition_by[0]}={value}" for value in partitions}

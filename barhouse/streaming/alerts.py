@@ -1,36 +1,31 @@
 """Watching the fetch feed for broken rows, restated closes and prices that leave their range."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barhouse.functions.columns import derive, named
-from barhouse.functions.windows import NEWEST_FIRST
+from barhouse.functions.windows import newest_first
 from barhouse.history.merge import with_year
 from barhouse.models.summary import YEAR_ROWS
 from barhouse.operators.bars import BAR_KEY, daily_bars, usable_rows
 from barhouse.quality.rules import CLOSE_BELIEVABLE, HAS_DATE, HAS_SYMBOL, HIGH_COVERS_LOW, OPEN_POSITIVE
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
-from barhouse.streaming.feed import add_once, append_batch, for_each_batch, log_spec, not_yet_logged
+from barhouse.streaming.feed import append_once, first_deliveries, for_each_batch, log_spec, merge_once
 
 LATE_AFTER_SECONDS = 3600
-REVISION_RATIO = "1.005"
+REVISION_RATIO = Decimal("1.005")
 
-CHECKED_RECORDS = log_spec(
-    "ledgers/checked_records",
-    """record_id BIGINT, run_date DATE, hour_start TIMESTAMP_NTZ, null_key BOOLEAN, bad_price BOOLEAN,
-    bad_range BOOLEAN, delay_seconds DECIMAL(18,6)""",
-)
+CHECKED_RECORDS = log_spec("ledgers/checked_records", "record_id BIGINT, run_date DATE")
 HOURLY_QUALITY = TableSpec(
     "reports/hourly_quality",
     """hour_start TIMESTAMP_NTZ, records BIGINT, null_keys BIGINT, bad_prices BIGINT, bad_ranges BIGINT,
     failing BIGINT, alert BOOLEAN, late BIGINT, max_delay_seconds BIGINT""",
 )
 
-REPORTED_CLOSES = log_spec(
-    "ledgers/reported_closes",
-    "record_id BIGINT, run_date DATE, symbol STRING, price_date DATE, close_price DECIMAL(10,4), fetched_at TIMESTAMP_NTZ",
-)
+REPORTED_CLOSES = log_spec("ledgers/reported_closes", "record_id BIGINT, run_date DATE")
 # The few alerts are a partition of the table of all keys: one commit updates both, and readers skip the rest.
 CLOSE_REVISIONS = TableSpec(
     "close_revisions",
@@ -40,80 +35,68 @@ CLOSE_REVISIONS = TableSpec(
     ("price_year", "alert"),
 )
 
-YEAR_RANGES = TableSpec("year_ranges", "symbol STRING, range_end DATE, range_low DECIMAL(10,4), range_high DECIMAL(10,4)")
+YEAR_RANGES = TableSpec(
+    "year_ranges", "symbol STRING, range_end DATE, range_low DECIMAL(10,4), range_high DECIMAL(10,4)"
+)
 BREAKOUT_ALERTS = TableSpec(
     "breakout_alerts",
     """symbol STRING, price_date DATE, kind STRING, close_price DECIMAL(10,4), bound DECIMAL(10,4),
     fetched_at TIMESTAMP_NTZ""",
 )
 
+# The hourly counts, each with the condition on a checked record that it counts.
+_HOURLY_COUNTS = {
+    "records": "true",
+    "null_keys": "null_key",
+    "bad_prices": "bad_price",
+    "bad_ranges": "bad_range",
+    "failing": "null_key OR bad_price OR bad_range",
+    "late": f"delay_seconds > {LATE_AFTER_SECONDS}",
+}
+
 
 def monitor_quality(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWriter:
     """Count broken and slowly delivered records per hour of fetching, each record once."""
-    counts = {
-        "records": "count(*)",
-        "null_keys": "count_if(null_key)",
-        "bad_prices": "count_if(bad_price)",
-        "bad_ranges": "count_if(bad_range)",
-        "failing": "count_if(null_key OR bad_price OR bad_range)",
-        "late": f"count_if(delay_seconds > {LATE_AFTER_SECONDS})",
-    }
-
-    def add_up(stored: DataFrame, hours: DataFrame) -> DataFrame:
-        both = stored.drop("alert").unionByName(hours).groupBy("hour_start")
-        sums = {name: f"sum({name})" for name in counts}
-        return derive(both.agg(*named(**sums, max_delay_seconds="max(max_delay_seconds)")), alert="failing > 0")
+    ledger, report = warehouse.table(CHECKED_RECORDS), warehouse.table(HOURLY_QUALITY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _log_new_records(warehouse, CHECKED_RECORDS, batch, batch_id)
-        hours = new.groupBy("hour_start").agg(*named(**counts, max_delay_seconds="bigint(floor(max(delay_seconds)))"))
-        add_once(warehouse.table(HOURLY_QUALITY), hours, batch_id, add_up)
+        new = first_deliveries(ledger, batch, batch_id, "record_id")
+        hours = new.groupBy("hour_start").agg(
+            *(F.count_if(F.expr(condition)).alias(name) for name, condition in _HOURLY_COUNTS.items()),
+            F.floor(F.max("delay_seconds")).cast("BIGINT").alias("max_delay_seconds"),
+        )
+        warehouse.together(
+            lambda: append_once(ledger, new, batch_id), lambda: merge_once(report, hours, batch_id, _add_hours)
+        )
 
     checked = fetched.select(
         "record_id",
         "run_date",
-        *named(
-            hour_start="window(fetched_at, '1 hour').start",
-            null_key=f"{HAS_SYMBOL.broken} OR {HAS_DATE.broken}",
-            bad_price=f"{OPEN_POSITIVE.broken} OR {CLOSE_BELIEVABLE.broken}",
-            bad_range=HIGH_COVERS_LOW.broken,
-            delay_seconds="CAST(loaded_at - fetched_at AS DECIMAL(18,6))",
-        ),
+        F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
+        (HAS_SYMBOL.broken() | HAS_DATE.broken()).alias("null_key"),
+        (OPEN_POSITIVE.broken() | CLOSE_BELIEVABLE.broken()).alias("bad_price"),
+        HIGH_COVERS_LOW.broken().alias("bad_range"),
+        (F.col("loaded_at") - F.col("fetched_at")).cast("DECIMAL(18,6)").alias("delay_seconds"),
     )
     return for_each_batch(warehouse, "monitor_quality", checked, apply)
 
 
 def watch_revisions(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWriter:
     """Track the closes reported for each bar, and flag those that differ by more than half a percent."""
-    first, latest = "min(struct(first_fetched_at, first_close))", "max(struct(latest_fetched_at, latest_close))"
-
-    def add_up(stored: DataFrame, reports: DataFrame) -> DataFrame:
-        keys = (
-            stored.unionByName(reports, allowMissingColumns=True)
-            .groupBy(*BAR_KEY)
-            .agg(
-                *named(
-                    reports="sum(reports)",
-                    min_close="min(min_close)",
-                    max_close="max(max_close)",
-                    first=first,
-                    latest=latest,
-                )
-            )
-            .select("*", "first.*", "latest.*")
-        )
-        return derive(
-            with_year(keys), reverted="first_close = latest_close", alert=f"max_close > {REVISION_RATIO} * min_close"
-        )
+    ledger, revisions = warehouse.table(REPORTED_CLOSES), warehouse.table(CLOSE_REVISIONS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reports = derive(
-            with_year(_log_new_records(warehouse, REPORTED_CLOSES, batch, batch_id)),
-            reports="1L",
-            **dict.fromkeys(("min_close", "max_close", "first_close", "latest_close"), "close_price"),
-            **dict.fromkeys(("first_fetched_at", "latest_fetched_at"), "fetched_at"),
+        new = first_deliveries(ledger, batch, batch_id, "record_id")
+        reports = new.select(
+            *BAR_KEY,
+            F.lit(1).alias("reports"),
+            *(F.col("close_price").alias(name) for name in ("min_close", "max_close", "first_close", "latest_close")),
+            *(F.col("fetched_at").alias(name) for name in ("first_fetched_at", "latest_fetched_at")),
+        )
+        warehouse.together(
+            lambda: append_once(ledger, new, batch_id),
+            lambda: merge_once(revisions, with_year(reports), batch_id, _add_reports),
         )
-        add_once(warehouse.table(CLOSE_REVISIONS), reports, batch_id, add_up)
 
     closes = usable_rows(fetched).select("record_id", "run_date", *BAR_KEY, "close_price", "fetched_at")
     return for_each_batch(warehouse, "watch_revisions", closes, apply)
@@ -123,9 +106,17 @@ def fix_year_ranges(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store each symbol's range over its latest 252 bars. Once stored it stays, also across restarts."""
     ranges = warehouse.table(YEAR_RANGES)
     if not ranges.exists():
-        last_year = derive(daily_bars(raw), recency=NEWEST_FIRST.position()).where(f"recency <= {YEAR_ROWS}")
-        bounds = named(range_end="max(price_date)", range_low="min(low_price)", range_high="max(high_price)")
-        ranges.replace(last_year.groupBy("symbol").agg(*bounds))
+        ranges.replace(
+            daily_bars(raw)
+            .withColumn("recency", F.row_number().over(newest_first()))
+            .where(F.col("recency") <= YEAR_ROWS)
+            .groupBy("symbol")
+            .agg(
+                F.max("price_date").alias("range_end"),
+                F.min("low_price").alias("range_low"),
+                F.max("high_price").alias("range_high"),
+            )
+        )
 
 
 def watch_breakouts(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWriter:
@@ -133,26 +124,56 @@ def watch_breakouts(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWrite
     ranges = warehouse.table(YEAR_RANGES)
     if not ranges.exists():
         raise FileNotFoundError("Fix the 52-week ranges before watching for breakouts.")
-    sides = "stack(2, 'HIGH', close_price > range_high, range_high, 'LOW', close_price < range_low, range_low)"
-
-    def earliest(stored: DataFrame, breakouts: DataFrame) -> DataFrame:
-        both = stored.unionByName(breakouts).groupBy(*BAR_KEY, "kind")
-        return both.agg(*named(first="min(struct(fetched_at, close_price, bound))")).select("*", "first.*")
+    close, high, low = F.col("close_price"), F.col("range_high"), F.col("range_low")
+    bounds_passed = F.create_map(F.lit("HIGH"), F.when(close > high, high), F.lit("LOW"), F.when(close < low, low))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # A symbol that is polled all day shrinks to its distinct closes before the join.
-        closes = batch.groupBy(*BAR_KEY, "close_price").agg(*named(fetched_at="min(fetched_at)"))
+        closes = batch.groupBy(*BAR_KEY, "close_price").agg(F.min("fetched_at").alias("fetched_at"))
         breakouts = (
             closes.join(ranges.read(), "symbol")
             .where("price_date > range_end")
-            .selectExpr(*closes.columns, f"{sides} AS (kind, outside, bound)")
+            .select(*closes.columns, F.explode(bounds_passed).alias("kind", "bound"))
+            .where("bound IS NOT NULL")
         )
-        warehouse.table(BREAKOUT_ALERTS).merge(breakouts.where("outside").drop("outside"), earliest)
+        warehouse.table(BREAKOUT_ALERTS).merge(breakouts, _earliest_breakouts)
+
+    reported = usable_rows(fetched).select(*BAR_KEY, "close_price", "fetched_at")
+    return for_each_batch(warehouse, "watch_breakouts", reported, apply)
+
 
-    closes = usable_rows(fetched).select(*BAR_KEY, "close_price", "fetched_at")
-    return for_each_batch(warehouse, "watch_breakouts", closes, apply)
+def _add_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in _HOURLY_COUNTS]
+    return (
+        stored.drop("alert")
+        .unionByName(hours)
+        .groupBy("hour_start")
+        .agg(*totals, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        .withColumn("alert", F.col("failing") > 0)
+    )
+
+
+def _add_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    keys = (
+        stored.select(*reports.columns)
+        .unionByName(reports)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.min("min_close").alias("min_close"),
+            F.max("max_close").alias("max_close"),
+            F.min(F.struct("first_fetched_at", "first_close")).alias("first"),
+            F.max(F.struct("latest_fetched_at", "latest_close")).alias("latest"),
+        )
+        .select("*", "first.*", "latest.*")
+    )
+    flags = {
+        "reverted": F.col("first_close") == F.col("latest_close"),
+        "alert": F.col("max_close") > F.col("min_close") * REVISION_RATIO,
+    }
+    return with_year(keys).withColumns(flags)
 
 
-def _log_new_records(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, batch_id: int) -> DataFrame:
-    log = warehouse.table(spec)
-    return append_batch(log, not_yet_logged(log, batch, batch_id, "record_id"), batch_id)
+def _earliest_breakouts(stored: DataFrame, breakouts: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("fetched_at", "close_price", "bound")).alias("earliest")
+    return stored.unionByName(breakouts).groupBy(*BAR_KEY, "kind").agg(earliest).select("*", "earliest.*")

@@ -1,20 +1,20 @@
 """Reading a feed in batches, and applying each batch exactly once.
 
 After a stop, Spark runs the unfinished batch again with the same id and rows. Every change that a
-job makes must therefore be safe to repeat. It replaces the batch's own partition of a log, or merges
-by greatest and least, or notes the batch's id in the same commit as its rows.
+job makes must therefore be safe to repeat. It either merges by greatest and least, or notes the
+batch's id in the same commit as its rows and is skipped when that note is already there.
 """
 
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barhouse.functions.columns import derive
 from barhouse.sources.tables import SCHEMAS, read_as, read_table, run_dates, table_path
-from barhouse.storage.scratch import scratch_folder
-from barhouse.storage.table import Table, TableSpec
+from barhouse.storage.scratch import materialise, scratch_folder
+from barhouse.storage.table import Combine, Table, TableSpec
 from barhouse.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -26,11 +26,15 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a feed of about `batches` batches. One with too few files is first cut into more."""
+    """A stored table as a feed of about `batches` batches.
+
+    A batch consists of whole files, so a table with too few is first cut into more, with all its rows.
+    """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark)
-        rows.repartition(batches).write.parquet(folder)
+        files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
+        rows.repartition(batches * files_per_batch).write.parquet(folder)
         rows = read_as(spark, folder, table)
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
@@ -39,7 +43,8 @@ def for_each_batch(
     warehouse: Warehouse, name: str, feed: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """The job, ready for a trigger and a start. Its progress is kept beside its tables."""
-    return feed.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}").foreachBatch(apply)
+    writer = feed.writeStream.queryName(warehouse.view_prefix + name)
+    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").foreachBatch(apply)
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -48,29 +53,30 @@ def drain(job: DataStreamWriter) -> None:
 
 
 def log_spec(name: str, columns: str) -> TableSpec:
-    """A table that grows by one partition per batch, divided by the `run_date` among its `columns`."""
-    return TableSpec(name, f"{columns}, batch_id BIGINT", ("batch_id", "run_date"))
+    """A table that batches append to, partitioned by the `run_date` among its `columns`."""
+    return TableSpec(name, f"{columns}, batch_id BIGINT", ("run_date",))
+
+
+def append_once(log: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a log, unless an earlier attempt got that far."""
+    if _lacks_batch(log, batch_id):
+        log.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
 
 
-def append_batch(log: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch's rows in a log, in place of any from an earlier attempt, and return them as stored."""
-    log.replace_partitions(derive(rows, batch_id=f"{batch_id}L"), [batch_id])
-    return log.read([batch_id])
+def merge_once(totals: Table, rows: DataFrame, batch_id: int, combine: Combine) -> None:
+    """Merge a batch into a table of counts, unless an earlier attempt got that far."""
+    if _lacks_batch(totals, batch_id):
+        totals.merge(rows, combine, batch_id=batch_id)
 
 
-def not_yet_logged(log: Table, rows: DataFrame, batch_id: int, id_column: str) -> DataFrame:
-    """One copy of each row whose id no earlier batch has put in `log`.
+def first_deliveries(log: Table, rows: DataFrame, batch_id: int, id_column: str) -> DataFrame:
+    """One copy of each row whose id no earlier batch has put in `log`, stored for several readers.
 
     Copies agree in every column, so only the batch's own run dates are searched, however old the log is.
     """
-    logged = log.read()
-    earlier = logged.where((logged.batch_id < batch_id) & logged.run_date.isin(run_dates(rows)))
-    return rows.dropDuplicates([id_column]).join(earlier, id_column, "left_anti")
+    earlier = log.read(run_dates(rows)).where(F.col("batch_id") < batch_id)
+    return materialise(rows.dropDuplicates([id_column]).join(earlier, id_column, "left_anti"))
 
 
-def add_once(
-    totals: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Merge a batch into a table of counts, unless an earlier attempt got that far."""
-    if totals.notes().get("batch_id", -1) < batch_id:
-        totals.merge(rows, combine, batch_id=batch_id)
+def _lacks_batch(table: Table, batch_id: int) -> bool:
+    return table.notes().get("batch_id", -1) < batch_id

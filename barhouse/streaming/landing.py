@@ -1,16 +1,16 @@
 """Flattening responses and loading files as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barhouse.functions.columns import derive, named
 from barhouse.sources.landed_files import dataset_files
 from barhouse.sources.records import FITS, REJECT_COLUMNS, REJECTED, WHOLE_FILE, typed_file_records
 from barhouse.sources.responses import parse_responses
 from barhouse.sources.tables import BAR_COLUMNS, SCHEMAS, spread
 from barhouse.storage.scratch import materialise
 from barhouse.storage.warehouse import Warehouse
-from barhouse.streaming.feed import append_batch, for_each_batch, log_spec, not_yet_logged
+from barhouse.streaming.feed import append_once, first_deliveries, for_each_batch, log_spec
 
 BAR_LOG = log_spec(
     "bar_log",
@@ -34,12 +34,13 @@ def log_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ledger = warehouse.table(RESPONSE_LEDGER)
-        parsed = materialise(derive(parse_responses(spread(batch)), body="IF(outcome = 'ok', NULL, body)"))
-        new = materialise(not_yet_logged(ledger, parsed, batch_id, "response_id"))
+        body_if_unusable = F.when(F.col("outcome") != "ok", F.col("body"))
+        parsed = materialise(parse_responses(spread(batch)).withColumn("body", body_if_unusable))
+        new = first_deliveries(ledger, parsed, batch_id, "response_id")
         warehouse.together(
-            lambda: append_batch(warehouse.table(BAR_LOG), new.selectExpr("*", "inline(bars)"), batch_id),
-            lambda: append_batch(warehouse.table(UNUSABLE_RESPONSES), new.where("outcome <> 'ok'"), batch_id),
-            lambda: append_batch(ledger, new, batch_id),
+            lambda: append_once(warehouse.table(BAR_LOG), new.select("*", F.inline("bars")), batch_id),
+            lambda: append_once(warehouse.table(UNUSABLE_RESPONSES), new.where("outcome <> 'ok'"), batch_id),
+            lambda: append_once(ledger, new, batch_id),
         )
 
     return for_each_batch(warehouse, "log_responses", responses, apply)
@@ -50,19 +51,18 @@ def load_files(warehouse: Warehouse, objects: DataFrame) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         typed = materialise(typed_file_records(spread(batch)))
+        fits = F.expr(FITS)
         ledger = typed.groupBy("object_key", "run_date").agg(
-            *named(
-                readable=f"NOT bool_or(bad_field <=> '{WHOLE_FILE}')",
-                rows_loaded=f"count_if({FITS})",
-                rows_rejected=f"count_if(is_record AND {REJECTED})",
-                last_date=f"max(price_date) FILTER (WHERE {FITS})",
-                close_sum=f"sum(close_price) FILTER (WHERE {FITS})",
-            )
+            F.every(~F.col("bad_field").eqNullSafe(WHOLE_FILE)).alias("readable"),
+            F.count_if(fits).alias("rows_loaded"),
+            F.count_if(F.col("is_record") & ~fits).alias("rows_rejected"),
+            F.max(F.when(fits, F.col("price_date"))).alias("last_date"),
+            F.sum(F.when(fits, F.col("close_price"))).alias("close_sum"),
         )
         warehouse.together(
-            lambda: append_batch(warehouse.table(LOADED_ROWS), typed.where(FITS), batch_id),
-            lambda: append_batch(warehouse.table(STREAMED_REJECTS), typed.where(REJECTED), batch_id),
-            lambda: append_batch(warehouse.table(FILE_LEDGER), ledger, batch_id),
+            lambda: append_once(warehouse.table(LOADED_ROWS), typed.where(FITS), batch_id),
+            lambda: append_once(warehouse.table(STREAMED_REJECTS), typed.where(REJECTED), batch_id),
+            lambda: append_once(warehouse.table(FILE_LEDGER), ledger, batch_id),
         )
 
     return for_each_batch(warehouse, "load_files", dataset_files(objects, "stocks"), apply)

@@ -1,18 +1,20 @@
 """Current bars and both marts, kept live from the fetch feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barhouse.functions.columns import derive
 from barhouse.history.incremental import refresh_performance, refresh_summary
 from barhouse.history.merge import with_year
 from barhouse.operators.bars import BAR_KEY, PRECEDENCE, greatest_per_key, unusable_rows, usable_rows
 from barhouse.sources.tables import BAR_COLUMNS, SCHEMAS
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
-from barhouse.streaming.feed import append_batch, for_each_batch, log_spec
+from barhouse.streaming.feed import append_once, for_each_batch, log_spec
 
-CURRENT_BARS = TableSpec("current_bars", f"{BAR_COLUMNS}, first_fetched_at TIMESTAMP_NTZ, price_year INT", ("price_year",))
+CURRENT_BARS = TableSpec(
+    "current_bars", f"{BAR_COLUMNS}, first_fetched_at TIMESTAMP_NTZ, price_year INT", ("price_year",)
+)
 UNUSABLE_BARS = log_spec("quarantine/streamed_bars", f"{SCHEMAS['fetched_bars']}, reason STRING")
 
 
@@ -21,13 +23,14 @@ def upsert_bars(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWriter:
 
     def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         reports = stored.unionByName(incoming.select(*stored.columns))
-        return with_year(greatest_per_key(reports, BAR_KEY, PRECEDENCE, first_fetched_at="min(first_fetched_at)"))
+        first_fetch = F.min("first_fetched_at").alias("first_fetched_at")
+        return with_year(greatest_per_key(reports, BAR_KEY, PRECEDENCE, first_fetch))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = with_year(derive(usable_rows(batch), first_fetched_at="fetched_at"))
+        incoming = with_year(usable_rows(batch).withColumn("first_fetched_at", F.col("fetched_at")))
         warehouse.together(
             lambda: warehouse.table(CURRENT_BARS).merge(incoming, winners),
-            lambda: append_batch(warehouse.table(UNUSABLE_BARS), unusable_rows(batch), batch_id),
+            lambda: append_once(warehouse.table(UNUSABLE_BARS), unusable_rows(batch), batch_id),
         )
 
     return for_each_batch(warehouse, "upsert_bars", fetched, apply)

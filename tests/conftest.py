@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a process for each local file that it creates.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

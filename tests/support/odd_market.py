@@ -90,11 +90,12 @@ def _raw_prices() -> list[dict]:
         rows.append(bar("SEESAW", day, (0.3, 0.1, 0.9, 0.3, 0.9, 0.3001)[number % 6], open_price=0.3))
         if number % 3:
             rows.append(bar("DOUBLER", day, number % 3, volume=3000 if number == 200 else 1000))
+    rows += [bar("BRIEF", day, close) for day, close in enumerate((10, 11, 900, 10))]
     rows += [bar("GAPPY", day, 3 + day.day) for day in LOADED_SESSIONS[:40] + LOADED_SESSIONS[-40:]]
 
     day, later = LOADED_SESSIONS[-20], MORNING + timedelta(days=7)
     rows += [bar("ACE", LOADED_SESSIONS[-30 - n], 30, **{name: None}) for n, name in enumerate(list(rows[0])[2:8])]
-    rows += [bar(symbol, day) for symbol in (None, None, "", "  ", " ace", "ace ", "ACE\t", "ACE ", "été", "😀", "ｚ")]
+    rows += [bar(symbol, day) for symbol in (None, None, "", "  ", " ace", "ace ", "ACE\t", "ACE\xa0", "été", "😀", "ｚ")]
     rows += [bar(None, None), bar(None, None), bar("ACE", None), bar("ace", None, 11), *rows[500:505]]
     rows += [
         bar("BOLT", LOADED_SESSIONS[-2], 44, fetched_at=later + timedelta(days=1), loaded_at=later),
@@ -151,6 +152,8 @@ def _api_responses() -> list[dict]:
     bad_entries += [entry(text) for text in ("", "n/a", "1,204.5", "1e3", "NaN", " 1", "1\n", "+1", ".5", "5.", "1d", "٣")]
     bad_entries += [entry(volume=text) for text in ("77.0", str(LARGEST_VOLUME + 1), "7 ", None)]
     odd_entries = [entry(volume=str(LARGEST_VOLUME)), entry(volume="-007"), entry(10.25, volume=12), entry("1000000")]
+    # A negative close is a numeral and loads, so it is the gate that has to stop the first run.
+    odd_entries.append(entry("-2"))
     bodies += [reply(good | {"2025-06-01": odd}) for odd in bad_entries + odd_entries]
     rows = [response(number, f"S{number}", body) for number, body in enumerate(bodies)]
 

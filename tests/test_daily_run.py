@@ -90,10 +90,11 @@ def test_the_closing_report_follows_from_the_latest_responses(spark, data_dir, t
     expected = []
     for loaded in run["loaded"]:
         symbol = loaded["symbol"].strip(" ").upper()
+        mart_line = run["performance"].get(symbol, {})
         expected.append(
             {name: loaded[name] for name in ("symbol", "days_loaded", "max_close")}
-            | {n: run["performance"][symbol][n] for n in ("total_trading_days", "avg_close_price", "win_rate_pct")}
-            | {"run_date": run_date, "last_avg_30d": last_average[symbol]}
+            | {name: mart_line.get(name) for name in ("total_trading_days", "avg_close_price", "win_rate_pct")}
+            | {"run_date": run_date, "last_avg_30d": last_average.get(symbol)}
         )
     assert expected and not run["failed"]
     assert_same_rows(queries.daily_run(spark, data_dir), expected)

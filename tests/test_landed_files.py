@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from barhouse.landing import audit, load, queries, rebuild
-from barhouse.sources.landed_files import restore_files
+from barhouse.sources.landing_folder import restore_files
 from barhouse.sources.tables import read_table
 from barhouse.streaming.queries import stream_load_files
 from tests.support import plain_landing

@@ -4,12 +4,13 @@ import math
 import random
 import statistics
 from itertools import pairwise
+from operator import ge, gt
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from barhouse.functions.columns import date_literal, derive
 from barhouse.learning import forecasts, queries
 from barhouse.learning.queries import DEFAULT_CUTOFF
 from barhouse.learning.segments import SEGMENT_MODEL, TRAITS, segment_symbols
@@ -111,21 +112,19 @@ def test_volatility_beats_the_last_ten_moves(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("forecast", "unknown"),
-    [(forecasts.DIRECTION, ">="), (forecasts.VOLUME, ">="), (forecasts.VOLATILITY, ">")],
+    [(forecasts.DIRECTION, ge), (forecasts.VOLUME, ge), (forecasts.VOLATILITY, gt)],
     ids=["direction", "volume", "volatility"],
 )
 def test_no_forecast_sees_the_future(spark, warehouse, odd_dir, forecast, unknown):
-    day = date_literal(min(session for session in LOADED_SESSIONS if session >= DEFAULT_CUTOFF))
+    day = min(session for session in LOADED_SESSIONS if session >= DEFAULT_CUTOFF)
     bars = daily_bars(read_table(spark, odd_dir, "raw_prices"))
-    changed = derive(
-        bars,
-        close_price=f"IF(price_date {unknown} {day}, CAST(day(price_date) AS DECIMAL(10,4)), close_price)",
-        volume=f"IF(price_date {unknown} {day}, 1, volume)",
-    )
+    ahead = unknown(F.col("price_date"), day)
+    other_values = {"close_price": F.day("price_date").cast("DECIMAL(10,4)"), "volume": 1}
+    changed = bars.withColumns({name: F.when(ahead, new).otherwise(F.col(name)) for name, new in other_values.items()})
 
     def forecasts_for_the_day(rows):
         scored = train_and_score(warehouse, forecast, rows, DEFAULT_CUTOFF)
-        return scored.where(f"price_date = {day}").select("symbol", forecast.output)
+        return scored.where(F.col("price_date") == day).select("symbol", forecast.output)
 
     original = forecasts_for_the_day(bars)
     assert_same_rows(forecasts_for_the_day(changed), original, tolerance=1e-9)

@@ -35,8 +35,8 @@ def test_the_days_change(spark, opening, close, pct_change, direction):
 
 
 def test_symbols_lose_only_plain_spaces_and_sunday_is_day_zero(spark):
-    rows = staged(spark, bar(" été ", 6), bar("a\t", 5), bar("a ", 0), bar("  ", 1)).collect()
-    assert [(row.symbol, row.day_of_week) for row in rows] == [("ÉTÉ", 0), ("A\t", 6), ("A ", 1), ("", 2)]
+    rows = staged(spark, bar(" été ", 6), bar("a\t", 5), bar("a\xa0", 0), bar("  ", 1)).collect()
+    assert [(row.symbol, row.day_of_week) for row in rows] == [("ÉTÉ", 0), ("A\t", 6), ("A\xa0", 1), ("", 2)]
 
 
 def test_spans_count_rows_and_start_short(spark):

@@ -5,11 +5,11 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barhouse.analytics import queries as analytics
-from barhouse.functions.columns import derive
-from barhouse.functions.windows import Series
+from barhouse.functions.windows import all_rows
 from barhouse.history.versions import bar_versions
 from barhouse.landing import queries as landing
 from barhouse.models.performance import symbol_performance
@@ -74,8 +74,8 @@ def test_the_versions_of_a_bar_that_is_polled_all_day(spark, odd_dir, tmp_path,
 
 
 def test_no_window_sees_much_more_than_a_block(spark):
-    def measure(rows, series):
-        return derive(rows, seen=series.overall("count(*)"))
+    def measure(rows, window, _keys):
+        return rows.withColumn("seen", F.count("*").over(all_rows(window)))
 
     rows = spark.range(30_000).selectExpr("IF(id < 10000, 0, id) AS key", "1 AS value")
     measured = by_group_size(rows, ["key"], lambda part, groups: groups.window(part, ["value"], measure, 20, 5), 500)
@@ -86,10 +86,15 @@ def test_no_window_sees_much_more_than_a_block(spark):
 def test_positions_and_group_totals_equal_those_of_a_plain_window(spark):
     rows = spark.range(5000).selectExpr("id", "nullif(greatest(id % 9, 5), 8) AS key", "hash(id) % 7 AS value")
     spread = with_positions(rows, ["key"], [F.desc("value"), "id"])
-    spread = joins.with_group_totals(spread, ["key"], "id", total=("sum", "value"))
-
-    plain = Series(("key",), ("value DESC", "id"))
-    windowed = derive(rows, position=plain.position(), group_rows=plain.overall("count(*)"), total=plain.overall("sum(value)"))
+    spread = joins.with_group_totals(spread, ["key"], "id", total=(F.sum, "value"))
+
+    plain = Window.partitionBy("key").orderBy(F.desc("value"), "id")
+    windowed = rows.select(
+        "*",
+        F.row_number().over(plain).alias("position"),
+        F.count("*").over(all_rows(plain)).alias("group_rows"),
+        F.sum("value").over(all_rows(plain)).alias("total"),
+    )
     assert_same_rows(spread, windowed.select(*spread.columns))
 
 
