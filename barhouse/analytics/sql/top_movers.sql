@@ -9,7 +9,8 @@ entries AS (
     UNION ALL SELECT *, 'gainers', pct_change FROM bars WHERE pct_change > 0
     UNION ALL SELECT *, 'losers', -pct_change FROM bars WHERE pct_change < 0
 )
-SELECT price_date, board, (row_number() OVER (PARTITION BY price_date, board ORDER BY score DESC, symbol))::INT AS place,
+SELECT price_date, board,
+    (row_number() OVER (PARTITION BY price_date, board ORDER BY score DESC, symbol))::INT AS place,
     symbol, close_price, pct_change, traded_value
 FROM entries
 QUALIFY place <= 10

@@ -9,14 +9,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barhouse.catalog import expose_tables, list_tables
 from barhouse.history import incremental, merge
-from barhouse.landing.ingest import ingest
+from barhouse.landing.audit import SCHEMA_DRIFT, schema_drift, update_catalog
+from barhouse.landing.ingest import LANDED_STOCKS, ingest
 from barhouse.landing.load import RAW_PRICES, load_landed_run, load_landing_folder
 from barhouse.models.build import ModelTestsFailed, build_models, run_model_tests
 from barhouse.plans.daily import CHECK_REPORTS, run_daily, run_report
 from barhouse.plans.recovery import backfill
 from barhouse.quality.suites import QualityChecksFailed, enforce, full_report, gate_report
 from barhouse.session import build_session
+from barhouse.sources.landing_folder import read_landing_folder
 from barhouse.sources.tables import read_as
 from barhouse.storage.warehouse import Warehouse
 from barhouse.streaming import alerts, landing, marts
@@ -46,7 +49,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
     "--raw": {"help": "Parquet table of raw prices (default: the warehouse's own)"},
     "--watchlist": {"required": True, "help": "Parquet table of the expected symbols"},
-    "--landing": {"help": "folder that holds raw/combined/*.json (default: what ingest landed)"},
+    "--landing": {"help": "landing folder with JSON files under raw/ (default: what ingest landed)"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its first rows)"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-MM-dd"},
     "--as-of": {"type": date.fromisoformat, "help": "last date that isn't in the future (default: the last load)"},
@@ -109,6 +112,14 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
         load_landed_run(warehouse, args.run_date)
 
 
+def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Record the columns and types of the landed files, and which files depart from the declared schema."""
+    own = warehouse.table(LANDED_STOCKS)
+    objects = read_landing_folder(warehouse.spark, args.landing) if args.landing else own.read()
+    update_catalog(warehouse, objects, args.landing or own.location).orderBy("dataset", "field").show()
+    warehouse.store(SCHEMA_DRIFT, schema_drift(objects)).show(truncate=False)
+
+
 def _validate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run all 14 quality checks on the raw table."""
     raw = warehouse.spark.table(_raw_view(warehouse, args))
@@ -160,7 +171,22 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report or analysis over a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data)
+    _deliver(named_queries()[args.name](spark, args.data), args)
+
+
+def _tables(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """List the stored tables with their locations and columns."""
+    listing = list_tables(warehouse)
+    listing.show(listing.count(), truncate=False, vertical=True)
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the stored tables and the staging view."""
+    expose_tables(warehouse)
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -191,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, "--warehouse", "--responses")
     command("ingest", _ingest, "--warehouse", "--responses", "--run-date")
     command("load", _load, "--warehouse", "--landing", "--run-date")
+    command("audit", _audit, "--warehouse", "--landing")
     command("validate", _validate, "--warehouse", "--watchlist", "--raw", "--as-of")
     command("gate", _gate, "--warehouse", "--raw")
     command("build", _build, "--warehouse", "--raw")
@@ -201,4 +228,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     query = command("query", _query, "--data", "--output")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    command("tables", _tables, "--warehouse")
+    command("sql", _sql, "--warehouse", "--output").add_argument("statement")
     return parser

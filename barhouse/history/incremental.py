@@ -42,7 +42,9 @@ def refresh_summary(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
     years = merge_rows(warehouse, fetched)
     summary = warehouse.table(LIVE_SUMMARY)
     touched = usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since"))
-    due = with_bar_trends(warehouse.table(PRICE_HISTORY).read().join(touched, "symbol")).where("price_date >= since")
+    # The windows shuffle the history by symbol anyway, so a broadcast of either side would gain nothing.
+    bars = warehouse.table(PRICE_HISTORY).read().join(touched.hint("merge"), "symbol")
+    due = with_bar_trends(bars).where("price_date >= since")
 
     values = (*BAR_VALUES, *TREND_FIGURES)
     stored = summary.read().where(F.col("price_year") >= min(years, default=0))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.history import incremental, merge, series, versions
+from barhouse.history import incremental, merge, series, splits, versions
 from barhouse.operators.bars import daily_bars
 from barhouse.sources.tables import read_table, read_tables
 from barhouse.storage.warehouse import Warehouse
@@ -59,8 +59,14 @@ def filled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars restated for later share splits."""
-    raw, splits = read_tables(spark, data_dir, "raw_prices", "share_splits")
-    return series.split_adjusted(daily_bars(raw), splits)
+    raw, announced = read_tables(spark, data_dir, "raw_prices", "share_splits")
+    return splits.split_adjusted(daily_bars(raw), announced)
+
+
+def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced splits checked against the prices, since a wrong or missing one distorts all earlier bars."""
+    raw, announced = read_tables(spark, data_dir, "raw_prices", "share_splits")
+    return splits.reconcile_splits(daily_bars(raw, "close_price"), announced)
 
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:

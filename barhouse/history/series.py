@@ -1,4 +1,4 @@
-"""Other shapes of the price history: cut short, filled in, adjusted for splits, or at another grain."""
+"""Other shapes of the price history: cut short, filled in, or at another grain."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from barhouse.functions.windows import by_date, following, last_rows, newest_fir
 from barhouse.models.staging import price_direction
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, keyed_rows, normal_symbol
 from barhouse.operators.sessions import numbered_sessions, on_sessions
-from barhouse.sources.records import PRICE_FIELDS
+from barhouse.sources.responses import COMPACT_BARS
 
 GRAINS = ("week", "month", "quarter", "year")
 
 
-def latest_bars(raw: DataFrame, count: int = 100) -> DataFrame:
+def latest_bars(raw: DataFrame, count: int = COMPACT_BARS) -> DataFrame:
     """Each symbol's latest `count` dates, whatever their values, with a `recency` of 1 for the newest."""
     return (
         greatest_per_key(keyed_rows(raw), BAR_KEY, PRECEDENCE)
@@ -43,42 +43,6 @@ def filled_series(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def announced_splits(splits: DataFrame) -> DataFrame:
-    """The dated splits with positive share counts, one per normalised symbol and date."""
-    valid = splits.where("split_date IS NOT NULL AND new_shares > 0 AND old_shares > 0")
-    normalised = valid.withColumn("symbol", normal_symbol())
-    return greatest_per_key(normalised, ["symbol", "split_date"], ["new_shares", "old_shares"])
-
-
-def split_adjusted(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Prices and volumes restated in today's shares, by the `factor` of all splits after the bar.
-
-    Splits are sorted in among the bars, newest first, where a running product gives each factor. A
-    join would compare every bar with every split of its symbol.
-    """
-    ratios = announced_splits(splits).select(
-        "symbol", F.col("split_date").alias("price_date"), (F.col("new_shares") / F.col("old_shares")).alias("ratio")
-    )
-    # A bar dated on a split is already in the new shares, so it comes before that split.
-    later = Window.partitionBy("symbol").orderBy(F.desc("price_date"), F.asc_nulls_first("ratio"))
-    factors = {
-        "later_splits": F.count("ratio").over(later).cast("INT"),
-        "factor": F.coalesce(F.product("ratio").over(later), F.lit(1.0)),
-    }
-    factor = F.col("factor")
-    return (
-        bars.unionByName(ratios, allowMissingColumns=True)
-        .withColumns(factors)
-        .where("ratio IS NULL")
-        .select(
-            *BAR_KEY,
-            *factors,
-            *((F.col(column) / factor).alias(f"adj_{field}") for field, column in PRICE_FIELDS.items()),
-            (F.col("volume") * factor).alias("adj_volume"),
-        )
-    )
-
-
 def tick_bars(trades: DataFrame) -> DataFrame:
     """Daily bars from single trades of one share: `symbol`, `traded_at`, `trade_id` and `price`."""
     valid = trades.where("symbol IS NOT NULL AND traded_at IS NOT NULL AND price > 0 AND price < double('inf')")

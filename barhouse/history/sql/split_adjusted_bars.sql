@@ -1,12 +1,7 @@
 -- The bars restated for later splits.
-WITH splits AS (
-    SELECT upper(trim(symbol, ' ')) AS split_symbol, split_date, new_shares / old_shares AS ratio
-    FROM share_splits
-    WHERE split_date IS NOT NULL AND new_shares > 0 AND old_shares > 0
-    QUALIFY row_number() OVER (PARTITION BY split_symbol, split_date ORDER BY new_shares DESC, old_shares DESC) = 1
-)
 SELECT symbol, price_date, count(ratio)::INT AS later_splits, coalesce(product(ratio), 1) AS factor,
     open_price / factor AS adj_open, high_price / factor AS adj_high, low_price / factor AS adj_low,
     close_price / factor AS adj_close, volume * factor AS adj_volume
-FROM (${operators/raw_bars}) LEFT JOIN splits ON split_symbol = symbol AND split_date > price_date
+FROM (${operators/raw_bars})
+LEFT JOIN (${history/announced_splits}) ON split_symbol = symbol AND split_date > price_date
 GROUP BY symbol, price_date, open_price, high_price, low_price, close_price, volume

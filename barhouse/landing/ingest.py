@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.functions.json_values import matches
 from barhouse.operators.bars import BAR_VALUES, greatest_per_key
 from barhouse.operators.joins import with_group_totals
 from barhouse.sources.records import PRICE_FIELDS, RECORD_COLUMNS
 from barhouse.sources.responses import PRICE_KEYS, VOLUME_KEY, parse_responses, with_series
 from barhouse.sources.tables import SCHEMAS, run_dates, spread
+from barhouse.storage.objects import OBJECTS
 from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 
-LANDED_STOCKS = TableSpec(
-    "raw/stocks", f"{RECORD_COLUMNS}, run_date DATE, file_symbol STRING", ("run_date", "file_symbol"), "json"
-)
-LANDED_COMBINED = TableSpec("raw/combined", f"{RECORD_COLUMNS}, run_date DATE", ("run_date",), "json")
+# A symbol's file is a JSON array at raw/stocks/SYMBOL/DATE.json. The combined data is JSON Lines, which splits.
+LANDED_STOCKS = TableSpec("landing/stocks", "object_key STRING, body STRING, run_date DATE", ("run_date",), OBJECTS)
+LANDED_COMBINED = TableSpec("landing/combined", f"{RECORD_COLUMNS}, run_date DATE", ("run_date",), "json")
 QUARANTINED_RESPONSES = TableSpec("quarantine/responses", f"{SCHEMAS['api_responses']}, outcome STRING", ("run_date",))
 INGEST_REPORT = TableSpec(
     "reports/ingest",
@@ -29,6 +30,7 @@ INGEST_REPORT = TableSpec(
 MALFORMED = "outcome NOT IN ('ok', 'no_series')"
 
 _CALL = ["run_date", "symbol"]
+_SAFE_NAME = r"[A-Za-z0-9][\w.-]{0,63}"
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame, run_date: date | None = None) -> None:
@@ -42,11 +44,13 @@ def ingest(warehouse: Warehouse, responses: DataFrame, run_date: date | None = N
     days = [run_date] if run_date else run_dates(responses)
     body_if_malformed = F.when(F.expr(MALFORMED), F.col("body"))
     parsed = materialise(parse_responses(spread(responses)).withColumn("body", body_if_malformed))
-    decisive = materialise(_decisive_responses(parsed, "bars"))
-    records = _as_records(spread(decisive).where("usable"))
+    iso_time = F.translate(F.col("fetched_at").cast("STRING"), " ", "T")
+    decisive = materialise(_decisive_responses(parsed, "bars").withColumn("fetched_at", iso_time))
+    landed = spread(decisive.where("usable"))
+    records = landed.select("run_date", F.inline(F.transform("bars", _as_record)))
     malformed = parsed.where(MALFORMED).dropDuplicates(["response_id"])
     warehouse.together(
-        lambda: warehouse.table(LANDED_STOCKS).replace_partitions(records, days),
+        lambda: warehouse.table(LANDED_STOCKS).replace_partitions(_as_symbol_files(landed), days),
         lambda: warehouse.table(LANDED_COMBINED).replace_partitions(records, days),
         lambda: warehouse.table(QUARANTINED_RESPONSES).replace_partitions(malformed, days),
         lambda: warehouse.table(INGEST_REPORT).replace_partitions(_as_report(decisive), days),
@@ -104,11 +108,21 @@ def _as_report(decisive: DataFrame) -> DataFrame:
     return decisive.selectExpr(*_CALL, "response_id", "outcome", *counts)
 
 
-def _as_records(responses: DataFrame) -> DataFrame:
-    # Not every file system takes a long or non-ASCII name. Such a symbol's folder is named by its hash.
+def _as_record(bar: Column) -> Column:
+    """One of a response's bars under the field names of the landed JSON."""
+    return F.struct(
+        "symbol",
+        bar["date_text"].alias("date"),
+        *(bar[column].alias(field) for field, column in PRICE_FIELDS.items()),
+        bar["volume"].alias("volume"),
+        "fetched_at",
+    )
+
+
+def _as_symbol_files(landed: DataFrame) -> DataFrame:
+    """One JSON array per run and symbol. A symbol that is no safe name for a folder is filed under its hash."""
     symbol = F.col("symbol")
-    folder_name = F.when(symbol.rlike(r"\A[ -~]{1,64}\z"), symbol).otherwise(F.md5(symbol))
-    iso_time = F.translate(F.col("fetched_at").cast("STRING"), " ", "T")
-    described = responses.withColumns({"file_symbol": folder_name, "fetched_at": iso_time})
-    field_names = {"date_text": "date"} | {column: field for field, column in PRICE_FIELDS.items()}
-    return described.select(*_CALL, "file_symbol", "fetched_at", F.inline("bars")).withColumnsRenamed(field_names)
+    folder = F.when(matches(symbol, _SAFE_NAME), symbol).otherwise(F.md5(symbol))
+    key = F.format_string("raw/stocks/%s/%s.json", folder, F.col("run_date").cast("STRING"))
+    body = F.to_json(F.transform("bars", _as_record))
+    return landed.select(key.alias("object_key"), body.alias("body"), "run_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barhouse.landing.ingest import LANDED_COMBINED
 from barhouse.sources.landed_files import dataset_files
-from barhouse.sources.landing_folder import combined_run_dates, read_combined_files
+from barhouse.sources.landing_folder import find_combined_run, read_combined_files
 from barhouse.sources.records import (
     FITS,
     RECORD_FIELDS,
@@ -36,9 +36,7 @@ class LoadMismatch(Exception):
 
 def load_landing_folder(warehouse: Warehouse, landing_dir: str, run_date: date | None = None) -> None:
     """Load a run, by default the latest, from a folder of JSON arrays that another system lands."""
-    run_date = run_date or max(combined_run_dates(warehouse.spark, landing_dir), default=None)
-    if run_date is None:
-        raise FileNotFoundError(f"No combined file in {landing_dir}.")
+    run_date = find_combined_run(warehouse.spark, landing_dir, run_date)
     _refresh(warehouse, typed_file_records(read_combined_files(warehouse.spark, landing_dir, run_date)), run_date)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.landing import audit, ingest, load, rebuild
 from barhouse.sources.landed_files import dataset_files
-from barhouse.sources.landing_folder import restore_files
 from barhouse.sources.tables import read_table, run_dates, table_path
+from barhouse.storage.objects import write_objects
 from barhouse.storage.scratch import scratch_folder
 from barhouse.storage.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the latest run's combined files from the archive, load them, and return the raw table."""
     files = dataset_files(read_table(spark, data_dir, "landed_files"), "combined")
     landing_dir = scratch_folder(spark)
-    restore_files(files.where(files.run_date == max(run_dates(files), default=None)), landing_dir)
+    write_objects(files.where(files.run_date == max(run_dates(files), default=None)), landing_dir)
     warehouse = Warehouse.scratch(spark)
     load.load_landing_folder(warehouse, landing_dir)
     return warehouse.table(load.RAW_PRICES).read()

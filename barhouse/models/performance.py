@@ -1,6 +1,8 @@
 """The performance mart: one line per symbol over its whole history."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.prices import fell, percentage, rose, rounded_quotient, wide_volume
@@ -34,12 +36,23 @@ _COMBINED_BY = {
 
 def symbol_performance(bars: DataFrame) -> DataFrame:
     """The mart's rows: trading days, extremes, exact means, day counts by direction, and win rate."""
-    return _figures(tallies(bars, "symbol"))
+    return tallies(bars, "symbol").select(*_mart_columns())
 
 
 def tallies(bars: DataFrame, *keys: str) -> DataFrame:
     """The counts, sums and extremes behind the mart, per `keys`. Unlike means, they can be combined."""
-    return bars.groupBy(*keys).agg(
+    return bars.groupBy(*keys).agg(*_tally_aggregates())
+
+
+def performance_from_tallies(parts: DataFrame) -> DataFrame:
+    """The mart's rows from tallies that each cover a different part of a symbol's history."""
+    totals = [combine(name).alias(name) for name, combine in _COMBINED_BY.items()]
+    return parts.groupBy("symbol").agg(*totals).select(*_mart_columns())
+
+
+@cache
+def _tally_aggregates() -> tuple[Column, ...]:
+    return (
         F.count("*").alias("total_trading_days"),
         F.min("price_date").alias("first_date"),
         F.max("price_date").alias("last_date"),
@@ -52,14 +65,10 @@ def tallies(bars: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def performance_from_tallies(parts: DataFrame) -> DataFrame:
-    """The mart's rows from tallies that each cover a different part of a symbol's history."""
-    return _figures(parts.groupBy("symbol").agg(*(combine(name).alias(name) for name, combine in _COMBINED_BY.items())))
-
-
-def _figures(totals: DataFrame) -> DataFrame:
+@cache
+def _mart_columns() -> tuple[Column | str, ...]:
     days, up_days, down_days = F.col("total_trading_days"), F.col("up_days"), F.col("down_days")
-    return totals.select(
+    return (
         "symbol",
         days,
         "first_date",

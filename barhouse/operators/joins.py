@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.storage.scratch import materialise
+
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 4096
 
@@ -12,9 +14,14 @@ SALTS = 4096
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow frame of counted `rows`. A larger one is shuffled, and Spark splits skewed parts."""
-    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Store and count a narrow frame, and broadcast it if it has few rows.
+
+    A larger one is shuffled, and Spark splits skewed parts. Spark would notice a small one too, but
+    only after shuffling the other side of the join.
+    """
+    stored = materialise(frame)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

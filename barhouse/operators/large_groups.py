@@ -41,7 +41,7 @@ def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str |
         (F.sum("size").over(so_far(in_order)) - F.col("last_serial")).alias("offset"),
         F.sum("size").over(all_rows(in_order)).alias("group_rows"),
     )
-    joined = join_with_nulls(placed, offsets, [*keys, "slice"])
+    joined = join_with_nulls(placed, broadcast_if_small(offsets), [*keys, "slice"])
     return joined.withColumn("position", F.col("serial") + F.col("offset")).drop(*places, "offset")
 
 
@@ -100,7 +100,6 @@ def by_group_size(
     large = frame.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
     if large.isEmpty():
         return job(frame, Groups(keys))
-    large = materialise(large)
-    large = broadcast_if_small(large, large.count())
+    large = broadcast_if_small(large)
     ordinary = job(frame.join(large, keys, "left_anti"), Groups(keys))
     return ordinary.unionByName(job(frame.join(large, keys, "left_semi"), SplitGroups(keys, max_group_rows)))

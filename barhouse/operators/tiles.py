@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import broadcast_if_small
-from barhouse.storage.scratch import materialise
 
 
 def compare_in_tiles(
@@ -30,7 +29,6 @@ def compare_in_tiles(
     grids = members.groupBy(group).agg(
         F.ceil(F.count_if("asks") / tile_rows).alias("rows"), F.ceil(F.count_if("answers") / tile_rows).alias("columns")
     )
-    grids = materialise(grids.where("rows > 0 AND columns > 0"))
 
     # Tiles are numbered row by row. A member asks along one row of the grid, and answers along one column.
     rows, columns = F.col("rows"), F.col("columns")
@@ -43,7 +41,7 @@ def compare_in_tiles(
         "answers": F.col("answers") & (F.pmod("tile", columns) == own_column),
     }
     tiled = (
-        members.join(broadcast_if_small(grids, grids.count()), group)
+        members.join(broadcast_if_small(grids.where("rows > 0 AND columns > 0")), group)
         .withColumn("tile", F.explode(F.array_union(along_row, along_column)))
         .withColumns(roles)
     )

@@ -38,7 +38,8 @@ def with_trailing_extremes(
     measures = {name: (F.max(value), F.greatest) for name, value in greatest.items()}
     measures |= {name: (F.min(value), F.least) for name, value in least.items()}
     segment = Window.partitionBy(*keys, "segment")
-    to_segment_end, from_segment_start = so_far(segment.orderBy(F.desc("position"))), so_far(segment.orderBy("position"))
+    to_segment_end = so_far(segment.orderBy(F.desc("position")))
+    from_segment_start = so_far(segment.orderBy("position"))
     series = Window.partitionBy(*keys).orderBy("segment", "position")
 
     ends = {name: extreme.over(to_segment_end) for name, (extreme, _) in measures.items()}

@@ -1,5 +1,7 @@
 """What a load delivered, and what is missing, repeated or stale."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from barhouse.operators.large_groups import with_positions
 from barhouse.operators.sessions import numbered_sessions, on_sessions, with_sessions_elapsed
 from barhouse.quality.rules import TOO_SHORT
 from barhouse.quality.suites import beside_watchlist
+from barhouse.sources.responses import COMPACT_BARS
 from barhouse.sources.tables import run_date_array
 
 
@@ -86,8 +89,7 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
 
 def missing_sessions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
     """The stretches of sessions without a positive close that lie inside each symbol's history."""
-    covered = on_sessions(keyed_rows(raw).where("close_price > 0").select(*BAR_KEY).distinct(), sessions)
-    between = covered.select(
+    between = _covered_sessions(raw, sessions).select(
         "symbol",
         previous("price_date").alias("date_before"),
         F.col("price_date").alias("date_after"),
@@ -123,3 +125,43 @@ def symbol_freshness(fetched: DataFrame, watchlist: DataFrame, sessions: DataFra
     lag = F.col("past") - F.col("held")
     behind = F.when(lag < 0, 0).otherwise(lag)
     return counted.select(*known.columns, behind.alias("sessions_behind"), (~behind.eqNullSafe(0)).alias("stale"))
+
+
+def refetch_plan(raw: DataFrame, watchlist: DataFrame, sessions: DataFrame, as_of: date | None) -> DataFrame:
+    """The calls that would complete the watched symbols up to the eve of `as_of`, by `priority` from 1.
+
+    Symbols without any bar come first, then those furthest behind, then those with the most sessions
+    missing inside their history. `output_size` is compact if such a reply reaches back far enough.
+    """
+    due = sessions.where(F.col("session_date") < F.lit(as_of))
+    session, expected_next = F.col("session_no"), previous("session_no") + 1
+    held = (
+        _covered_sessions(raw, due)
+        .withColumn("gap_start", F.when(session > expected_next, expected_next))
+        .groupBy("symbol")
+        .agg(
+            (F.max(session) + 1).alias("next_session"),
+            F.min("gap_start").alias("first_gap"),
+            (F.max(session) - F.min(session) + 1 - F.count("*")).alias("sessions_missing"),
+        )
+    )
+
+    sessions_due = F.lit(due.count()).cast("BIGINT")
+    reach_needed = sessions_due - F.coalesce("first_gap", "next_session")
+    calls = (
+        watchlist.join(held, "symbol", "left")
+        .where(~reach_needed.eqNullSafe(0))
+        .select(
+            "symbol",
+            (sessions_due - F.col("next_session")).alias("sessions_behind"),
+            "sessions_missing",
+            F.when(reach_needed <= COMPACT_BARS, "compact").otherwise("full").alias("output_size"),
+        )
+    )
+    ranked = with_positions(calls, [], [F.desc_nulls_first("sessions_behind"), F.desc("sessions_missing"), "symbol"])
+    return ranked.select(F.col("position").alias("priority"), *calls.columns)
+
+
+def _covered_sessions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each symbol's sessions with a positive close, whatever the volume."""
+    return on_sessions(keyed_rows(raw).where("close_price > 0").select(*BAR_KEY).distinct(), sessions)

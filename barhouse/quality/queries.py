@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators.bars import daily_bars
 from barhouse.quality import coverage, prices, rows, sketches, suites
-from barhouse.sources.tables import read_table, read_tables
+from barhouse.sources.tables import load_date, read_table, read_tables
 from barhouse.storage.warehouse import Warehouse
 
 
@@ -65,6 +65,12 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_sessions(*read_tables(spark, data_dir, "raw_prices", "market_sessions"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which the next run should spend its limited API calls, and the reply size each needs."""
+    raw, watchlist, sessions = read_tables(spark, data_dir, "raw_prices", "watchlist", "market_sessions")
+    return coverage.refetch_plan(raw, watchlist, sessions, load_date(raw))
+
+
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of five or more bars with one close."""
     return prices.frozen_price_runs(daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price", "volume"))

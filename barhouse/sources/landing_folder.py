@@ -1,81 +1,38 @@
-"""The landing zone as a folder of files: reading it, and restoring it from an archive table."""
+"""The landing zone as a folder of JSON files under `raw`, such as another system keeps."""
 
-import posixpath
 import re
-from collections.abc import Iterator
 from datetime import date
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.functions.json_values import ISO_DAY
+from barhouse.functions.json_values import ISO_DAY, matches
 from barhouse.storage.files import Folder
+from barhouse.storage.objects import read_objects
 
 # A run's combined data is one file, or several with chunk numbers. The group is the run date.
-_COMBINED_NAME = re.compile(rf"({ISO_DAY})_all_stocks(?:_\d+)?\.json")
+_COMBINED_NAME = rf"({ISO_DAY})_all_stocks(?:_\d+)?\.json"
 
 
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every file under `raw` in a landing folder, as its `object_key` and `body`. Spark skips empty files."""
-    texts = spark.read.text(f"{landing_dir}/raw", wholetext=True, recursiveFileLookup=True)
-    # File paths come as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    root = re.sub("/+", "/+", re.escape(f"{Folder(spark, landing_dir).uri}/"))
-    return texts.select(F.regexp_replace(path, f"^{root}", "").alias("object_key"), F.col("value").alias("body"))
+    """Every landed file, as its `object_key` and `body`."""
+    return read_objects(spark, landing_dir, ["raw"])
 
 
-def combined_run_dates(spark: SparkSession, landing_dir: str) -> list[date]:
-    """The run dates that have a combined file in a landing folder, ascending."""
-    names = Folder(spark, f"{landing_dir}/raw/combined").names("*_all_stocks*.json")
-    return sorted({date.fromisoformat(found[1]) for found in map(_COMBINED_NAME.fullmatch, names) if found})
+def find_combined_run(spark: SparkSession, landing_dir: str, run_date: date | None = None) -> date:
+    """The given run date, or else the greatest one. Raises unless it has a combined file."""
+    for name in Folder(spark, f"{landing_dir}/raw/combined").names_descending(f"{run_date or '*'}_all_stocks*.json"):
+        if found := re.fullmatch(_COMBINED_NAME, name):
+            return date.fromisoformat(found[1])
+    raise FileNotFoundError(f"No combined file for {run_date or 'any run'} in {landing_dir}.")
 
 
 def read_combined_files(spark: SparkSession, landing_dir: str, run_date: date) -> DataFrame:
-    """One run's combined files from a landing folder, with their `run_date`. Raises if there is none."""
-    folder, pattern = f"{landing_dir}/raw/combined", f"{run_date}_all_stocks*.json"
-    if not any(map(_COMBINED_NAME.fullmatch, Folder(spark, folder).names(pattern))):
-        raise FileNotFoundError(f"No combined file for {run_date} in {landing_dir}.")
+    """One run's combined files, each as its `object_key`, `body` and `run_date`."""
+    texts = spark.read.text(f"{landing_dir}/raw/combined", wholetext=True, pathGlobFilter=f"{run_date}_*.json")
     name = F.col("_metadata.file_name")
-    texts = spark.read.text(f"{folder}/{pattern}", wholetext=True).where(name.rlike(f"^{_COMBINED_NAME.pattern}$"))
-    return texts.select(
+    return texts.where(matches(name, _COMBINED_NAME)).select(
         F.concat(F.lit("raw/combined/"), name).alias("object_key"),
         F.col("value").alias("body"),
         F.lit(run_date).alias("run_date"),
     )
-
-
-def restore_files(objects: DataFrame, landing_dir: str) -> int:
-    """Write archived objects back to their keys under a new folder, and return how many there were.
-
-    Executors write the files themselves, because Spark's writers choose their own file names. Each
-    text ends in a line break, so that an empty body is still seen by readers.
-    """
-    folder = Folder(objects.sparkSession, landing_dir)
-    if folder.last_name("*"):
-        raise FileExistsError(f"{landing_dir} is not empty.")
-    location = re.sub(r"^s3a:", "s3:", folder.uri.removeprefix("file:"))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(location)
-        for batch in batches:
-            for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
-                if ".." in key.split("/"):
-                    raise ValueError(f"The key {key!r} leads out of the landing folder.")
-                _write_whole(files, f"{root}/{key}", body.as_py() + "\n")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = objects.select("object_key", "body").mapInArrow(write, "files BIGINT")
-    return written.agg(F.sum("files")).first()[0] or 0
-
-
-def _write_whole(files: FileSystem, path: str, text: str) -> None:
-    """Write under a hidden name first, so that a task that is killed or repeated leaves no torn file."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.draft-{uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(draft) as stream:
-        stream.write(text.encode())
-    files.move(draft, path)

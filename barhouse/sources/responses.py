@@ -21,6 +21,9 @@ SERIES_KEY = "Time Series (Daily)"
 PRICE_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close"}
 VOLUME_KEY = "5. volume"
 
+# A compact reply holds a symbol's latest 100 bars, and a full one its whole history.
+COMPACT_BARS = 100
+
 _ENTRY_FIELDS = [f"`{key}`: STRING" for key in PRICE_KEYS.values()] + [f"`{VOLUME_KEY}`: VARIANT"]
 BODY_SCHEMA = f"STRUCT<`{SERIES_KEY}`: MAP<STRING, STRUCT<{', '.join(_ENTRY_FIELDS)}>>>"
 

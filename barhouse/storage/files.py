@@ -1,6 +1,7 @@
 """Folder listings and small JSON documents, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,18 +17,24 @@ class Folder:
 
     @property
     def uri(self) -> str:
+        """The folder's full path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matching(pattern))
+        return sorted(self.names_descending(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest matching name, without bringing the others into Python."""
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The same names, greatest first. Each is only brought into Python when it is asked for."""
         found = self._matching(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest matching name, if there is any."""
+        return next(self.names_descending(pattern), None)
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -65,6 +72,7 @@ class Document:
         return int(name.removesuffix(".json")) if name else 0
 
     def load(self, version: int | None = None) -> dict:
+        """The content of a version, by default the newest. Empty before the first."""
         version = self.version() if version is None else version
         return json.loads(self._folder.read_text(f"{version:010d}.json")) if version else {}
 

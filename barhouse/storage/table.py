@@ -118,8 +118,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid4().hex}"
         path = f"{self.location}/{write}"
-        typed = rows.select(*self._schema.names).to(self._schema)
-        typed.write.save(path, self.spec.file_format, partitionBy=list(self.spec.partition_by), **_WRITE_OPTIONS)
+        self._save(rows.select(*self._schema.names).to(self._schema), path)
         if not self.spec.partition_by:
             return [write]
         return [f"{write}/{partition}" for partition in Folder(self._spark, path).names("*=*")]
@@ -145,9 +144,13 @@ class Table:
         return [folder for folder in folders if folder.split("/")[1] in wanted]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._spark.range(0).select().to(self._schema)
+        rows = self._load(folders) if folders else self._spark.range(0).limit(0).select()
+        return rows.to(self._schema)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, self.spec.file_format, partitionBy=list(self.spec.partition_by), **_WRITE_OPTIONS)
+
+    def _load(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self.spec.columns}, write STRING")
         paths = [f"{self.location}/{folder}" for folder in folders]
-        rows = reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST")
-        return rows.to(self._schema)
+        return reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST")

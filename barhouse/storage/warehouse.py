@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.storage.files import Document
+from barhouse.storage.objects import OBJECTS, ObjectTable
 from barhouse.storage.scratch import scratch_folder
 from barhouse.storage.table import Table, TableSpec
 
@@ -32,9 +33,12 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex[:8]}_")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec, self.before_commit)
+        """The table that `spec` describes. It need not have been written yet."""
+        kind = ObjectTable if spec.file_format == OBJECTS else Table
+        return kind(self.spark, self.root, spec, self.before_commit)
 
     def document(self, name: str) -> Document:
+        """A small JSON record, such as a journal or a model."""
         return Document(self.spark, f"{self.root}/{name}")
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -43,9 +47,13 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def view_name(self, spec: TableSpec) -> str:
+        """What the table is called in SQL."""
+        return self.view_prefix + spec.name.replace("/", "_")
+
     def expose(self, spec: TableSpec) -> str:
         """Point the table's SQL view at its current rows, and return the view's name."""
-        view = self.view_prefix + spec.name.replace("/", "_")
+        view = self.view_name(spec)
         self.table(spec).read().createOrReplaceTempView(view)
         return view
 

@@ -33,8 +33,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark)
-        files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-        rows.repartition(batches * files_per_batch).write.parquet(folder)
+        files = batches * max(rows.rdd.getNumPartitions(), 1)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
         rows = read_as(spark, folder, table)
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -79,9 +79,12 @@ def histories(data_dir: str) -> dict[str, list[dict]]:
     return found
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-11) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-11
+) -> None:
     """Both hold the same rows as often, in any order. Doubles may differ by rounding noise or `tolerance`."""
-    actual = actual.toArrow()
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
     schema = pa.schema([field.with_nullable(True) for field in actual.schema])
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()

@@ -73,7 +73,8 @@ def landed(object_key: str, content: list[str] | str) -> dict:
 def _raw_prices() -> list[dict]:
     chance = random.Random(7)
     market = {day: chance.gauss(0, 0.01) for day in LOADED_SESSIONS}
-    lengths = {"IDXALL": 420, "ACE": 420, "BOLT": 300, "CORE": 253, "DUNE": 252, "ECHO.QX": 200, "ÉTÉ": 170, "SHORT": 3}
+    lengths = {"IDXALL": 420, "ACE": 420, "BOLT": 300, "CORE": 253, "DUNE": 252}
+    lengths |= {"ECHO.QX": 200, "ÉTÉ": 170, "SHORT": 3}
     rows = []
     for symbol, length in lengths.items():
         close = chance.uniform(2, 60)
@@ -95,7 +96,8 @@ def _raw_prices() -> list[dict]:
 
     day, later = LOADED_SESSIONS[-20], MORNING + timedelta(days=7)
     rows += [bar("ACE", LOADED_SESSIONS[-30 - n], 30, **{name: None}) for n, name in enumerate(list(rows[0])[2:8])]
-    rows += [bar(symbol, day) for symbol in (None, None, "", "  ", " ace", "ace ", "ACE\t", "ACE\xa0", "été", "😀", "ｚ")]
+    spellings = (None, None, "", "  ", " ace", "ace ", "ACE\t", "ACE\xa0", "été", "😀", "ｚ")
+    rows += [bar(symbol, day) for symbol in spellings]
     rows += [bar(None, None), bar(None, None), bar("ACE", None), bar("ace", None, 11), *rows[500:505]]
     rows += [
         bar("BOLT", LOADED_SESSIONS[-2], 44, fetched_at=later + timedelta(days=1), loaded_at=later),
@@ -149,7 +151,7 @@ def _api_responses() -> list[dict]:
     bodies += [whole.replace("Time Series", "time series"), '{"Note": "No calls left"}']
     bodies += [reply(series) for series in (None, {}, [], [good], "none", {"latest": entry(), "": entry("-2")})]
     bad_entries = [None, "x", 3, [], {}, entry(...), entry(None), entry(True), entry(open=...), entry(volume=...)]
-    bad_entries += [entry(text) for text in ("", "n/a", "1,204.5", "1e3", "NaN", " 1", "1\n", "+1", ".5", "5.", "1d", "٣")]
+    bad_entries += map(entry, ("", "n/a", "1,204.5", "1e3", "NaN", " 1", "1\n", "+1", ".5", "5.", "1d", "٣"))
     bad_entries += [entry(volume=text) for text in ("77.0", str(LARGEST_VOLUME + 1), "7 ", None)]
     odd_entries = [entry(volume=str(LARGEST_VOLUME)), entry(volume="-007"), entry(10.25, volume=12), entry("1000000")]
     # A negative close is a numeral and loads, so it is the gate that has to stop the first run.
@@ -161,7 +163,7 @@ def _api_responses() -> list[dict]:
         rows.append(response(len(rows), symbol, body, run_date, minute))
 
     for run_date in (RUNS[1], RUNS[3]):
-        for symbol in ("ACE", "ace", " BOLT", "A/B=%20", "", "MUCH.TOO.LONG"):
+        for symbol in ("ACE", "ace", " BOLT", "A/B=%20", "", "..", "ÉTÉ", "MUCH.TOO.LONG"):
             call(symbol, whole, run_date)
     call("ACE", reply(good | {"2025-06-03": entry("10.9"), "soon": entry()}), RUNS[3], minute=5)
     call("ACE", whole[:200], RUNS[3], minute=9)
@@ -191,7 +193,8 @@ def _landed_files() -> list[dict]:
     dated = [record(date=f'"2025-05-{day:02d}"', close=f"{day}.5") for day in range(1, 6)]
     respelt = [text.replace("500", '"500.0"').replace("10.5,", "1.05e1,") for text in dated]
     bolt = [record(symbol='"BOLT"')]
-    unreadable = ["", " ", "{}", "null", record(), f"[{record()}", f"[{record()}] x", f"[{record()}, 1]", "[null]", "[[]]"]
+    unreadable = ["", " ", "{}", "null", record(), f"[{record()}", f"[{record()}] x"]
+    unreadable += [f"[{record()}, 1]", "[null]", "[[]]"]
     return [
         landed("raw/stocks/ACE/2025-06-03.json", dated + [record(close="99")]),
         landed("raw/stocks/BOLT/2025-06-03.json", bolt),

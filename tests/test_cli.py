@@ -1,12 +1,21 @@
 """The commands, and the exit status that a scheduler relies on."""
 
+from importlib import import_module
+from pkgutil import walk_packages
+
 import pytest
 
+import barhouse
+from barhouse.catalog import TABLES
 from barhouse.cli import main
 from barhouse.history.incremental import LIVE_PERFORMANCE
+from barhouse.landing.audit import LANDING_CATALOG, SCHEMA_DRIFT
 from barhouse.models.performance import MART_PERFORMANCE
-from barhouse.sources.tables import table_path
+from barhouse.sources.tables import read_table, table_path
+from barhouse.storage.objects import write_objects
+from barhouse.storage.table import TableSpec
 from barhouse.streaming.alerts import BREAKOUT_ALERTS
+from tests.support import plain_landing
 from tests.support.frames import assert_same_rows, by_sql, read_rows, write_tables
 from tests.support.odd_market import RUNS
 
@@ -28,7 +37,7 @@ def test_the_steps_of_the_job_one_by_one(run, warehouse):
     assert run("ingest", reading=("responses",)) == 0
     assert [run("load", f"--run-date={RUNS[0]}"), run("gate")] == [0, 1]
     assert [run("load"), run("gate"), run("test"), run("build"), run("test")] == [0, 0, 1, 0, 0]
-    assert warehouse.table(MART_PERFORMANCE).read().count() == 4
+    assert warehouse.table(MART_PERFORMANCE).read().count() == 6
 
 
 def test_failed_checks_are_named_and_end_in_failure(run, caplog):
@@ -53,3 +62,31 @@ def test_a_stream_works_off_its_feed(run, warehouse, odd_dir, tmp_path):
 def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path):
     assert main(["query", "max_drawdown", f"--data={odd_dir}", f"--output={tmp_path}/out"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), by_sql(odd_dir, "analytics", "max_drawdown"))
+
+
+def test_auditing_a_landing_folder(spark, run, warehouse, odd_dir, tmp_path):
+    write_objects(read_table(spark, odd_dir, "landed_files"), f"{tmp_path}/zone")
+    assert run("audit", f"--landing={tmp_path}/zone") == 0
+
+    objects = read_rows(odd_dir, "landed_files")
+    assert_same_rows(warehouse.table(LANDING_CATALOG).read().drop("location"), plain_landing.catalog(objects))
+    assert_same_rows(warehouse.table(SCHEMA_DRIFT).read(), plain_landing.drift(objects))
+
+
+def test_what_a_run_stored_can_be_listed_and_queried(spark, run, warehouse, tmp_path, capsys):
+    assert run("daily-run", reading=("responses",)) == 0
+    assert run("tables") == 0
+    listing = capsys.readouterr().out
+    assert warehouse.table(MART_PERFORMANCE).location in listing and "win_rate_pct decimal(5,2)" in listing
+    assert LIVE_PERFORMANCE.name not in listing
+
+    statement = "SELECT count(*), total_trading_days FROM stg_prices JOIN mart_performance USING (symbol)"
+    assert run("sql", f"{statement} WHERE symbol = 'ACE' GROUP BY ALL", f"--output={tmp_path}/out") == 0
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == [(9, 9)]
+
+
+def test_the_catalog_knows_every_table_once():
+    modules = [import_module(module.name) for module in walk_packages(barhouse.__path__, "barhouse.")]
+    declared = {value for module in modules for value in vars(module).values() if isinstance(value, TableSpec)}
+    assert declared == set(TABLES)
+    assert len({spec.name for spec in TABLES}) == len(TABLES)

@@ -2,10 +2,12 @@
 
 import json
 from datetime import date
+from itertools import chain
 from pathlib import Path
 
 import pytest
 
+from barhouse.landing.audit import schema_drift
 from barhouse.landing.ingest import INGEST_REPORT, LANDED_COMBINED, LANDED_STOCKS, QUARANTINED_RESPONSES, ingest
 from barhouse.landing.load import LOAD_REJECTS, RAW_PRICES, load_landed_run
 from barhouse.models.build import MODEL_TEST_REPORT
@@ -64,6 +66,10 @@ def contents(warehouse: Warehouse) -> dict:
     return {name: sorted(table, key=repr) for name, table in rows.items()}
 
 
+def warehouse_files(warehouse: Warehouse, spec) -> list[Path]:
+    return [Path.from_uri(uri) for uri in warehouse.table(spec).read().inputFiles()]
+
+
 def expected_run(data_dir: str, run_date: date, folder: Path) -> dict:
     """What a run should produce, worked out by DuckDB and plain Python."""
     bars = [bar for bar in by_sql(data_dir, "landing", "ingest_responses").to_pylist() if bar["run_date"] == run_date]
@@ -188,14 +194,18 @@ def test_a_run_sets_aside_what_it_cannot_use(undisturbed):
 
 
 def test_both_landings_hold_the_same_plain_json_records(undisturbed):
-    stocks, combined = undisturbed.table(LANDED_STOCKS), undisturbed.table(LANDED_COMBINED)
-    assert_same_rows(stocks.read().drop("file_symbol"), combined.read())
-    for file in Path(stocks.location).rglob("*.json"):
-        records = [json.loads(line) for line in file.read_text().splitlines()]
+    stocks, combined = (warehouse_files(undisturbed, spec) for spec in (LANDED_STOCKS, LANDED_COMBINED))
+    per_symbol = {"/".join(file.parts[-4:]): json.loads(file.read_text()) for file in stocks}
+    assert {f"raw/stocks/{symbol}/{LATEST}.json" for symbol in ("ACE", "ace", "MUCH.TOO.LONG")} < per_symbol.keys()
+    for records in per_symbol.values():
         assert len({record["symbol"] for record in records}) == 1
         assert {tuple(record) for record in records} == {plain_landing.FIELDS}
         assert records[0]["fetched_at"].startswith(f"{LATEST}T06:")
 
+    lines = [json.loads(line) for file in combined for line in file.read_text().splitlines()]
+    assert sorted(chain.from_iterable(per_symbol.values()), key=repr) == sorted(lines, key=repr)
+    assert schema_drift(undisturbed.table(LANDED_STOCKS).read()).isEmpty()
+
 
 def test_landing_again_replaces_only_its_own_run_dates(spark, warehouse):
     body = reply({"2025-06-02": entry()})
@@ -204,9 +214,10 @@ def test_landing_again_replaces_only_its_own_run_dates(spark, warehouse):
     second = [response(7, "NEW", body, RUNS[1]), response(8, "OLD", "{}", RUNS[2])]
     ingest(warehouse, frame(spark, "api_responses", second))
 
-    for spec in (LANDED_STOCKS, LANDED_COMBINED):
-        landed = warehouse.table(spec).read().select("run_date", "symbol").collect()
-        assert sorted(landed) == [(RUNS[0], "OLD"), (RUNS[1], "NEW")]
+    kept = [(RUNS[0], "OLD"), (RUNS[1], "NEW")]
+    assert sorted(warehouse.table(LANDED_COMBINED).read().select("run_date", "symbol").collect()) == kept
+    files = warehouse.table(LANDED_STOCKS).read().select("run_date", "object_key").collect()
+    assert sorted(files) == [(day, f"raw/stocks/{symbol}/{day}.json") for day, symbol in kept]
     skipped = warehouse.table(INGEST_REPORT).read().where("skipped").select("run_date", "symbol", "outcome")
     assert skipped.collect() == [(RUNS[2], "OLD", "no_series")]
     with pytest.raises(FileNotFoundError):

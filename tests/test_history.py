@@ -81,12 +81,14 @@ def test_a_replaced_bar_leaves_no_trace_in_the_performance_mart(spark, warehouse
     merge.start_history(warehouse, frame(spark, "raw_prices", rows))
     incremental.start_performance(warehouse)
     fetched = correction(spark, date(2025, 3, 3), close=9, hours_later=1)
+    stopping = failing_before(warehouse, stopped_table.name, OSError("stopped"))
     with pytest.raises(OSError, match="stopped"):
-        incremental.refresh_performance_by_run(failing_before(warehouse, stopped_table.name, OSError("stopped")), fetched)
+        incremental.refresh_performance_by_run(stopping, fetched)
 
     incremental.refresh_performance_by_run(warehouse, fetched)
-    mart = warehouse.table(LIVE_PERFORMANCE).read().select("symbol", "total_trading_days", "all_time_high", "avg_close_price")
-    assert sorted(mart.collect()) == [("ACE", 2, 10, 9.5), ("BOLT", 1, 5, 5)]
+    mart = warehouse.table(LIVE_PERFORMANCE).read()
+    lines = mart.select("symbol", "total_trading_days", "all_time_high", "avg_close_price").collect()
+    assert sorted(lines) == [("ACE", 2, 10, 9.5), ("BOLT", 1, 5, 5)]
     files = stored_files(warehouse)
     incremental.refresh_performance_by_run(warehouse, fetched)
     assert stored_files(warehouse) == files

@@ -5,8 +5,9 @@ from datetime import date, datetime
 import pytest
 
 from barhouse.landing import audit, load, queries, rebuild
-from barhouse.sources.landing_folder import restore_files
+from barhouse.sources.landing_folder import read_landing_folder
 from barhouse.sources.tables import read_table
+from barhouse.storage.objects import write_objects
 from barhouse.streaming.queries import stream_load_files
 from tests.support import plain_landing
 from tests.support.frames import assert_same_rows, bar, dicts, failing_before, frame, read_rows
@@ -99,7 +100,8 @@ def test_times_with_a_zone_load_as_utc(warehouse, landing_dir):
     times = ['"2025-06-03T06:00:00Z"', '"2025-06-03T08:00:00+02:00"', '"2025-06-03 06:00"']
     land(landing_dir, "2025-06-03_all_stocks_0.json", *(record(fetched_at=time) for time in times))
     load.load_landing_folder(warehouse, str(landing_dir))
-    assert [row["fetched_at"] for row in dicts(warehouse.table(load.RAW_PRICES).read())] == [datetime(2025, 6, 3, 6)] * 3
+    loaded = dicts(warehouse.table(load.RAW_PRICES).read())
+    assert [row["fetched_at"] for row in loaded] == [datetime(2025, 6, 3, 6)] * 3
 
 
 def test_counts_are_verified_per_symbol_and_not_only_in_total(spark):
@@ -136,8 +138,29 @@ def test_the_catalog_records_where_each_data_set_lies(spark, warehouse, odd_dir)
     assert sorted(places) == [("combined", "/zone/raw/combined"), ("stocks", "/zone/raw/stocks")]
 
 
-def test_restoring_refuses_a_key_outside_the_folder(spark, tmp_path):
+def test_a_combined_file_without_a_chunk_number_loads_and_strays_do_not(warehouse, landing_dir):
+    land(landing_dir, "2025-06-03_all_stocks.json", record(symbol='"WHOLE"'))
+    for stray in ("2025-06-03_all_stocks_old.json", "2025-06-04_all_stocks_1x.json", "2025-06-05_all_stocks.json.tmp"):
+        land(landing_dir, stray, record(symbol='"STRAY"'))
+    load.load_landing_folder(warehouse, str(landing_dir))
+    assert symbols_of(warehouse, load.RAW_PRICES) == ["WHOLE"]
+
+
+def test_objects_come_back_from_a_folder_under_their_keys(spark, odd_dir, tmp_path):
+    objects = [*read_rows(odd_dir, "landed_files"), landed("raw/stocks/A+B %20/2025-06-03.json", "[]")]
+    folder = str(tmp_path / "raw" / "zone (1)+")
+    write_objects(frame(spark, "landed_files", objects), folder)
+
+    expected = {item["object_key"]: item["body"] + "\n" for item in objects if item["object_key"].startswith("raw/")}
+    assert dict(read_landing_folder(spark, folder).collect()) == expected
+
+
+def test_writing_objects_refuses_a_key_outside_the_folder_and_a_folder_in_use(spark, tmp_path):
     objects = frame(spark, "landed_files", [landed("../outside.json", "[]")])
-    with pytest.raises(Exception, match="leads out of the landing folder"):
-        restore_files(objects, str(tmp_path / "restored"))
+    with pytest.raises(Exception, match="leads out of its folder"):
+        write_objects(objects, str(tmp_path / "restored"))
     assert not (tmp_path / "outside.json").exists()
+
+    (tmp_path / "in_use.json").touch()
+    with pytest.raises(FileExistsError):
+        write_objects(objects, str(tmp_path))

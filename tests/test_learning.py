@@ -64,7 +64,8 @@ def made_up_market(folder, swing, shock=lambda symbol, day: {}) -> str:
             opening = close * math.exp(chance.gauss(0, 0.003))
             change = shock(symbol, day)
             close *= math.exp(common[day] + chance.gauss(0, swing(day) / 2) + change.pop("jump", 0))
-            prices = {"open_price": opening, "high_price": max(opening, close) * 1.01, "low_price": min(opening, close) * 0.99}
+            low, high = sorted((opening, close))
+            prices = {"open_price": opening, "high_price": high * 1.01, "low_price": low * 0.99}
             rows.append(bar(symbol, day, close, **prices | {"volume": int(chance.lognormvariate(10, 0.3))} | change))
     tables = {
         "raw_prices": rows,
@@ -80,8 +81,8 @@ def test_direction_beats_the_training_share_and_keeps_up_with_the_last_bar(spark
     assert is_up.tolist() == [direction(now) > 0 for _, now, _ in cases.values()]
     assert 0 < chance.min() and chance.max() < 1
 
-    trained_on = [row for bars in histories(sample_dir).values() for row in bars[30:] if row["price_date"] < DEFAULT_CUTOFF]
-    share = np.mean([direction(row) > 0 for row in trained_on])
+    examples = [row for bars in histories(sample_dir).values() for row in bars[30:]]
+    share = np.mean([direction(row) > 0 for row in examples if row["price_date"] < DEFAULT_CUTOFF])
     assert -np.log(np.where(is_up, chance, 1 - chance)).mean() < -np.log(np.where(is_up, share, 1 - share)).mean()
     last_direction = np.array([direction(before[-1]) for before, _, _ in cases.values()])
     assert area_under_curve(chance, is_up) >= area_under_curve(last_direction, is_up) - 0.01
@@ -96,7 +97,8 @@ def test_volume_beats_both_baselines_by_five_percent(spark, sample_dir):
         return np.abs(np.log(guess / volume)).mean()
 
     for span in (1, 30):
-        baseline = [statistics.geometric_mean(row["volume"] for row in before[-span:]) for before, _, _ in cases.values()]
+        pasts = [before[-span:] for before, _, _ in cases.values()]
+        baseline = [statistics.geometric_mean(row["volume"] for row in past) for past in pasts]
         assert error(forecast) <= 0.95 * error(np.array(baseline))
 
 

@@ -13,6 +13,7 @@ from barhouse.operators.bars import BAR_VALUES, daily_bars
 from barhouse.quality import queries
 from barhouse.quality.prices import clipped_return_limits
 from barhouse.quality.rows import CLEAN_PRICES, QUARANTINED_PRICES, quarantine_rows
+from barhouse.quality.rules import FULL_SUITE, RowCheck
 from barhouse.quality.sketches import PERCENTILES, RUN_SKETCHES, heavy_symbols, span_coverage, store_run_sketches
 from barhouse.quality.suites import QualityChecksFailed, enforce, full_report, gate_report
 from barhouse.sources.tables import read_tables
@@ -58,6 +59,12 @@ def test_the_future_begins_after_the_given_day(spark, watchlist):
     assert failed_ids(full_report(frame(spark, "raw_prices", CLEAN), watchlist, as_of=MONDAY)) == [8]
 
 
+def test_a_suite_takes_checks_of_its_users(spark, watchlist):
+    own_check = RowCheck("on_weekday", "A bar's date is a weekday", "weekday(price_date) < 5")
+    report = full_report(frame(spark, "raw_prices", CLEAN), watchlist, suite=FULL_SUITE | {15: own_check})
+    assert report.where("NOT passed").collect() == [(15, own_check.description, 42, False, 1)]
+
+
 def test_clean_table_and_quarantine_together_are_the_raw_table(spark, warehouse, odd_dir):
     raw, watched = read_tables(spark, odd_dir, "raw_prices", "watchlist")
     quarantine_rows(warehouse, frame(spark, "raw_prices", [bar("OLD", 0), bar("OLD", None)]), watched)
@@ -115,7 +122,8 @@ def test_the_feed_profile_is_exact_but_for_distinct_values(spark, data_dir):
     fetched = read_rows(data_dir, "fetched_bars")
     as_number = {"symbol": len, "price_date": lambda day: (day - date(1970, 1, 1)).days}
     rows = queries.approx_feed_profile(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted({(f["run_date"], c) for f in fetched for c in (*as_number, *BAR_VALUES)})
+    keys = {(record["run_date"], column) for record in fetched for column in (*as_number, *BAR_VALUES)}
+    assert sorted(row[:2] for row in rows) == sorted(keys)
     for row in rows:
         column = [record[row.column_name] for record in fetched if record["run_date"] == row.run_date]
         distinct = set(column) - {None}
@@ -143,7 +151,8 @@ def test_run_summaries_stay_small_and_are_added_run_by_run(spark, warehouse):
 
     summaries = warehouse.table(RUN_SKETCHES).read()
     assert all(len(row.bars) < 20_000 for row in summaries.collect())
-    assert span_coverage(summaries).where("first_run < last_run").first().bars_estimate == pytest.approx(300_000, rel=0.05)
+    both_runs = span_coverage(summaries).where("first_run < last_run").first()
+    assert both_runs.bars_estimate == pytest.approx(300_000, rel=0.05)
 
 
 def test_heavy_symbols_of_each_run(spark, data_dir):

@@ -24,14 +24,9 @@ from tests.support.odd_market import RUNS
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configure):
     """Keep small inputs spread over tasks and joins shuffled, as large inputs would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture
@@ -128,3 +123,16 @@ def test_json_is_parsed_once_and_without_python(spark, sample_dir, plan, query):
     text = plan(query(spark, sample_dir))
     assert text.count("parseJson") == 1
     assert "EvalPython" not in text
+
+
+@pytest.mark.parametrize("batch_rows", [1, 37])
+@pytest.mark.parametrize("query", [analytics.exponential_indicators, analytics.value_at_risk, analytics.rolling_beta])
+def test_a_history_may_be_cut_into_batches_anywhere(spark, odd_dir, configure, query, batch_rows):
+    whole = query(spark, odd_dir).toArrow()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    assert_same_rows(query(spark, odd_dir), whole)
+
+
+@pytest.mark.parametrize("query", [analytics.exponential_indicators, analytics.value_at_risk])
+def test_streaming_bars_through_numpy_adds_no_shuffle(spark, sample_dir, plan, query):
+    assert operators(plan(query(spark, sample_dir)), "Exchange") == 2

@@ -106,3 +106,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_appending_leaves_the_stored_files_alone(table, scores):
+    files = set(table.read().inputFiles())
+    table.append(scores(("b", 9, 2024)), step=2)
+
+    assert names(table.read([2024])) == "b2 b9 c3"
+    assert files < set(table.read().inputFiles())
+    assert table.partitions() == ["2023", "2024"]
+
+
+def test_rows_that_lack_a_column_are_refused(table, scores):
+    with pytest.raises(PySparkException, match="score"):
+        table.replace(scores(("d", 4, 2025)).drop("score"))

@@ -54,10 +54,9 @@ def test_files_are_loaded_once(run_with_a_stop, warehouse, odd_dir):
     assert_same_rows(warehouse.table(landing.FILE_LEDGER).read().drop("batch_id"), plain_landing.ledger(objects))
     rejects = warehouse.table(landing.STREAMED_REJECTS).read().drop("batch_id", "detail")
     assert_same_rows(rejects, plain_landing.rejects(objects, "stocks"))
-    assert_same_rows(
-        warehouse.table(landing.LOADED_ROWS).read().drop("batch_id", "run_date"),
-        [row | {"object_key": f.key} for f in plain_landing.files(objects, "stocks") for row in plain_landing.loaded_rows(f)],
-    )
+    files = plain_landing.files(objects, "stocks")
+    loaded = [row | {"object_key": file.key} for file in files for row in plain_landing.loaded_rows(file)]
+    assert_same_rows(warehouse.table(landing.LOADED_ROWS).read().drop("batch_id", "run_date"), loaded)
 
 
 def test_bars_are_upserted_and_unusable_rows_set_aside_once(spark, run_with_a_stop, warehouse, odd_dir):
@@ -93,7 +92,7 @@ def test_breakout_ranges_stay_fixed(spark, run_with_a_stop, warehouse, odd_dir):
     assert_matches_sql(warehouse.table(alerts.BREAKOUT_ALERTS).read(), odd_dir, "stream_breakout_alerts")
 
 
-def test_a_batch_that_is_repeated_after_all_its_commits_is_counted_once(spark, warehouse, odd_dir, tmp_path, monkeypatch):
+def test_a_batch_repeated_after_all_its_commits_is_counted_once(spark, warehouse, odd_dir, tmp_path, monkeypatch):
     def twice(warehouse, name, feed, apply):
         return for_each_batch(warehouse, name, feed, lambda batch, number: [apply(batch, number) for _ in range(2)])
 
