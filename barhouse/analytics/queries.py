@@ -8,121 +8,190 @@ from barhouse.sources.tables import load_date, read_table, read_tables
 
 
 def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and cumulative returns with rolling annualised volatility."""
+    """Daily and cumulative returns with rolling annualised volatility.
+
+    A return runs from the symbol's previous bar, however old. Volatility needs 30 of them.
+    """
     return indicators.returns_and_volatility(_bars(spark, data_dir, "close_price"))
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deviation bands, volume-weighted price and average true range."""
+    """Deviation bands, volume-weighted price and average true range.
+
+    They show how far a close is stretched against its last 30 bars, and how wide its days have been.
+    """
     return indicators.price_bands(_bars(spark, data_dir))
 
 
 def calendar_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Averages and 52-week extremes over true calendar spans."""
+    """Averages and 52-week extremes over true calendar spans.
+
+    Spans of 7, 30 and 364 days keep their meaning across outages, where spans of rows reach too far back.
+    """
     return indicators.calendar_window_summary(_bars(spark, data_dir))
 
 
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages, their signal line, and relative strength."""
+    """Exponential averages, their signal line, and relative strength.
+
+    Each is carried over the symbol's whole history, so no value depends on where an extract begins.
+    """
     return indicators.exponential_indicators(_bars(spark, data_dir, "close_price"))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the 7-bar average crosses the 30-bar average."""
+    """Where the 7-bar average crosses the 30-bar average.
+
+    The return until the next crossing tells what following the signal would have earned.
+    """
     return signals.moving_average_crossovers(_bars(spark, data_dir, "close_price"))
 
 
 def week_52_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of a new 52-week high or low."""
+    """The days of a new 52-week high or low.
+
+    Each comes with the record that fell. Bars with under a year of history are not judged.
+    """
     return signals.week_52_breakouts(_bars(spark, data_dir))
 
 
 def volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of unusual volume, and what the price did on and after them."""
+    """The days of unusual volume, and what the price did on and after them.
+
+    A surge is at least three times the mean volume of the 30 bars before, and often marks news.
+    """
     return signals.volume_surges(_bars(spark, data_dir, "close_price", "volume"))
 
 
 def direction_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's streaks of up, down and flat days."""
+    """Each symbol's streaks of up, down and flat days.
+
+    The streak under way can be set against the longest so far. Days without a bar break none.
+    """
     return signals.direction_streaks(_bars(spark, data_dir, "close_price", "open_price"))
 
 
 def calendar_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each symbol behaves by weekday and by month."""
+    """How each symbol behaves by weekday and by month.
+
+    Win rate, mean change and relative volume per slot bring out calendar effects.
+    """
     return signals.calendar_seasonality(_bars(spark, data_dir, "close_price", "volume", "open_price"))
 
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's growth trend, and the last close against it."""
+    """Each symbol's growth trend, and the last close against it.
+
+    The trend is a straight line through the log closes, so its slope compares across price levels.
+    """
     return signals.price_trends(_bars(spark, data_dir, "close_price"), read_table(spark, data_dir, "market_sessions"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's worst fall from a peak."""
+    """Each symbol's worst fall from a peak.
+
+    It is the most that a holder could have lost, and comes with its dates and any recovery.
+    """
     return risk.max_drawdown(_bars(spark, data_dir, "close_price"))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling historical value at risk and expected shortfall."""
+    """Rolling historical value at risk and expected shortfall.
+
+    Each bar is judged by the 100 returns before it, so the breaches test the limit out of sample.
+    """
     return risk.value_at_risk(_bars(spark, data_dir, "close_price"))
 
 
 def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's beta, alpha and correlation against the market index."""
+    """Each symbol's beta, alpha and correlation against the market index.
+
+    They cover the last 60 shared sessions, to show how its exposure to the market drifts.
+    """
     return risk.rolling_beta(_bars(spark, data_dir, "close_price"), read_table(spark, data_dir, "market_sessions"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten biggest gainers, losers and most traded symbols of each day."""
+    """The ten biggest gainers, losers and most traded symbols of each day.
+
+    Gains and losses run from open to close, and trading is measured as close times volume.
+    """
     return market.top_movers(_bars(spark, data_dir, "close_price", "volume", "open_price"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advancing and declining symbols of each day, and the running difference."""
+    """Advancing and declining symbols of each day, and the running difference.
+
+    Breadth tells a move of the whole market from one that a few symbols carry.
+    """
     return market.market_breadth(_bars(spark, data_dir, "close_price", "volume", "open_price"))
 
 
 def performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win rate, active symbols and traded value by sector, year and month."""
+    """Win rate, active symbols and traded value by sector, year and month.
+
+    Subtotals and a grand total let a report drill down. Symbols without a sector count as Unknown.
+    """
     bars = _bars(spark, data_dir, "close_price", "volume", "open_price")
     return market.performance_rollup(bars, read_table(spark, data_dir, "watchlist"))
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equal-weighted, chain-linked price index for each sector."""
+    """An equal-weighted, chain-linked price index for each sector.
+
+    Chaining each session's mean return keeps the index from jumping when members come or go.
+    """
     watchlist, sessions = read_tables(spark, data_dir, "watchlist", "market_sessions")
     return market.sector_index(_bars(spark, data_dir, "close_price"), watchlist, sessions)
 
 
 def symbol_screener(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per watched symbol, as of the day of the latest load."""
+    """One line per watched symbol, as of the day of the latest load.
+
+    Trailing returns, nearness to the 52-week high and rank in the sector serve to shortlist symbols.
+    """
     raw, watchlist = read_tables(spark, data_dir, "raw_prices", "watchlist")
     return market.symbol_screener(daily_bars(raw, "close_price", "high_price"), watchlist, load_date(raw))
 
 
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the winners of the last six months went on winning."""
+    """Whether the winners of the last six months went on winning.
+
+    Each month's symbols are cut into fifths by past return, and followed for the month after.
+    """
     return market.momentum_quintiles(_bars(spark, data_dir, "close_price"))
 
 
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation and covariance of returns between symbols of one industry."""
+    """Correlation and covariance of returns between symbols of one industry.
+
+    They show which peers hedge or duplicate each other. A pair needs 50 common sessions.
+    """
     watchlist, sessions = read_tables(spark, data_dir, "watchlist", "market_sessions")
     return peers.peer_correlations(_bars(spark, data_dir, "close_price"), watchlist, sessions)
 
 
 def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, the five whose recent returns are most like its own."""
+    """For each symbol, the five whose recent returns are most like its own.
+
+    This finds substitutes beyond industry borders. The search may miss a few, but each correlation is exact.
+    """
     return similarity.similar_symbols(_profiles(spark, data_dir))
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of symbols linked by strongly correlated recent returns."""
+    """Clusters of symbols linked by strongly correlated recent returns.
+
+    Members of one cluster add little diversity to each other, whatever their sector is called.
+    """
     return similarity.comovement_clusters(_profiles(spark, data_dir))
 
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three leading factors of recent returns, and each symbol's exposure to them."""
+    """The three leading factors of recent returns, and each symbol's exposure to them.
+
+    They tell how much of the market moves as one, and which symbols go their own way.
+    """
     return profiles.market_factors(_profiles(spark, data_dir))
 
 

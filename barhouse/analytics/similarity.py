@@ -52,7 +52,11 @@ def similar_symbols(
         np.put_along_axis(visits, order, (np.arange(order.shape[1]) < depth) | (met_before <= neighbours), axis=1)
         return visits
 
-    members = cell_members(materialise(route(profiles, centres, nearest_cells)))
+    routed = materialise(route(profiles, centres, nearest_cells))
+    # Symbols with one and the same profile are equally good neighbours, so a few can answer for any crowd.
+    copy_number = F.row_number().over(Window.partitionBy("profile").orderBy("symbol"))
+    answering = routed.withColumn("copy_number", copy_number).where(F.col("copy_number") <= neighbours + 1)
+    members = cell_members(routed, answering)
     compare = partial(_candidates, count=neighbours)
     return _best(compare_in_tiles(members, "cell", compare, _CANDIDATE_COLUMNS, tile_rows), neighbours)
 
@@ -70,8 +74,8 @@ def comovement_clusters(
     if not total:
         return small_frame(profiles.sparkSession, [], _CLUSTER_COLUMNS)
     centres = fit_centres(profiles, total, min_cell_rows)
-    in_reach = partial(_cells_in_reach, min_correlation=min_correlation)
-    members = cell_members(materialise(route(profiles, centres, in_reach)))
+    routed = materialise(route(profiles, centres, partial(_cells_in_reach, min_correlation=min_correlation)))
+    members = cell_members(routed, routed)
     compare = partial(_linked, min_correlation=min_correlation)
     linked = materialise(compare_in_tiles(members, "cell", compare, _LINK_COLUMNS, tile_rows))
 

@@ -9,21 +9,30 @@ from barhouse.storage.warehouse import Warehouse
 
 
 def merge_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every run into the stored history, and return it with what happened to each bar."""
+    """Merge every run into the stored history, and return it with what happened to each bar.
+
+    Unlike a daily reload, the history keeps old bars, and an older or invalid report never replaces one.
+    """
     warehouse = _with_history(spark, data_dir)
     merge.merge_runs(warehouse, read_table(spark, data_dir, "fetched_bars"))
     return merge.history_since_start(warehouse)
 
 
 def mart_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored summary with the fetched bars, and return the rows that changed."""
+    """Refresh the stored summary with the fetched bars, and return the rows that changed.
+
+    These include later rows whose averages or extremes a correction moves. The table ends as if rebuilt.
+    """
     warehouse = _with_history(spark, data_dir)
     incremental.start_summary(warehouse)
     return incremental.refresh_summary(warehouse, read_table(spark, data_dir, "fetched_bars"))
 
 
 def mart_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored performance mart up to date run by run, and return it."""
+    """Bring the stored performance mart up to date run by run, and return it.
+
+    Only the symbols of each run are recomputed, and a corrected bar leaves no trace in their lines.
+    """
     warehouse = _with_history(spark, data_dir)
     incremental.start_performance(warehouse)
     incremental.refresh_performance_by_run(warehouse, read_table(spark, data_dir, "fetched_bars"))
@@ -31,18 +40,27 @@ def mart_performance_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every version that was reported for each bar."""
+    """Store and return every version that was reported for each bar.
+
+    Each has the time in which it was current, so that provisional and restated prices can be traced.
+    """
     reported = versions.bar_versions(read_table(spark, data_dir, "fetched_bars"))
     return Warehouse.scratch(spark).store(versions.BAR_VERSIONS, reported)
 
 
 def performance_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's figures as they stood at the end of every run day."""
+    """Each symbol's figures as they stood at the end of every run day.
+
+    Later arrivals and corrections are left out, which reproduces past reports for an audit or a backtest.
+    """
     return versions.performance_as_known(read_table(spark, data_dir, "fetched_bars"))
 
 
 def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that each run added, revised or dropped."""
+    """The bars that each run added, revised or dropped.
+
+    Fetches repeat most of their bars, so consumers of this change feed have far less to read.
+    """
     return versions.run_changes(read_table(spark, data_dir, "fetched_bars"))
 
 
@@ -52,13 +70,19 @@ def latest_100_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol on the trading calendar, with closes carried over missing sessions."""
+    """Every symbol on the trading calendar, with closes carried over missing sessions.
+
+    Symbols can then be compared day by day. A filled row says how old its close is, and has no volume.
+    """
     raw, sessions = read_tables(spark, data_dir, "raw_prices", "market_sessions")
     return series.filled_series(daily_bars(raw, "close_price", "volume"), sessions)
 
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars restated for later share splits."""
+    """The bars restated for later share splits.
+
+    The source's prices are unadjusted, so a split would otherwise look like a crash.
+    """
     raw, announced = read_tables(spark, data_dir, "raw_prices", "share_splits")
     return splits.split_adjusted(daily_bars(raw), announced)
 
@@ -70,13 +94,19 @@ def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars from a log of events, whose type is the symbol and whose value is the price."""
+    """Daily bars from a log of events, whose type is the symbol and whose value is the price.
+
+    This serves sources that deliver single trades. Each row counts as one share.
+    """
     as_trade = {"event_type": "symbol", "ts": "traded_at", "event_id": "trade_id", "value": "price"}
     return series.tick_bars(read_table(spark, data_dir, "events").withColumnsRenamed(as_trade))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly, monthly, quarterly and yearly bars with their returns."""
+    """Weekly, monthly, quarterly and yearly bars with their returns.
+
+    Weeks start on Monday, and periods that are not over yet count too.
+    """
     return series.period_bars(daily_bars(read_table(spark, data_dir, "raw_prices")))
 
 

@@ -1,4 +1,8 @@
-"""Loading a run's combined JSON into the typed raw table, as a full refresh."""
+"""Loading a run's combined JSON into the typed raw table, as a full refresh.
+
+The first load creates the table. Every load replaces all its rows at once, after the written rows
+have been counted against those read. A load that fails leaves the old rows in service.
+"""
 
 import logging
 from dataclasses import replace

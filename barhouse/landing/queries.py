@@ -11,7 +11,10 @@ from barhouse.storage.warehouse import Warehouse
 
 
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the bars of every run as raw JSON, and return them as landed."""
+    """Land the bars of every run as raw JSON, and return them as landed.
+
+    Each symbol gives its latest usable response of a run. Others are reported or quarantined, never fatal.
+    """
     warehouse = Warehouse.scratch(spark)
     ingest.ingest(warehouse, read_table(spark, data_dir, "api_responses"))
     return ingest.landed_bars(warehouse)
@@ -23,17 +26,26 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every API call."""
+    """What became of every API call.
+
+    It tells a spent call budget from a broken reply, and shows which of several retries a run used.
+    """
     return ingest.response_outcomes(read_table(spark, data_dir, "api_responses"))
 
 
 def response_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three newest days of each response, as delivered."""
+    """The three newest days of each response, as delivered.
+
+    Nothing is checked or converted, so this shows what the source really sent.
+    """
     return ingest.response_preview(read_table(spark, data_dir, "api_responses"))
 
 
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the latest run's combined files from the archive, load them, and return the raw table."""
+    """Restore the latest run's combined files from the archive, load them, and return the raw table.
+
+    The load is a verified full refresh. What the table's types cannot hold is quarantined.
+    """
     files = dataset_files(read_table(spark, data_dir, "landed_files"), "combined")
     landing_dir = scratch_folder(spark)
     write_objects(files.where(files.run_date == max(run_dates(files), default=None)), landing_dir)
@@ -43,34 +55,52 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and return the combined files and records that cannot be loaded."""
+    """Quarantine and return the combined files and records that cannot be loaded.
+
+    Each names its first offending field and keeps its content, so that it can be repaired at the source.
+    """
     warehouse = Warehouse.scratch(spark)
     load.quarantine_rejects(warehouse, read_table(spark, data_dir, "landed_files"))
     return warehouse.table(load.LOAD_REJECTS).read()
 
 
 def combine_symbol_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's combined data set, rebuilt from its per-symbol files."""
+    """Each run's combined data set, rebuilt from its per-symbol files.
+
+    This repairs a combined file that is missing or incomplete. No record is dropped or merged.
+    """
     return rebuild.combine_symbol_files(Warehouse.scratch(spark), read_table(spark, data_dir, "landed_files"))
 
 
 def history_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed price history from the overlapping per-symbol files of all runs."""
+    """One typed price history from the overlapping per-symbol files of all runs.
+
+    The latest run wins each bar, so the warehouse can be recovered from the landing zone alone.
+    """
     return rebuild.history_from_landing(Warehouse.scratch(spark), read_table(spark, data_dir, "landed_files"))
 
 
 def landing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the columns and types of the landed data sets, and record them in a catalog."""
+    """Detect the columns and types of the landed data sets, and record them in a catalog.
+
+    Every record is read, so a field that occurs only once is found too.
+    """
     objects = read_table(spark, data_dir, "landed_files")
     catalog = audit.update_catalog(Warehouse.scratch(spark), objects, table_path(data_dir, "landed_files"))
-    return catalog.drop("location")
+    return catalog.drop("location", "key_prefix")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files whose records depart from the declared schema."""
+    """The landed files whose records depart from the declared schema.
+
+    A renamed field would load as nulls without any error, and this is where it shows.
+    """
     return audit.schema_drift(read_table(spark, data_dir, "landed_files"))
 
 
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's combined files compared with its per-symbol files."""
+    """Each run's combined files compared with its per-symbol files.
+
+    A lost chunk or a retry that rewrote only one side shows as unmatched records.
+    """
     return audit.reconcile(read_table(spark, data_dir, "landed_files"))

@@ -21,30 +21,40 @@ _VOLUME_SPANS = (1, 2, 5, 10)
 _MOVE_SPANS = (3, 10, 30, 120)
 _LARGEST_ORDINARY_MOVE = 0.12
 _SMALLEST_MOVE = 0.0005
+_LARGEST_RELATIVE_CHANGE = 3.0
+_LARGEST_LOG_ODDS = 10.0
 
 # How far, as a logarithm, a value may lie from the symbol's level: in an example, and in a forecast.
 _LARGEST_LIFT = 1.5
 _LARGEST_FORECAST_LIFT = 3.0
-_LARGEST_LOG_ODDS = 10.0
 
 
 def direction_examples(bars: DataFrame) -> DataFrame:
-    """Whether each bar rose, beside the directions of the bars before it."""
-    direction = F.zeroifnull(F.signum(F.col("close_price") - F.col("open_price")))
+    """Whether each bar rose, beside the bar before: its direction, and its change in the symbol's usual changes.
+
+    The share of recent bars that were flat counts too, since a flat bar is no rise. Every feature
+    has few distinct values, which keeps the fit cheap.
+    """
+    direction = F.signum(F.col("close_price") - F.col("open_price"))
+    change = clipped(F.ln("close_price") - F.ln("open_price"), _LARGEST_ORDINARY_MOVE)
     lagged = bars.select(
         *BAR_KEY,
         rose().eqNullSafe(True).alias("is_up"),
         bar_number().alias("position"),
         F.zeroifnull(previous(direction)).alias("last_direction"),
-        previous(direction, 2).alias("direction_before"),
+        F.zeroifnull(previous(change)).alias("last_change"),
+    )
+    usual = {
+        "usual_change": _mean_since_second_bar(F.abs("last_change"), WARM_UP_BARS) + _SMALLEST_MOVE,
+        "flat_share": _mean_since_second_bar((F.col("last_direction") == 0).cast("INT"), WARM_UP_BARS),
+    }
+    relative_change = clipped(F.col("last_change") / F.col("usual_change"), _LARGEST_RELATIVE_CHANGE)
+    return (
+        lagged.withColumns(usual)
+        .where(F.col("position") > WARM_UP_BARS)
+        .withColumn("relative_change", F.rint(10 * relative_change) / 10)
+        .withColumns({"label": F.col("is_up").cast("DOUBLE"), "known_on": F.col("price_date")})
     )
-    return lagged.select(
-        "*",
-        _mean_since_second_bar(F.col("last_direction"), WARM_UP_BARS).alias("recent_direction"),
-        (F.col("last_direction") == 0).cast("DOUBLE").alias("last_was_flat"),
-        F.col("is_up").cast("DOUBLE").alias("label"),
-        F.col("price_date").alias("known_on"),
-    ).where(F.col("position") > WARM_UP_BARS)
 
 
 def volume_examples(bars: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def _log_loss(up_chance: Column) -> Column:
 DIRECTION = Forecast(
     name="direction",
     examples=direction_examples,
-    features=("last_direction", "direction_before", "recent_direction", "last_was_flat"),
+    features=("last_direction", "relative_change", "flat_share"),
     fit=fit_logistic,
     outcome="is_up",
     output="up_probability",

@@ -15,37 +15,55 @@ DEFAULT_CUTOFF = date(2025, 3, 1)
 
 
 def direction_classifier(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The chance that each bar from `cutoff` on closes above its open, learnt from earlier bars."""
+    """The chance that each bar from `cutoff` on closes above its open, learnt from earlier bars.
+
+    The model is stored and used from there, and its log loss is reported beside that of a constant guess.
+    """
     bars = daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price", "open_price")
     return train_and_score(Warehouse.scratch(spark), forecasts.DIRECTION, bars, cutoff)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """A forecast of the volume of each bar from `cutoff` on, learnt from earlier bars."""
+    """A forecast of the volume of each bar from `cutoff` on, learnt from earlier bars.
+
+    The stored model's error is reported beside those of the previous volume and of the recent mean.
+    """
     bars = daily_bars(read_table(spark, data_dir, "raw_prices"), "volume")
     return train_and_score(Warehouse.scratch(spark), forecasts.VOLUME, bars, cutoff)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """A forecast of the mean move of the ten bars after each bar from `cutoff` on."""
+    """A forecast of the mean move of the ten bars after each bar from `cutoff` on.
+
+    The stored model's error is reported beside that of expecting the last ten bars to repeat.
+    """
     bars = daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price")
     return train_and_score(Warehouse.scratch(spark), forecasts.VOLATILITY, bars, cutoff)
 
 
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of symbols by price level, liquidity, volatility and win rate."""
+    """Five segments of symbols by price level, liquidity, volatility and win rate.
+
+    The scaling and the segments' means are stored, so that new symbols can be placed later.
+    """
     bars = daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price", "volume", "open_price")
     return segments.segment_symbols(Warehouse.scratch(spark), bars)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most suspicious of the bars that pass all row-level checks, ranked."""
+    """The most suspicious of the bars that pass all row-level checks, ranked.
+
+    Fixed limits must suit all symbols. This judges a bar by what is normal for its own symbol and peers.
+    """
     raw, watchlist = read_tables(spark, data_dir, "raw_prices", "watchlist")
     passing = with_failed_checks(raw, watchlist).where("failed_checks = ''")
     return anomalies.bar_anomaly_scores(daily_bars(passing), watchlist)
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session labelled as calm or turbulent."""
+    """Each session labelled as calm or turbulent.
+
+    The labels are learnt from returns, breadth and volume, and let other results be read by regime.
+    """
     raw, sessions = read_tables(spark, data_dir, "raw_prices", "market_sessions")
     return regimes.market_regimes(Warehouse.scratch(spark), daily_bars(raw, "close_price", "volume"), sessions)

@@ -13,31 +13,46 @@ from barhouse.storage.warehouse import Warehouse
 
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view over the raw prices."""
+    """The staging view over the raw prices.
+
+    It drops unusable rows, normalises symbols and adds the day's change, once for both marts.
+    """
     warehouse = Warehouse.scratch(spark)
     return staging_view(warehouse, _raw_view(warehouse, data_dir))
 
 
 def stg_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that staging drops, each with the first reason."""
+    """The raw rows that staging drops, each with the first reason.
+
+    Together with the staged rows they account for the whole raw table.
+    """
     return unusable_rows(read_table(spark, data_dir, "raw_prices"))
 
 
 def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily summary mart and return it."""
+    """Write the daily summary mart and return it.
+
+    Each staged row gets the mean close of its last 7 and 30 rows, and the high and low of its last 252.
+    """
     staged = stage(read_table(spark, data_dir, "raw_prices"))
     return Warehouse.scratch(spark).store(MART_SUMMARY, daily_summary(staged))
 
 
 def mart_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the performance mart and list it, highest mean close first."""
+    """Write the performance mart and list it, highest mean close first.
+
+    Each symbol gets its trading days, price extremes, means, up and down days, and win rate.
+    """
     staged = stage(read_table(spark, data_dir, "raw_prices"))
     stored = Warehouse.scratch(spark).store(MART_PERFORMANCE, symbol_performance(staged))
     return stored.orderBy(F.desc("avg_close_price"), "symbol")
 
 
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging view and both marts, and report the model tests."""
+    """Build the staging view and both marts, and report the model tests.
+
+    The tests read what was stored, and raise if a key is null or a symbol occurs twice.
+    """
     warehouse = Warehouse.scratch(spark)
     raw_table = _raw_view(warehouse, data_dir)
     build_models(warehouse, raw_table)

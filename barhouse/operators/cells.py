@@ -78,8 +78,8 @@ def route(
     return profiles.select("symbol", "profile").mapInArrow(routed, columns)
 
 
-def cell_members(routed: DataFrame) -> DataFrame:
-    """Routed profiles as the members of each `cell`: they answer at home, and ask where they visit."""
-    return routed.withColumn("cell", F.explode(F.array_union("visits", F.array("home")))).selectExpr(
-        "cell", "symbol", "profile", "home", "array_contains(visits, cell) AS asks", "cell = home AS answers"
-    )
+def cell_members(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    """Routed profiles as the members of each `cell`: some ask wherever they visit, and some answer at home."""
+    visitors = asking.selectExpr("explode(visits) AS cell", "symbol", "profile", "home", "true AS asks")
+    residents = answering.selectExpr("home AS cell", "symbol", "profile", "home", "false AS asks")
+    return visitors.unionByName(residents).withColumn("answers", ~F.col("asks"))

@@ -23,7 +23,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Call `compare(asking, answering)` so that every asking member of a group meets every answering one once.
 
-    `members` has a row per `group` and `symbol`, with the flags `asks` and `answers`, and is read
+    `members` has the columns `group` and `symbol`, and the flags `asks` and `answers`. It is read
     twice. A side of a tile has about `tile_rows` members at most.
     """
     grids = members.groupBy(group).agg(

@@ -9,16 +9,25 @@ from barhouse.storage.warehouse import Warehouse
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perform the latest run and return its closing report, which is empty if the gate blocked it."""
+    """Perform the latest run and return its closing report, which is empty if the gate blocked it.
+
+    The run lands the responses, reloads the raw table, checks it, and builds and tests the marts.
+    """
     warehouse = Warehouse.scratch(spark)
     return run_report(warehouse, run_daily(warehouse, read_table(spark, data_dir, "api_responses")))
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the latest run during its load, resume it, and report each stage."""
+    """Stop the latest run during its load, resume it, and report each stage.
+
+    The drill shows that finished stages are not repeated, and that no row is lost or doubled.
+    """
     return restart_drill(Warehouse.scratch(spark), read_table(spark, data_dir, "api_responses"))
 
 
 def run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every run in order, and report which were published."""
+    """Replay every run in order, and report which were published.
+
+    A blocked run does not hold up later ones, and leaves the last good marts in service.
+    """
     return backfill(Warehouse.scratch(spark), read_table(spark, data_dir, "api_responses"))

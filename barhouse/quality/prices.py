@@ -36,7 +36,7 @@ def frozen_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
 def price_spikes(bars: DataFrame, reach: int = 5, min_bars: int = 5) -> DataFrame:
     """The closes above twice, or below half, the median of themselves and `reach` bars on each side.
 
-    A neighbourhood of fewer than `min_bars` bars is too small to judge by.
+    A neighbourhood of fewer than `min_bars` bars is too small to go by.
     """
     close, size = F.col("close_ticks"), F.array_size("closes")
     twice_median = F.get("closes", whole_quotient(size - 1, 2)) + F.get("closes", whole_quotient(size, 2))

@@ -9,7 +9,10 @@ from barhouse.storage.warehouse import Warehouse
 
 
 def quality_full_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each of the 14 checks on the raw prices."""
+    """The result of each of the 14 checks on the raw prices.
+
+    All are evaluated whatever fails. The `validate` command ends in failure on the same report.
+    """
     return suites.full_report(*read_tables(spark, data_dir, "raw_prices", "watchlist"))
 
 
@@ -19,24 +22,36 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily run's eight checks, and whether they block the models."""
+    """The daily run's eight checks, and whether they block the models.
+
+    The report is returned either way. `suites.enforce` turns it into a refusal that names the failed checks.
+    """
     return suites.gate_report(read_table(spark, data_dir, "raw_prices"))
 
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the raw prices into a clean table and a quarantine, and return the quarantine."""
+    """Split the raw prices into a clean table and a quarantine, and return the quarantine.
+
+    Good rows can then go on without waiting for the bad ones, each of which lists the checks it broke.
+    """
     warehouse = Warehouse.scratch(spark)
     rows.quarantine_rows(warehouse, *read_tables(spark, data_dir, "raw_prices", "watchlist"))
     return warehouse.table(rows.QUARANTINED_PRICES).read()
 
 
 def quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each row-level check fared from run to run."""
+    """How each row-level check fared from run to run.
+
+    This shows when the feed got worse, and whether for one symbol or for many.
+    """
     return rows.checks_by_run(read_table(spark, data_dir, "fetched_bars"))
 
 
 def load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per symbol in symbol order, with the table's totals."""
+    """Rows per symbol in symbol order, with the table's totals.
+
+    Symbols count as stored, so that a load can be compared with its source before any cleaning.
+    """
     return coverage.load_listing(read_table(spark, data_dir, "raw_prices"))
 
 
@@ -46,22 +61,34 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated symbols and dates, telling copies from conflicts."""
+    """Repeated symbols and dates, telling copies from conflicts.
+
+    It includes keys that only collide once symbols are normalised, which the gate cannot see.
+    """
     return coverage.duplicate_keys(read_table(spark, data_dir, "raw_prices"))
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded symbols against the expected ones."""
+    """The loaded symbols against the expected ones.
+
+    It names what lies behind failed coverage checks: missing, unexpected, misspelt and short symbols.
+    """
     return coverage.symbol_coverage(*read_tables(spark, data_dir, "raw_prices", "watchlist"))
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sessions each watched symbol lagged behind after each run."""
+    """How many sessions each watched symbol lagged behind after each run.
+
+    The call budget often ends before the watchlist does, and this shows who was left waiting.
+    """
     return coverage.symbol_freshness(*read_tables(spark, data_dir, "fetched_bars", "watchlist", "market_sessions"))
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each symbol's history, as a list for refetching."""
+    """The gaps in each symbol's history, as a list for refetching.
+
+    Gaps are measured on the trading calendar, so weekends and holidays neither make nor end one.
+    """
     return coverage.missing_sessions(*read_tables(spark, data_dir, "raw_prices", "market_sessions"))
 
 
@@ -72,37 +99,58 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of five or more bars with one close."""
+    """Stretches of five or more bars with one close.
+
+    Such a stretch usually means that the feed is stuck and repeats its last price.
+    """
     return prices.frozen_price_runs(daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price", "volume"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes far from the median of the surrounding bars."""
+    """Closes far from the median of the surrounding bars.
+
+    A slipped decimal point is within the fixed price range, but far from its neighbours.
+    """
     return prices.price_spikes(daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price"))
 
 
 def clipped_return_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's own limits for a plausible daily return."""
+    """Each symbol's own limits for a plausible daily return.
+
+    Outliers are discarded until none is left, so that they cannot widen the limits meant to catch them.
+    """
     return prices.clipped_return_limits(daily_bars(read_table(spark, data_dir, "raw_prices"), "close_price"))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of daily percent change and volume across the market."""
+    """Estimated percentiles of daily percent change and volume across the market.
+
+    They are given per year and overall, as a basis for alert limits.
+    """
     return sketches.change_quantiles(read_table(spark, data_dir, "raw_prices"))
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, range and estimated distinct values of each run's columns."""
+    """Nulls, range and estimated distinct values of each run's columns.
+
+    A run that looks unlike the others stands out here before any rule exists for its fault.
+    """
     return sketches.feed_profile(read_table(spark, data_dir, "fetched_bars"))
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that take 1% or more of a run's rows."""
+    """The symbols that take 1% or more of a run's rows.
+
+    These are polled far more often than the rest, and use up the call budget.
+    """
     return sketches.heavy_symbols(read_table(spark, data_dir, "fetched_bars"))
 
 
 def approx_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of each run, and estimate from those what every span of runs covered."""
+    """Store a summary of each run, and estimate from those what every span of runs covered.
+
+    Distinct counts cannot be added up, but the summaries can be merged without reading the log again.
+    """
     warehouse = Warehouse.scratch(spark)
     sketches.store_run_sketches(warehouse, read_table(spark, data_dir, "fetched_bars"))
     return sketches.span_coverage(warehouse.table(sketches.RUN_SKETCHES).read())

@@ -15,47 +15,71 @@ from barhouse.streaming.feed import drain, replay_table
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of bars from all usable responses, each response once."""
+    """The log of bars from all usable responses, each response once.
+
+    A ledger recognises a response however late it is delivered again. Unusable ones are kept with a reason.
+    """
     warehouse = _replay(spark, data_dir, "api_responses", landing.log_responses)
     return warehouse.table(landing.BAR_LOG).read().drop("batch_id")
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of what each per-symbol file gave when it was loaded."""
+    """The ledger of what each per-symbol file gave when it was loaded.
+
+    Fitting records are appended to a typed table as their files land, and the rest are quarantined.
+    """
     warehouse = _replay(spark, data_dir, "landed_files", landing.load_files)
     return warehouse.table(landing.FILE_LEDGER).read().drop("batch_id")
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current bars after all deliveries, late and repeated ones included."""
+    """The current bars after all deliveries, late and repeated ones included.
+
+    The latest fetch wins rather than the latest arrival, so a delayed row never undoes a correction.
+    """
     warehouse = _replay(spark, data_dir, "fetched_bars", marts.upsert_bars)
     return warehouse.table(marts.CURRENT_BARS).read().drop("price_year")
 
 
 def stream_mart_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The performance mart as kept live from the fetch feed."""
+    """The performance mart as kept live from the fetch feed.
+
+    A refetched day counts once, and a corrected bar leaves no trace, not even in the extremes.
+    """
     return _replay(spark, data_dir, "fetched_bars", marts.keep_performance).table(LIVE_PERFORMANCE).read()
 
 
 def stream_mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving averages and 52-week extremes as kept live from the fetch feed."""
+    """The moving averages and 52-week extremes as kept live from the fetch feed.
+
+    A late or corrected bar takes its place by date, and the days after it are repaired.
+    """
     warehouse = _replay(spark, data_dir, "fetched_bars", marts.keep_summary)
     return warehouse.table(LIVE_SUMMARY).read().select(*BAR_KEY, "close_price", *TREND_FIGURES)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken rows and slow deliveries, hour by hour."""
+    """Broken rows and slow deliveries, hour by hour.
+
+    Each record counts once, in the hour of its fetch, however late it arrives.
+    """
     return _replay(spark, data_dir, "fetched_bars", alerts.monitor_quality).table(alerts.HOURLY_QUALITY).read()
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars whose close was restated by more than half a percent."""
+    """The bars whose close was restated by more than half a percent.
+
+    Whoever used the earlier close needs to know. An alert stays even if the close is put back.
+    """
     warehouse = _replay(spark, data_dir, "fetched_bars", alerts.watch_revisions)
     return warehouse.table(alerts.CLOSE_REVISIONS).read().where("alert").drop("price_year", "alert")
 
 
 def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming closes that left the 52-week range of the raw table."""
+    """The incoming closes that left the 52-week range of the raw table.
+
+    Each symbol, date and side raises one alert, for its earliest fetch, however often it is polled.
+    """
     warehouse = Warehouse.scratch(spark)
     alerts.fix_year_ranges(warehouse, read_table(spark, data_dir, "raw_prices"))
     drain(alerts.watch_breakouts(warehouse, replay_table(spark, data_dir, "fetched_bars")))

@@ -10,6 +10,15 @@ from barhouse.storage.warehouse import Warehouse
 from tests.support.frames import write_tables
 from tests.support.odd_market import odd_tables
 
+JVM_OPTIONS = (
+    # Without its native library, Hadoop starts a process for each local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+    # Thousands of tiny jobs gain nothing from the optimising compiler or from concurrent collection.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +26,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Without its native library, Hadoop starts a process for each local file that it creates.
-        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -69,7 +69,8 @@ def test_auditing_a_landing_folder(spark, run, warehouse, odd_dir, tmp_path):
     assert run("audit", f"--landing={tmp_path}/zone") == 0
 
     objects = read_rows(odd_dir, "landed_files")
-    assert_same_rows(warehouse.table(LANDING_CATALOG).read().drop("location"), plain_landing.catalog(objects))
+    catalog = warehouse.table(LANDING_CATALOG).read()
+    assert_same_rows(catalog.drop("location", "key_prefix"), plain_landing.catalog(objects))
     assert_same_rows(warehouse.table(SCHEMA_DRIFT).read(), plain_landing.drift(objects))
 
 

@@ -134,8 +134,8 @@ def test_rebuilding_the_history_quarantines_what_it_leaves_out(spark, warehouse,
 
 def test_the_catalog_records_where_each_data_set_lies(spark, warehouse, odd_dir):
     audit.update_catalog(warehouse, read_table(spark, odd_dir, "landed_files"), "/zone")
-    places = warehouse.table(audit.LANDING_CATALOG).read().select("dataset", "location").distinct().collect()
-    assert sorted(places) == [("combined", "/zone/raw/combined"), ("stocks", "/zone/raw/stocks")]
+    places = warehouse.table(audit.LANDING_CATALOG).read().select("dataset", "location", "key_prefix").collect()
+    assert set(places) == {("combined", "/zone", "raw/combined/"), ("stocks", "/zone", "raw/stocks/")}
 
 
 def test_a_combined_file_without_a_chunk_number_loads_and_strays_do_not(warehouse, landing_dir):
