@@ -9,6 +9,7 @@ from barhouse.models import build, performance, summary
 from barhouse.plans import daily
 from barhouse.quality import rows, sketches
 from barhouse.sources.tables import small_frame
+from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 from barhouse.streaming import alerts, landing, marts
 
@@ -60,20 +61,7 @@ _LISTING_COLUMNS = "name STRING, view STRING, location STRING, format STRING, co
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """One line per stored table: its SQL view, its place, its columns, and how many old writes it holds."""
-    lines = []
-    for spec in TABLES:
-        if (table := warehouse.table(spec)).exists():
-            fields = StructType.fromDDL(spec.columns)
-            lines.append(
-                {
-                    "name": spec.name,
-                    "view": warehouse.view_name(spec),
-                    "location": table.location,
-                    "format": spec.file_format,
-                    "columns": ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields),
-                    "superseded_writes": len(table.superseded()),
-                }
-            )
+    lines = [_describe(warehouse, spec) for spec in TABLES if warehouse.holds(spec)]
     return small_frame(warehouse.spark, lines, _LISTING_COLUMNS)
 
 
@@ -83,7 +71,19 @@ def expose_tables(warehouse: Warehouse) -> None:
     The landed JSON is left out, since a view of it would have to list all of its many files.
     """
     for spec in TABLES:
-        if spec.file_format == "parquet" and warehouse.table(spec).exists():
+        if spec.file_format == "parquet" and warehouse.holds(spec):
             view = warehouse.expose(spec)
             if spec == load.RAW_PRICES:
                 build.staging_view(warehouse, view)
+
+
+def _describe(warehouse: Warehouse, spec: TableSpec) -> dict:
+    table, fields = warehouse.table(spec), StructType.fromDDL(spec.columns)
+    return {
+        "name": spec.name,
+        "view": warehouse.view_name(spec),
+        "location": table.location,
+        "format": spec.file_format,
+        "columns": ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields),
+        "superseded_writes": len(table.superseded()),
+    }

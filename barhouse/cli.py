@@ -56,6 +56,7 @@ OPTIONS = {
     "--rerun": {"action": "store_true", "help": "also repeat the stages that are done"},
     "--retry-delay": {"type": float, "default": 300, "help": "seconds before a failed stage is tried again"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one batch"},
+    "--symbol-buckets": {"type": int, "help": "buckets of a new warehouse (default: 1 per 200 shuffle partitions)"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -66,8 +67,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    target = Warehouse(spark, args.warehouse, symbol_buckets=args.symbol_buckets) if "warehouse" in args else spark
     try:
-        args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
+        args.run(target, args)
     except (QualityChecksFailed, ModelTestsFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
@@ -209,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, symbol_buckets=None)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
@@ -223,9 +225,11 @@ def _parser() -> argparse.ArgumentParser:
     command("gate", _gate, "--warehouse", "--raw")
     command("build", _build, "--warehouse", "--raw")
     command("test", _test, "--warehouse", "--raw")
-    command("merge", _merge, "--warehouse", "--fetched", "--raw")
-    command("refresh", _refresh, "--warehouse", "--fetched", "--raw")
-    stream = command("stream", _stream, "--warehouse", "--feed", "--raw", "--files-per-batch", "--every")
+    command("merge", _merge, "--warehouse", "--fetched", "--raw", "--symbol-buckets")
+    command("refresh", _refresh, "--warehouse", "--fetched", "--raw", "--symbol-buckets")
+    stream = command(
+        "stream", _stream, "--warehouse", "--feed", "--raw", "--files-per-batch", "--every", "--symbol-buckets"
+    )
     stream.add_argument("job", choices=STREAMS)
     query = command("query", _query, "--data", "--output")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -14,16 +14,17 @@ from barhouse.models.summary import TREND_COLUMNS, TREND_FIGURES, with_bar_trend
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, usable_rows
 from barhouse.sources.tables import PRICE_COLUMNS
 from barhouse.storage.scratch import materialise
-from barhouse.storage.table import TableSpec
+from barhouse.storage.table import Scope, TableSpec
 from barhouse.storage.warehouse import Warehouse
 
 LIVE_SUMMARY = TableSpec(
     "live_summary",
     f"symbol STRING, price_date DATE, {PRICE_COLUMNS}, volume BIGINT, {TREND_COLUMNS}, price_year INT",
     ("price_year",),
+    bucketed=True,
 )
-LIVE_PERFORMANCE = TableSpec("live_performance", MART_PERFORMANCE.columns)
-YEARLY_TALLIES = TableSpec("yearly_tallies", f"{TALLY_COLUMNS}, price_year INT", ("price_year",))
+LIVE_PERFORMANCE = TableSpec("live_performance", MART_PERFORMANCE.columns, bucketed=True)
+YEARLY_TALLIES = TableSpec("yearly_tallies", f"{TALLY_COLUMNS}, price_year INT", ("price_year",), bucketed=True)
 
 
 def start_summary(warehouse: Warehouse) -> None:
@@ -39,15 +40,15 @@ def refresh_summary(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
     A correction also moves the averages and extremes of up to 251 later bars. Returns the rows
     upserted, with their `action`: inserted or updated.
     """
-    years = merge_rows(warehouse, fetched)
+    scope = merge_rows(warehouse, fetched)
     summary = warehouse.table(LIVE_SUMMARY)
     touched = usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since"))
     # The windows shuffle the history by symbol anyway, so a broadcast of either side would gain nothing.
-    bars = warehouse.table(PRICE_HISTORY).read().join(touched.hint("merge"), "symbol")
+    bars = warehouse.table(PRICE_HISTORY).read(buckets=scope.buckets).join(touched.hint("merge"), "symbol")
     due = with_bar_trends(bars).where("price_date >= since")
 
     values = (*BAR_VALUES, *TREND_FIGURES)
-    stored = summary.read().where(F.col("price_year") >= min(years, default=0))
+    stored = summary.read(buckets=scope.buckets).where(F.col("price_year") >= min(scope.partitions, default=0))
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     changes = materialise(
         due.join(stored.select(*BAR_KEY, F.struct(*values).alias("stored")), BAR_KEY, "left")
@@ -66,20 +67,21 @@ def start_performance(warehouse: Warehouse) -> None:
         mart.replace(performance_from_tallies(warehouse.store(YEARLY_TALLIES, by_year)))
 
 
-def refresh_performance(warehouse: Warehouse, fetched: DataFrame, years: list[int] | None = None, **notes) -> None:
+def refresh_performance(warehouse: Warehouse, fetched: DataFrame, scope: Scope | None = None, **notes) -> None:
     """Merge fetched rows into the history, and upsert the lines of the symbols that they touch.
 
     Tallies are kept per symbol and year, so the bars of the years that stay as they are go unread.
     """
-    years = merge_rows(warehouse, fetched, years)
+    scope = merge_rows(warehouse, fetched, scope)
+    rewritten = warehouse.table(PRICE_HISTORY).read(scope.partitions, scope.buckets)
     by_year = warehouse.table(YEARLY_TALLIES)
-    by_year.replace_partitions(tallies(warehouse.table(PRICE_HISTORY).read(years), "symbol", "price_year"), years)
+    by_year.replace_partitions(tallies(rewritten, "symbol", "price_year"), scope.partitions, scope.buckets)
     touched = usable_rows(fetched).select("symbol").distinct()
-    lines = materialise(performance_from_tallies(by_year.read().join(touched, "symbol")))
+    lines = materialise(performance_from_tallies(by_year.read(buckets=scope.buckets).join(touched, "symbol")))
     warehouse.table(LIVE_PERFORMANCE).upsert(lines, ["symbol"], **notes)
 
 
 def refresh_performance_by_run(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Apply, one at a time, the runs that the performance mart has not taken in."""
     for run in pending_runs(warehouse.table(LIVE_PERFORMANCE), fetched):
-        refresh_performance(warehouse, run.rows, run.years, **run.notes)
+        refresh_performance(warehouse, run.rows, run.scope, **run.notes)

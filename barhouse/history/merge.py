@@ -1,7 +1,7 @@
 """A price history that takes in each run's bars and corrections instead of being reloaded.
 
 The winner of a key is the greatest of all its reports, so runs may be merged twice or in any order.
-The table is partitioned by year, and a merge rewrites only the years that its run reports on.
+The table is divided by year and symbol bucket, and a merge rewrites only the parts that it reports on.
 """
 
 from dataclasses import dataclass
@@ -21,20 +21,20 @@ from barhouse.operators.bars import (
     usable_rows,
 )
 from barhouse.sources.tables import BAR_COLUMNS, SCHEMAS
-from barhouse.storage.table import Table, TableSpec
+from barhouse.storage.table import Scope, Table, TableSpec
 from barhouse.storage.warehouse import Warehouse
 
-PRICE_HISTORY = TableSpec("price_history", f"{BAR_COLUMNS}, price_year INT", ("price_year",))
+PRICE_HISTORY = TableSpec("price_history", f"{BAR_COLUMNS}, price_year INT", ("price_year",), bucketed=True)
 UNUSABLE_FETCHES = TableSpec("quarantine/fetched_bars", f"{SCHEMAS['fetched_bars']}, reason STRING", ("run_date",))
 
 
 @dataclass(frozen=True)
 class PendingRun:
-    """A run that a table lacks: its `rows`, the `years` they report on, and the `notes` that mark it as applied."""
+    """A run that a table lacks: its `rows`, the `scope` they report on, and the `notes` that mark it as applied."""
 
     run_date: date
     rows: DataFrame
-    years: list[int]
+    scope: Scope
     notes: dict
 
 
@@ -50,14 +50,14 @@ def start_history(warehouse: Warehouse, raw: DataFrame) -> None:
         history.replace(with_year(daily_bars(raw)))
 
 
-def merge_rows(warehouse: Warehouse, rows: DataFrame, years: list[int] | None = None, **notes) -> list[int]:
-    """Merge the usable ones of some fetched rows into the history, and return the `years` they touch."""
+def merge_rows(warehouse: Warehouse, rows: DataFrame, scope: Scope | None = None, **notes) -> Scope:
+    """Merge the usable ones of some fetched rows into the history, and return the `scope` they touch."""
 
     def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return with_year(greatest_per_key(stored.unionByName(incoming), BAR_KEY, PRECEDENCE))
 
     incoming = with_year(usable_rows(rows).select(*BAR_KEY, *PRECEDENCE))
-    return warehouse.table(PRICE_HISTORY).merge(incoming, winners, years, **notes)
+    return warehouse.table(PRICE_HISTORY).merge(incoming, winners, scope, **notes)
 
 
 def merge_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
@@ -67,13 +67,14 @@ def merge_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
         unusable = unusable_rows(fetched.where(F.col("run_date").isin(days)))
         warehouse.table(UNUSABLE_FETCHES).replace_partitions(unusable, days)
     for run in runs:
-        merge_rows(warehouse, run.rows, run.years, **run.notes)
+        merge_rows(warehouse, run.rows, run.scope, **run.notes)
 
 
 def pending_runs(table: Table, fetched: DataFrame) -> list[PendingRun]:
     """The runs in `fetched` that `table` has not noted as applied, to be applied in this order.
 
     A run is noted with its number of rows, so one that has gained late deliveries is pending again.
+    It covers most of the market, so its scope is its years in every bucket.
     """
     years = F.collect_set(F.when(F.expr(USABLE), F.year("price_date")))
     runs = fetched.groupBy("run_date").agg(F.count("*").alias("row_count"), years.alias("years"))
@@ -82,7 +83,7 @@ def pending_runs(table: Table, fetched: DataFrame) -> list[PendingRun]:
         if applied.get(run.run_date.isoformat()) != run.row_count:
             applied = applied | {run.run_date.isoformat(): run.row_count}
             rows = fetched.where(F.col("run_date") == run.run_date)
-            pending.append(PendingRun(run.run_date, rows, sorted(run.years), {"runs": applied}))
+            pending.append(PendingRun(run.run_date, rows, Scope(run.years), {"runs": applied}))
     return pending
 
 

@@ -22,8 +22,7 @@ _PCT_CHANGE = """CAST(
     DIV nullif(2 * bigint(open_price * 10000), 0) * 0.01
 AS DECIMAL(16,2))"""
 
-_COLUMNS = (
-    f"{NORMAL_SYMBOL} AS symbol",
+_DAY_FIELDS = (
     "price_date",
     "year(price_date) AS price_year",
     "month(price_date) AS price_month",
@@ -32,8 +31,8 @@ _COLUMNS = (
     "close_price - open_price AS price_change",
     f"{_PCT_CHANGE} AS pct_change",
     f"{_DIRECTION} AS price_direction",
-    "fetched_at",
 )
+_COLUMNS = (f"{NORMAL_SYMBOL} AS symbol", *_DAY_FIELDS, "fetched_at")
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -47,6 +46,11 @@ def create_staging_view(spark: SparkSession, raw_table: str, view: str = STAGING
     return spark.table(view)
 
 
+def day_fields() -> list[Column]:
+    """The model's columns from `price_date` to `price_direction`, which follow from a bar's date and values."""
+    return [F.expr(field) for field in _DAY_FIELDS]
+
+
 def day_of_week() -> Column:
     """A bar's weekday, from 0 for Sunday to 6 for Saturday."""
     return F.expr(_DAY_OF_WEEK)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, WindowSpec
 
 from barhouse.functions.windows import bar_number, by_date
-from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE
+from barhouse.models.staging import day_fields
+from barhouse.operators.bars import BAR_KEY, PRECEDENCE
 from barhouse.operators.large_groups import MAX_GROUP_ROWS, Groups, by_group_size
 from barhouse.operators.trailing import with_moving_averages, with_trailing_extremes
 from barhouse.sources.tables import PRICE_COLUMNS
@@ -35,16 +36,9 @@ def daily_summary(staged: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     def summarise(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.window(rows, ("price_date", *PRECEDENCE), _with_trends, before=YEAR_ROWS - 1)
 
-    return by_group_size(staged, ["symbol"], summarise, max_group_rows).select(
-        *BAR_KEY,
-        "price_year",
-        "price_month",
-        *BAR_VALUES,
-        "price_change",
-        "pct_change",
-        "price_direction",
-        *TREND_FIGURES,
-    )
+    # Deriving the staged fields after the windows is cheaper than carrying them through the sorts.
+    rows = by_group_size(staged.select(*BAR_KEY, *PRECEDENCE), ["symbol"], summarise, max_group_rows)
+    return rows.select("symbol", *day_fields(), *TREND_FIGURES).drop("day_of_week")
 
 
 def with_bar_trends(bars: DataFrame) -> DataFrame:

@@ -61,8 +61,8 @@ def write_objects(objects: DataFrame, root: str) -> None:
 class ObjectTable(Table):
     """A table of `object_key`, `body` and one partition column. Each partition is a folder of those files."""
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        (partition,) = self.spec.partition_by
+    def _save(self, rows: DataFrame, path: str, partition_by: list[str]) -> None:
+        (partition,) = partition_by
         key = F.concat(F.lit(f"{partition}="), F.col(partition).cast("STRING"), F.lit("/"), "object_key")
         write_objects(rows.withColumn("object_key", key), path)
 

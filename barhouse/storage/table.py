@@ -6,11 +6,12 @@ the folders that make up the table. Readers see the old rows or the new, and a f
 write changes nothing. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.storage.files import Document, Folder
@@ -18,6 +19,8 @@ from barhouse.storage.files import Document, Folder
 # Makes the rows to store from the stored rows and the incoming ones.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_BUCKET = "symbol_bucket"
+
 # The contents document tells which writes are complete, so Spark's marker file is not needed.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -27,17 +30,27 @@ class TableSpec:
     """A table's place in the warehouse, its columns as DDL, and its layout.
 
     The first partition column is the unit of replacement. It must never be null and must have few
-    values, such as years or run dates.
+    values, such as years or run dates. A `bucketed` table is further divided by a hash of `symbol`,
+    so that a change to a few symbols leaves the files of most others alone.
     """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    bucketed: bool = False
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The part of a table that a change concerns: some `partitions` and `buckets`. None stands for all."""
+
+    partitions: Sequence | None = None
+    buckets: Sequence[int] | None = None
 
 
 class Table:
-    """The stored rows of one `TableSpec`.
+    """The stored rows of one `TableSpec`, in `bucket_count` buckets.
 
     The `notes` given with a change become visible together with its rows, which lets a job record
     what it has applied. `before_commit` is called with the table's name just before that moment.
@@ -48,6 +61,7 @@ class Table:
         spark: SparkSession,
         root: str,
         spec: TableSpec,
+        bucket_count: int = 1,
         before_commit: Callable[[str], None] | None = None,
     ):
         self.spec = spec
@@ -55,6 +69,7 @@ class Table:
         self._spark = spark
         self._schema = StructType.fromDDL(spec.columns)
         self._contents = Document(spark, f"{root}/{spec.name}/contents")
+        self._bucket_count = bucket_count
         self._before_commit = before_commit
 
     def exists(self) -> bool:
@@ -67,12 +82,13 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text."""
-        return sorted({folder.rpartition("=")[2] for folder in self._folders()})
+        return sorted({_labels(folder)[self.spec.partition_by[0]] for folder in self._folders()})
 
-    def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Sequence | None = None, buckets: Sequence[int] | None = None, version: int | None = None
+    ) -> DataFrame:
         """The rows as they are now, or as of an earlier `version`. A table never written is empty."""
-        folders = self._folders(version)
-        return self._scan(folders if partitions is None else self._within(folders, partitions))
+        return self._scan(self._within(self._folders(version), Scope(partitions, buckets)))
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, **notes) -> None:
         """Replace all rows. `verify` gets the written rows first, and may raise to keep the old ones."""
@@ -82,25 +98,25 @@ class Table:
             verify(self._scan(written))
         self._commit(version, written, notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence, buckets: Sequence[int] | None = None, **notes
+    ) -> None:
         """Replace the given partitions and no others. One for which `rows` has nothing is emptied."""
-        self._rewrite(self._contents.version(), rows, list(partitions), notes)
+        self._rewrite(self._contents.version(), rows, Scope(partitions, buckets), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows. The stored ones are neither read nor rewritten."""
         version = self._contents.version()
         self._commit(version, self._folders(version) + self._write(rows), notes)
 
-    def merge(self, rows: DataFrame, combine: Combine, partitions: list | None = None, **notes) -> list | None:
-        """Store `combine(stored, rows)` for the partitions that `rows` touch, and return those.
+    def merge(self, rows: DataFrame, combine: Combine, scope: Scope | None = None, **notes) -> Scope:
+        """Store `combine(stored, rows)` for the part of the table that `rows` touch, and return that part.
 
-        A caller that knows these `partitions` saves the pass over `rows` that finds them.
+        A caller that knows this `scope` saves the pass over `rows` that finds it.
         """
-        version = self._contents.version()
-        if partitions is None and self.spec.partition_by:
-            partitions = sorted(row[0] for row in rows.select(self.spec.partition_by[0]).distinct().collect())
-        self._rewrite(version, combine(self.read(partitions, version), rows), partitions, notes)
-        return partitions
+        version, scope = self._contents.version(), scope or self._scope_of(rows)
+        self._rewrite(version, combine(self.read(scope.partitions, scope.buckets, version), rows), scope, notes)
+        return scope
 
     def upsert(self, rows: DataFrame, keys: list[str], **notes) -> None:
         """Add `rows`, in place of any stored rows with the same non-null `keys`."""
@@ -115,22 +131,43 @@ class Table:
     def _folders(self, version: int | None = None) -> list[str]:
         return self._contents.load(version).get("folders", [])
 
+    def _within(self, folders: list[str], scope: Scope) -> list[str]:
+        if scope.partitions is not None:
+            folders = _labelled(folders, self.spec.partition_by[0], scope.partitions)
+        return folders if scope.buckets is None else _labelled(folders, _BUCKET, scope.buckets)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("symbol"), self._bucket_count)
+
+    def _scope_of(self, rows: DataFrame) -> Scope:
+        touched = [F.collect_set(column).alias("partitions") for column in self.spec.partition_by[:1]]
+        if self._bucket_count > 1:
+            touched.append(F.collect_set(self._bucket()).alias("buckets"))
+        return Scope(**rows.agg(*touched).first().asDict()) if touched else Scope()
+
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write={uuid4().hex}"
-        path = f"{self.location}/{write}"
-        self._save(rows.select(*self._schema.names).to(self._schema), path)
-        if not self.spec.partition_by:
-            return [write]
-        return [f"{write}/{partition}" for partition in Folder(self._spark, path).names("*=*")]
-
-    def _rewrite(self, version: int, rows: DataFrame, partitions: list | None, notes: dict) -> None:
-        """Put `rows` in place of the given partitions, or of the whole table if that is None."""
-        written, kept = self._write(rows), set()
-        if partitions is not None:
-            if self._within(written, partitions) != written:
-                raise ValueError(f"Rows for {self.spec.name} lie outside the partitions {partitions}.")
-            stored = self._folders(version)
-            kept = set(stored) - set(self._within(stored, partitions))
+        """Write the rows to a new folder, and return the folders in it that can be replaced on their own."""
+        rows = rows.select(*self._schema.names).to(self._schema)
+        units = list(self.spec.partition_by[:1])
+        if self._bucket_count > 1:
+            units.append(_BUCKET)
+            # Otherwise every task would write a small file to every bucket. Spark splits any that is large.
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", *map(F.col, units))
+        folders = [f"write={uuid4().hex}"]
+        self._save(rows, f"{self.location}/{folders[0]}", [*units, *self.spec.partition_by[1:]])
+        for unit in units:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self._spark, f"{self.location}/{folder}").names(f"{unit}=*")
+            ]
+        return folders
+
+    def _rewrite(self, version: int, rows: DataFrame, scope: Scope, notes: dict) -> None:
+        stored, written = self._folders(version), self._write(rows)
+        if self._within(written, scope) != written:
+            raise ValueError(f"Rows for {self.spec.name} lie outside the partitions to replace: {scope}.")
+        kept = set(stored) - set(self._within(stored, scope))
         self._commit(version, sorted(kept) + written, notes)
 
     def _commit(self, version: int, folders: list[str], notes: dict) -> None:
@@ -139,18 +176,24 @@ class Table:
         notes = self._contents.load(version).get("notes", {}) | notes
         self._contents.save({"folders": folders, "notes": notes}, after=version)
 
-    def _within(self, folders: list[str], partitions: Iterable) -> list[str]:
-        wanted = {f"{self.spec.partition_by[0]}={value}" for value in partitions}
-        return [folder for folder in folders if folder.split("/")[1] in wanted]
-
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self._load(folders) if folders else self._spark.range(0).limit(0).select()
         return rows.to(self._schema)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.save(path, self.spec.file_format, partitionBy=list(self.spec.partition_by), **_WRITE_OPTIONS)
+    def _save(self, rows: DataFrame, path: str, partition_by: list[str]) -> None:
+        rows.write.save(path, self.spec.file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
 
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self.spec.columns}, write STRING")
         paths = [f"{self.location}/{folder}" for folder in folders]
         return reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST")
+
+
+def _labels(folder: str) -> dict[str, str]:
+    """The parts of a path such as `write=1f/price_year=2025`, by column."""
+    return dict(part.split("=", 1) for part in folder.split("/"))
+
+
+def _labelled(folders: list[str], column: str, values: Sequence) -> list[str]:
+    wanted = set(map(str, values))
+    return [folder for folder in folders if _labels(folder)[column] in wanted]

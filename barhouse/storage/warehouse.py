@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from barhouse.storage.objects import OBJECTS, ObjectTable
 from barhouse.storage.scratch import scratch_folder
 from barhouse.storage.table import Table, TableSpec
 
+SHUFFLE_PARTITIONS_PER_BUCKET = 200
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -20,22 +23,41 @@ class Warehouse:
 
     `view_prefix` keeps the SQL views of several warehouses apart in one session. `before_commit`
     is called with a table's name just before a change becomes visible, and may raise to prevent it.
+    `symbol_buckets` divides the bucketed tables of a new warehouse; see `bucket_count`.
     """
 
     spark: SparkSession
     root: str
     view_prefix: str = ""
     before_commit: Callable[[str], None] | None = None
+    symbol_buckets: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex[:8]}_")
 
+    @cached_property
+    def bucket_count(self) -> int:
+        """The number of symbol buckets. It is recorded at its first use, and stays the same from then on.
+
+        Unless `symbol_buckets` gives it, it follows the session's shuffle partitions, which are
+        sized for the data. A small warehouse thus has one bucket, and is spared many small files.
+        """
+        layout = self.document("layout")
+        if not layout.version():
+            by_size = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // SHUFFLE_PARTITIONS_PER_BUCKET
+            layout.save({"symbol_buckets": self.symbol_buckets or max(by_size, 1)}, after=0)
+        return layout.load()["symbol_buckets"]
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether the table has been written. Asking records nothing, not even the number of buckets."""
+        return Table(self.spark, self.root, spec).exists()
+
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes. It need not have been written yet."""
         kind = ObjectTable if spec.file_format == OBJECTS else Table
-        return kind(self.spark, self.root, spec, self.before_commit)
+        return kind(self.spark, self.root, spec, self.bucket_count if spec.bucketed else 1, self.before_commit)
 
     def document(self, name: str) -> Document:
         """A small JSON record, such as a journal or a model."""

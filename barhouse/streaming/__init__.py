@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as responses, files and bars arrive.
 
 No row is too late to count, so no watermark could bound a state store. The state is kept in the
-stored tables instead, partitioned so that a batch reads and rewrites only what it concerns.
+stored tables instead. They are divided by run date, or by year and symbol bucket, so that a batch
+reads and rewrites only what it concerns.
 """

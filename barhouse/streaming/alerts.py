@@ -33,6 +33,7 @@ CLOSE_REVISIONS = TableSpec(
     first_close DECIMAL(10,4), first_fetched_at TIMESTAMP_NTZ, latest_close DECIMAL(10,4),
     latest_fetched_at TIMESTAMP_NTZ, reverted BOOLEAN, price_year INT, alert BOOLEAN""",
     ("price_year", "alert"),
+    bucketed=True,
 )
 
 YEAR_RANGES = TableSpec(
@@ -42,6 +43,7 @@ BREAKOUT_ALERTS = TableSpec(
     "breakout_alerts",
     """symbol STRING, price_date DATE, kind STRING, close_price DECIMAL(10,4), bound DECIMAL(10,4),
     fetched_at TIMESTAMP_NTZ""",
+    bucketed=True,
 )
 
 # The hourly counts, each with the condition on a checked record that it counts.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barhouse.sources.tables import SCHEMAS, read_as, read_table, run_dates, table_path
+from barhouse.sources.tables import SCHEMAS, read_as, read_table, table_path
 from barhouse.storage.scratch import materialise, scratch_folder
 from barhouse.storage.table import Combine, Table, TableSpec
 from barhouse.storage.warehouse import Warehouse
@@ -72,9 +72,11 @@ def merge_once(totals: Table, rows: DataFrame, batch_id: int, combine: Combine)
 def first_deliveries(log: Table, rows: DataFrame, batch_id: int, id_column: str) -> DataFrame:
     """One copy of each row whose id no earlier batch has put in `log`, stored for several readers.
 
-    Copies agree in every column, so only the batch's own run dates are searched, however old the log is.
+    Copies agree in every column, so only the batch's own run dates and range of ids are searched,
+    however old the log is.
     """
-    earlier = log.read(run_dates(rows)).where(F.col("batch_id") < batch_id)
+    days, least_id, greatest_id = rows.agg(F.collect_set("run_date"), F.min(id_column), F.max(id_column)).first()
+    earlier = log.read(days).where(F.col(id_column).between(least_id, greatest_id) & (F.col("batch_id") < batch_id))
     return materialise(rows.dropDuplicates([id_column]).join(earlier, id_column, "left_anti"))
 
 

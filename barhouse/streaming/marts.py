@@ -13,7 +13,7 @@ from barhouse.storage.warehouse import Warehouse
 from barhouse.streaming.feed import append_once, for_each_batch, log_spec
 
 CURRENT_BARS = TableSpec(
-    "current_bars", f"{BAR_COLUMNS}, first_fetched_at TIMESTAMP_NTZ, price_year INT", ("price_year",)
+    "current_bars", f"{BAR_COLUMNS}, first_fetched_at TIMESTAMP_NTZ, price_year INT", ("price_year",), bucketed=True
 )
 UNUSABLE_BARS = log_spec("quarantine/streamed_bars", f"{SCHEMAS['fetched_bars']}, reason STRING")
 

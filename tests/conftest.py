@@ -55,7 +55,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """With several buckets, as a large one has. The scratch warehouses of the queries have one."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), symbol_buckets=3)
 
 
 @pytest.fixture

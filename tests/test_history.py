@@ -1,5 +1,6 @@
 """Merging runs into the history, and keeping marts equal to a full rebuild."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -92,3 +93,23 @@ def test_a_replaced_bar_leaves_no_trace_in_the_performance_mart(spark, warehouse
     files = stored_files(warehouse)
     incremental.refresh_performance_by_run(warehouse, fetched)
     assert stored_files(warehouse) == files
+
+
+def test_a_correction_to_one_symbol_rewrites_one_bucket_of_each_table(spark, warehouse):
+    symbols = ["ACE", *(f"S{number}" for number in range(30))]
+    merge.start_history(warehouse, frame(spark, "raw_prices", [bar(symbol, 0) for symbol in symbols]))
+    incremental.start_summary(warehouse)
+    incremental.start_performance(warehouse)
+    tables = [warehouse.table(spec) for spec in (PRICE_HISTORY, LIVE_SUMMARY, YEARLY_TALLIES, LIVE_PERFORMANCE)]
+    files_before = [set(table.read().inputFiles()) for table in tables]
+
+    reopened = replace(warehouse, symbol_buckets=50)
+    fetched = correction(spark, 0, close=11, hours_later=1)
+    incremental.refresh_summary(reopened, fetched)
+    incremental.refresh_performance(reopened, fetched)
+
+    assert reopened.bucket_count == 3
+    for table, before in zip(tables, files_before, strict=True):
+        assert (len(before), len(before & set(table.read().inputFiles()))) == (3, 2)
+        assert table.read().count() == len(symbols)
+    assert [row.symbol for row in tables[-1].read().where("avg_close_price = 11").collect()] == ["ACE"]
