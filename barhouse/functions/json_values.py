@@ -4,6 +4,7 @@ Spark's casts are forgiving: they take `2025` for a date and `12d` for a number.
 checks the form first and gives null for anything else.
 """
 
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -37,18 +38,22 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(frame: DataFrame, name: str, text: str, shape: str) -> DataFrame:
-    """Add the column `name`: the JSON in the column `text`, read as the SQL type `shape`.
+def read_json(text: str, shape: str, convert: Callable[[Column], Column]) -> Column:
+    """`convert` of the JSON in the column `text`, read as the SQL type `shape`.
 
-    It is null unless the text is exactly one complete JSON value. Any part that lacks its declared
-    shape is null too, and a number read as a string keeps its digits.
+    The result is null unless the text is exactly one complete JSON value. Any part that lacks its
+    declared shape is null too, and a number read as a string keeps its digits. The text is parsed
+    once, however often `convert` uses its argument.
     """
     # Spark stops reading after the first value. The envelope makes it go on to the end of the text.
     enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     parsed = F.try_parse_json(enveloped).try_cast(f"STRUCT<items: ARRAY<{shape}>, closed: BOOLEAN>")
-    items, closed = F.col(name)["items"], F.col(name)["closed"]
-    only_item = F.when(closed & (F.array_size(items) == 1), items[0])
-    return with_costly_column(frame, name, parsed).withColumn(name, only_item)
+
+    def unwrap(envelope: Column) -> Column:
+        items = envelope["items"]
+        return F.when(envelope["closed"] & (F.array_size(items) == 1), convert(items[0]))
+
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def json_kind(variant: Column) -> Column:

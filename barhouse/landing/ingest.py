@@ -9,7 +9,7 @@ from barhouse.functions.json_values import matches
 from barhouse.operators.bars import BAR_VALUES, greatest_per_key
 from barhouse.operators.joins import with_group_totals
 from barhouse.sources.records import PRICE_FIELDS, RECORD_COLUMNS
-from barhouse.sources.responses import PRICE_KEYS, VOLUME_KEY, parse_responses, with_series
+from barhouse.sources.responses import PRICE_KEYS, VOLUME_KEY, parse_responses, read_series
 from barhouse.sources.tables import SCHEMAS, run_dates, spread
 from barhouse.storage.objects import OBJECTS
 from barhouse.storage.scratch import materialise
@@ -88,13 +88,15 @@ def response_preview(responses: DataFrame, days: int = 3) -> DataFrame:
     """The entries with the greatest keys of each response, their values as delivered and unchecked."""
     fields = PRICE_KEYS | {"volume": VOLUME_KEY}
 
-    def as_line(day: Column, index: Column) -> Column:
-        entry = F.col("series")[day]
+    def as_line(entry: Column, day: Column, index: Column) -> Column:
         texts = [entry[key].cast("STRING").alias(f"{name}_text") for name, key in fields.items()]
         return F.struct((index + 1).alias("position"), "symbol", day.alias("date_text"), *texts)
 
-    newest = F.slice(F.sort_array(F.map_keys("series"), asc=False), 1, days)
-    return with_series(spread(responses)).select("response_id", F.inline(F.transform(newest, as_line))).distinct()
+    def newest_lines(series: Column) -> Column:
+        newest = F.slice(F.sort_array(F.map_keys(series), asc=False), 1, days)
+        return F.transform(newest, lambda day, index: as_line(series[day], day, index))
+
+    return spread(responses).select("response_id", F.inline(read_series(newest_lines))).distinct()
 
 
 def _decisive_responses(parsed: DataFrame, *columns: str) -> DataFrame:

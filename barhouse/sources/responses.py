@@ -1,5 +1,6 @@
 """Replies of the market data API: one JSON body per call, holding a series of daily entries."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -10,9 +11,9 @@ from barhouse.functions.json_values import (
     INTEGER,
     PLAIN_DECIMAL,
     json_kind,
+    read_json,
     strict_cast,
     with_costly_column,
-    with_json,
 )
 from barhouse.operators.bars import BAR_VALUES
 
@@ -28,11 +29,12 @@ _ENTRY_FIELDS = [f"`{key}`: STRING" for key in PRICE_KEYS.values()] + [f"`{VOLUM
 BODY_SCHEMA = f"STRUCT<`{SERIES_KEY}`: MAP<STRING, STRUCT<{', '.join(_ENTRY_FIELDS)}>>>"
 
 
-def with_series(responses: DataFrame) -> DataFrame:
-    """Add `is_object`, and `series`: the entries by their key, or null if the body has no such object."""
-    document = F.col("document")
-    parsed = with_json(responses, "document", "body", BODY_SCHEMA)
-    return parsed.withColumns({"is_object": document.isNotNull(), "series": document[SERIES_KEY]}).drop("document")
+def read_series(convert: Callable[[Column], Column]) -> Column:
+    """`convert` of the series in a response's body, which maps each day to its entry.
+
+    The result is null unless the body is one JSON object. `convert` gets null if that holds no series.
+    """
+    return read_json("body", BODY_SCHEMA, lambda body: F.when(body.isNotNull(), convert(body[SERIES_KEY])))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -41,19 +43,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The other outcomes are no_body, not_object, no_series (such as a note that the call budget is
     spent) and bad_entry. One bad entry spoils the whole response. No body makes the job fail.
     """
+    bars = read_series(lambda series: F.coalesce(F.transform(F.map_entries(series), _as_bar), F.array()))
     entries = F.zeroifnull(F.array_size("bars")).cast("BIGINT")
     outcome = (
         F.when(F.isnull("body") | ~F.col("body").rlike(r"\S"), "no_body")
-        .when(~F.col("is_object"), "not_object")
+        .when(F.isnull("bars"), "not_object")
         .when(entries == 0, "no_series")
         .when(F.exists("bars", _lacks_a_value), "bad_entry")
         .otherwise("ok")
     )
     return (
-        with_costly_column(with_series(responses), "bars", F.transform(F.map_entries("series"), _as_bar))
+        with_costly_column(responses, "bars", bars)
         .withColumns({"entries": entries, "outcome": outcome})
         .withColumn("bars", F.when(F.col("outcome") == "ok", F.col("bars")))
-        .drop("is_object", "series")
     )
 
 

@@ -8,10 +8,11 @@ import pytest
 from barhouse.history import incremental, merge
 from barhouse.history.incremental import LIVE_PERFORMANCE, LIVE_SUMMARY, YEARLY_TALLIES
 from barhouse.history.merge import PRICE_HISTORY, UNUSABLE_FETCHES
+from barhouse.history.splits import reconcile_splits
 from barhouse.models.summary import with_bar_trends
 from barhouse.operators.bars import daily_bars, unusable_rows
 from barhouse.sources.tables import read_table
-from tests.support.frames import MORNING, assert_same_rows, bar, by_sql, failing_before, frame, stored_files
+from tests.support.frames import MONDAY, MORNING, assert_same_rows, bar, by_sql, failing_before, frame, stored_files
 from tests.support.odd_market import RUNS
 
 
@@ -113,3 +114,13 @@ def test_a_correction_to_one_symbol_rewrites_one_bucket_of_each_table(spark, war
         assert (len(before), len(before & set(table.read().inputFiles()))) == (3, 2)
         assert table.read().count() == len(symbols)
     assert [row.symbol for row in tables[-1].read().where("avg_close_price = 11").collect()] == ["ACE"]
+
+
+def test_splits_are_told_from_wrong_announcements_and_from_single_bad_closes(spark):
+    closes = [80, 81, 40, 41, 40, 400, 40, 41, 10, 10, 11]
+    bars = frame(spark, "raw_prices", [bar("ACE", day, close) for day, close in enumerate(closes)])
+    split = {"symbol": "ace", "new_shares": 2, "old_shares": 1}
+    splits = frame(spark, "share_splits", [split | {"split_date": MONDAY + timedelta(day)} for day in (2, 4)])
+
+    found = {(row.price_date - MONDAY).days: row.status for row in reconcile_splits(bars, splits).collect()}
+    assert found == {2: "confirmed", 4: "contradicted", 8: "unannounced"}

@@ -12,6 +12,7 @@ from barhouse.analytics import queries as analytics
 from barhouse.functions.windows import all_rows
 from barhouse.history.versions import bar_versions
 from barhouse.landing import queries as landing
+from barhouse.landing.ingest import response_outcomes, response_preview
 from barhouse.models.performance import symbol_performance
 from barhouse.models.staging import stage
 from barhouse.models.summary import daily_summary
@@ -19,8 +20,8 @@ from barhouse.operators import joins
 from barhouse.operators.large_groups import by_group_size, with_positions
 from barhouse.quality.suites import gate_report
 from barhouse.sources.tables import read_table
-from tests.support.frames import MORNING, assert_same_rows, bar, by_sql, read_rows, write_tables
-from tests.support.odd_market import RUNS
+from tests.support.frames import MONDAY, MORNING, assert_same_rows, bar, by_sql, frame, read_rows, write_tables
+from tests.support.odd_market import RUNS, entry, reply, response
 
 
 @pytest.fixture
@@ -136,3 +137,10 @@ def test_a_history_may_be_cut_into_batches_anywhere(spark, odd_dir, configure, q
 @pytest.mark.parametrize("query", [analytics.exponential_indicators, analytics.value_at_risk])
 def test_streaming_bars_through_numpy_adds_no_shuffle(spark, sample_dir, plan, query):
     assert operators(plan(query(spark, sample_dir)), "Exchange") == 2
+
+
+def test_a_response_with_a_very_long_history_is_read_whole(spark):
+    days = [str(MONDAY - timedelta(age)) for age in range(30_000)]
+    responses = frame(spark, "api_responses", [response(1, "OLD", reply(dict.fromkeys(days, entry())))])
+    assert response_outcomes(responses).select("outcome", "entries").collect() == [("ok", len(days))]
+    assert {row.date_text for row in response_preview(responses).collect()} == set(days[:3])
