@@ -20,6 +20,7 @@ from barhouse.plans.recovery import backfill
 from barhouse.quality.suites import QualityChecksFailed, enforce, full_report, gate_report
 from barhouse.session import build_session
 from barhouse.sources.landing_folder import read_landing_folder
+from barhouse.sources.responses import read_reply_folder
 from barhouse.sources.tables import read_as
 from barhouse.storage.warehouse import Warehouse
 from barhouse.streaming import alerts, landing, marts
@@ -44,6 +45,7 @@ STREAMS = {
 OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse's tables"},
     "--responses": {"required": True, "help": "Parquet table of API responses"},
+    "--json": {"action": "store_true", "help": "the responses are a folder of RUN_DATE/SYMBOL.json files instead"},
     "--fetched": {"required": True, "help": "Parquet log of fetched bars"},
     "--feed": {"required": True, "help": "folder in which Parquet files arrive"},
     "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
@@ -89,7 +91,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily_run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Perform or resume the whole job for one run date: by default an unfinished one, or else the latest."""
-    responses = read_as(warehouse.spark, args.responses, "api_responses")
+    responses = _responses(warehouse, args)
     journal = run_daily(warehouse, responses, args.run_date, args.rerun, args.retry_delay)
     if not journal.published:
         enforce(warehouse.table(CHECK_REPORTS).read([journal.run_date]))
@@ -98,13 +100,13 @@ def _daily_run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replay the whole job for every run date in order."""
-    report = backfill(warehouse, read_as(warehouse.spark, args.responses, "api_responses"))
+    report = backfill(warehouse, _responses(warehouse, args))
     report.show(report.count())
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Land the responses of one run date, by default of all, as raw JSON."""
-    ingest(warehouse, read_as(warehouse.spark, args.responses, "api_responses"), args.run_date)
+    ingest(warehouse, _responses(warehouse, args), args.run_date)
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -196,6 +198,12 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _responses(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.json:
+        return read_reply_folder(warehouse.spark, args.responses)
+    return read_as(warehouse.spark, args.responses, "api_responses")
+
+
 def _raw_view(warehouse: Warehouse, args: argparse.Namespace) -> str:
     if args.raw:
         read_as(warehouse.spark, args.raw, "raw_prices").createOrReplaceTempView(RAW_PRICES.name)
@@ -216,9 +224,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
 
-    command("daily-run", _daily_run, "--warehouse", "--responses", "--run-date", "--rerun", "--retry-delay")
-    command("backfill", _backfill, "--warehouse", "--responses")
-    command("ingest", _ingest, "--warehouse", "--responses", "--run-date")
+    command("daily-run", _daily_run, "--warehouse", "--responses", "--json", "--run-date", "--rerun", "--retry-delay")
+    command("backfill", _backfill, "--warehouse", "--responses", "--json")
+    command("ingest", _ingest, "--warehouse", "--responses", "--json", "--run-date")
     command("load", _load, "--warehouse", "--landing", "--run-date")
     command("audit", _audit, "--warehouse", "--landing")
     command("validate", _validate, "--warehouse", "--watchlist", "--raw", "--as-of")

@@ -81,5 +81,9 @@ def whole_number(text: Column) -> Column:
 def utc_time(text: Column) -> Column:
     """An ISO timestamp as UTC without a zone. One that names no zone is UTC already."""
     instant = strict_cast(text, ISO_TIME + ISO_ZONE, "TIMESTAMP")
-    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("TIMESTAMP_NTZ"))
-    return F.coalesce(strict_cast(text, ISO_TIME, "TIMESTAMP_NTZ"), shifted)
+    return F.coalesce(strict_cast(text, ISO_TIME, "TIMESTAMP_NTZ"), in_utc(instant))
+
+
+def in_utc(instant: Column) -> Column:
+    """An instant as UTC without a zone, whatever the session's zone is."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("TIMESTAMP_NTZ"))

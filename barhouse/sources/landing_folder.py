@@ -15,7 +15,7 @@ _COMBINED_NAME = rf"({ISO_DAY})_all_stocks(?:_\d+)?\.json"
 
 
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every landed file, as its `object_key` and `body`."""
+    """Every landed file, as a row of the table `landed_files`."""
     return read_objects(spark, landing_dir, ["raw"])
 
 

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.json_values import (
     INTEGER,
+    ISO_DAY,
     PLAIN_DECIMAL,
     json_kind,
     read_json,
@@ -16,6 +17,7 @@ from barhouse.functions.json_values import (
     with_costly_column,
 )
 from barhouse.operators.bars import BAR_VALUES
+from barhouse.storage.objects import read_objects
 
 # The API's names for the daily series and for the fields of one day.
 SERIES_KEY = "Time Series (Daily)"
@@ -28,6 +30,23 @@ COMPACT_BARS = 100
 _ENTRY_FIELDS = [f"`{key}`: STRING" for key in PRICE_KEYS.values()] + [f"`{VOLUME_KEY}`: VARIANT"]
 BODY_SCHEMA = f"STRUCT<`{SERIES_KEY}`: MAP<STRING, STRUCT<{', '.join(_ENTRY_FIELDS)}>>>"
 
+_REPLY_KEY = rf"\A({ISO_DAY})/([^/]+)\.json\z"
+
+
+def read_reply_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies that were saved as RUN_DATE/SYMBOL.json, as rows of the table `api_responses`.
+
+    The time of a call is taken to be the time at which its file was written. Other files are ignored.
+    """
+    replies = read_objects(spark, folder, [""]).select(
+        F.xxhash64("object_key", "landed_at").alias("response_id"),
+        F.regexp_extract("object_key", _REPLY_KEY, 1).try_cast("DATE").alias("run_date"),
+        F.regexp_extract("object_key", _REPLY_KEY, 2).alias("symbol"),
+        F.col("landed_at").alias("fetched_at"),
+        "body",
+    )
+    return replies.where("run_date IS NOT NULL")
+
 
 def read_series(convert: Callable[[Column], Column]) -> Column:
     """`convert` of the series in a response's body, which maps each day to its entry.

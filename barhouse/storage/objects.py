@@ -15,6 +15,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.functions.json_values import in_utc
 from barhouse.storage.files import Folder
 from barhouse.storage.table import Table
 
@@ -23,7 +24,7 @@ OBJECTS = "objects"
 
 
 def read_objects(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
-    """Every file below the given folders of `root`, with its path from `root` as its key.
+    """Every file below the given folders of `root`, with its path from `root` as its key, and its `landed_at`.
 
     Spark skips files of no bytes, and those whose name starts with a dot or an underscore.
     """
@@ -32,7 +33,8 @@ def read_objects(spark: SparkSession, root: str, folders: Iterable[str]) -> Data
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     root_pattern = re.sub("/+", "/+", re.escape(f"{Folder(spark, root).uri}/"))
     key = F.regexp_replace(path, f"^{root_pattern}", "")
-    return texts.select(key.alias("object_key"), F.col("value").alias("body"))
+    landed_at = in_utc(F.col("_metadata.file_modification_time"))
+    return texts.select(key.alias("object_key"), landed_at.alias("landed_at"), F.col("value").alias("body"))
 
 
 def write_objects(objects: DataFrame, root: str) -> None:

@@ -1,5 +1,7 @@
 """The commands, and the exit status that a scheduler relies on."""
 
+import os
+from datetime import UTC
 from importlib import import_module
 from pkgutil import walk_packages
 
@@ -10,14 +12,15 @@ from barhouse.catalog import TABLES
 from barhouse.cli import main
 from barhouse.history.incremental import LIVE_PERFORMANCE
 from barhouse.landing.audit import LANDING_CATALOG, SCHEMA_DRIFT
+from barhouse.landing.ingest import landed_bars
 from barhouse.models.performance import MART_PERFORMANCE
 from barhouse.sources.tables import read_table, table_path
 from barhouse.storage.objects import write_objects
 from barhouse.storage.table import TableSpec
 from barhouse.streaming.alerts import BREAKOUT_ALERTS
 from tests.support import plain_landing
-from tests.support.frames import assert_same_rows, by_sql, read_rows, write_tables
-from tests.support.odd_market import RUNS
+from tests.support.frames import MORNING, assert_same_rows, by_sql, read_rows, write_tables
+from tests.support.odd_market import RUNS, entry, reply
 
 
 @pytest.fixture
@@ -40,6 +43,19 @@ def test_the_steps_of_the_job_one_by_one(run, warehouse):
     assert warehouse.table(MART_PERFORMANCE).read().count() == 6
 
 
+def test_replies_saved_as_files_are_landed(run, warehouse, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    folder = tmp_path / "replies" / str(RUNS[0])
+    folder.mkdir(parents=True)
+    good = reply({"2025-05-30": entry()})
+    for name, body in {"ACE.QX.json": good, "BOLT.json": "{}", "CORE.json.part": good}.items():
+        (folder / name).write_text(body)
+        os.utime(folder / name, (0, MORNING.replace(tzinfo=UTC).timestamp()))
+
+    assert run("ingest", f"--responses={folder.parent}/", "--json") == 0
+    assert landed_bars(warehouse).collect() == [(RUNS[0], "ACE.QX", "2025-05-30", 10, 11, 9, 10.5, 500, MORNING)]
+
+
 def test_failed_checks_are_named_and_end_in_failure(run, caplog):
     assert run("validate", reading=("raw", "watchlist")) == 1
     assert "14 checks, 0 passed, 14 failed" in caplog.text

@@ -152,7 +152,7 @@ def test_objects_come_back_from_a_folder_under_their_keys(spark, odd_dir, tmp_pa
     write_objects(frame(spark, "landed_files", objects), folder)
 
     expected = {item["object_key"]: item["body"] + "\n" for item in objects if item["object_key"].startswith("raw/")}
-    assert dict(read_landing_folder(spark, folder).collect()) == expected
+    assert dict(read_landing_folder(spark, folder).drop("landed_at").collect()) == expected
 
 
 def test_writing_objects_refuses_a_key_outside_the_folder_and_a_folder_in_use(spark, tmp_path):
