@@ -30,7 +30,7 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
         F.struct(side.alias("board"), F.abs(change).cast("DOUBLE").alias("score")),
         F.struct(F.lit("active").alias("board"), traded.cast("DOUBLE").alias("score")),
     ]
-    # Doubles sort much faster than wide decimals, which are only needed where two doubles are equal.
+    # Doubles sort faster than wide decimals, which are only needed where two doubles are equal.
     exact_score = F.when(F.col("board") == "active", traded)
     board = Window.partitionBy("price_date", "board").orderBy(F.desc("score"), exact_score.desc(), "symbol")
     return (
