@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     """
     edges = materialise(edges)
     if edges.count() <= max_edges_per_task:
-        return edges.groupBy().applyInArrow(_label_nodes, "node STRING, component STRING")
+        kind = edges.schema["source"].dataType.simpleString()
+        return edges.groupBy().applyInArrow(_label_nodes, f"node {kind}, component {kind}")
 
     # Every node draws a lot, and follows the least lot among itself and its neighbours.
     lots = [F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("node")) for end in _ENDS]

@@ -33,13 +33,14 @@ def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str |
     places = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     placed = materialise(ordered.withColumns(places))
 
-    slices = placed.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    by_slice = placed.groupBy(*keys, "slice")
+    slices = by_slice.agg(F.count("*").alias("slice_rows"), F.max("serial").alias("last_serial"))
     in_order = Window.partitionBy(*keys).orderBy("slice")
     offsets = slices.select(
         *keys,
         "slice",
-        (F.sum("size").over(so_far(in_order)) - F.col("last_serial")).alias("offset"),
-        F.sum("size").over(all_rows(in_order)).alias("group_rows"),
+        (F.sum("slice_rows").over(so_far(in_order)) - F.col("last_serial")).alias("offset"),
+        F.sum("slice_rows").over(all_rows(in_order)).alias("group_rows"),
     )
     joined = join_with_nulls(placed, broadcast_if_small(offsets), [*keys, "slice"])
     return joined.withColumn("position", F.col("serial") + F.col("offset")).drop(*places, "offset")

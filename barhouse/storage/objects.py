@@ -8,6 +8,7 @@ Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,6 +24,13 @@ from barhouse.storage.table import Table
 OBJECTS = "objects"
 
 
+def arrow_location(uri: str) -> str:
+    """A path as Hadoop prints it, in the form that Arrow's file systems take."""
+    if uri.startswith("file:"):
+        return re.sub("^file:/+", "/", uri)
+    return quote(re.sub("^s3a:", "s3:", uri), safe=":/@")
+
+
 def read_objects(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
     """Every file below the given folders of `root`, with its path from `root` as its key, and its `landed_at`.
 
@@ -45,7 +53,7 @@ def write_objects(objects: DataFrame, root: str) -> None:
     folder = Folder(objects.sparkSession, root)
     if folder.last_name("*"):
         raise FileExistsError(f"{root} is not empty.")
-    location = re.sub(r"^s3a:", "s3:", folder.uri.removeprefix("file:"))
+    location = arrow_location(folder.uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(location)
