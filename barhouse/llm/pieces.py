@@ -21,7 +21,7 @@ from barhouse.llm.texts import code_points, offsets_of
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # The characters with Unicode's property White_Space.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 

@@ -17,7 +17,8 @@ from tests.llm.support import prose, table, tally
 from tests.support.frames import read_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-FRAGMENTS = [*"''sstdmlrev  \n\t\xa0\x1c　.-1é中😀\x00", "'ll", "'re", "<|endoftext|>", "<|", "the", "aaa", "00"]
+END = "<|endoftext|>"
+FRAGMENTS = [*"''sstdmlrev  \n\t\xa0\x1c\u3000.-1é中😀\x00", "'ll", "'re", "the", "aaa", "00", "<|", END]
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +64,12 @@ def test_characters_of_all_planes_end_a_word_as_in_the_library(assert_same_ids):
 
 def test_long_pieces_and_tokens_run_together(assert_same_ids, vocabulary):
     letters = [token.decode() for token in vocabulary.tokens if token.isalpha()]
-    assert_same_ids(["a" * 100_001, "=-" * 30_000, "0" * 9999, " " * 5000, "".join(Random(0).choices(letters, k=50_000))])
+    assert_same_ids(["a" * 100_001, "=-" * 30_000, "0" * 9999, " " * 5000])
+    assert_same_ids(["".join(Random(0).choices(letters, k=50_000))])
 
 
 def test_odd_rows_come_back_from_their_ids(spark, vocabulary):
-    rows = [(1, None), (2, ""), (3, "a<|endoftext|> b"), (3, "a<|endoftext|> b"), (None, "né 😀"), (4, prose(1, 500_000))]
+    rows = [(1, None), (2, ""), (3, f"a{END} b"), (3, f"a{END} b"), (None, "né 😀"), (4, prose(1, 500_000))]
     decoded = decode(encode(table(spark, rows), vocabulary), vocabulary)
     assert tally(decoded) == Counter((doc_id, text or "") for doc_id, text in rows)
 

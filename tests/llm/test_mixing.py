@@ -14,6 +14,7 @@ from tests.llm.support import table, tally
 from tests.support.frames import read_rows
 
 COLUMNS = "doc_id BIGINT, source STRING, text STRING"
+HISTOGRAMS = st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=5)
 
 
 def by_source(plan) -> dict:
@@ -42,7 +43,7 @@ def test_the_sample_meets_every_target(spark, sample_dir):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=5), st.floats(0, 1), st.integers(0, 9))
+@given(HISTOGRAMS, st.floats(0, 1), st.integers(0, 9))
 def test_the_knapsack_finds_the_nearest_sum(histogram, share, seed):
     lengths, counts = np.array(list(histogram)), np.array(list(histogram.values()))
     budget = int(share * (lengths @ counts))

@@ -31,7 +31,7 @@ def by_brute_force(rows: list[tuple], size: int, percent: int = 80) -> Counter:
     for label, (doc_id, _) in zip(labels, rows, strict=True):
         ids[label] += [] if doc_id is None else [doc_id]
     least = [min(ids[label], default=None) for label in labels]
-    return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, least, strict=True))
+    return Counter((doc_id, len(sets[n]), least[n], doc_id == least[n]) for n, (doc_id, _) in enumerate(rows))
 
 
 def edited(text: list[str], random: Random, changes: int) -> list[str]:

@@ -51,7 +51,7 @@ def test_the_sample_agrees_with_plain_patterns(spark, sample_dir):
 def test_known_shapes_at_their_limits(spark, model):
     texts = [
         "😀 PassWord' :  'aaaaaaaaaaaa' passwd=aaaaaaaaaaa",
-        "token=secret: aaaaaaaaaaaaa toKen=aaaaaaaaaaaaa token=\taaaaaaaaaaaaa",
+        "token=secret: aaaaaaaaaaaaa to\N{KELVIN SIGN}en=aaaaaaaaaaaaa token=\taaaaaaaaaaaaa",
         f"AKIA{'1' * 16} api_key={'ab' * 8} {'c' * 15}",
     ]
     expected = [(("assign", 2, 28),), (), (("access", 0, 20), ("hex", 4, 20), ("assign", 21, 45), ("hex", 29, 45))]

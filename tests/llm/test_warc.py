@@ -67,7 +67,7 @@ def test_archives_roll_over_and_hold_one_gzip_member_per_record(spark, tmp_path)
     assert all(member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n") for member in members)
 
     captures = {row.response.target_uri: row for row in assemble_captures(read_warc(spark, str(folder))).collect()}
-    assert {url: row.response.payload.decode() for url, row in captures.items()} == {url: html for _, url, html in pages}
+    assert {url: row.response.payload.decode() for url, row in captures.items()} == dict(page[1:] for page in pages)
     seventh = captures[pages[7][1]]
     assert seventh.request.http_head == "GET /7?q HTTP/1.1\r\nHost: example.org"
     assert (seventh.response.date, seventh.metadata[0].fields) == ("2025-06-02T12:00:00Z", {"page-id": ["7"]})
