@@ -6,6 +6,8 @@ directory above it that has a licence file, by a join on the paths of its ancest
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,7 +73,7 @@ def _passages(files: DataFrame) -> DataFrame:
     """Each `passage` of a file that has a cue, in lower case, and a digest of it as its `wording`."""
 
     def has_cue(text: Column) -> Column:
-        return text.rlike("|".join(CUES))
+        return reduce(or_, map(text.contains, CUES))
 
     text = F.col("text")
     parts = F.concat(
@@ -90,7 +92,7 @@ def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
     """The logarithmic `frequency` of each `term` of a `passage`: a word, a version number, or two in a row."""
     spelt = F.regexp_replace(F.lower("passage"), "licenc", "licens")
     tokens = passages.select(*keys, F.regexp_extract_all(spelt, F.lit(r"\d+\.\d+|[\p{L}\d]+"), 0).alias("words"))
-    words = tokens.select(*keys, "words", F.posexplode("words").alias("place", "word"))
+    words = tokens.select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
     terms = words.select(*keys, F.explode(F.array("word", pair)).alias("term")).dropna(subset="term")
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
