@@ -1,12 +1,11 @@
 """Suspicious bars that pass every fixed check, judged against what is normal for their symbol and peers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.prices import clipped, price_ratio
 from barhouse.functions.windows import previous, trailing_mean
 from barhouse.operators.bars import BAR_KEY, log_return
-from barhouse.operators.joins import with_group_totals
 from barhouse.operators.large_groups import with_positions
 from barhouse.storage.scratch import materialise
 
@@ -18,27 +17,32 @@ _MAD_TO_DEVIATION = 1.4826
 _LARGEST_PEER_RETURN = 0.15
 _NARROWEST_RANGE = 0.002
 _RECENT_BARS = 20
+# The market's norms weigh as much as this many of a symbol's own bars.
+_PRIOR_BARS = 10
 
 
-def bar_anomaly_scores(bars: DataFrame, watchlist: DataFrame, min_score: float = 6.0, min_bars: int = 30) -> DataFrame:
-    """The bars that score at least `min_score`, ranked, each with the aspect that is most unusual.
+def bar_anomaly_scores(bars: DataFrame, watchlist: DataFrame, min_score: float = 6.0) -> DataFrame:
+    """Every bar, ranked by its score, with its most unusual aspect. From `min_score` on it is `suspicious`.
 
     The aspects are the return beyond that of the symbol's industry on the day, the opening gap, the
     log of the day's range, and volume against its recent level. Each is measured in robust
-    deviations from the symbol's own median, and the score is the length of those four together.
+    deviations from the symbol's median, and the score is the length of those four together. The
+    shorter a history, the more the market's norms stand in for its own. A first bar has no return
+    or gap, so those are null and add nothing.
     """
-    z_scores = {aspect: F.col(f"{aspect}_z") for aspect in ASPECTS}
+    z_scores = {aspect: F.zeroifnull(f"{aspect}_z") for aspect in ASPECTS}
     sizes = [F.struct(F.abs(z).alias("size"), F.lit(aspect).alias("aspect")) for aspect, z in z_scores.items()]
-    scored = _with_z_scores(_with_own_returns(_day_measures(bars), watchlist), min_bars).select(
+    score = F.sqrt(sum(z * z for z in z_scores.values()))
+    scored = _with_z_scores(materialise(_with_own_returns(_day_measures(bars), watchlist))).select(
         *BAR_KEY,
         "close_price",
         "volume",
-        *z_scores.values(),
-        F.sqrt(sum(z * z for z in z_scores.values())).alias("score"),
+        *(f"{aspect}_z" for aspect in ASPECTS),
+        score.alias("score"),
         F.greatest(*sizes)["aspect"].alias("reason"),
+        (score >= min_score).alias("suspicious"),
     )
-    suspicious = materialise(scored.where(F.col("score") >= min_score))
-    ranked = with_positions(suspicious, [], [F.desc("score"), *BAR_KEY])
+    ranked = with_positions(materialise(scored), [], [F.desc("score"), *BAR_KEY])
     return ranked.select(F.col("position").alias("anomaly_rank"), *scored.columns)
 
 
@@ -54,36 +58,32 @@ def _day_measures(bars: DataFrame) -> DataFrame:
         (F.ln(price_ratio("open_price", previous("close_price"))) / scale).alias("opening_gap"),
         F.ln(day_range + _NARROWEST_RANGE).alias("day_range"),
         (F.ln("volume") - trailing_mean(F.ln("volume"), _RECENT_BARS)).alias("volume_lift"),
-    ).where("day_return IS NOT NULL")
+    )
 
 
 def _with_own_returns(measured: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add the part of each return that its peers did not share. A symbol without an industry has no peers."""
-    grouped = measured.join(watchlist.select("symbol", "industry_id"), "symbol", "left").select(
-        "*",
-        F.when(F.isnull("industry_id"), F.col("symbol")).alias("loner"),
-        clipped(F.col("day_return"), _LARGEST_PEER_RETURN).alias("shared_return"),
-    )
-    among_peers = with_group_totals(
-        materialise(grouped),
-        ["industry_id", "loner", "price_date"],
-        "symbol",
-        group_return=(F.sum, "shared_return"),
-        group_size=(F.sum, F.lit(1)),
-    )
-    peer_return = (F.col("group_return") - F.col("shared_return")) / F.col("group_size")
+    grouped = measured.join(watchlist.select("symbol", "industry_id"), "symbol", "left")
+    shared_return = clipped(F.col("day_return"), _LARGEST_PEER_RETURN)
+    by_day = grouped.dropna(subset=["industry_id", "day_return"]).groupBy("industry_id", "price_date")
+    totals = by_day.agg(F.sum(shared_return).alias("group_return"), F.count("*").alias("group_size"))
+    peer_return = F.zeroifnull((F.col("group_return") - shared_return) / F.col("group_size"))
+    among_peers = grouped.join(totals, ["industry_id", "price_date"], "left")
     return among_peers.withColumn("own_return", F.col("day_return") - peer_return)
 
 
-def _with_z_scores(aspects: DataFrame, min_bars: int) -> DataFrame:
+def _with_z_scores(aspects: DataFrame) -> DataFrame:
     history = Window.partitionBy("symbol")
-    offsets = {aspect: F.col(aspect) - F.median(aspect).over(history) for aspect in ASPECTS}
-    deviations = {
-        aspect: F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(aspect)).over(history), F.lit(floor))
-        for aspect, floor in ASPECTS.items()
-    }
-    return (
-        aspects.withColumns({"history_bars": F.count("*").over(history), **offsets})
-        .where(F.col("history_bars") >= min_bars)
-        .withColumns({f"{aspect}_z": F.col(aspect) / deviation for aspect, deviation in deviations.items()})
-    )
+    quartiles = aspects.agg(*(F.percentile_approx(aspect, [0.25, 0.5, 0.75]) for aspect in ASPECTS)).first()
+
+    def blend(aspect: str, own: Column, of_market: float) -> Column:
+        bars = F.count(aspect).over(history)
+        return (bars * own + _PRIOR_BARS * of_market) / (bars + _PRIOR_BARS)
+
+    offsets, z_scores = {}, {}
+    for (aspect, floor), found in zip(ASPECTS.items(), quartiles, strict=True):
+        lower, middle, upper = found or (0.0, 0.0, 0.0)
+        offsets[aspect] = F.col(aspect) - blend(aspect, F.median(aspect).over(history), middle)
+        deviation = _MAD_TO_DEVIATION * blend(aspect, F.median(F.abs(aspect)).over(history), (upper - lower) / 2)
+        z_scores[f"{aspect}_z"] = F.col(aspect) / F.greatest(deviation, F.lit(floor))
+    return aspects.withColumns(offsets).withColumns(z_scores)

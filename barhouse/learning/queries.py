@@ -51,7 +51,7 @@ def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most suspicious of the bars that pass all row-level checks, ranked.
+    """All bars that pass the row-level checks, the most suspicious first.
 
     Fixed limits must suit all symbols. This judges a bar by what is normal for its own symbol and peers.
     """

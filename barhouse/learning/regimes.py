@@ -21,7 +21,6 @@ STRESS_SIGNS = {
     "activity": "relative_volume",
 }
 
-_MIN_SESSIONS = 30
 _RECENT_BARS = 60
 _LARGEST_RETURN = 0.15
 _LARGEST_VOLUME_LIFT = 2.0
@@ -49,12 +48,13 @@ def market_regimes(warehouse: Warehouse, bars: DataFrame, sessions: DataFrame, s
 
     A mixture of two Gaussians is fitted to the signs of stress, each averaged over the last
     `smoothing` sessions so that regimes last. The component with the larger moves is the turbulent
-    one, and both are stored. With too few sessions to learn from, all are calm.
+    one, and both are stored. Unless at least two sessions differ, nothing can be learnt, and the
+    probability and the regime are null.
     """
     statistics = session_statistics(bars, sessions)
     points = materialise(_with_stress_features(statistics, smoothing))
-    probability = F.lit(0.0)
-    if points.select("move_size").distinct().count() >= _MIN_SESSIONS:
+    probability = F.lit(None).cast("DOUBLE")
+    if points.select(F.round("move_size", 12)).distinct().count() >= 2:
         mixture = GaussianMixture(k=2, seed=1, maxIter=50, tol=0.1).fit(points)
         components = [
             {"weight": weight, "mean": dict(zip(STRESS_SIGNS, gaussian.mean.tolist(), strict=True))}
@@ -63,7 +63,7 @@ def market_regimes(warehouse: Warehouse, bars: DataFrame, sessions: DataFrame, s
         calm, turbulent = sorted(range(2), key=lambda number: components[number]["mean"]["move_size"])
         warehouse.document(REGIME_MODEL).save({"calm": components[calm], "turbulent": components[turbulent]})
         points, probability = mixture.transform(points), vector_to_array("probability")[turbulent]
-    regime = F.when(probability > 0.5, "turbulent").otherwise("calm")
+    regime = F.when(probability > 0.5, "turbulent").when(probability <= 0.5, "calm")
     return points.select(*statistics.columns, probability.alias("turbulence_probability"), regime.alias("regime"))
 
 

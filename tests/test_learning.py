@@ -11,12 +11,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barhouse.learning import forecasts, queries
+from barhouse.learning import anomalies, forecasts, queries, regimes
 from barhouse.learning.queries import DEFAULT_CUTOFF
 from barhouse.learning.segments import SEGMENT_MODEL, TRAITS, segment_symbols
 from barhouse.learning.training import score, train_and_score
 from barhouse.operators.bars import daily_bars
-from barhouse.sources.tables import read_table
+from barhouse.sources.tables import read_table, read_tables
 from tests.support.frames import assert_same_rows, bar, histories, write_tables
 from tests.support.odd_market import LOADED_SESSIONS
 
@@ -190,6 +190,30 @@ def test_planted_anomalies_rank_first_and_a_move_shared_with_peers_does_not(spar
     assert ("S4", DAYS[110]) not in {(row.symbol, row.price_date) for row in ranked}
 
 
+def test_every_bar_is_scored_and_a_spike_in_a_short_history_is_found(spark, tmp_path):
+    data_dir = made_up_market(tmp_path, lambda day: 0.01, lambda *key: {"jump": 0.2} if key == ("S1", DAYS[12]) else {})
+    raw, watchlist = read_tables(spark, data_dir, "raw_prices", "watchlist")
+    bars = daily_bars(raw.where((raw.symbol != "S1") | (raw.price_date < DAYS[20])))
+    ranked = sorted(anomalies.bar_anomaly_scores(bars, watchlist).collect())
+    assert len(ranked) == bars.count() and all(row.score >= 0 for row in ranked)
+    assert (ranked[0].symbol, ranked[0].price_date, ranked[0].suspicious) == ("S1", DAYS[12], True)
+    assert sum(row.suspicious for row in ranked) < 5
+
+
+def test_regimes_of_a_short_history(spark, warehouse, tmp_path):
+    data_dir = made_up_market(tmp_path, lambda day: 0.04 if day in DAYS[15:25] else 0.008)
+    raw, sessions = read_tables(spark, data_dir, "raw_prices", "market_sessions")
+
+    def labels(days: int) -> list:
+        found = regimes.market_regimes(warehouse, daily_bars(raw.where(raw.price_date < DAYS[days])), sessions)
+        return [row.regime for row in found.orderBy("session_date").collect()]
+
+    of_25 = labels(25)
+    assert set(of_25[:13]) == {"calm"} and set(of_25[-7:]) == {"turbulent"}
+    assert labels(2) == [None]
+    assert None not in labels(3)
+
+
 def test_a_planted_storm_is_found(spark, tmp_path):
     data_dir = made_up_market(tmp_path, lambda day: 0.03 if day in STORM else 0.008)
     regimes = {row.session_date: row.regime for row in queries.market_regimes(spark, data_dir).collect()}
