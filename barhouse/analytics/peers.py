@@ -14,6 +14,9 @@ from barhouse.storage.scratch import materialise
 _PAIR_COLUMNS = """symbol_a STRING, symbol_b STRING, industry_id BIGINT,
     sessions BIGINT, covariance DOUBLE, correlation DOUBLE"""
 
+# Industries are packed to about so many symbols. Up to that size, a call costs more than its arithmetic.
+_PACK_ROWS = 100
+
 
 def peer_correlations(
     bars: DataFrame, watchlist: DataFrame, sessions: DataFrame, min_sessions: int = 50, tile_rows: int = 256
@@ -21,7 +24,7 @@ def peer_correlations(
     """Covariance and correlation of every two peers, over the sessions on which both have a return.
 
     A symbol's returns, at most one a session, travel as one row. Pairs exist only in the result, never
-    per session, and a large industry is cut into tiles.
+    per session, a large industry is cut into tiles, and small ones share a tile.
     """
     industries = watchlist.where("industry_id IS NOT NULL").select("symbol", "industry_id")
     histories = (
@@ -31,9 +34,11 @@ def peer_correlations(
         .where(F.array_size("returns") >= min_sessions)
     )
     roles = {"asks": F.lit(True), "answers": F.lit(True)}
-    members = materialise(histories.join(industries, "symbol")).withColumns(roles)
+    members = materialise(histories.join(industries, "symbol"))
+    pack = F.pmod(F.xxhash64("industry_id"), members.count() // _PACK_ROWS + 1)
+    members = members.withColumns({"pack": pack, **roles})
     compare = partial(_pair_statistics, min_sessions=min_sessions)
-    return compare_in_tiles(members, "industry_id", compare, _PAIR_COLUMNS, tile_rows)
+    return compare_in_tiles(members, "pack", compare, _PAIR_COLUMNS, tile_rows)
 
 
 def _pair_statistics(left: pa.Table, right: pa.Table, min_sessions: int) -> pa.Table:
@@ -41,7 +46,8 @@ def _pair_statistics(left: pa.Table, right: pa.Table, min_sessions: int) -> pa.T
     (x, y), (has_x, has_y) = np.split(values, [left.num_rows]), np.split(present, [left.num_rows])
     shared = has_x @ has_y.T
     in_order = left["symbol"].to_numpy()[:, None] < right["symbol"].to_numpy()[None, :]
-    a, b = np.nonzero(in_order & (shared >= min_sessions))
+    are_peers = left["industry_id"].to_numpy()[:, None] == right["industry_id"].to_numpy()[None, :]
+    a, b = np.nonzero(are_peers & in_order & (shared >= min_sessions))
 
     count, sum_x, sum_y = shared[a, b], (x @ has_y.T)[a, b], (has_x @ y.T)[a, b]
     squares_x, squares_y = (x**2 @ has_y.T)[a, b], (has_x @ (y**2).T)[a, b]

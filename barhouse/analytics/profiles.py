@@ -69,6 +69,11 @@ def market_factors(profiles: DataFrame, factors: int = 3) -> DataFrame:
     return profiles.mapInArrow(loadings, "symbol STRING, factor INT, loading DOUBLE, variance_share DOUBLE")
 
 
+def principal_axes(profiles: DataFrame) -> np.ndarray:
+    """A rotation of standardised profiles, after which the first coordinates hold the most variance."""
+    return np.linalg.eigh(_second_and_first_moments(profiles)[0])[1][:, ::-1]
+
+
 def _last_returns(bars: DataFrame, sessions: DataFrame, length: int) -> DataFrame:
     """Each symbol's last `length` returns by session. Any on the market's last sessions are among them."""
     newest_first = F.sort_array(F.collect_list(F.struct("session_no", "log_return")), asc=False)

@@ -8,7 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.cells import MIN_CELL_ROWS, cell_members, correlations, draw, fit_centres, route, unit_rows
+from barhouse.analytics.profiles import principal_axes
+from barhouse.operators.cells import (
+    MIN_CELL_ROWS,
+    cell_members,
+    cell_radii,
+    correlations,
+    draw,
+    fit_centres,
+    route,
+    unit_rows,
+)
 from barhouse.operators.components import connected_components, least_connected
 from barhouse.operators.joins import with_group_totals
 from barhouse.operators.tiles import compare_in_tiles
@@ -16,7 +26,6 @@ from barhouse.sources.tables import small_frame
 from barhouse.storage.scratch import materialise
 
 TILE_ROWS = 2048
-CALIBRATION_SYMBOLS = 500
 
 _CANDIDATE_COLUMNS = "symbol STRING, neighbour STRING, correlation DOUBLE"
 _LINK_COLUMNS = "symbol STRING, root STRING, links BIGINT"
@@ -27,20 +36,21 @@ def similar_symbols(
     profiles: DataFrame,
     neighbours: int = 5,
     recall: float = 0.96,
+    calibration_symbols: int = 500,
     min_cell_rows: int = MIN_CELL_ROWS,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each symbol's most correlated others. The correlations are exact, and the choice is approximate.
 
     A symbol is compared with the members of its nearest cells only. How many cells that takes
-    depends on the data, so it is measured: the true neighbours of a sample are found by a full
-    scan, and enough cells are visited to reach the share `recall` of them.
+    depends on the data, so it is measured: the true neighbours of `calibration_symbols` symbols are
+    found by a full scan, and enough cells are visited to reach the share `recall` of them.
     """
     total = profiles.count()
     if total < 2:
         return _best(small_frame(profiles.sparkSession, [], _CANDIDATE_COLUMNS), neighbours)
     centres = fit_centres(profiles, total, min_cell_rows)
-    sample = draw(profiles, total, CALIBRATION_SYMBOLS, seed=2)
+    sample = draw(profiles, total, calibration_symbols, seed=2)
     depth = _cells_to_visit(profiles, sample, centres, neighbours, recall)
     # The sample is part of the market, so its counts are lower bounds for the sizes of the cells.
     known_members = np.bincount((unit_rows(sample) @ centres.T).argmax(axis=1), minlength=len(centres))
@@ -66,32 +76,46 @@ def comovement_clusters(
 ) -> DataFrame:
     """The clusters that chains of links form, a link being a correlation of `min_correlation` or more.
 
-    The result is exact: a cell is passed over only when geometry rules out a link into it. Where
-    little can be ruled out the arithmetic is quadratic in the symbols, though memory per task and
-    output are not. A tile reports link counts and a spanning forest, never the links themselves.
+    The result is exact. Symbols with one and the same profile are compared once. A cell is passed
+    over when geometry rules out a link into it, and a pair when its leading principal coordinates
+    do. That last test is cheap, but where cells rule out little it is made for nearly every pair.
+    A tile reports link counts and a spanning forest, never the links themselves.
     """
-    total = profiles.count()
+    kinds = materialise(profiles.groupBy("profile").agg(F.min("symbol").alias("symbol"), F.count("*").alias("copies")))
+    total = kinds.count()
     if not total:
         return small_frame(profiles.sparkSession, [], _CLUSTER_COLUMNS)
-    centres = fit_centres(profiles, total, min_cell_rows)
-    routed = materialise(route(profiles, centres, partial(_cells_in_reach, min_correlation=min_correlation)))
-    members = cell_members(routed, routed)
-    compare = partial(_linked, min_correlation=min_correlation)
-    linked = materialise(compare_in_tiles(members, "cell", compare, _LINK_COLUMNS, tile_rows))
+    centres = fit_centres(kinds, total, min_cell_rows)
+    in_reach = partial(_cells_in_reach, radii=cell_radii(kinds, centres), min_correlation=min_correlation)
+    routed = materialise(route(kinds, centres, in_reach))
+    compare = partial(_linked, axes=principal_axes(kinds), min_correlation=min_correlation)
+    linked = materialise(compare_in_tiles(cell_members(routed, routed), "cell", compare, _LINK_COLUMNS, tile_rows))
 
     edges = linked.where("symbol <> root").selectExpr("symbol AS source", "root AS target").distinct()
     facts = (
-        profiles.select("symbol")
+        kinds.selectExpr("symbol", "copies", "copies - 1 AS links")
         .unionByName(linked.drop("root"), allowMissingColumns=True)
         .unionByName(connected_components(edges).withColumnRenamed("node", "symbol"), allowMissingColumns=True)
     )
-    symbols = facts.groupBy("symbol").agg(
-        F.coalesce(F.max("component"), "symbol").alias("component"), F.zeroifnull(F.sum("links")).alias("links")
+    by_kind = facts.groupBy("symbol").agg(
+        F.coalesce(F.max("component"), "symbol").alias("component"),
+        *(F.sum(name).alias(name) for name in ("links", "copies")),
     )
     clustered = with_group_totals(
-        materialise(symbols), ["component"], "symbol", cluster=(F.min, "symbol"), cluster_size=(F.sum, F.lit(1))
+        materialise(by_kind), ["component"], "symbol", cluster=(F.min, "symbol"), cluster_size=(F.sum, "copies")
     )
-    return clustered.select("symbol", "cluster", "cluster_size", "links")
+    by_profile = clustered.join(kinds.select("symbol", "profile"), "symbol").drop("symbol")
+    return profiles.join(by_profile, "profile").select("symbol", "cluster", "cluster_size", "links")
+
+
+def pairs_in_doubt(left: np.ndarray, right: np.ndarray, min_correlation: float) -> np.ndarray:
+    """Which pairs of unit rows, given in principal coordinates, might reach a correlation.
+
+    The later half of the coordinates adds at most the product of its lengths to a correlation.
+    """
+    half = left.shape[1] // 2
+    outlines = [np.column_stack([rows[:, :half], np.linalg.norm(rows[:, half:], axis=1)]) for rows in (left, right)]
+    return outlines[0].astype(np.float32) @ outlines[1].T.astype(np.float32) >= min_correlation - 1e-4
 
 
 def _best(candidates: DataFrame, count: int, *extra_columns: str) -> DataFrame:
@@ -139,28 +163,30 @@ def _cells_to_visit(profiles: DataFrame, sample: pa.Table, centres: np.ndarray,
     return int(true_neighbours.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY depth)").first()[0])
 
 
-def _cells_in_reach(nearness: np.ndarray, centres: np.ndarray, min_correlation: float) -> np.ndarray:
-    """The home cell, and each later cell whose border with it is within the angle of a link.
+def _cells_in_reach(nearness: np.ndarray, centres: np.ndarray, radii: np.ndarray, min_correlation: float) -> np.ndarray:
+    """The home cell, and each later cell whose border with it and whose radius are within the angle of a link.
 
-    All members of another cell lie beyond that border. Leaving out earlier cells makes every pair meet once.
+    Its members lie beyond that border and inside that radius. Leaving out earlier cells makes every pair meet once.
     """
     home = nearness.argmax(axis=1)
     lead_of_home = nearness.max(axis=1, keepdims=True) - nearness
     centres_apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
     in_reach = lead_of_home <= np.sqrt(1 - max(min_correlation, 0) ** 2) * centres_apart + 1e-7
+    in_reach &= np.arccos(np.clip(nearness, -1, 1)) <= radii + np.arccos(min_correlation) + 1e-6
     return in_reach & (np.arange(len(centres)) >= home[:, None])
 
 
-def _linked(asking: pa.Table, answering: pa.Table, min_correlation: float) -> pa.Table:
+def _linked(asking: pa.Table, answering: pa.Table, axes: np.ndarray, min_correlation: float) -> pa.Table:
     """Each symbol with links in this tile: how many, and a `root` that it shares with all it is connected to."""
-    same_cell = asking["home"].to_numpy()[:, None] == answering["home"].to_numpy()[None, :]
-    names, ids = np.unique(np.concatenate([asking["symbol"], answering["symbol"]]), return_inverse=True)
-    asker_ids, answerer_ids = np.split(ids, [asking.num_rows])
-    counted_here = ~same_cell | (asker_ids[:, None] < answerer_ids[None, :])
-    asker, answerer = np.nonzero(counted_here & (correlations(asking, answering) >= min_correlation - 1e-12))
-
-    sources, targets = asker_ids[asker], answerer_ids[answerer]
-    links = np.bincount(sources, minlength=len(names)) + np.bincount(targets, minlength=len(names))
+    both = pa.concat_tables([asking, answering])
+    points, home, copies = unit_rows(both) @ axes, both["home"].to_numpy(), both["copies"].to_numpy()
+    names, ids = np.unique(both["symbol"].to_numpy(), return_inverse=True)
+    pairs = np.argwhere(pairs_in_doubt(*np.split(points, [asking.num_rows]), min_correlation)) + [0, asking.num_rows]
+    pairs = pairs[(home[pairs[:, 0]] != home[pairs[:, 1]]) | (ids[pairs[:, 0]] < ids[pairs[:, 1]])]
+    exact = [points[some].prod(axis=1).sum(axis=1) for some in np.array_split(pairs, len(pairs) // TILE_ROWS + 1)]
+    pairs = pairs[np.concatenate(exact) >= min_correlation - 1e-12]
+
+    links = np.bincount(ids[pairs].ravel(), copies[pairs[:, ::-1]].ravel(), len(names)).astype(np.int64)
     symbols = pa.array(names, pa.string())
-    roots = symbols.take(least_connected(len(names), sources, targets))
+    roots = symbols.take(least_connected(len(names), *ids[pairs].T))
     return pa.table({"symbol": symbols, "root": roots, "links": links}).filter(links > 0)

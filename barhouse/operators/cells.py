@@ -9,14 +9,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Below this size, sending a profile to a cell costs more than comparing it with all the members.
 MIN_CELL_ROWS = 256
-# These bound the broadcast centres and the sample that places them: 3 MB and 52 MB at 100 sessions.
-MAX_CELLS = 4096
-SAMPLES_PER_CELL = 16
 
 _REFINEMENTS = 8
 _ROWS_AT_ONCE = 1024
@@ -43,17 +43,31 @@ def draw(profiles: DataFrame, total: int, size: int, seed: int) -> pa.Table:
 
 
 def fit_centres(profiles: DataFrame, total: int, min_cell_rows: int = MIN_CELL_ROWS) -> np.ndarray:
-    """Centres for `total` profiles, about as many as its square root."""
-    cells = min(math.ceil(total / max(min_cell_rows, math.sqrt(total))), MAX_CELLS)
-    points = unit_rows(draw(profiles, total, cells * SAMPLES_PER_CELL, seed=1))
-    centres = points[:cells]
-    for _ in range(_REFINEMENTS):
-        sums = centres * 1e-6
-        for start in range(0, len(points), _ROWS_AT_ONCE):
-            part = points[start : start + _ROWS_AT_ONCE]
-            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
+    """Centres fitted to all `total` profiles: at most as many as its square root, 25 MB for a billion symbols."""
+    cells = math.ceil(total / max(min_cell_rows, math.sqrt(total)))
+    if cells == 1:
+        return unit_rows(draw(profiles, total, 1, seed=1))
+    mean = F.aggregate("profile", F.lit(0.0), lambda so_far, x: so_far + x) / F.array_size("profile")
+    levels = profiles.withColumn("mean", mean)
+    points = levels.select(array_to_vector(F.transform("profile", lambda x: x - F.col("mean"))).alias("features"))
+    k_means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=_REFINEMENTS, seed=1)
+    centres = np.stack(k_means.fit(points).clusterCenters())
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+
+def cell_radii(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each cell, the widest angle between its centre and a member. An empty cell has a negative one."""
+    shared = profiles.sparkSession.sparkContext.broadcast(centres)
+
+    def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, nearness in _nearness(batches, shared.value):
+            yield pa.record_batch({"home": nearness.argmax(axis=1), "nearness": nearness.max(axis=1)})
+
+    homes = profiles.select("profile").mapInArrow(at_home, "home BIGINT, nearness DOUBLE")
+    home, least = (column.to_numpy() for column in homes.groupBy("home").min("nearness").toArrow().columns)
+    radii = np.full(len(centres), -2 * math.pi)
+    radii[home] = np.arccos(np.clip(least, -1, 1))
+    return radii
 
 
 def route(
@@ -66,20 +80,26 @@ def route(
     shared = profiles.sparkSession.sparkContext.broadcast(centres)
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
-                nearness = unit_rows(part) @ shared.value.T
-                chosen = visits(nearness, shared.value)
-                cells = pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), np.nonzero(chosen)[1])
-                yield part.append_column("home", pa.array(nearness.argmax(axis=1))).append_column("visits", cells)
+        for part, nearness in _nearness(batches, shared.value):
+            chosen = visits(nearness, shared.value)
+            cells = pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), np.nonzero(chosen)[1])
+            yield part.append_column("home", pa.array(nearness.argmax(axis=1))).append_column("visits", cells)
 
-    columns = "symbol STRING, profile ARRAY<DOUBLE>, home BIGINT, visits ARRAY<BIGINT>"
-    return profiles.select("symbol", "profile").mapInArrow(routed, columns)
+    columns = StructType([*profiles.schema, *StructType.fromDDL("home BIGINT, visits ARRAY<BIGINT>")])
+    return profiles.mapInArrow(routed, columns.toNullable())
 
 
 def cell_members(asking: DataFrame, answering: DataFrame) -> DataFrame:
     """Routed profiles as the members of each `cell`: some ask wherever they visit, and some answer at home."""
-    visitors = asking.selectExpr("explode(visits) AS cell", "symbol", "profile", "home", "true AS asks")
-    residents = answering.selectExpr("home AS cell", "symbol", "profile", "home", "false AS asks")
+    own = asking.drop("visits").columns
+    visitors = asking.selectExpr("explode(visits) AS cell", *own, "true AS asks")
+    residents = answering.selectExpr("home AS cell", *own, "false AS asks")
     return visitors.unionByName(residents).withColumn("answers", ~F.col("asks"))
+
+
+def _nearness(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few profiles at a time, with their correlations with all centres."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            part = batch.slice(start, _ROWS_AT_ONCE)
+            yield part, unit_rows(part) @ centres.T
