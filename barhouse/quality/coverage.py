@@ -23,11 +23,12 @@ def rows_per_symbol(rows: DataFrame) -> DataFrame:
 
 def load_listing(raw: DataFrame) -> DataFrame:
     """Rows per symbol, numbered in symbol order with null last, beside the table's totals."""
-    return with_positions(rows_per_symbol(raw), [], [F.asc_nulls_last("symbol")]).select(
+    listing = with_positions(rows_per_symbol(raw), [], [F.asc_nulls_last("symbol")])
+    return listing.select(
         "symbol",
         "position",
         "row_count",
-        raw.agg(F.count("*")).scalar().alias("total_rows"),
+        listing.agg(F.sum("row_count")).scalar().alias("total_rows"),
         F.col("group_rows").alias("total_symbols"),
     )
 

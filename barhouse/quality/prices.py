@@ -64,28 +64,26 @@ def clipped_return_limits(bars: DataFrame, deviations: float = 3.0, min_returns:
 
     def limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [
-                {"symbol": symbol, **_settled_limits(returns.values.to_numpy(), deviations)}
-                for symbol, returns in zip(batch["symbol"].to_pylist(), batch["returns"], strict=True)
-            ]
-            yield pa.RecordBatch.from_pylist(lines, schema)
+            yield pa.record_batch([batch["symbol"], *_settled_limits(batch["returns"], deviations)], schema=schema)
 
     stepped = bars.withColumn("log_return", log_return())
     histories = stepped.groupBy("symbol").agg(F.collect_list("log_return").alias("returns"))
     return histories.where(F.array_size("returns") >= min_returns).mapInArrow(limits, _LIMIT_COLUMNS)
 
 
-def _settled_limits(returns: np.ndarray, deviations: float) -> dict:
-    kept, passes = returns, 0
-    # The margin keeps a return that lies exactly on the limit from falling to rounding noise.
-    while not (inside := np.abs(kept - kept.mean()) <= deviations * kept.std() * (1 + 1e-12)).all():
-        kept, passes = kept[inside], passes + 1
-    mean, deviation = kept.mean(), kept.std()
-    return {
-        "total_returns": len(returns),
-        "kept_returns": len(kept),
-        "rounds": passes,
-        "deviation": deviation,
-        "lower_limit": mean - deviations * deviation,
-        "upper_limit": mean + deviations * deviation,
-    }
+def _settled_limits(histories: pa.ListArray, deviations: float) -> list[np.ndarray]:
+    """The result's columns after `symbol`, for all histories of a batch at once."""
+    totals = histories.value_lengths().to_numpy()
+    returns, owner = histories.flatten().to_numpy(), np.repeat(np.arange(len(totals)), totals)
+    passes = np.zeros(len(totals), np.int32)
+    while True:
+        kept = np.bincount(owner, minlength=len(totals))
+        mean = np.bincount(owner, returns, len(totals)) / kept
+        offsets = returns - mean[owner]
+        deviation = np.sqrt(np.bincount(owner, offsets**2, len(totals)) / kept)
+        # The margin keeps a return that lies exactly on the limit from falling to rounding noise.
+        inside = np.abs(offsets) <= deviations * deviation[owner] * (1 + 1e-12)
+        if inside.all():
+            return [totals, kept, passes, deviation, mean - deviations * deviation, mean + deviations * deviation]
+        passes[np.unique(owner[~inside])] += 1
+        returns, owner = returns[inside], owner[inside]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barhouse.operators.bars import fails
 from barhouse.quality.rules import DATES_PAST, FULL_SUITE, TRADED, row_checks
 from barhouse.sources.tables import SCHEMAS, load_date
+from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def with_failed_checks(raw: DataFrame, watchlist: DataFrame, as_of: date | None
 
 def quarantine_rows(warehouse: Warehouse, raw: DataFrame, watchlist: DataFrame, as_of: date | None = None) -> None:
     """Replace the clean table and the quarantine, which together then hold exactly the raw rows."""
-    judged = with_failed_checks(raw, watchlist, as_of)
+    judged = materialise(with_failed_checks(raw, watchlist, as_of))
     warehouse.together(
         lambda: warehouse.table(CLEAN_PRICES).replace(judged.where("failed_checks = ''")),
         lambda: warehouse.table(QUARANTINED_PRICES).replace(judged.where("failed_checks <> ''")),
