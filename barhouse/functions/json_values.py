@@ -6,6 +6,7 @@ checks the form first and gives null for anything else.
 
 from collections.abc import Callable
 from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 ISO_TIME = ISO_DAY + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
+# Spark parses no value above 128 MiB, and a parsed value can be a few times the size of its text.
+MAX_JSON_BYTES = 1 << 25
+
+# A text that no input can know.
+_SEAL = uuid4().hex
+
 # The kind of a JSON value, by the first letters of the SQL type that Spark finds for it.
 _KIND_BY_TYPE = {
     "DECI": "double",
@@ -38,22 +45,23 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def read_json(text: str, shape: str, convert: Callable[[Column], Column]) -> Column:
-    """`convert` of the JSON in the column `text`, read as the SQL type `shape`.
+def read_json(text: Column, shape: str, convert: Callable[[Column], Column]) -> Column:
+    """`convert` of the JSON in `text`, read as the SQL type `shape`.
 
     The result is null unless the text is exactly one complete JSON value. Any part that lacks its
-    declared shape is null too, and a number read as a string keeps its digits. The text is parsed
-    once, however often `convert` uses its argument.
+    declared shape is null too. The text is parsed once, however often `convert` uses its argument.
+    One that may have failed for its size alone raises, rather than pass for malformed.
     """
-    # Spark stops reading after the first value. The envelope makes it go on to the end of the text.
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.try_parse_json(enveloped).try_cast(f"STRUCT<items: ARRAY<{shape}>, closed: BOOLEAN>")
+    # Spark stops reading after the first value. It reaches the seal, as the second, only after exactly one.
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))).try_cast("ARRAY<VARIANT>")
+    too_large = F.raise_error(F.lit(f"A JSON text of more than {MAX_JSON_BYTES} bytes could not be read."))
 
-    def unwrap(envelope: Column) -> Column:
-        items = envelope["items"]
-        return F.when(envelope["closed"] & (F.array_size(items) == 1), convert(items[0]))
+    def unwrap(parsed: Column) -> Column:
+        sealed = (F.array_size(parsed) == 2) & (F.get(parsed, 1).cast("STRING") == _SEAL)
+        value = F.transform(F.array(parsed[0].try_cast(shape)), convert)[0]
+        return F.when(sealed, value).when(F.octet_length(text) > MAX_JSON_BYTES, too_large)
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    return F.transform(F.array(items), unwrap)[0]
 
 
 def json_kind(variant: Column) -> Column:

@@ -7,15 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.functions.json_values import (
-    INTEGER,
-    ISO_DAY,
-    PLAIN_DECIMAL,
-    json_kind,
-    read_json,
-    strict_cast,
-    with_costly_column,
-)
+from barhouse.functions.json_values import INTEGER, ISO_DAY, PLAIN_DECIMAL, read_json, strict_cast, with_costly_column
 from barhouse.operators.bars import BAR_VALUES
 from barhouse.storage.objects import read_objects
 
@@ -27,22 +19,27 @@ VOLUME_KEY = "5. volume"
 # A compact reply holds a symbol's latest 100 bars, and a full one its whole history.
 COMPACT_BARS = 100
 
-_ENTRY_FIELDS = [f"`{key}`: STRING" for key in PRICE_KEYS.values()] + [f"`{VOLUME_KEY}`: VARIANT"]
+_ENTRY_FIELDS = [f"`{key}`: STRING" for key in (*PRICE_KEYS.values(), VOLUME_KEY)]
 BODY_SCHEMA = f"STRUCT<`{SERIES_KEY}`: MAP<STRING, STRUCT<{', '.join(_ENTRY_FIELDS)}>>>"
 
+# One of those fields with a JSON number as its value.
+_UNQUOTED_FIELD = r'("\d\. [a-z]++"\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+
 _REPLY_KEY = rf"\A({ISO_DAY})/([^/]+)\.json\z"
 
 
 def read_reply_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Replies that were saved as RUN_DATE/SYMBOL.json, as rows of the table `api_responses`.
 
-    The time of a call is taken to be the time at which its file was written. Other files are ignored.
+    The time of a call is the time at which its file was written, or for an empty file the start of
+    its run date. Other files are ignored.
     """
-    replies = read_objects(spark, folder, [""]).select(
+    run_date = F.regexp_extract("object_key", _REPLY_KEY, 1).try_cast("DATE")
+    replies = read_objects(spark, folder, stream_large=False).select(
         F.xxhash64("object_key", "landed_at").alias("response_id"),
-        F.regexp_extract("object_key", _REPLY_KEY, 1).try_cast("DATE").alias("run_date"),
+        run_date.alias("run_date"),
         F.regexp_extract("object_key", _REPLY_KEY, 2).alias("symbol"),
-        F.col("landed_at").alias("fetched_at"),
+        F.coalesce("landed_at", run_date.cast("TIMESTAMP_NTZ")).alias("fetched_at"),
         "body",
     )
     return replies.where("run_date IS NOT NULL")
@@ -53,7 +50,9 @@ def read_series(convert: Callable[[Column], Column]) -> Column:
 
     The result is null unless the body is one JSON object. `convert` gets null if that holds no series.
     """
-    return read_json("body", BODY_SCHEMA, lambda body: F.when(body.isNotNull(), convert(body[SERIES_KEY])))
+    # Parsing would turn an unquoted 77.0 into 77 and 1e3 into 1000. In quotes they stay as delivered.
+    quoted = F.regexp_replace("body", _UNQUOTED_FIELD, '$1"$2"')
+    return read_json(quoted, BODY_SCHEMA, lambda body: F.when(body.isNotNull(), convert(body[SERIES_KEY])))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -84,9 +83,7 @@ def _as_bar(entry: Column) -> Column:
     prices = [
         strict_cast(fields[key], PLAIN_DECIMAL, "DOUBLE").alias(f"{name}_price") for name, key in PRICE_KEYS.items()
     ]
-    # An unquoted 77.0 would turn into the text "77", so its kind has to give it away.
-    volume = fields[VOLUME_KEY]
-    shares = F.when(json_kind(volume) != "double", strict_cast(volume.cast("STRING"), INTEGER, "BIGINT"))
+    shares = strict_cast(fields[VOLUME_KEY], INTEGER, "BIGINT")
     return F.struct(entry["key"].alias("date_text"), *prices, shares.alias("volume"))
 
 
