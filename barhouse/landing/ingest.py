@@ -5,20 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.json_values import matches
+from barhouse.landing.zone import LandingZone
 from barhouse.operators.bars import BAR_VALUES, greatest_per_key
 from barhouse.operators.joins import with_group_totals
-from barhouse.sources.records import PRICE_FIELDS, RECORD_COLUMNS
+from barhouse.sources.records import PRICE_FIELDS
 from barhouse.sources.responses import PRICE_KEYS, VOLUME_KEY, parse_responses, read_series
 from barhouse.sources.tables import SCHEMAS, run_dates, spread
-from barhouse.storage.objects import OBJECTS
 from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 
-# A symbol's file is a JSON array at raw/stocks/SYMBOL/DATE.json. The combined data is JSON Lines, which splits.
-LANDED_STOCKS = TableSpec("landing/stocks", "object_key STRING, body STRING, run_date DATE", ("run_date",), OBJECTS)
-LANDED_COMBINED = TableSpec("landing/combined", f"{RECORD_COLUMNS}, run_date DATE", ("run_date",), "json")
 QUARANTINED_RESPONSES = TableSpec("quarantine/responses", f"{SCHEMAS['api_responses']}, outcome STRING", ("run_date",))
 INGEST_REPORT = TableSpec(
     "reports/ingest",
@@ -30,7 +26,6 @@ INGEST_REPORT = TableSpec(
 MALFORMED = "outcome NOT IN ('ok', 'no_series')"
 
 _CALL = ["run_date", "symbol"]
-_SAFE_NAME = r"[A-Za-z0-9][\w.-]{0,63}"
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame, run_date: date | None = None) -> None:
@@ -42,30 +37,29 @@ def ingest(warehouse: Warehouse, responses: DataFrame, run_date: date | None = N
     if run_date:
         responses = responses.where(F.col("run_date") == run_date)
     days = [run_date] if run_date else run_dates(responses)
-    body_if_malformed = F.when(F.expr(MALFORMED), F.col("body"))
-    parsed = materialise(parse_responses(spread(responses)).withColumn("body", body_if_malformed))
-    iso_time = F.translate(F.col("fetched_at").cast("STRING"), " ", "T")
-    decisive = materialise(_decisive_responses(parsed, "bars").withColumn("fetched_at", iso_time))
-    landed = spread(decisive.where("usable"))
-    records = landed.select("run_date", F.inline(F.transform("bars", _as_record)))
+    # Of a usable response only the text of its file is kept, and of any other the body if it is malformed.
+    ok = F.col("outcome") == "ok"
+    body = F.when(ok, F.to_json(F.transform("bars", _as_record))).when(F.expr(MALFORMED), F.col("body"))
+    timed = spread(responses).withColumn("iso_time", F.translate(F.col("fetched_at").cast("STRING"), " ", "T"))
+    parsed = materialise(parse_responses(timed).withColumn("body", body).drop("bars", "iso_time"))
+    symbol_files = greatest_per_key(parsed.where(ok), _CALL, ["fetched_at", "response_id", "body"])
     malformed = parsed.where(MALFORMED).dropDuplicates(["response_id"])
     warehouse.together(
-        lambda: warehouse.table(LANDED_STOCKS).replace_partitions(_as_symbol_files(landed), days),
-        lambda: warehouse.table(LANDED_COMBINED).replace_partitions(records, days),
+        lambda: LandingZone(warehouse).replace(symbol_files, days),
         lambda: warehouse.table(QUARANTINED_RESPONSES).replace_partitions(malformed, days),
-        lambda: warehouse.table(INGEST_REPORT).replace_partitions(_as_report(decisive), days),
+        lambda: warehouse.table(INGEST_REPORT).replace_partitions(_as_report(parsed), days),
     )
 
 
 def landed_bars(warehouse: Warehouse) -> DataFrame:
     """The bars of all landed runs, read back from the combined JSON."""
-    records = warehouse.table(LANDED_COMBINED).read().withColumnsRenamed({"date": "date_text", **PRICE_FIELDS})
+    records = LandingZone(warehouse).records().withColumnsRenamed({"date": "date_text", **PRICE_FIELDS})
     return records.select(*_CALL, "date_text", *BAR_VALUES, F.col("fetched_at").cast("TIMESTAMP_NTZ"))
 
 
 def ingest_report(responses: DataFrame) -> DataFrame:
     """Per run and symbol called: the response used and its bars or, if it was skipped, its last reply."""
-    return _as_report(_decisive_responses(parse_responses(spread(responses))))
+    return _as_report(parse_responses(spread(responses)))
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -89,7 +83,7 @@ def response_preview(responses: DataFrame, days: int = 3) -> DataFrame:
     fields = PRICE_KEYS | {"volume": VOLUME_KEY}
 
     def as_line(entry: Column, day: Column, index: Column) -> Column:
-        texts = [entry[key].cast("STRING").alias(f"{name}_text") for name, key in fields.items()]
+        texts = [entry[key].alias(f"{name}_text") for name, key in fields.items()]
         return F.struct((index + 1).alias("position"), "symbol", day.alias("date_text"), *texts)
 
     def newest_lines(series: Column) -> Column:
@@ -99,13 +93,10 @@ def response_preview(responses: DataFrame, days: int = 3) -> DataFrame:
     return spread(responses).select("response_id", F.inline(read_series(newest_lines))).distinct()
 
 
-def _decisive_responses(parsed: DataFrame, *columns: str) -> DataFrame:
+def _as_report(parsed: DataFrame) -> DataFrame:
     """Per run and symbol, the latest usable response, or else the latest of any kind."""
     judged = parsed.withColumn("usable", F.col("outcome") == "ok")
-    return greatest_per_key(judged, _CALL, ["usable", "fetched_at", "response_id", "outcome", "entries", *columns])
-
-
-def _as_report(decisive: DataFrame) -> DataFrame:
+    decisive = greatest_per_key(judged, _CALL, ["usable", "fetched_at", "response_id", "outcome", "entries"])
     counts = ("IF(usable, entries, 0) AS bars_landed", "NOT usable AS skipped")
     return decisive.selectExpr(*_CALL, "response_id", "outcome", *counts)
 
@@ -117,14 +108,5 @@ def _as_record(bar: Column) -> Column:
         bar["date_text"].alias("date"),
         *(bar[column].alias(field) for field, column in PRICE_FIELDS.items()),
         bar["volume"].alias("volume"),
-        "fetched_at",
+        F.col("iso_time").alias("fetched_at"),
     )
-
-
-def _as_symbol_files(landed: DataFrame) -> DataFrame:
-    """One JSON array per run and symbol. A symbol that is no safe name for a folder is filed under its hash."""
-    symbol = F.col("symbol")
-    folder = F.when(matches(symbol, _SAFE_NAME), symbol).otherwise(F.md5(symbol))
-    key = F.format_string("raw/stocks/%s/%s.json", folder, F.col("run_date").cast("STRING"))
-    body = F.to_json(F.transform("bars", _as_record))
-    return landed.select(key.alias("object_key"), body.alias("body"), "run_date")

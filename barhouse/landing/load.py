@@ -5,13 +5,12 @@ have been counted against those read. A load that fails leaves the old rows in s
 """
 
 import logging
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.landing.ingest import LANDED_COMBINED
+from barhouse.landing.zone import LandingZone
 from barhouse.sources.landed_files import dataset_files
 from barhouse.sources.landing_folder import find_combined_run, read_combined_files
 from barhouse.sources.records import (
@@ -45,21 +44,19 @@ def load_landing_folder(warehouse: Warehouse, landing_dir: str, run_date: date |
 
 
 def load_landed_run(warehouse: Warehouse, run_date: date | None = None, allow_empty: bool = False) -> None:
-    """Load a run, by default the latest, from the JSON Lines that `ingest` landed in this warehouse.
+    """Load a run, by default the latest, from the JSON that `ingest` landed in this warehouse.
 
     With `allow_empty`, a given run that landed no bars empties the table instead of failing.
     """
-    landed = warehouse.table(replace(LANDED_COMBINED, columns=f"{RECORD_TEXT_COLUMNS}, run_date DATE"))
-    days = [date.fromisoformat(day) for day in landed.partitions()]
-    run_date = run_date or max(days, default=None)
-    if run_date is None or not (allow_empty or run_date in days):
-        raise FileNotFoundError(f"No combined file was landed for {run_date or 'any run'}.")
-    records = landed.read([run_date]).select(
-        "run_date",
-        F.input_file_name().alias("object_key"),
-        F.lit(None).cast("INT").alias("record_no"),
-        F.struct(*RECORD_FIELDS).alias("record"),
-    )
+    zone = LandingZone(warehouse)
+    run_date = run_date or find_combined_run(warehouse.spark, zone.location)
+    if run_date in zone.unfinished():
+        raise FileNotFoundError(f"The landing of {run_date} was not finished.")
+    landed = zone.records(run_date, RECORD_TEXT_COLUMNS)
+    if not allow_empty and landed.isEmpty():
+        raise FileNotFoundError(f"No bars were landed for {run_date}.")
+    unnumbered = F.lit(None).cast("INT").alias("record_no")
+    records = landed.select("run_date", "object_key", unnumbered, F.struct(*RECORD_FIELDS).alias("record"))
     typed = type_records(records).withColumn("detail", F.when(F.expr(REJECTED), F.to_json("record")))
     _refresh(warehouse, typed.drop("record"), run_date)
 
@@ -96,4 +93,3 @@ def _refresh(warehouse: Warehouse, typed: DataFrame, run_date: date) -> None:
     warehouse.table(RAW_PRICES).replace(
         rows, verify=lambda stored: verify_counts(rows, stored), run_date=run_date.isoformat()
     )
-    warehouse.expose(RAW_PRICES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.landing import audit, ingest, load, rebuild
+from barhouse.landing.zone import LandingZone
 from barhouse.sources.landed_files import dataset_files
 from barhouse.sources.tables import read_table, run_dates, table_path
 from barhouse.storage.objects import write_objects
@@ -20,6 +21,16 @@ def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.landed_bars(warehouse)
 
 
+def publish_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every run at keys that other jobs can derive, and audit the zone from its files.
+
+    Each run and symbol gets the key of its file, and whether the combined files hold the same records.
+    """
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest(warehouse, read_table(spark, data_dir, "api_responses"))
+    return audit.audit_zone(LandingZone(warehouse).objects())
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each symbol gave in each run, or why it was skipped."""
     return ingest.ingest_report(read_table(spark, data_dir, "api_responses"))

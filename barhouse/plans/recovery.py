@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from barhouse.landing.ingest import INGEST_REPORT, LANDED_COMBINED
+from barhouse.landing.ingest import INGEST_REPORT
 from barhouse.landing.load import RAW_PRICES
+from barhouse.landing.zone import LandingZone
 from barhouse.models.build import MODEL_TEST_REPORT
 from barhouse.models.performance import MART_PERFORMANCE
 from barhouse.models.summary import MART_SUMMARY
@@ -41,7 +42,7 @@ def stage_report(warehouse: Warehouse, journal: Journal) -> DataFrame:
     """
     day = [journal.run_date]
     results = {
-        "ingest": warehouse.table(LANDED_COMBINED).read(day),
+        "ingest": LandingZone(warehouse).records(*day),
         "load": warehouse.table(RAW_PRICES).read(),
         "validate": warehouse.table(CHECK_REPORTS).read(day).where("NOT passed"),
         "models": warehouse.table(MART_SUMMARY).read(),

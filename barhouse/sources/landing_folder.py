@@ -1,12 +1,14 @@
-"""The landing zone as a folder of JSON files under `raw`, such as another system keeps."""
+"""A landing zone: a folder of JSON files under `raw`, kept by `ingest` or by another system."""
 
 import re
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.json_values import ISO_DAY, matches
+from barhouse.sources.tables import SCHEMAS, small_frame
 from barhouse.storage.files import Folder
 from barhouse.storage.objects import read_objects
 
@@ -14,25 +16,24 @@ from barhouse.storage.objects import read_objects
 _COMBINED_NAME = rf"({ISO_DAY})_all_stocks(?:_\d+)?\.json"
 
 
-def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every landed file, as a row of the table `landed_files`."""
-    return read_objects(spark, landing_dir, ["raw"])
+def read_landing_folder(spark: SparkSession, landing_dir: str, names: str = "*") -> DataFrame:
+    """Every landed file whose name matches a glob, as a row of the table `landed_files`."""
+    if not Folder(spark, landing_dir).last_name("raw"):
+        return small_frame(spark, [], SCHEMAS["landed_files"])
+    return read_objects(spark, landing_dir, "raw", names)
 
 
 def find_combined_run(spark: SparkSession, landing_dir: str, run_date: date | None = None) -> date:
-    """The given run date, or else the greatest one. Raises unless it has a combined file."""
+    """The given run date, or else the greatest one. Raises unless it has a combined file. False dates are ignored."""
     for name in Folder(spark, f"{landing_dir}/raw/combined").names_descending(f"{run_date or '*'}_all_stocks*.json"):
         if found := re.fullmatch(_COMBINED_NAME, name):
-            return date.fromisoformat(found[1])
+            with suppress(ValueError):
+                return date.fromisoformat(found[1])
     raise FileNotFoundError(f"No combined file for {run_date or 'any run'} in {landing_dir}.")
 
 
 def read_combined_files(spark: SparkSession, landing_dir: str, run_date: date) -> DataFrame:
-    """One run's combined files, each as its `object_key`, `body` and `run_date`."""
-    texts = spark.read.text(f"{landing_dir}/raw/combined", wholetext=True, pathGlobFilter=f"{run_date}_*.json")
-    name = F.col("_metadata.file_name")
-    return texts.where(matches(name, _COMBINED_NAME)).select(
-        F.concat(F.lit("raw/combined/"), name).alias("object_key"),
-        F.col("value").alias("body"),
-        F.lit(run_date).alias("run_date"),
-    )
+    """One run's combined files, with their `run_date`."""
+    files = read_objects(spark, landing_dir, "raw/combined", f"{run_date}_*.json")
+    named = matches(F.col("object_key"), f"raw/combined/{_COMBINED_NAME}")
+    return files.where(named).withColumn("run_date", F.lit(run_date))

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Each is `NAME.parquet`, a file or a folder of files."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
@@ -25,7 +27,18 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Inputs:
+    """Stands for a folder of input tables wherever a query takes one, with some `tables` from elsewhere."""
+
+    folder: str
+    tables: Mapping[str, DataFrame]
+
+    def __str__(self) -> str:
+        return self.folder
+
+
+def table_path(data_dir: str | Inputs, name: str) -> str:
     """Where the table `name` lies in a folder of input tables."""
     return f"{data_dir}/{name}.parquet"
 
@@ -35,8 +48,10 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Inputs, name: str) -> DataFrame:
     """One table from a folder of input tables."""
+    if isinstance(data_dir, Inputs) and name in data_dir.tables:
+        return data_dir.tables[name].to(StructType.fromDDL(SCHEMAS[name]))
     return read_as(spark, table_path(data_dir, name), name)
 
 

@@ -5,23 +5,23 @@ coordinating process track and move every folder. Here each task writes its own
 Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
 """
 
+import io
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import TextIO
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.json_values import in_utc
 from barhouse.storage.files import Folder
-from barhouse.storage.table import Table
 
-# The `file_format` of a table that is stored as one file per row.
-OBJECTS = "objects"
+MAX_BODY_BYTES = 1 << 25
 
 
 def arrow_location(uri: str) -> str:
@@ -31,66 +31,71 @@ def arrow_location(uri: str) -> str:
     return quote(re.sub("^s3a:", "s3:", uri), safe=":/@")
 
 
-def read_objects(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
-    """Every file below the given folders of `root`, with its path from `root` as its key, and its `landed_at`.
+def read_objects(
+    spark: SparkSession, root: str, folder: str = "", names: str = "*", stream_large: bool = True
+) -> DataFrame:
+    """The files below a folder of `root` whose name matches a glob: `object_key` from `root`, `landed_at` and `body`.
 
-    Spark skips files of no bytes, and those whose name starts with a dot or an underscore.
+    With `stream_large`, a file above `MAX_BODY_BYTES` has no body but a `path`, for `open_text`.
+    A file of no bytes has an empty body and no time. Names that start with a dot or an underscore are hidden.
     """
-    texts = spark.read.text([f"{root}/{folder}" for folder in folders], wholetext=True, recursiveFileLookup=True)
-    # File paths come as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    files = spark.read.load(f"{root}/{folder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
     root_pattern = re.sub("/+", "/+", re.escape(f"{Folder(spark, root).uri}/"))
-    key = F.regexp_replace(path, f"^{root_pattern}", "")
-    landed_at = in_utc(F.col("_metadata.file_modification_time"))
-    return texts.select(key.alias("object_key"), landed_at.alias("landed_at"), F.col("value").alias("body"))
 
+    def key_of(uri: str) -> Column:
+        # In a URI a plus sign stands for itself.
+        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.regexp_replace(path, f"^{root_pattern}", "").alias("object_key")
 
-def write_objects(objects: DataFrame, root: str) -> None:
-    """Write each body to its key under a new folder. A repeated task writes the same files again.
+    described = key_of("_metadata.file_path"), in_utc(F.col("modificationTime")).alias("landed_at")
+    is_large = (F.col("length") > MAX_BODY_BYTES) & stream_large
+    small = files.where(~is_large).select(*described, F.col("content").cast("STRING").alias("body"))
+    large = files.where(is_large).select(*described, "path")
 
-    Each text ends in a line break, so that an empty body is still seen by readers.
-    """
+    # Spark lists files of no bytes, but never scans them. Its listing stays inside the JVM here.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING()).toDF(), spark)
+    empty = listed.select(key_of("value")).join(files.select(described[0]), "object_key", "left_anti")
+    others = large.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    return small.unionByName(others, allowMissingColumns=True)
+
+
+def open_text(path: str) -> TextIO:
+    """A file as a stream of text, in a task."""
+    files, name = FileSystem.from_uri(arrow_location(path))
+    return io.TextIOWrapper(files.open_input_stream(name), "utf-8", errors="replace", newline="")
+
+
+def write_objects(objects: DataFrame, root: str, overwrite: bool = False) -> None:
+    """Write each body, unchanged, to its key under `root`, which must be empty unless `overwrite` is given."""
     folder = Folder(objects.sparkSession, root)
-    if folder.last_name("*"):
+    if not overwrite and folder.last_name("*"):
         raise FileExistsError(f"{root} is not empty.")
     location = arrow_location(folder.uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(location)
+        writer = ObjectWriter(location)
         for batch in batches:
             for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
-                if ".." in key.split("/"):
-                    raise ValueError(f"The key {key!r} leads out of its folder.")
-                _write_whole(files, f"{base}/{key}", body.as_py() + "\n")
+                writer.put(key, body.as_py())
             yield batch.select(["object_key"])
 
     written = objects.select("object_key", "body").mapInArrow(write, "object_key STRING")
     written.write.format("noop").mode("append").save()
 
 
-class ObjectTable(Table):
-    """A table of `object_key`, `body` and one partition column. Each partition is a folder of those files."""
-
-    def _save(self, rows: DataFrame, path: str, partition_by: list[str]) -> None:
-        (partition,) = partition_by
-        key = F.concat(F.lit(f"{partition}="), F.col(partition).cast("STRING"), F.lit("/"), "object_key")
-        write_objects(rows.withColumn("object_key", key), path)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        (partition,) = self.spec.partition_by
-        write_partition_and_key = F.split("object_key", "/", 3)
-        value = F.substring_index(write_partition_and_key[1], "=", -1)
-        objects = read_objects(self._spark, self.location, folders)
-        return objects.withColumns(
-            {"object_key": write_partition_and_key[2], partition: value.cast(self._schema[partition].dataType)}
-        )
-
-
-def _write_whole(files: FileSystem, path: str, text: str) -> None:
-    """Write under a hidden name first, so that a task that is killed leaves no torn file."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.draft-{uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(draft) as stream:
-        stream.write(text.encode())
-    files.move(draft, path)
+class ObjectWriter:
+    """Writes the files of one task below an `arrow_location`. A repeated task writes the same files again."""
+
+    def __init__(self, location: str):
+        self._files, self._base = FileSystem.from_uri(location)
+
+    def put(self, key: str, text: str) -> None:
+        """Write under a hidden name first, so that a task that is killed leaves no torn file."""
+        if ".." in key.split("/"):
+            raise ValueError(f"The key {key!r} leads out of its folder.")
+        path, draft = f"{self._base}/{key}", f"{self._base}/.draft-{uuid4().hex}"
+        self._files.create_dir(posixpath.dirname(path))
+        with self._files.open_output_stream(draft) as stream:
+            stream.write(text.encode())
+        self._files.move(draft, path)

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from barhouse.landing.audit import schema_drift
-from barhouse.landing.ingest import INGEST_REPORT, LANDED_COMBINED, LANDED_STOCKS, QUARANTINED_RESPONSES, ingest
+from barhouse.landing.audit import audit_zone, schema_drift
+from barhouse.landing.ingest import INGEST_REPORT, QUARANTINED_RESPONSES, ingest
 from barhouse.landing.load import LOAD_REJECTS, RAW_PRICES, load_landed_run
+from barhouse.landing.zone import LandingZone
 from barhouse.models.build import MODEL_TEST_REPORT
 from barhouse.models.performance import MART_PERFORMANCE
 from barhouse.models.summary import MART_SUMMARY
@@ -17,7 +18,7 @@ from barhouse.plans import queries
 from barhouse.plans.daily import CHECK_REPORTS, RUN_REPORTS, RunStopped, run_daily, run_report
 from barhouse.plans.journal import STAGES, Journal
 from barhouse.plans.recovery import backfill, restart_drill
-from barhouse.sources.tables import read_table
+from barhouse.sources.tables import read_table, run_dates
 from barhouse.storage.warehouse import Warehouse
 from tests.support import plain_landing
 from tests.support.frames import (
@@ -35,8 +36,6 @@ from tests.support.odd_market import RUNS, entry, reply, response
 
 BAD_PRICES, EARLIER, NO_BARS, LATEST = RUNS
 TABLES = (
-    LANDED_STOCKS,
-    LANDED_COMBINED,
     QUARANTINED_RESPONSES,
     INGEST_REPORT,
     LOAD_REJECTS,
@@ -63,11 +62,13 @@ def undisturbed(spark, responses, tmp_path_factory):
 
 def contents(warehouse: Warehouse) -> dict:
     rows = {spec.name: dicts(warehouse.table(spec).read().drop("loaded_at", "object_key")) for spec in TABLES}
+    rows |= {side: list(chain.from_iterable(landed_json(warehouse, side).values())) for side in ("stocks", "combined")}
     return {name: sorted(table, key=repr) for name, table in rows.items()}
 
 
-def warehouse_files(warehouse: Warehouse, spec) -> list[Path]:
-    return [Path.from_uri(uri) for uri in warehouse.table(spec).read().inputFiles()]
+def landed_json(warehouse: Warehouse, side: str) -> dict[str, list[dict]]:
+    zone = Path(LandingZone(warehouse).location)
+    return {str(file.relative_to(zone)): json.loads(file.read_text()) for file in zone.glob(f"raw/{side}/**/*.json")}
 
 
 def expected_run(data_dir: str, run_date: date, folder: Path) -> dict:
@@ -124,7 +125,7 @@ def test_a_backfill_keeps_the_last_good_marts_in_service(warehouse, responses, o
         ("", LATEST),
     ]
     assert warehouse.table(CHECK_REPORTS).read().count() == 8 * len(RUNS)
-    assert warehouse.table(LANDED_COMBINED).partitions() == [str(BAD_PRICES), str(EARLIER), str(LATEST)]
+    assert run_dates(LandingZone(warehouse).records()) == [BAD_PRICES, EARLIER, LATEST]
 
 
 def test_the_restart_drill_resumes_at_the_load(spark, odd_dir, tmp_path):
@@ -149,7 +150,7 @@ def test_a_blocked_run_skips_the_models_and_reports_nothing(warehouse, responses
 def test_a_run_stopped_in_every_stage_ends_like_an_undisturbed_one(spark, warehouse, responses, undisturbed):
     newer = frame(spark, "api_responses", [response(9999, "ACE", "{}", date(2025, 6, 10))])
     arrived = responses
-    for table in (LANDED_STOCKS, RAW_PRICES, CHECK_REPORTS, MART_SUMMARY, MODEL_TEST_REPORT, RUN_REPORTS):
+    for table in (INGEST_REPORT, RAW_PRICES, CHECK_REPORTS, MART_SUMMARY, MODEL_TEST_REPORT, RUN_REPORTS):
         with pytest.raises(RunStopped):
             run_daily(failing_before(warehouse, table.name, RunStopped()), arrived)
         assert not warehouse.table(table).exists()
@@ -194,17 +195,16 @@ def test_a_run_sets_aside_what_it_cannot_use(undisturbed):
 
 
 def test_both_landings_hold_the_same_plain_json_records(undisturbed):
-    stocks, combined = (warehouse_files(undisturbed, spec) for spec in (LANDED_STOCKS, LANDED_COMBINED))
-    per_symbol = {"/".join(file.parts[-4:]): json.loads(file.read_text()) for file in stocks}
+    per_symbol, combined = landed_json(undisturbed, "stocks"), landed_json(undisturbed, "combined")
     assert {f"raw/stocks/{symbol}/{LATEST}.json" for symbol in ("ACE", "ace", "MUCH.TOO.LONG")} < per_symbol.keys()
     for records in per_symbol.values():
         assert len({record["symbol"] for record in records}) == 1
         assert {tuple(record) for record in records} == {plain_landing.FIELDS}
         assert records[0]["fetched_at"].startswith(f"{LATEST}T06:")
 
-    lines = [json.loads(line) for file in combined for line in file.read_text().splitlines()]
+    lines = chain.from_iterable(combined.values())
     assert sorted(chain.from_iterable(per_symbol.values()), key=repr) == sorted(lines, key=repr)
-    assert schema_drift(undisturbed.table(LANDED_STOCKS).read()).isEmpty()
+    assert schema_drift(LandingZone(undisturbed).objects()).isEmpty()
 
 
 def test_landing_again_replaces_only_its_own_run_dates(spark, warehouse):
@@ -215,9 +215,9 @@ def test_landing_again_replaces_only_its_own_run_dates(spark, warehouse):
     ingest(warehouse, frame(spark, "api_responses", second))
 
     kept = [(RUNS[0], "OLD"), (RUNS[1], "NEW")]
-    assert sorted(warehouse.table(LANDED_COMBINED).read().select("run_date", "symbol").collect()) == kept
-    files = warehouse.table(LANDED_STOCKS).read().select("run_date", "object_key").collect()
-    assert sorted(files) == [(day, f"raw/stocks/{symbol}/{day}.json") for day, symbol in kept]
+    assert sorted(LandingZone(warehouse).records().select("run_date", "symbol").collect()) == kept
+    files = audit_zone(LandingZone(warehouse).objects()).select("run_date", "object_key", "status").collect()
+    assert sorted(files) == [(day, f"raw/stocks/{symbol}/{day}.json", "equal") for day, symbol in kept]
     skipped = warehouse.table(INGEST_REPORT).read().where("skipped").select("run_date", "symbol", "outcome")
     assert skipped.collect() == [(RUNS[2], "OLD", "no_series")]
     with pytest.raises(FileNotFoundError):

@@ -151,8 +151,8 @@ def test_objects_come_back_from_a_folder_under_their_keys(spark, odd_dir, tmp_pa
     folder = str(tmp_path / "raw" / "zone (1)+")
     write_objects(frame(spark, "landed_files", objects), folder)
 
-    expected = {item["object_key"]: item["body"] + "\n" for item in objects if item["object_key"].startswith("raw/")}
-    assert dict(read_landing_folder(spark, folder).drop("landed_at").collect()) == expected
+    expected = {item["object_key"]: item["body"] for item in objects if item["object_key"].startswith("raw/")}
+    assert dict(read_landing_folder(spark, folder).select("object_key", "body").collect()) == expected
 
 
 def test_writing_objects_refuses_a_key_outside_the_folder_and_a_folder_in_use(spark, tmp_path):
