@@ -8,24 +8,28 @@ replaced bar leaves no trace.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.history.merge import PRICE_HISTORY, merge_rows, pending_runs
+from barhouse.functions.windows import newest_first
+from barhouse.history.merge import PRICE_HISTORY, merge_rows, pending_runs, rows_of, with_month
 from barhouse.models.performance import MART_PERFORMANCE, TALLY_COLUMNS, performance_from_tallies, tallies
-from barhouse.models.summary import TREND_COLUMNS, TREND_FIGURES, with_bar_trends
-from barhouse.operators.bars import BAR_KEY, BAR_VALUES, usable_rows
+from barhouse.models.summary import TREND_COLUMNS, YEAR_ROWS, with_bar_trends
+from barhouse.operators.bars import BAR_KEY, usable_rows
+from barhouse.operators.joins import broadcast_if_small
 from barhouse.sources.tables import PRICE_COLUMNS
-from barhouse.storage.scratch import materialise
-from barhouse.storage.table import Scope, TableSpec
+from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 
 LIVE_SUMMARY = TableSpec(
     "live_summary",
-    f"symbol STRING, price_date DATE, {PRICE_COLUMNS}, volume BIGINT, {TREND_COLUMNS}, price_year INT",
-    ("price_year",),
+    f"symbol STRING, price_date DATE, {PRICE_COLUMNS}, volume BIGINT, {TREND_COLUMNS}, bar_month INT",
+    ("bar_month",),
     bucketed=True,
 )
 LIVE_PERFORMANCE = TableSpec("live_performance", MART_PERFORMANCE.columns, bucketed=True)
 YEARLY_TALLIES = TableSpec("yearly_tallies", f"{TALLY_COLUMNS}, price_year INT", ("price_year",), bucketed=True)
 
+# A symbol that trades on most days has a year's rows within so many months.
+LOOKBACK_MONTHS = 13
+
 
 def start_summary(warehouse: Warehouse) -> None:
     """Write the summary of the stored history, unless there is one already."""
@@ -34,54 +38,72 @@ def start_summary(warehouse: Warehouse) -> None:
         summary.replace(with_bar_trends(warehouse.table(PRICE_HISTORY).read()))
 
 
-def refresh_summary(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
+def refresh_summary(warehouse: Warehouse, fetched: DataFrame, **notes) -> DataFrame:
     """Merge fetched rows into the history, and upsert the summary rows that are new or differ.
 
     A correction also moves the averages and extremes of up to 251 later bars. Returns the rows
     upserted, with their `action`: inserted or updated.
     """
-    scope = merge_rows(warehouse, fetched)
-    summary = warehouse.table(LIVE_SUMMARY)
-    touched = usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since"))
-    # The windows shuffle the history by symbol anyway, so a broadcast of either side would gain nothing.
-    bars = warehouse.table(PRICE_HISTORY).read(buckets=scope.buckets).join(touched.hint("merge"), "symbol")
-    due = with_bar_trends(bars).where("price_date >= since")
-
-    values = (*BAR_VALUES, *TREND_FIGURES)
-    stored = summary.read(buckets=scope.buckets).where(F.col("price_year") >= min(scope.partitions, default=0))
-    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    changes = materialise(
-        due.join(stored.select(*BAR_KEY, F.struct(*values).alias("stored")), BAR_KEY, "left")
-        .where(~F.equal_null("stored", F.struct(*values)))
-        .select(*BAR_KEY, *values, "price_year", action.alias("action"))
-    )
-    summary.upsert(changes.drop("action"), BAR_KEY)
-    return changes.drop("price_year")
+    merge_rows(warehouse, fetched)
+    touched = broadcast_if_small(usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since")))
+    due = with_bar_trends(_bars_in_reach(warehouse, touched)).where("price_date >= since")
+    changes = warehouse.table(LIVE_SUMMARY).upsert(due, BAR_KEY, **notes)
+    action = F.when(F.col("is_new"), "inserted").otherwise("updated")
+    return changes.withColumn("action", action).drop("bar_month", "is_new")
+
+
+def refresh_summary_with_new_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
+    """Apply, all at once, the runs that the summary has not taken in."""
+    if runs := pending_runs(warehouse.table(LIVE_SUMMARY), fetched):
+        refresh_summary(warehouse, rows_of(runs, fetched), **runs[-1].notes)
 
 
 def start_performance(warehouse: Warehouse) -> None:
     """Write the performance mart of the stored history, unless there is one already."""
     mart = warehouse.table(LIVE_PERFORMANCE)
     if not mart.exists():
-        by_year = tallies(warehouse.table(PRICE_HISTORY).read(), "symbol", "price_year")
+        bars = warehouse.table(PRICE_HISTORY).read().withColumn("price_year", F.year("price_date"))
+        by_year = tallies(bars, "symbol", "price_year")
         mart.replace(performance_from_tallies(warehouse.store(YEARLY_TALLIES, by_year)))
 
 
-def refresh_performance(warehouse: Warehouse, fetched: DataFrame, scope: Scope | None = None, **notes) -> None:
+def refresh_performance(warehouse: Warehouse, fetched: DataFrame, **notes) -> None:
     """Merge fetched rows into the history, and upsert the lines of the symbols that they touch.
 
-    Tallies are kept per symbol and year, so the bars of the years that stay as they are go unread.
+    Tallies are kept per symbol and year, and only those that the rows report on are counted again.
     """
-    scope = merge_rows(warehouse, fetched, scope)
-    rewritten = warehouse.table(PRICE_HISTORY).read(scope.partitions, scope.buckets)
-    by_year = warehouse.table(YEARLY_TALLIES)
-    by_year.replace_partitions(tallies(rewritten, "symbol", "price_year"), scope.partitions, scope.buckets)
-    touched = usable_rows(fetched).select("symbol").distinct()
-    lines = materialise(performance_from_tallies(by_year.read(buckets=scope.buckets).join(touched, "symbol")))
+    merge_rows(warehouse, fetched)
+    year = F.year("price_date").alias("price_year")
+    touched = broadcast_if_small(usable_rows(fetched).select("symbol", year).distinct())
+    years, buckets = touched.agg(F.collect_set("price_year")).first()[0], warehouse.buckets_of(touched)
+    history, by_year = warehouse.table(PRICE_HISTORY), warehouse.table(YEARLY_TALLIES)
+    bars = history.read([month for month in history.partitions() if int(month) // 100 in years], buckets)
+    by_year.upsert(tallies(bars.select("*", year).join(touched, touched.columns), *touched.columns), touched.columns)
+    lines = performance_from_tallies(by_year.read(buckets=buckets).join(touched, "symbol", "left_semi"))
     warehouse.table(LIVE_PERFORMANCE).upsert(lines, ["symbol"], **notes)
 
 
 def refresh_performance_by_run(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Apply, one at a time, the runs that the performance mart has not taken in."""
     for run in pending_runs(warehouse.table(LIVE_PERFORMANCE), fetched):
-        refresh_performance(warehouse, run.rows, run.scope, **run.notes)
+        refresh_performance(warehouse, run.rows, **run.notes)
+
+
+def _bars_in_reach(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    """Each touched symbol's bars from its date `since` on, and the 251 before them that its windows need.
+
+    Months long past are searched only for the symbols that have too few bars after them.
+    """
+    history, earlier = warehouse.table(PRICE_HISTORY), F.col("price_date") < F.col("since")
+    start = with_month(touched.agg(F.add_months(F.min("since"), -LOOKBACK_MONTHS).alias("price_date")))
+    first_month, months = start.first().bar_month, history.partitions()
+    distant = [month for month in months if first_month is None or int(month) < first_month]
+    bars = history.read({*months} - {*distant}, warehouse.buckets_of(touched)).join(touched, "symbol")
+    before = bars.where(earlier)
+    if distant:
+        served = before.groupBy("symbol").count().where(F.col("count") >= YEAR_ROWS - 1)
+        short = broadcast_if_small(touched.join(served, "symbol", "left_anti"))
+        if not short.isEmpty():
+            before = before.unionByName(history.read(distant, warehouse.buckets_of(short)).join(short, "symbol"))
+    latest = before.withColumn("age", F.row_number().over(newest_first())).where(F.col("age") < YEAR_ROWS)
+    return bars.where(~earlier).unionByName(latest.drop("age"))

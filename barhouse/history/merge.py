@@ -1,7 +1,7 @@
 """A price history that takes in each run's bars and corrections instead of being reloaded.
 
 The winner of a key is the greatest of all its reports, so runs may be merged twice or in any order.
-The table is divided by year and symbol bucket, and a merge rewrites only the parts that it reports on.
+The table is divided by month and symbol bucket, and a merge rewrites only the parts that it changes.
 """
 
 from dataclasses import dataclass
@@ -10,83 +10,74 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.bars import (
-    BAR_KEY,
-    BAR_VALUES,
-    PRECEDENCE,
-    USABLE,
-    daily_bars,
-    greatest_per_key,
-    unusable_rows,
-    usable_rows,
-)
+from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, unusable_rows, usable_rows
 from barhouse.sources.tables import BAR_COLUMNS, SCHEMAS
-from barhouse.storage.table import Scope, Table, TableSpec
+from barhouse.storage.table import Table, TableSpec
 from barhouse.storage.warehouse import Warehouse
 
-PRICE_HISTORY = TableSpec("price_history", f"{BAR_COLUMNS}, price_year INT", ("price_year",), bucketed=True)
+PRICE_HISTORY = TableSpec("price_history", f"{BAR_COLUMNS}, bar_month INT", ("bar_month",), bucketed=True)
 UNUSABLE_FETCHES = TableSpec("quarantine/fetched_bars", f"{SCHEMAS['fetched_bars']}, reason STRING", ("run_date",))
 
+# A delivery that is repeated after so many others of its run is read again, and found to change nothing.
+REMEMBERED_DELIVERIES = 8
+
 
 @dataclass(frozen=True)
 class PendingRun:
-    """A run that a table lacks: its `rows`, the `scope` they report on, and the `notes` that mark it as applied."""
+    """A run that a table lacks: its `rows`, and the `notes` that mark it and the pending runs before it as applied."""
 
     run_date: date
     rows: DataFrame
-    scope: Scope
     notes: dict
 
 
-def with_year(bars: DataFrame) -> DataFrame:
-    """Add `price_year`, by which tables of bars are partitioned."""
-    return bars.withColumn("price_year", F.year("price_date"))
+def with_month(bars: DataFrame) -> DataFrame:
+    """Add `bar_month`, such as 202506, by which tables of bars are partitioned."""
+    return bars.withColumn("bar_month", 100 * F.year("price_date") + F.month("price_date"))
 
 
 def start_history(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write the bars of the raw table as the history, unless there is one already."""
     history = warehouse.table(PRICE_HISTORY)
     if not history.exists():
-        history.replace(with_year(daily_bars(raw)))
-
+        history.replace(_winners(usable_rows(raw)))
 
-def merge_rows(warehouse: Warehouse, rows: DataFrame, scope: Scope | None = None, **notes) -> Scope:
-    """Merge the usable ones of some fetched rows into the history, and return the `scope` they touch."""
 
-    def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return with_year(greatest_per_key(stored.unionByName(incoming), BAR_KEY, PRECEDENCE))
-
-    incoming = with_year(usable_rows(rows).select(*BAR_KEY, *PRECEDENCE))
-    return warehouse.table(PRICE_HISTORY).merge(incoming, winners, scope, **notes)
+def merge_rows(warehouse: Warehouse, rows: DataFrame, **notes) -> None:
+    """Merge the usable ones of some fetched rows into the history."""
+    warehouse.table(PRICE_HISTORY).upsert(usable_rows(rows), BAR_KEY, _winners, **notes)
 
 
 def merge_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Merge, one at a time, the runs that the history has not taken in. Unusable rows are set aside first."""
     runs = pending_runs(warehouse.table(PRICE_HISTORY), fetched)
-    if days := [run.run_date for run in runs]:
-        unusable = unusable_rows(fetched.where(F.col("run_date").isin(days)))
-        warehouse.table(UNUSABLE_FETCHES).replace_partitions(unusable, days)
+    if runs:
+        warehouse.table(UNUSABLE_FETCHES).upsert(unusable_rows(rows_of(runs, fetched)), ["run_date", "record_id"])
     for run in runs:
-        merge_rows(warehouse, run.rows, run.scope, **run.notes)
+        merge_rows(warehouse, run.rows, **run.notes)
 
 
 def pending_runs(table: Table, fetched: DataFrame) -> list[PendingRun]:
     """The runs in `fetched` that `table` has not noted as applied, to be applied in this order.
 
-    A run is noted with its number of rows, so one that has gained late deliveries is pending again.
-    It covers most of the market, so its scope is its years in every bucket.
+    A delivery is noted by its number of rows and a digest of their ids that ignores their order.
+    So a run is pending again when it gains late rows, or when as many other rows come for it.
     """
-    years = F.collect_set(F.when(F.expr(USABLE), F.year("price_date")))
-    runs = fetched.groupBy("run_date").agg(F.count("*").alias("row_count"), years.alias("years"))
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("record_id").cast("DECIMAL(38,0)")))
     applied, pending = table.notes().get("runs", {}), []
-    for run in sorted(runs.collect()):
-        if applied.get(run.run_date.isoformat()) != run.row_count:
-            applied = applied | {run.run_date.isoformat(): run.row_count}
-            rows = fetched.where(F.col("run_date") == run.run_date)
-            pending.append(PendingRun(run.run_date, rows, Scope(run.years), {"runs": applied}))
+    for run_date, delivery in sorted(fetched.groupBy("run_date").agg(digest).collect()):
+        earlier = applied.get(run_date.isoformat(), [])
+        if delivery not in earlier:
+            applied = applied | {run_date.isoformat(): [*earlier, delivery][-REMEMBERED_DELIVERIES:]}
+            pending.append(PendingRun(run_date, fetched.where(F.col("run_date") == run_date), {"runs": applied}))
     return pending
 
 
+def rows_of(runs: list[PendingRun], fetched: DataFrame) -> DataFrame:
+    """The rows of several runs, in one scan."""
+    return fetched.where(F.col("run_date").isin([run.run_date for run in runs]))
+
+
 def history_since_start(warehouse: Warehouse) -> DataFrame:
     """The history, each bar marked as inserted, updated or unchanged since the table was first written."""
     history = warehouse.table(PRICE_HISTORY)
@@ -95,3 +86,7 @@ def history_since_start(warehouse: Warehouse) -> DataFrame:
     action = F.when(at_start.isNull(), "inserted").when(at_start == values, "unchanged").otherwise("updated")
     compared = history.read().join(start, BAR_KEY, "left")
     return compared.select(*BAR_KEY, *BAR_VALUES, "fetched_at", action.alias("action"))
+
+
+def _winners(reports: DataFrame) -> DataFrame:
+    return with_month(greatest_per_key(reports, BAR_KEY, PRECEDENCE))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.history import incremental, merge, series, splits, versions
+from barhouse.history import fetch_log, incremental, merge, series, splits, versions
 from barhouse.operators.bars import daily_bars
 from barhouse.sources.tables import read_table, read_tables
 from barhouse.storage.warehouse import Warehouse
@@ -39,6 +39,16 @@ def mart_performance_incremental(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.table(incremental.LIVE_PERFORMANCE).read()
 
 
+def compact_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fetch log as it was delivered, compact all run dates but the latest, and report on each.
+
+    Hourly deliveries leave many small files and repeated rows, which slow down every reader of the log.
+    """
+    warehouse = Warehouse.scratch(spark)
+    fetch_log.log_fetches(warehouse, read_table(spark, data_dir, "fetched_bars"))
+    return fetch_log.compact(warehouse)
+
+
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version that was reported for each bar.
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress well and their windows are CPU-bound, so small shuffles still deserve every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A history has a folder per month. Listing a few hundred is quicker without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Runs and batches repeat the same plans. These two let them share their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",

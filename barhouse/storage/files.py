@@ -11,7 +11,7 @@ class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,7 +43,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, or not at all."""
-        draft, target = self._child(f"draft-{uuid4().hex}"), self._child(name)
+        draft, target = self._child(f"{name}.draft-{uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -52,6 +52,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another writer created {self.uri}/{name} first.")
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files in and below the folder, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds. Callers name only what they made themselves in this run."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
@@ -61,22 +70,41 @@ class Folder:
 
 
 class Document:
-    """A small JSON object kept as numbered versions. Saving adds a version and changes no earlier one."""
+    """A small JSON object kept as numbered versions. Saving adds a version and changes no earlier one.
+
+    A subfolder holds a thousand versions, so finding the newest never lists them all.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
+        self.all_versions = f"{location}/*/*.json"
+        self._spark, self._location, self._folder = spark, location, Folder(spark, location)
+
+    def versions(self) -> Iterator[int]:
+        """The stored versions, newest first."""
+        for thousand in self._folder.names_descending("[0-9]*"):
+            names = Folder(self._spark, f"{self._location}/{thousand}").names_descending("*.json")
+            yield from (int(name.removesuffix(".json")) for name in names)
 
     def version(self) -> int:
         """The newest version, or 0 before the first."""
-        name = self._folder.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        return next(self.versions(), 0)
 
     def load(self, version: int | None = None) -> dict:
         """The content of a version, by default the newest. Empty before the first."""
         version = self.version() if version is None else version
-        return json.loads(self._folder.read_text(f"{version:010d}.json")) if version else {}
+        return json.loads(self._folder.read_text(_file_name(version))) if version else {}
 
     def save(self, content: dict, after: int | None = None) -> None:
         """Add a version. With `after`, fail if that is no longer the newest one."""
-        version = (self.version() if after is None else after) + 1
-        self._folder.create_text(f"{version:010d}.json", json.dumps(content, indent=2))
+        newest = self.version()
+        if after not in (None, newest):
+            raise FileExistsError(f"Another writer changed {self._location} first.")
+        self._folder.create_text(_file_name(newest + 1), json.dumps(content, indent=2))
+
+    def remove(self, version: int) -> None:
+        """Delete a version that the caller saved in this run."""
+        self._folder.remove(_file_name(version))
+
+
+def _file_name(version: int) -> str:
+    return f"{version // 1000:07d}/{version:010d}.json"

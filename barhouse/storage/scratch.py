@@ -1,6 +1,8 @@
 """Working space that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -15,6 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="barhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -8,16 +8,25 @@ write changes nothing. A table has one writer at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from pathlib import PurePosixPath
+from typing import TYPE_CHECKING
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.storage.files import Document, Folder
+from barhouse.storage.scratch import materialise
 
-# Makes the rows to store from the stored rows and the incoming ones.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+if TYPE_CHECKING:
+    from barhouse.storage.warehouse import Warehouse
+
+Transform = Callable[[DataFrame], DataFrame]
+Verify = Callable[[DataFrame], None]
+
+MAX_BROADCAST_KEYS = 500_000
 
 _BUCKET = "symbol_bucket"
 
@@ -29,9 +38,9 @@ _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 class TableSpec:
     """A table's place in the warehouse, its columns as DDL, and its layout.
 
-    The first partition column is the unit of replacement. It must never be null and must have few
-    values, such as years or run dates. A `bucketed` table is further divided by a hash of `symbol`,
-    so that a change to a few symbols leaves the files of most others alone.
+    The first partition column must never be null and must have few values, such as months or run
+    dates. A `bucketed` table is further divided by a hash of `symbol`. One bucket of one such
+    partition is a part, the least that a change rewrites.
     """
 
     name: str
@@ -41,36 +50,19 @@ class TableSpec:
     bucketed: bool = False
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The part of a table that a change concerns: some `partitions` and `buckets`. None stands for all."""
-
-    partitions: Sequence | None = None
-    buckets: Sequence[int] | None = None
-
-
 class Table:
-    """The stored rows of one `TableSpec`, in `bucket_count` buckets.
+    """The stored rows of one `TableSpec` in a warehouse.
 
     The `notes` given with a change become visible together with its rows, which lets a job record
-    what it has applied. `before_commit` is called with the table's name just before that moment.
+    what it has applied.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        spec: TableSpec,
-        bucket_count: int = 1,
-        before_commit: Callable[[str], None] | None = None,
-    ):
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec):
         self.spec = spec
-        self.location = f"{root}/{spec.name}/data"
-        self._spark = spark
+        self.location = f"{warehouse.root}/{spec.name}/data"
+        self._warehouse, self._spark = warehouse, warehouse.spark
         self._schema = StructType.fromDDL(spec.columns)
-        self._contents = Document(spark, f"{root}/{spec.name}/contents")
-        self._bucket_count = bucket_count
-        self._before_commit = before_commit
+        self._contents = Document(self._spark, f"{warehouse.root}/{spec.name}/contents")
 
     def exists(self) -> bool:
         """Whether anything was ever stored, if only no rows."""
@@ -82,115 +74,168 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text."""
-        return sorted({_labels(folder)[self.spec.partition_by[0]] for folder in self._folders()})
+        return sorted(self.folders_by_partition())
+
+    def folders_by_partition(self) -> dict[str, list[str]]:
+        """The folders below `location` that hold each of those values, oldest first."""
+        grouped = {}
+        for folder in self._folders():
+            grouped.setdefault(_labels(folder)[self.spec.partition_by[0]], []).append(folder)
+        return grouped
+
+    def folder(self, name: str) -> Folder:
+        """One of those folders, to look at its files."""
+        return Folder(self._spark, f"{self.location}/{name}")
 
     def read(
         self, partitions: Sequence | None = None, buckets: Sequence[int] | None = None, version: int | None = None
     ) -> DataFrame:
         """The rows as they are now, or as of an earlier `version`. A table never written is empty."""
-        return self._scan(self._within(self._folders(version), Scope(partitions, buckets)))
-
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, **notes) -> None:
-        """Replace all rows. `verify` gets the written rows first, and may raise to keep the old ones."""
+        folders = self._folders(version)
+        if partitions is not None:
+            folders = _labelled(folders, self.spec.partition_by[0], partitions)
+        return self._scan(folders if buckets is None else _labelled(folders, _BUCKET, buckets))
+
+    def as_sql(self) -> str:
+        """A statement that finds the rows of an undivided table anew at each use, whoever wrote them last."""
+        newest = "get_json_object(string(max_by(content, path)), '$.folders[0]')"
+        return f"""
+            WITH current AS (SELECT {newest} FROM binaryFile.`{self._contents.all_versions}`)
+            SELECT {", ".join(self._schema.names)} FROM {self.spec.file_format}.`{self.location}`
+            WHERE 'write=' || write = (SELECT * FROM current)"""
+
+    def prepare(self, rows: DataFrame, verify: Verify | None = None, **notes) -> Callable[[], None]:
+        """Write `rows`, and return the function that puts them in place of all others.
+
+        `verify` gets the written rows first, and may raise to keep the old ones.
+        """
         version = self._contents.version()
         written = self._write(rows)
         if verify:
             verify(self._scan(written))
-        self._commit(version, written, notes)
+        return lambda: self._commit(version, written, notes)
+
+    def replace(self, rows: DataFrame, verify: Verify | None = None, **notes) -> None:
+        """Replace all rows, if `verify` accepts the written ones."""
+        self.prepare(rows, verify, **notes)()
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Sequence, buckets: Sequence[int] | None = None, **notes
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence, **notes) -> None:
         """Replace the given partitions and no others. One for which `rows` has nothing is emptied."""
-        self._rewrite(self._contents.version(), rows, Scope(partitions, buckets), notes)
+        version, column = self._contents.version(), self.spec.partition_by[0]
+        written = self._write(rows)
+        if _labelled(written, column, partitions) != written:
+            raise ValueError(f"Rows for {self.spec.name} lie outside the partitions to replace: {partitions}.")
+        self._swap(version, _labelled(self._folders(version), column, partitions), written, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows. The stored ones are neither read nor rewritten."""
-        version = self._contents.version()
-        self._commit(version, self._folders(version) + self._write(rows), notes)
+        self._swap(self._contents.version(), [], self._write(rows), notes)
 
-    def merge(self, rows: DataFrame, combine: Combine, scope: Scope | None = None, **notes) -> Scope:
-        """Store `combine(stored, rows)` for the part of the table that `rows` touch, and return that part.
+    def rewrite(self, folders: list[str], transform: Transform) -> None:
+        """Put `transform` of the rows of some folders in their place."""
+        self._swap(self._contents.version(), folders, self._write(transform(self._scan(folders))), {})
 
-        A caller that knows this `scope` saves the pass over `rows` that finds it.
-        """
-        version, scope = self._contents.version(), scope or self._scope_of(rows)
-        self._rewrite(version, combine(self.read(scope.partitions, scope.buckets, version), rows), scope, notes)
-        return scope
+    def upsert(self, rows: DataFrame, keys: list[str], reduce: Transform | None = None, **notes) -> DataFrame:
+        """Put `rows` in place of any stored ones with the same non-null `keys`, which must settle a row's part.
 
-    def upsert(self, rows: DataFrame, keys: list[str], **notes) -> None:
-        """Add `rows`, in place of any stored rows with the same non-null `keys`."""
-        self.merge(rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), **notes)
+        `reduce` makes one row of all that have a key. If given, it shrinks `rows` first, and then
+        combines them with the stored ones. Only the parts in which a row is new or differs are
+        rewritten. Returns those rows, each marked `is_new` or not.
+        """
+        version = self._contents.version()
+        rows = materialise(self._conformed(reduce(rows) if reduce else rows))
+        folders, incoming, count = self._reached_by(rows, keys, version)
+        changes = rows.withColumn("is_new", F.lit(True))
+        if folders:
+            stored = self._scan(folders).join(incoming, keys, "left_semi")
+            due, values = reduce(stored.unionByName(rows)) if reduce else rows, F.struct(*self._schema.names)
+            before = stored.select(*keys, values.alias("before")).dropDuplicates(keys)
+            differing = self._conformed(due).join(before, keys, "left").where(~F.equal_null("before", values))
+            changes = materialise(differing.select(*self._schema.names, F.isnull("before").alias("is_new")))
+            folders, incoming, count = self._reached_by(changes, keys, version)
+        if count:
+            kept = self._scan(folders).join(incoming, keys, "left_anti")
+            self._swap(version, folders, self._write(kept.unionByName(changes.drop("is_new"))), notes)
+        elif notes or not version:
+            self._swap(version, [], [], notes)
+        return changes
 
     def superseded(self) -> list[str]:
-        """Writes that the table no longer uses, for a retention job to remove while no writer runs."""
-        in_use = {folder.split("/")[0] for folder in self._folders()}
-        writes = Folder(self._spark, self.location).names("write=*")
-        return [f"{self.location}/{write}" for write in writes if write not in in_use]
+        """Folders that the table no longer uses, for a retention job to remove while no writer runs."""
+        live = set(self._folders())
+        above = {str(parent) for folder in live for parent in PurePosixPath(folder).parents} | {"."}
+        found = {str(PurePosixPath(parent, name)) for parent in above for name in self.folder(parent).names("*=*")}
+        return [f"{self.location}/{folder}" for folder in sorted(found - live - above)]
+
+    def free_space(self, keep_versions: int = 1) -> None:
+        """Remove the versions and folders that this run made, but for the newest versions and what they name."""
+        own, kept = self._warehouse.own_versions[self.spec], list(islice(self._contents.versions(), keep_versions))
+        in_use = {folder for version in kept for folder in self._folders(version)}
+        for version in [version for version in own if version < kept[-1]]:
+            self._contents.remove(version)
+            added = own.pop(version)
+            if remaining := added & in_use:
+                own[version] = remaining
+            for unused in added - remaining if remaining else {folder.split("/")[0] for folder in added}:
+                Folder(self._spark, self.location).remove(unused)
 
     def _folders(self, version: int | None = None) -> list[str]:
         return self._contents.load(version).get("folders", [])
 
-    def _within(self, folders: list[str], scope: Scope) -> list[str]:
-        if scope.partitions is not None:
-            folders = _labelled(folders, self.spec.partition_by[0], scope.partitions)
-        return folders if scope.buckets is None else _labelled(folders, _BUCKET, scope.buckets)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names).to(self._schema)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("symbol"), self._bucket_count)
+    def _with_parts(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with all columns that tell their part, and the names of those columns."""
+        columns = list(self.spec.partition_by[:1])
+        if self.spec.bucketed and (bucket := self._warehouse.symbol_bucket(rows)) is not None:
+            return rows.withColumn(_BUCKET, bucket), [*columns, _BUCKET]
+        return rows, columns
 
-    def _scope_of(self, rows: DataFrame) -> Scope:
-        touched = [F.collect_set(column).alias("partitions") for column in self.spec.partition_by[:1]]
-        if self._bucket_count > 1:
-            touched.append(F.collect_set(self._bucket()).alias("buckets"))
-        return Scope(**rows.agg(*touched).first().asDict()) if touched else Scope()
+    def _reached_by(self, rows: DataFrame, keys: list[str], version: int) -> tuple[list[str], DataFrame, int]:
+        """The stored folders of the parts in which `rows` lie, their keys, broadcast if few, and their number."""
+        placed, columns = self._with_parts(rows)
+        counts = {tuple(map(str, part)): count for *part, count in placed.groupBy(*columns).count().collect()}
+        folders = [folder for folder in self._folders(version) if tuple(_labels(folder).values())[1:] in counts]
+        total, incoming = sum(counts.values()), rows.select(*keys)
+        return folders, F.broadcast(incoming) if total <= MAX_BROADCAST_KEYS else incoming, total
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write the rows to a new folder, and return the folders in it that can be replaced on their own."""
-        rows = rows.select(*self._schema.names).to(self._schema)
-        units = list(self.spec.partition_by[:1])
-        if self._bucket_count > 1:
-            units.append(_BUCKET)
-            # Otherwise every task would write a small file to every bucket. Spark splits any that is large.
-            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", *map(F.col, units))
-        folders = [f"write={uuid4().hex}"]
-        self._save(rows, f"{self.location}/{folders[0]}", [*units, *self.spec.partition_by[1:]])
-        for unit in units:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in Folder(self._spark, f"{self.location}/{folder}").names(f"{unit}=*")
-            ]
+        """Write the rows to a new folder, and return the folder of each part in it."""
+        rows, columns = self._with_parts(self._conformed(rows))
+        if self.spec.bucketed:
+            # Otherwise every task would write a small file to every part. Spark splits any that is large.
+            rows = rows.hint("rebalance", *map(F.col, columns))
+        folders = [f"write=w{uuid4().hex}"]
+        partition_by = [*columns, *self.spec.partition_by[1:]]
+        rows.write.save(f"{self.location}/{folders[0]}", self.spec.file_format, None, partition_by, **_WRITE_OPTIONS)
+        for column in columns:
+            folders = [f"{folder}/{name}" for folder in folders for name in self.folder(folder).names(f"{column}=*")]
         return folders
 
-    def _rewrite(self, version: int, rows: DataFrame, scope: Scope, notes: dict) -> None:
-        stored, written = self._folders(version), self._write(rows)
-        if self._within(written, scope) != written:
-            raise ValueError(f"Rows for {self.spec.name} lie outside the partitions to replace: {scope}.")
-        kept = set(stored) - set(self._within(stored, scope))
-        self._commit(version, sorted(kept) + written, notes)
+    def _swap(self, version: int, old: list[str], new: list[str], notes: dict) -> None:
+        replaced = set(old)
+        self._commit(version, [folder for folder in self._folders(version) if folder not in replaced] + new, notes)
 
     def _commit(self, version: int, folders: list[str], notes: dict) -> None:
-        if self._before_commit:
-            self._before_commit(self.spec.name)
-        notes = self._contents.load(version).get("notes", {}) | notes
-        self._contents.save({"folders": folders, "notes": notes}, after=version)
+        if self._warehouse.before_commit:
+            self._warehouse.before_commit(self.spec.name)
+        before = self._contents.load(version)
+        self._contents.save({"folders": folders, "notes": before.get("notes", {}) | notes}, after=version)
+        self._warehouse.own_versions[self.spec][version + 1] = {*folders} - {*before.get("folders", [])}
+        if self.spec in self._warehouse.exposed:
+            self._warehouse.expose(self.spec)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self._load(folders) if folders else self._spark.range(0).limit(0).select()
-        return rows.to(self._schema)
-
-    def _save(self, rows: DataFrame, path: str, partition_by: list[str]) -> None:
-        rows.write.save(path, self.spec.file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
-
-    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.range(0).limit(0).select().to(self._schema)
         reader = self._spark.read.schema(f"{self.spec.columns}, write STRING")
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST")
+        return reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST").to(self._schema)
 
 
 def _labels(folder: str) -> dict[str, str]:
-    """The parts of a path such as `write=1f/price_year=2025`, by column."""
+    """The parts of a path such as `write=w1f/bar_month=202506`, by column."""
     return dict(part.split("=", 1) for part in folder.split("/"))
 
 

@@ -1,29 +1,31 @@
 """One location holding the tables, reports and progress records of all jobs."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barhouse.storage.files import Document
-from barhouse.storage.objects import OBJECTS, ObjectTable
 from barhouse.storage.scratch import scratch_folder
 from barhouse.storage.table import Table, TableSpec
 
-SHUFFLE_PARTITIONS_PER_BUCKET = 200
+# So many symbols get one bucket. Beyond that, the number of buckets and their size grow alike.
+SYMBOLS_OF_ONE_BUCKET = 1000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Warehouse:
     """The tables under `root`, a path on any file system that Spark can reach.
 
     `view_prefix` keeps the SQL views of several warehouses apart in one session. `before_commit`
     is called with a table's name just before a change becomes visible, and may raise to prevent it.
-    `symbol_buckets` divides the bucketed tables of a new warehouse; see `bucket_count`.
+    `symbol_buckets` divides the bucketed tables of a new warehouse; see `symbol_bucket`.
     """
 
     spark: SparkSession
@@ -31,33 +33,43 @@ class Warehouse:
     view_prefix: str = ""
     before_commit: Callable[[str], None] | None = None
     symbol_buckets: int | None = None
+    exposed: set[TableSpec] = field(default_factory=set, repr=False)
+    # Per table, the versions that this object committed, and the folders they added. Nothing else is removed.
+    own_versions: dict[TableSpec, dict[int, set[str]]] = field(default_factory=lambda: defaultdict(dict), init=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex[:8]}_")
 
-    @cached_property
-    def bucket_count(self) -> int:
-        """The number of symbol buckets. It is recorded at its first use, and stays the same from then on.
+    @property
+    def bucket_count(self) -> int | None:
+        """The number of symbol buckets, once a bucketed table has been written. It stays the same from then on."""
+        return self.document("layout").load().get("symbol_buckets")
 
-        Unless `symbol_buckets` gives it, it follows the session's shuffle partitions, which are
-        sized for the data. A small warehouse thus has one bucket, and is spared many small files.
+    def symbol_bucket(self, rows: DataFrame) -> Column | None:
+        """The bucket of a row's `symbol`, or None if there is only one.
+
+        Unless `symbol_buckets` gives their number, it follows from the symbols of the first `rows`
+        that are stored: 1 for a thousand, 32 for a million, and 1,000 for a billion.
         """
-        layout = self.document("layout")
-        if not layout.version():
-            by_size = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // SHUFFLE_PARTITIONS_PER_BUCKET
-            layout.save({"symbol_buckets": self.symbol_buckets or max(by_size, 1)}, after=0)
-        return layout.load()["symbol_buckets"]
+        if not (count := self.bucket_count):
+            count = self.symbol_buckets or _buckets_for(rows.agg(F.approx_count_distinct("symbol")).first()[0])
+            self.document("layout").save({"symbol_buckets": count}, after=0)
+        return F.pmod(F.xxhash64("symbol"), count) if count > 1 else None
+
+    def buckets_of(self, rows: DataFrame) -> list[int] | None:
+        """The buckets in which the symbols of `rows` lie, as `Table.read` takes them."""
+        bucket = self.symbol_bucket(rows)
+        return None if bucket is None else rows.agg(F.collect_set(bucket)).first()[0]
 
     def holds(self, spec: TableSpec) -> bool:
-        """Whether the table has been written. Asking records nothing, not even the number of buckets."""
-        return Table(self.spark, self.root, spec).exists()
+        """Whether the table has been written."""
+        return self.table(spec).exists()
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes. It need not have been written yet."""
-        kind = ObjectTable if spec.file_format == OBJECTS else Table
-        return kind(self.spark, self.root, spec, self.bucket_count if spec.bucketed else 1, self.before_commit)
+        return Table(self, spec)
 
     def document(self, name: str) -> Document:
         """A small JSON record, such as a journal or a model."""
@@ -74,9 +86,10 @@ class Warehouse:
         return self.view_prefix + spec.name.replace("/", "_")
 
     def expose(self, spec: TableSpec) -> str:
-        """Point the table's SQL view at its current rows, and return the view's name."""
+        """Give the table a SQL view, and return its name. Every commit through this object repoints the view."""
         view = self.view_name(spec)
         self.table(spec).read().createOrReplaceTempView(view)
+        self.exposed.add(spec)
         return view
 
     def together(self, *actions: Callable[[], object]) -> list:
@@ -84,3 +97,7 @@ class Warehouse:
         with ThreadPoolExecutor() as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _buckets_for(symbols: int) -> int:
+    return max(math.ceil(math.sqrt(symbols / SYMBOLS_OF_ONE_BUCKET)), 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barhouse.functions.windows import newest_first
-from barhouse.history.merge import with_year
+from barhouse.history.merge import with_month
 from barhouse.models.summary import YEAR_ROWS
 from barhouse.operators.bars import BAR_KEY, daily_bars, usable_rows
 from barhouse.quality.rules import CLOSE_BELIEVABLE, HAS_DATE, HAS_SYMBOL, HIGH_COVERS_LOW, OPEN_POSITIVE
@@ -31,8 +31,8 @@ CLOSE_REVISIONS = TableSpec(
     "close_revisions",
     """symbol STRING, price_date DATE, reports BIGINT, min_close DECIMAL(10,4), max_close DECIMAL(10,4),
     first_close DECIMAL(10,4), first_fetched_at TIMESTAMP_NTZ, latest_close DECIMAL(10,4),
-    latest_fetched_at TIMESTAMP_NTZ, reverted BOOLEAN, price_year INT, alert BOOLEAN""",
-    ("price_year", "alert"),
+    latest_fetched_at TIMESTAMP_NTZ, reverted BOOLEAN, bar_month INT, alert BOOLEAN""",
+    ("bar_month", "alert"),
     bucketed=True,
 )
 
@@ -42,7 +42,8 @@ YEAR_RANGES = TableSpec(
 BREAKOUT_ALERTS = TableSpec(
     "breakout_alerts",
     """symbol STRING, price_date DATE, kind STRING, close_price DECIMAL(10,4), bound DECIMAL(10,4),
-    fetched_at TIMESTAMP_NTZ""",
+    fetched_at TIMESTAMP_NTZ, bar_month INT""",
+    ("bar_month",),
     bucketed=True,
 )
 
@@ -68,7 +69,8 @@ def monitor_quality(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWrite
             F.floor(F.max("delay_seconds")).cast("BIGINT").alias("max_delay_seconds"),
         )
         warehouse.together(
-            lambda: append_once(ledger, new, batch_id), lambda: merge_once(report, hours, batch_id, _add_hours)
+            lambda: append_once(ledger, new, batch_id),
+            lambda: merge_once(report, hours, batch_id, ["hour_start"], _add_hours),
         )
 
     checked = fetched.select(
@@ -97,7 +99,7 @@ def watch_revisions(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWrite
         )
         warehouse.together(
             lambda: append_once(ledger, new, batch_id),
-            lambda: merge_once(revisions, with_year(reports), batch_id, _add_reports),
+            lambda: merge_once(revisions, reports, batch_id, BAR_KEY, _add_reports),
         )
 
     closes = usable_rows(fetched).select("record_id", "run_date", *BAR_KEY, "close_price", "fetched_at")
@@ -138,28 +140,24 @@ def watch_breakouts(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWrite
             .select(*closes.columns, F.explode(bounds_passed).alias("kind", "bound"))
             .where("bound IS NOT NULL")
         )
-        warehouse.table(BREAKOUT_ALERTS).merge(breakouts, _earliest_breakouts)
+        warehouse.table(BREAKOUT_ALERTS).upsert(breakouts, [*BAR_KEY, "kind"], _earliest_breakouts)
 
     reported = usable_rows(fetched).select(*BAR_KEY, "close_price", "fetched_at")
     return for_each_batch(warehouse, "watch_breakouts", reported, apply)
 
 
-def _add_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
+def _add_hours(hours: DataFrame) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in _HOURLY_COUNTS]
     return (
-        stored.drop("alert")
-        .unionByName(hours)
-        .groupBy("hour_start")
+        hours.groupBy("hour_start")
         .agg(*totals, F.max("max_delay_seconds").alias("max_delay_seconds"))
         .withColumn("alert", F.col("failing") > 0)
     )
 
 
-def _add_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
+def _add_reports(reports: DataFrame) -> DataFrame:
     keys = (
-        stored.select(*reports.columns)
-        .unionByName(reports)
-        .groupBy(*BAR_KEY)
+        reports.groupBy(*BAR_KEY)
         .agg(
             F.sum("reports").alias("reports"),
             F.min("min_close").alias("min_close"),
@@ -173,9 +171,9 @@ def _add_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
         "reverted": F.col("first_close") == F.col("latest_close"),
         "alert": F.col("max_close") > F.col("min_close") * REVISION_RATIO,
     }
-    return with_year(keys).withColumns(flags)
+    return with_month(keys).withColumns(flags)
 
 
-def _earliest_breakouts(stored: DataFrame, breakouts: DataFrame) -> DataFrame:
+def _earliest_breakouts(breakouts: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("fetched_at", "close_price", "bound")).alias("earliest")
-    return stored.unionByName(breakouts).groupBy(*BAR_KEY, "kind").agg(earliest).select("*", "earliest.*")
+    return with_month(breakouts.groupBy(*BAR_KEY, "kind").agg(earliest).select("*", "earliest.*"))

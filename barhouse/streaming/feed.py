@@ -12,26 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barhouse.sources.tables import SCHEMAS, read_as, read_table, table_path
+from barhouse.sources.tables import SCHEMAS, Inputs, read_as, read_table, table_path
 from barhouse.storage.scratch import materialise, scratch_folder
-from barhouse.storage.table import Combine, Table, TableSpec
+from barhouse.storage.table import Table, TableSpec, Transform
 from barhouse.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
+# A log's run date may lie in so many folders before its newest are merged.
+MAX_FOLDERS = 8
+# A reader of a streamed table has at least so many versions' time to finish.
+KEPT_VERSIONS = 30
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that arrive in `folder`, under the declared schema of `table`."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str | Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a feed of about `batches` batches.
 
     A batch consists of whole files, so a table with too few is first cut into more, with all its rows.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    if isinstance(data_dir, Inputs) or len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark)
         files = batches * max(rows.rdd.getNumPartitions(), 1)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
@@ -42,9 +47,19 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
 def for_each_batch(
     warehouse: Warehouse, name: str, feed: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """The job, ready for a trigger and a start. Its progress is kept beside its tables."""
+    """The job, ready for a trigger and a start. Its progress is kept beside its tables.
+
+    Now and then it removes the old versions of its tables that it has written since it started.
+    """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, batch_id)
+        if (batch_id + 1) % KEPT_VERSIONS == 0:
+            for spec in list(warehouse.own_versions):
+                warehouse.table(spec).free_space(KEPT_VERSIONS)
+
     writer = feed.writeStream.queryName(warehouse.view_prefix + name)
-    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").foreachBatch(apply)
+    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").foreachBatch(apply_and_tidy)
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -61,12 +76,13 @@ def append_once(log: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a log, unless an earlier attempt got that far."""
     if _lacks_batch(log, batch_id):
         log.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+        _merge_small_folders(log)
 
 
-def merge_once(totals: Table, rows: DataFrame, batch_id: int, combine: Combine) -> None:
+def merge_once(totals: Table, rows: DataFrame, batch_id: int, keys: list[str], add_up: Transform) -> None:
     """Merge a batch into a table of counts, unless an earlier attempt got that far."""
     if _lacks_batch(totals, batch_id):
-        totals.merge(rows, combine, batch_id=batch_id)
+        totals.upsert(rows, keys, add_up, batch_id=batch_id)
 
 
 def first_deliveries(log: Table, rows: DataFrame, batch_id: int, id_column: str) -> DataFrame:
@@ -80,5 +96,17 @@ def first_deliveries(log: Table, rows: DataFrame, batch_id: int, id_column: str)
     return materialise(rows.dropDuplicates([id_column]).join(earlier, id_column, "left_anti"))
 
 
+def _merge_small_folders(log: Table) -> None:
+    """In each run date with too many folders, merge the newest, from the first that the later ones outweigh.
+
+    A row thus moves only to a folder of about twice the size, and is rewritten only a few times.
+    """
+    for folders in log.folders_by_partition().values():
+        if len(folders) > MAX_FOLDERS:
+            sizes = [log.folder(folder).usage()[1] for folder in folders]
+            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+            log.rewrite(folders[first:], lambda rows: rows.hint("rebalance", F.col("run_date")))
+
+
 def _lacks_batch(table: Table, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) < batch_id

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barhouse.history.incremental import refresh_performance, refresh_summary
-from barhouse.history.merge import with_year
+from barhouse.history.merge import with_month
 from barhouse.operators.bars import BAR_KEY, PRECEDENCE, greatest_per_key, unusable_rows, usable_rows
 from barhouse.sources.tables import BAR_COLUMNS, SCHEMAS
 from barhouse.storage.table import TableSpec
@@ -13,7 +13,7 @@ from barhouse.storage.warehouse import Warehouse
 from barhouse.streaming.feed import append_once, for_each_batch, log_spec
 
 CURRENT_BARS = TableSpec(
-    "current_bars", f"{BAR_COLUMNS}, first_fetched_at TIMESTAMP_NTZ, price_year INT", ("price_year",), bucketed=True
+    "current_bars", f"{BAR_COLUMNS}, first_fetched_at TIMESTAMP_NTZ, bar_month INT", ("bar_month",), bucketed=True
 )
 UNUSABLE_BARS = log_spec("quarantine/streamed_bars", f"{SCHEMAS['fetched_bars']}, reason STRING")
 
@@ -21,15 +21,14 @@ UNUSABLE_BARS = log_spec("quarantine/streamed_bars", f"{SCHEMAS['fetched_bars']}
 def upsert_bars(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWriter:
     """Keep each bar's winning report and its first fetch time. Unusable rows are set aside."""
 
-    def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        reports = stored.unionByName(incoming.select(*stored.columns))
+    def winners(reports: DataFrame) -> DataFrame:
         first_fetch = F.min("first_fetched_at").alias("first_fetched_at")
-        return with_year(greatest_per_key(reports, BAR_KEY, PRECEDENCE, first_fetch))
+        return with_month(greatest_per_key(reports, BAR_KEY, PRECEDENCE, first_fetch))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = with_year(usable_rows(batch).withColumn("first_fetched_at", F.col("fetched_at")))
+        incoming = usable_rows(batch).withColumn("first_fetched_at", F.col("fetched_at"))
         warehouse.together(
-            lambda: warehouse.table(CURRENT_BARS).merge(incoming, winners),
+            lambda: warehouse.table(CURRENT_BARS).upsert(incoming, BAR_KEY, winners),
             lambda: append_once(warehouse.table(UNUSABLE_BARS), unusable_rows(batch), batch_id),
         )
 

@@ -38,7 +38,7 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest fetch wins rather than the latest arrival, so a delayed row never undoes a correction.
     """
     warehouse = _replay(spark, data_dir, "fetched_bars", marts.upsert_bars)
-    return warehouse.table(marts.CURRENT_BARS).read().drop("price_year")
+    return warehouse.table(marts.CURRENT_BARS).read().drop("bar_month")
 
 
 def stream_mart_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     Whoever used the earlier close needs to know. An alert stays even if the close is put back.
     """
     warehouse = _replay(spark, data_dir, "fetched_bars", alerts.watch_revisions)
-    return warehouse.table(alerts.CLOSE_REVISIONS).read().where("alert").drop("price_year", "alert")
+    return warehouse.table(alerts.CLOSE_REVISIONS).read().where("alert").drop("bar_month", "alert")
 
 
 def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     alerts.fix_year_ranges(warehouse, read_table(spark, data_dir, "raw_prices"))
     drain(alerts.watch_breakouts(warehouse, replay_table(spark, data_dir, "fetched_bars")))
-    return warehouse.table(alerts.BREAKOUT_ALERTS).read()
+    return warehouse.table(alerts.BREAKOUT_ALERTS).read().drop("bar_month")
 
 
 def _replay(

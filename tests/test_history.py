@@ -12,6 +12,7 @@ from barhouse.history.splits import reconcile_splits
 from barhouse.models.summary import with_bar_trends
 from barhouse.operators.bars import daily_bars, unusable_rows
 from barhouse.sources.tables import read_table
+from barhouse.storage.warehouse import Warehouse
 from tests.support.frames import MONDAY, MORNING, assert_same_rows, bar, by_sql, failing_before, frame, stored_files
 from tests.support.odd_market import RUNS
 
@@ -57,16 +58,16 @@ def test_runs_may_come_in_any_order_and_gain_rows_later(warehouse, raw, fetched,
 def test_the_summary_ends_equal_to_a_rebuild_even_after_a_stop(warehouse, raw, fetched):
     merge.start_history(warehouse, raw)
     incremental.start_summary(warehouse)
-    untouched_year = warehouse.table(LIVE_SUMMARY).read([2023]).inputFiles()
+    untouched_year = warehouse.table(LIVE_SUMMARY).read(range(202301, 202313)).inputFiles()
     with pytest.raises(OSError, match="stopped"):
         incremental.refresh_summary(failing_before(warehouse, LIVE_SUMMARY.name, OSError("stopped")), fetched)
 
     assert not incremental.refresh_summary(warehouse, fetched).isEmpty()
     assert incremental.refresh_summary(warehouse, fetched).isEmpty()
-    stored = warehouse.table(LIVE_SUMMARY).read().drop("price_year")
+    stored = warehouse.table(LIVE_SUMMARY).read().drop("bar_month")
     rebuilt = with_bar_trends(daily_bars(raw.unionByName(fetched.select(*raw.columns))))
     assert_same_rows(stored, rebuilt.select(*stored.columns))
-    assert warehouse.table(LIVE_SUMMARY).read([2023]).inputFiles() == untouched_year
+    assert warehouse.table(LIVE_SUMMARY).read(range(202301, 202313)).inputFiles() == untouched_year != []
 
 
 def test_a_confirmation_changes_no_row_but_outranks_an_older_correction(spark, warehouse):
@@ -116,6 +117,56 @@ def test_a_correction_to_one_symbol_rewrites_one_bucket_of_each_table(spark, war
     assert [row.symbol for row in tables[-1].read().where("avg_close_price = 11").collect()] == ["ACE"]
 
 
+def test_with_default_settings_a_new_bar_rewrites_one_month_of_one_bucket(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = [bar("ACE", day) for day in range(70)] + [bar(f"S{n}", day) for n in range(3000) for day in (0, 40, 69)]
+    merge.start_history(warehouse, frame(spark, "raw_prices", rows))
+    incremental.start_summary(warehouse)
+    tables = [warehouse.table(spec) for spec in (PRICE_HISTORY, LIVE_SUMMARY)]
+    files_before = [set(table.read().inputFiles()) for table in tables]
+
+    assert incremental.refresh_summary(warehouse, correction(spark, 70, close=11, hours_later=1)).count() == 1
+    assert warehouse.bucket_count == 2
+    for table, before in zip(tables, files_before, strict=True):
+        (rewritten,) = before - set(table.read().inputFiles())
+        assert len(before) == 6 and "bar_month=202403" in rewritten
+
+
+def test_an_outdated_report_writes_nothing(spark, warehouse):
+    merge.start_history(warehouse, frame(spark, "raw_prices", [bar("ACE", 0)]))
+    incremental.start_summary(warehouse)
+    incremental.start_performance(warehouse)
+    files, outdated = stored_files(warehouse), correction(spark, 0, close=11, hours_later=-1)
+    incremental.refresh_summary(warehouse, outdated)
+    incremental.refresh_performance(warehouse, outdated)
+    assert stored_files(warehouse) == files
+
+
+@pytest.mark.parametrize("recent_bars", [250, 251])
+def test_a_new_bar_looks_back_as_far_as_its_252_rows_reach(spark, warehouse, recent_bars):
+    rows = [bar("ACE", -2000, 900), *(bar("ACE", day) for day in range(recent_bars))]
+    merge.start_history(warehouse, frame(spark, "raw_prices", rows))
+    incremental.start_summary(warehouse)
+    (new,) = incremental.refresh_summary(warehouse, correction(spark, 300, close=10, hours_later=1)).collect()
+    assert new.week_52_high == (900 if recent_bars == 250 else 10)
+
+
+def test_deliveries_of_equal_size_for_one_run_all_count_and_repeats_do_not(spark, warehouse):
+    merge.start_history(warehouse, frame(spark, "raw_prices", [bar("ACE", 0)]))
+    incremental.start_performance(warehouse)
+    deliveries = [correction(spark, day, close, hours_later=day) for day, close in enumerate((20, 30, -1, -2), 1)]
+
+    def deliver_all() -> set:
+        for delivery in deliveries:
+            merge.merge_runs(warehouse, delivery)
+            incremental.refresh_performance_by_run(warehouse, delivery)
+        return stored_files(warehouse)
+
+    assert deliver_all() == deliver_all()
+    assert warehouse.table(LIVE_PERFORMANCE).read().select("total_trading_days", "avg_close_price").first() == (3, 20)
+    assert warehouse.table(UNUSABLE_FETCHES).read().count() == 2
+
+
 def test_splits_are_told_from_wrong_announcements_and_from_single_bad_closes(spark):
     closes = [80, 81, 40, 41, 40, 400, 40, 41, 10, 10, 11]
     bars = frame(spark, "raw_prices", [bar("ACE", day, close) for day, close in enumerate(closes)])

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from barhouse.storage.scratch import scratch_folder, shared_folder
 from barhouse.storage.table import TableSpec
+from barhouse.storage.warehouse import Warehouse
 from tests.support.frames import failing_before, stored_files
 
 SCORES = TableSpec("scores", "name STRING, score INT, year INT", ("year",))
@@ -120,3 +121,30 @@ def test_appending_leaves_the_stored_files_alone(table, scores):
 def test_rows_that_lack_a_column_are_refused(table, scores):
     with pytest.raises(PySparkException, match="score"):
         table.replace(scores(("d", 4, 2025)).drop("score"))
+
+
+def test_an_upsert_tells_what_changed_and_leaves_partitions_without_a_change_alone(table, scores):
+    unchanged = table.read([2023]).inputFiles()
+    changes = table.upsert(scores(("a", 1, 2023), ("b", None, 2024), ("d", 4, 2024)), ["name"])
+    assert sorted(changes.select("name", "is_new").collect()) == [("b", False), ("d", True)]
+    assert table.read([2023]).inputFiles() == unchanged
+
+
+def test_freeing_space_removes_only_what_the_same_run_wrote(spark, warehouse, table, scores):
+    of_earlier_run = stored_files(warehouse)
+    reopened = Warehouse(spark, warehouse.root).table(SCORES)
+    for score in range(3):
+        reopened.replace(scores(("d", score, 2025)))
+    reopened.free_space(keep_versions=2)
+
+    assert [names(table.read(version=version)) for version in (1, 3, 4)] == ["a1 b2 c3", "d1", "d2"]
+    assert of_earlier_run < stored_files(warehouse) and len(table.superseded()) == 2
+
+
+def test_the_newest_version_is_found_past_a_thousand(warehouse):
+    folder = Path(warehouse.root, "record", "0000000")
+    folder.mkdir(parents=True)
+    (folder / "0000000999.json").write_text("{}")
+    record = warehouse.document("record")
+    record.save({"step": 1}, after=999)
+    assert (list(record.versions()), record.load()) == ([1000, 999], {"step": 1})

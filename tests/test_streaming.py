@@ -1,6 +1,7 @@
 """Each streaming job is stopped in the middle of a batch, restarted, and given more rows and repeats."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from barhouse.history.incremental import LIVE_PERFORMANCE, LIVE_SUMMARY
 from barhouse.operators.bars import unusable_rows
 from barhouse.sources.tables import read_table
-from barhouse.streaming import alerts, landing, marts
+from barhouse.streaming import alerts, feed, landing, marts
 from barhouse.streaming.feed import drain, for_each_batch, read_feed, replay_table
 from tests.support import plain_landing
 from tests.support.frames import assert_same_rows, by_sql, failing_before, read_rows, write_rows, write_tables
@@ -19,17 +20,17 @@ def run_with_a_stop(spark, warehouse, odd_dir, tmp_path):
     def run(job, table: str, stop_before) -> None:
         rows = read_rows(odd_dir, table)
         random.Random(5).shuffle(rows)
-        feed = tmp_path / "feed"
-        feed.mkdir()
+        folder = tmp_path / "feed"
+        folder.mkdir()
         for part in range(2):
-            write_rows(feed / f"{part}.parquet", table, rows[part::3])
+            write_rows(folder / f"{part}.parquet", table, rows[part::3])
         stopping = failing_before(warehouse, stop_before.name, OSError("stopped"), commits=(2,))
         with pytest.raises(StreamingQueryException, match="stopped"):
-            drain(job(stopping, read_feed(spark, str(feed), table, files_per_batch=1)))
+            drain(job(stopping, read_feed(spark, str(folder), table, files_per_batch=1)))
         assert warehouse.table(stop_before).exists()
 
-        write_rows(feed / "2.parquet", table, rows[2::3])
-        drain(job(warehouse, read_feed(spark, str(feed), table, files_per_batch=1)))
+        write_rows(folder / "2.parquet", table, rows[2::3])
+        drain(job(warehouse, read_feed(spark, str(folder), table, files_per_batch=1)))
 
     return run
 
@@ -93,18 +94,46 @@ def test_breakout_ranges_stay_fixed(spark, run_with_a_stop, warehouse, odd_dir):
 
 
 def test_a_batch_repeated_after_all_its_commits_is_counted_once(spark, warehouse, odd_dir, tmp_path, monkeypatch):
-    def twice(warehouse, name, feed, apply):
-        return for_each_batch(warehouse, name, feed, lambda batch, number: [apply(batch, number) for _ in range(2)])
+    def twice(warehouse, name, rows, apply):
+        return for_each_batch(warehouse, name, rows, lambda batch, number: [apply(batch, number) for _ in range(2)])
 
     monkeypatch.setattr(alerts, "for_each_batch", twice)
-    feed = write_tables(tmp_path / "feed", {"fetched_bars": read_rows(odd_dir, "fetched_bars")})
-    drain(alerts.monitor_quality(warehouse, read_feed(spark, feed, "fetched_bars", files_per_batch=1)))
+    folder = write_tables(tmp_path / "feed", {"fetched_bars": read_rows(odd_dir, "fetched_bars")})
+    drain(alerts.monitor_quality(warehouse, read_feed(spark, folder, "fetched_bars", files_per_batch=1)))
     assert_matches_sql(warehouse.table(alerts.HOURLY_QUALITY).read(), odd_dir, "stream_quality_monitor")
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, warehouse, odd_dir):
     sizes = []
-    feed = replay_table(spark, odd_dir, "fetched_bars")
-    drain(for_each_batch(warehouse, "sizes", feed, lambda batch, _: sizes.append(batch.count())))
+    replayed = replay_table(spark, odd_dir, "fetched_bars")
+    drain(for_each_batch(warehouse, "sizes", replayed, lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) == 3 and all(sizes)
     assert sum(sizes) == len(read_rows(odd_dir, "fetched_bars"))
+
+
+def test_many_batches_leave_few_folders_and_versions_and_a_restart_counts_each_row_once(
+    spark, warehouse, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(feed, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(feed, "KEPT_VERSIONS", 2)
+    rows, folder = read_rows(odd_dir, "fetched_bars")[:60], tmp_path / "feed"
+    folder.mkdir()
+    for part in range(20):
+        write_rows(folder / f"{part}.parquet", "fetched_bars", rows[part::20])
+
+    def log_records(target) -> None:
+        def apply(batch, batch_id: int) -> None:
+            feed.append_once(target.table(alerts.CHECKED_RECORDS), batch, batch_id)
+
+        drain(for_each_batch(target, "log", read_feed(spark, str(folder), "fetched_bars", files_per_batch=1), apply))
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        log_records(failing_before(warehouse, alerts.CHECKED_RECORDS.name, OSError("stopped"), commits=(5,)))
+    log_records(warehouse)
+
+    log = warehouse.table(alerts.CHECKED_RECORDS)
+    assert sorted(row.record_id for row in log.read().collect()) == [row["record_id"] for row in rows]
+    assert [len(folders) <= 3 for folders in log.folders_by_partition().values()] == [True]
+    # The run that was stopped leaves its last versions and writes to the retention job.
+    assert len(list(Path(log.location).parent.glob("contents/*/*.json"))) <= 6
+    assert len(log.superseded()) <= 9
