@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barhouse.history import incremental, merge, versions
+from barhouse.history import fetch_log, incremental, merge, versions
 from barhouse.landing import audit, ingest, load, rebuild
 from barhouse.models import build, performance, summary
 from barhouse.plans import daily
 from barhouse.quality import rows, sketches
-from barhouse.sources.tables import small_frame
+from barhouse.sources.tables import Inputs, small_frame
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 from barhouse.streaming import alerts, landing, marts
 
 TABLES = (
-    ingest.LANDED_STOCKS,
-    ingest.LANDED_COMBINED,
     ingest.QUARANTINED_RESPONSES,
     ingest.INGEST_REPORT,
     load.RAW_PRICES,
@@ -27,6 +25,7 @@ TABLES = (
     daily.RUN_REPORTS,
     audit.LANDING_CATALOG,
     audit.SCHEMA_DRIFT,
+    audit.ZONE_AUDIT,
     rebuild.RECOMBINED,
     rebuild.UNREADABLE_FILES,
     rebuild.LANDED_HISTORY,
@@ -34,6 +33,7 @@ TABLES = (
     rows.CLEAN_PRICES,
     rows.QUARANTINED_PRICES,
     sketches.RUN_SKETCHES,
+    fetch_log.FETCH_LOG,
     merge.PRICE_HISTORY,
     merge.UNUSABLE_FETCHES,
     incremental.LIVE_SUMMARY,
@@ -56,25 +56,27 @@ TABLES = (
     alerts.BREAKOUT_ALERTS,
 )
 
-_LISTING_COLUMNS = "name STRING, view STRING, location STRING, format STRING, columns STRING, superseded_writes INT"
+_LISTING_COLUMNS = "name STRING, view STRING, location STRING, format STRING, columns STRING, unused_folders INT"
 
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
-    """One line per stored table: its SQL view, its place, its columns, and how many old writes it holds."""
+    """One line per stored table: its SQL view, its place, its columns, and how many unused folders it holds."""
     lines = [_describe(warehouse, spec) for spec in TABLES if warehouse.holds(spec)]
     return small_frame(warehouse.spark, lines, _LISTING_COLUMNS)
 
 
 def expose_tables(warehouse: Warehouse) -> None:
-    """Create the SQL views of the stored Parquet tables, and the staging view if there is a raw table.
+    """Create the SQL views of the stored tables, and the staging view if there is a raw table."""
+    for spec in filter(warehouse.holds, TABLES):
+        view = warehouse.expose(spec)
+        if spec == load.RAW_PRICES:
+            build.staging_view(warehouse, view)
 
-    The landed JSON is left out, since a view of it would have to list all of its many files.
-    """
-    for spec in TABLES:
-        if spec.file_format == "parquet" and warehouse.holds(spec):
-            view = warehouse.expose(spec)
-            if spec == load.RAW_PRICES:
-                build.staging_view(warehouse, view)
+
+def stored_inputs(warehouse: Warehouse, data_dir: str | None = None) -> Inputs:
+    """The inputs of a query: the warehouse's raw table and fetch log if it has them, and the others from a folder."""
+    stored = filter(warehouse.holds, (load.RAW_PRICES, fetch_log.FETCH_LOG))
+    return Inputs(data_dir or warehouse.root, {spec.name: warehouse.table(spec).read() for spec in stored})
 
 
 def _describe(warehouse: Warehouse, spec: TableSpec) -> dict:
@@ -85,5 +87,5 @@ def _describe(warehouse: Warehouse, spec: TableSpec) -> dict:
         "location": table.location,
         "format": spec.file_format,
         "columns": ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields),
-        "superseded_writes": len(table.superseded()),
+        "unused_folders": len(table.superseded()),
     }

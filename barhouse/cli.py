@@ -6,15 +6,19 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.catalog import expose_tables, list_tables
-from barhouse.history import incremental, merge
-from barhouse.landing.audit import SCHEMA_DRIFT, schema_drift, update_catalog
-from barhouse.landing.ingest import LANDED_STOCKS, ingest
+from barhouse.catalog import expose_tables, list_tables, stored_inputs
+from barhouse.history import fetch_log, incremental, merge
+from barhouse.landing.audit import SCHEMA_DRIFT, ZONE_AUDIT, audit_zone, schema_drift, update_catalog
+from barhouse.landing.ingest import ingest
 from barhouse.landing.load import RAW_PRICES, load_landed_run, load_landing_folder
+from barhouse.landing.zone import LandingZone
 from barhouse.models.build import ModelTestsFailed, build_models, run_model_tests
+from barhouse.models.declared import KEY_TESTS, BadDeclaration, read_declarations
+from barhouse.models.publish import list_published, publish
 from barhouse.plans.daily import CHECK_REPORTS, run_daily, run_report
 from barhouse.plans.recovery import backfill
 from barhouse.quality.suites import QualityChecksFailed, enforce, full_report, gate_report
@@ -48,7 +52,11 @@ OPTIONS = {
     "--json": {"action": "store_true", "help": "the responses are a folder of RUN_DATE/SYMBOL.json files instead"},
     "--fetched": {"required": True, "help": "Parquet log of fetched bars"},
     "--feed": {"required": True, "help": "folder in which Parquet files arrive"},
-    "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
+    "--data": {"help": "folder of input tables, each as NAME.parquet"},
+    "--tests": {"type": Path, "default": KEY_TESTS, "help": "TOML file of model tests (default: those of the keys)"},
+    "--related": {"nargs": "*", "default": [], "metavar": "NAME=PATH", "help": "Parquet tables that tests refer to"},
+    "--cutoff": {"type": date.fromisoformat, "help": "first run date that stays as it is (default: the latest)"},
+    "--file-bytes": {"type": int, "default": fetch_log.TARGET_FILE_BYTES, "help": "size of a compacted file"},
     "--raw": {"help": "Parquet table of raw prices (default: the warehouse's own)"},
     "--watchlist": {"required": True, "help": "Parquet table of the expected symbols"},
     "--landing": {"help": "landing folder with JSON files under raw/ (default: what ingest landed)"},
@@ -58,7 +66,7 @@ OPTIONS = {
     "--rerun": {"action": "store_true", "help": "also repeat the stages that are done"},
     "--retry-delay": {"type": float, "default": 300, "help": "seconds before a failed stage is tried again"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one batch"},
-    "--symbol-buckets": {"type": int, "help": "buckets of a new warehouse (default: 1 per 200 shuffle partitions)"},
+    "--symbol-buckets": {"type": int, "help": "buckets of a new warehouse (default: by its first symbols)"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -69,10 +77,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    target = Warehouse(spark, args.warehouse, symbol_buckets=args.symbol_buckets) if "warehouse" in args else spark
+    target = Warehouse(spark, args.warehouse, symbol_buckets=args.symbol_buckets) if args.warehouse else spark
     try:
         args.run(target, args)
-    except (QualityChecksFailed, ModelTestsFailed, FileNotFoundError) as failure:
+    except (QualityChecksFailed, ModelTestsFailed, BadDeclaration, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -118,11 +126,12 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Record the columns and types of the landed files, and which files depart from the declared schema."""
-    own = warehouse.table(LANDED_STOCKS)
-    objects = read_landing_folder(warehouse.spark, args.landing) if args.landing else own.read()
-    update_catalog(warehouse, objects, args.landing or own.location).orderBy("dataset", "field").show()
+    """Record the columns and types of the landed files, their drift, and where their two copies disagree."""
+    location = args.landing or LandingZone(warehouse).location
+    objects = read_landing_folder(warehouse.spark, location)
+    update_catalog(warehouse, objects, location).orderBy("dataset", "field").show()
     warehouse.store(SCHEMA_DRIFT, schema_drift(objects)).show(truncate=False)
+    warehouse.store(ZONE_AUDIT, audit_zone(objects)).where("status <> 'equal'").show(truncate=False)
 
 
 def _validate(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -142,8 +151,25 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _test(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run the model tests on what is stored."""
-    run_model_tests(warehouse, _raw_view(warehouse, args)).show()
+    """Run declared tests on the stored models."""
+    related = {name: warehouse.spark.read.parquet(path) for name, path in (item.split("=", 1) for item in args.related)}
+    run_model_tests(warehouse, _raw_view(warehouse, args), read_declarations(args.tests), **related).show()
+
+
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store a raw table, build the models without a gate, and list what other jobs then find by name."""
+    publish(warehouse, warehouse.spark.table(_raw_view(warehouse, args)))
+    list_published(warehouse.spark, warehouse.root).show(100, truncate=False)
+
+
+def _log(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Append a delivery of fetched bars to the stored fetch log."""
+    fetch_log.log_fetches(warehouse, read_as(warehouse.spark, args.fetched, "fetched_bars"))
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite the closed run dates of the fetch log into few files without repeats."""
+    fetch_log.compact(warehouse, args.cutoff, args.file_bytes).orderBy("run_date", ascending=False).show()
 
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -158,7 +184,7 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     merge.start_history(warehouse, warehouse.spark.table(_raw_view(warehouse, args)))
     incremental.start_summary(warehouse)
     incremental.start_performance(warehouse)
-    incremental.refresh_summary(warehouse, fetched)
+    incremental.refresh_summary_with_new_runs(warehouse, fetched)
     incremental.refresh_performance_by_run(warehouse, fetched)
 
 
@@ -174,9 +200,12 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         drain(writer)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report or analysis over a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+def _query(source: Warehouse | SparkSession, args: argparse.Namespace) -> None:
+    """Run a report or analysis over a warehouse's raw table and fetch log, a folder of input tables, or both."""
+    if not (args.warehouse or args.data):
+        raise FileNotFoundError("Name a --warehouse, a folder of --data, or both.")
+    spark, inputs = (source.spark, stored_inputs(source, args.data)) if args.warehouse else (source, args.data)
+    _deliver(named_queries()[args.name](spark, inputs), args)
 
 
 def _tables(warehouse: Warehouse, _args: argparse.Namespace) -> None:
@@ -232,7 +261,10 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "--warehouse", "--watchlist", "--raw", "--as-of")
     command("gate", _gate, "--warehouse", "--raw")
     command("build", _build, "--warehouse", "--raw")
-    command("test", _test, "--warehouse", "--raw")
+    command("test", _test, "--warehouse", "--raw", "--tests", "--related")
+    command("publish", _publish, "--warehouse", "--raw")
+    command("log", _log, "--warehouse", "--fetched")
+    command("compact", _compact, "--warehouse", "--cutoff", "--file-bytes")
     command("merge", _merge, "--warehouse", "--fetched", "--raw", "--symbol-buckets")
     command("refresh", _refresh, "--warehouse", "--fetched", "--raw", "--symbol-buckets")
     stream = command(
@@ -240,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("job", choices=STREAMS)
     query = command("query", _query, "--data", "--output")
+    query.add_argument("--warehouse", help="folder of a warehouse whose tables take the place of those in --data")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     command("tables", _tables, "--warehouse")
     command("sql", _sql, "--warehouse", "--output").add_argument("statement")

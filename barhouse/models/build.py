@@ -1,10 +1,10 @@
 """Building the models in a warehouse, and testing what was stored."""
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from barhouse.models.declared import KEY_TESTS, Declaration, evaluate, read_declarations
 from barhouse.models.performance import MART_PERFORMANCE, symbol_performance
 from barhouse.models.staging import STAGING_MODEL, create_staging_view
 from barhouse.models.summary import MART_SUMMARY, daily_summary
@@ -27,52 +27,35 @@ def staging_view(warehouse: Warehouse, raw_table: str) -> DataFrame:
 
 
 def build_models(warehouse: Warehouse, raw_table: str, **notes) -> None:
-    """Create the staging view, then replace both marts from it. `notes` are stored with the marts."""
+    """Create the staging view, write both marts from it, and only then publish them, with `notes`."""
     staged = staging_view(warehouse, raw_table)
-    warehouse.together(
-        lambda: warehouse.table(MART_SUMMARY).replace(daily_summary(staged), **notes),
-        lambda: warehouse.table(MART_PERFORMANCE).replace(symbol_performance(staged), **notes),
+    prepared = warehouse.together(
+        lambda: warehouse.table(MART_SUMMARY).prepare(daily_summary(staged), **notes),
+        lambda: warehouse.table(MART_PERFORMANCE).prepare(symbol_performance(staged), **notes),
     )
-
-
-def run_model_tests(warehouse: Warehouse, raw_table: str) -> DataFrame:
-    """Test the stored models, and store and return the report. A failure raises but undoes nothing."""
-    staged = staging_view(warehouse, raw_table)
-    performance = warehouse.table(MART_PERFORMANCE)
-    if not performance.exists():
-        raise ModelTestsFailed(f"{MART_PERFORMANCE.name} has not been built.")
-    stored = performance.read()
-    results = [
-        not_null_tests(STAGING_MODEL, staged, "symbol", "price_date", "close_price", "volume"),
-        not_null_tests(MART_PERFORMANCE.name, stored, "symbol"),
-        unique_test(MART_PERFORMANCE.name, stored, "symbol"),
-    ]
-    report = warehouse.store(MODEL_TEST_REPORT, reduce(DataFrame.unionByName, results))
-    failed = [f"{row.test}({row.model}.{row.column_name})" for row in report.where("NOT passed").collect()]
+    for commit in prepared:
+        commit()
+
+
+def report_model_tests(
+    warehouse: Warehouse, raw_table: str, tests: Sequence[Declaration], **related: DataFrame
+) -> DataFrame:
+    """Run all `tests` on the stored models, and store and return the report. They may refer to `related` tables."""
+    models = {STAGING_MODEL: staging_view(warehouse, raw_table)}
+    for mart in (MART_SUMMARY, MART_PERFORMANCE):
+        if not warehouse.holds(mart):
+            raise ModelTestsFailed(f"{mart.name} has not been built.")
+        models[mart.name] = warehouse.table(mart).read()
+    return warehouse.store(MODEL_TEST_REPORT, evaluate(tests, models, related))
+
+
+def run_model_tests(
+    warehouse: Warehouse, raw_table: str, tests: Sequence[Declaration] | None = None, **related: DataFrame
+) -> DataFrame:
+    """The same report, by default of the tests of the keys. A failure raises, naming the tests, but undoes nothing."""
+    tests = read_declarations(KEY_TESTS) if tests is None else tests
+    report = report_model_tests(warehouse, raw_table, tests, **related)
+    failed = [str(Declaration(*row[:3])) for row in report.where("NOT passed").collect()]
     if failed:
         raise ModelTestsFailed(f"Model tests failed: {', '.join(sorted(failed))}")
     return report
-
-
-def not_null_tests(model: str, rows: DataFrame, *columns: str) -> DataFrame:
-    """One result per column from a single scan. Failures are the rows in which it is null."""
-    results = [_result(model, column, "not_null", F.count("*"), F.count_if(F.isnull(column))) for column in columns]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def unique_test(model: str, rows: DataFrame, column: str) -> DataFrame:
-    """Failures are the non-null values of `column` that occur more than once."""
-    repeated = (F.col("count") > 1) & F.isnotnull(column)
-    result = _result(model, column, "unique", F.zeroifnull(F.sum("count")), F.count_if(repeated))
-    return rows.groupBy(column).count().agg(result.alias("result")).select("result.*")
-
-
-def _result(model: str, column: str, test: str, rows_tested: Column, failures: Column) -> Column:
-    return F.struct(
-        F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit(test).alias("test"),
-        rows_tested.alias("rows_tested"),
-        failures.alias("failures"),
-        (failures == 0).alias("passed"),
-    )

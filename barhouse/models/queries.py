@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.models.build import build_models, run_model_tests, staging_view
+from barhouse.models.build import build_models, report_model_tests, run_model_tests, staging_view
+from barhouse.models.declared import STRICT_TESTS, read_declarations
 from barhouse.models.performance import MART_PERFORMANCE, symbol_performance
+from barhouse.models.publish import list_published, publish
 from barhouse.models.staging import stage
 from barhouse.models.summary import MART_SUMMARY, daily_summary
 from barhouse.operators.bars import unusable_rows
@@ -59,6 +61,28 @@ def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_tests(warehouse, raw_table)
 
 
+def declared_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, and report on every test of the strict declarations, failed or not.
+
+    Besides the keys, they ask for weekdays, trading sessions, watched symbols and one row per bar.
+    """
+    warehouse = Warehouse.scratch(spark)
+    raw_table = _raw_view(warehouse, data_dir)
+    build_models(warehouse, raw_table)
+    related = {name: read_table(spark, data_dir, name) for name in ("watchlist", "market_sessions")}
+    return report_model_tests(warehouse, raw_table, read_declarations(STRICT_TESTS), **related)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw table and the models, and list their columns as a new session finds them by name.
+
+    This is what another job sees that knows nothing but the warehouse's location.
+    """
+    warehouse = Warehouse.scratch(spark)
+    publish(warehouse, read_table(spark, data_dir, "raw_prices"))
+    return list_published(spark, warehouse.root)
+
+
 def _raw_view(warehouse: Warehouse, data_dir: str) -> str:
     view = f"{warehouse.view_prefix}raw_prices"
     read_table(warehouse.spark, data_dir, "raw_prices").createOrReplaceTempView(view)

@@ -101,6 +101,9 @@ def test_what_a_run_stored_can_be_listed_and_queried(spark, run, warehouse, tmp_
     assert run("sql", f"{statement} WHERE symbol = 'ACE' GROUP BY ALL", f"--output={tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").collect() == [(9, 9)]
 
+    assert run("query", "run_summary", f"--output={tmp_path}/summary") == 0
+    assert spark.read.parquet(f"{tmp_path}/summary").where("symbol = 'ACE'").first().days_loaded == 5
+
 
 def test_the_catalog_knows_every_table_once():
     modules = [import_module(module.name) for module in walk_packages(barhouse.__path__, "barhouse.")]

@@ -5,11 +5,12 @@ from decimal import Decimal
 import pytest
 
 from barhouse.landing.load import RAW_PRICES
+from barhouse.models import build
 from barhouse.models.build import MODEL_TEST_REPORT, ModelTestsFailed, build_models, run_model_tests, staging_view
 from barhouse.models.performance import MART_PERFORMANCE, symbol_performance
 from barhouse.models.queries import mart_performance
 from barhouse.models.staging import stage
-from barhouse.models.summary import daily_summary
+from barhouse.models.summary import MART_SUMMARY, daily_summary
 from tests.support.frames import bar, frame
 
 
@@ -76,7 +77,6 @@ def test_the_staging_view_follows_the_raw_table(spark, warehouse):
     warehouse.store(RAW_PRICES, frame(spark, "raw_prices", [bar("old", 0)]))
     staging_view(warehouse, warehouse.expose(RAW_PRICES))
     warehouse.store(RAW_PRICES, frame(spark, "raw_prices", [bar("new", 0)]))
-    warehouse.expose(RAW_PRICES)
     assert spark.sql("SELECT symbol FROM stg_prices").collect() == [("NEW",)]
 
 
@@ -93,3 +93,11 @@ def test_model_tests_judge_what_is_stored(spark, warehouse):
         run_model_tests(warehouse, raw_table)
     failed = warehouse.table(MODEL_TEST_REPORT).read().where("NOT passed").select("test", "rows_tested", "failures")
     assert sorted(failed.collect()) == [("not_null", 5, 2), ("unique", 5, 1)]
+
+
+def test_neither_mart_is_published_unless_both_were_written(spark, warehouse, monkeypatch):
+    warehouse.store(RAW_PRICES, frame(spark, "raw_prices", [bar("ACE", 0)]))
+    monkeypatch.setattr(build, "symbol_performance", lambda staged: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        build_models(warehouse, warehouse.expose(RAW_PRICES))
+    assert not warehouse.holds(MART_SUMMARY)
