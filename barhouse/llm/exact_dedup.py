@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.llm.lookups import checksum, kept_rows, row_key
 from barhouse.operators.joins import broadcast_if_small
 from barhouse.storage.scratch import materialise
 
@@ -29,9 +30,9 @@ def exact_duplicates(
 ) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`), the row that stays of all those with the same text.
 
-    Returns `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`. `keep` tells which id
-    stays. A round merges `fan_in` runs: 2 gives the plain binomial tree, and 4 takes two of its
-    steps with one shuffle. `run_length` is the usual number of entries of a fully merged run.
+    Returns `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `checksum`. `keep` tells
+    which id stays. A round merges `fan_in` runs: 2 gives the plain binomial tree, and 4 takes two
+    of its steps with one shuffle. `run_length` is the usual number of entries of a fully merged run.
 
     At every level, entries with one digest are merged only if their length and an independent
     checksum agree too. At the end the texts of all copies are compared byte for byte, and
@@ -70,27 +71,20 @@ def exact_duplicates(
         F.coalesce("copies", F.lit(1)).alias("group_size"),
         F.equal_null("doc_id", keep_id).alias("kept"),
         F.lower(F.hex("fingerprint.sha256")).alias("text_sha256"),
+        "fingerprint.checksum",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
-    """One row of `docs`, with all its columns, for each distinct text.
-
-    Ids are taken to name one text each, null being an id like any other. Of rows that repeat both
-    id and text, one stays.
-    """
+    """Exactly one row of `docs`, with all its columns, for each distinct text, even if ids are null or repeated."""
     copies = exact_duplicates(docs, keep).where(F.col("group_size") > 1)
-    losers = broadcast_if_small(copies.where(~F.col("kept")).select("doc_id").distinct())
-    remaining = docs.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]), "left_anti")
-    repeats = copies.where("kept").groupBy("text_sha256").count().where(F.col("count") > 1)
-    # Only rows that share their id need the texts to be shuffled to be told apart.
-    return remaining if repeats.isEmpty() else remaining.dropDuplicates(["doc_id", "text"])
+    return kept_rows(docs, copies.withColumn("row_key", row_key(F.col("doc_id"), F.col("checksum"))))
 
 
 def _fingerprint(text: Column) -> Column:
     """The digest by which runs are sorted, and the two witnesses that verify a match."""
     digest = F.unhex(F.sha2(text, 256))
-    return F.struct(digest.alias("sha256"), F.length(text).alias("bytes"), F.xxhash64(text).alias("checksum"))
+    return F.struct(digest.alias("sha256"), F.length(text).alias("bytes"), checksum(text).alias("checksum"))
 
 
 def _merge_tree(leaves: DataFrame, lanes: int, fan_in: int, shards: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joins of a corpus with narrow facts about it, which spare the texts a shuffle where they can."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.joins import broadcast_if_small
 from barhouse.storage.scratch import materialise
 
 MAX_BROADCAST_ROWS = 200_000
@@ -21,3 +22,28 @@ def look_up(rows: DataFrame, facts: DataFrame, key: str, salt_by: str) -> DataFr
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), SALTS))
     copies = salted.select(key, "salt").distinct().join(facts, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def checksum(text: Column) -> Column:
+    """64 bits of a text, null being the empty one."""
+    return F.xxhash64(F.coalesce(text.cast("BINARY"), F.lit(b"")))
+
+
+def row_key(doc_id: Column, text_checksum: Column) -> Column:
+    """Names a document even if its id is null or shared. Keys are ordered by id, null last."""
+    return F.struct(doc_id.isNull().alias("is_nameless"), doc_id.alias("id"), text_checksum.alias("checksum"))
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of `docs` but for those whose `row_key` the `verdicts` mark as not `kept`, and each key only once.
+
+    `verdicts` has a row for each row of `docs` that has a copy.
+    """
+    key = row_key(docs["doc_id"], checksum(docs["text"]))
+    counted = materialise(verdicts.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
+    losers = broadcast_if_small(counted.where("NOT kept").select("row_key"))
+    remaining = docs.join(losers, key == losers["row_key"], "left_anti")
+    # Only rows that repeat both id and text need the texts to be shuffled to be told apart.
+    if counted.where("kept").isEmpty():
+        return remaining
+    return remaining.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"]).select("row.*")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.joins import join_with_nulls
+from barhouse.operators.joins import broadcast_if_small, join_with_nulls
 from barhouse.operators.large_groups import with_positions
 from barhouse.storage.scratch import materialise
 
@@ -47,11 +47,13 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
 def mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `plan_mix` takes it."""
     plan = _plan(docs, weights, share, max_epochs, seed)
-    wanted = plan.groupBy("doc_id", "row_key").agg(F.sum("copies").cast("INT").alias("copies"))
-    # Rows that agree in id, source and text are one here, and together have the copies of them all.
-    rows = docs.select("doc_id", _row_key(), F.struct("*").alias("row")).dropDuplicates(["doc_id", "row_key"])
-    taken = join_with_nulls(rows, wanted, ["doc_id", "row_key"])
-    return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    wanted = materialise(plan.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
+    rows = docs.select(_row_key(), F.struct("*").alias("row"))
+    # Rows that agree in id, source and text become one, which has the copies of them all.
+    if not wanted.where(F.col("rows") > 1).isEmpty():
+        rows = rows.dropDuplicates(["row_key"])
+    taken = rows.join(broadcast_if_small(wanted.where(F.col("copies") > 0).drop("rows")), "row_key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def counts_to_take(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
@@ -99,8 +101,8 @@ def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, rand
 
 
 def _row_key() -> Column:
-    """Tells apart rows that share an id."""
-    return F.xxhash64(F.isnull("source"), "source", "text").alias("row_key")
+    """Names a row even if its id is null or shared."""
+    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("checksum")).alias("row_key")
 
 
 def _plan(docs: DataFrame, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:
@@ -114,7 +116,7 @@ def _plan(docs: DataFrame, weights: Weights, share: float, max_epochs: int, seed
     columns = "source STRING, size BIGINT, source_size BIGINT, target DOUBLE, epochs BIGINT, quota BIGINT"
     quotas = budgets.groupBy("source").applyInArrow(_fit_source, columns)
 
-    lots = sized.withColumn("lot", F.xxhash64("doc_id", "row_key", F.lit(seed)))
+    lots = sized.withColumn("lot", F.xxhash64("row_key", F.lit(seed)))
     placed = join_with_nulls(with_positions(lots, ["source", "size"], ["lot"]), quotas, ["source", "size"])
     copies = (F.col("epochs") + (F.col("position") <= F.col("quota")).cast("BIGINT")).alias("copies")
     taken = (copies * F.col("size")).alias("taken")

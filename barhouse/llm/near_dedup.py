@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.forest import closest_neighbours, grow_forest, trees_needed
-from barhouse.llm.lookups import look_up
+from barhouse.llm.lookups import checksum, kept_rows, look_up, row_key
 from barhouse.llm.shingles import overlaps, set_digests, shingle_sets, signatures
 from barhouse.llm.texts import describe_texts
 from barhouse.operators.components import connected_components, least_connected
@@ -95,9 +95,9 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose id `near_duplicates` keeps. Null is an id like any other."""
-    losers = broadcast_if_small(near_duplicates(docs, nearness).where(~F.col("kept")).select("doc_id"))
-    return docs.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]), "left_anti")
+    """Exactly one row of `docs`, with all its columns, of each group: that with the least id, null coming last."""
+    named = docs.select(row_key(F.col("doc_id"), checksum(F.col("text"))).alias("doc_id"), "text")
+    return kept_rows(docs, near_duplicates(named, nearness).withColumnRenamed("doc_id", "row_key"))
 
 
 def _sketch(docs: DataFrame, nearness: Nearness, trees: int) -> DataFrame:

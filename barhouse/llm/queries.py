@@ -52,7 +52,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the one that stays of those with the same text: that with the largest id."""
-    return exact_duplicates(read_corpus(spark, data_dir), keep="largest")
+    return exact_duplicates(read_corpus(spark, data_dir), keep="largest").drop("checksum")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

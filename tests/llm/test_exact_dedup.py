@@ -48,10 +48,10 @@ def test_a_text_without_any_id_is_kept(spark):
 
 
 def test_dropping_leaves_one_whole_row_per_text(spark, either_join):
-    docs = table(spark, ODD)
+    docs = table(spark, [*ODD, (None, "no id"), (None, "no id"), (1, "another text under a losing id")])
     remaining = drop_exact_duplicates(docs, "largest")
     assert remaining.columns == docs.columns
-    assert sorted(row.doc_id for row in remaining.collect()) == [2, 3, 4, 6, 7, 8, 9, 2**63 - 1]
+    assert Counter(row.doc_id for row in remaining.collect()) == Counter([None, 1, 2, 3, 4, 6, 7, 8, 9, 2**63 - 1])
 
 
 def test_texts_with_one_digest_are_never_taken_for_copies(spark, monkeypatch):

@@ -83,11 +83,12 @@ def test_odd_rows(spark, either_join):
     assert tally(near_duplicates(table(spark, rows), Nearness(4))) == expected
 
 
-def test_dropping_keeps_whole_rows(spark):
-    docs = table(spark, [(3, prose(1, 200)), (1, prose(1, 199)), (2, prose(2, 200)), (4, None)])
+def test_dropping_keeps_one_whole_row_per_group_whatever_the_ids(spark):
+    kept = [(1, prose(1, 199)), (3, prose(2, 200)), (4, None), (None, prose(3, 200))]
+    docs = table(spark, [*kept, kept[0], (3, prose(1, 200)), (None, prose(1, 198))])
     remaining = drop_near_duplicates(docs)
     assert remaining.columns == docs.columns
-    assert sorted(row.doc_id for row in remaining.collect()) == [1, 2, 4]
+    assert tally(remaining, "doc_id", "text") == Counter(kept)
 
 
 def test_an_empty_table(spark):
