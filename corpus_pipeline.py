@@ -6,9 +6,11 @@ lost executor never costs more than part of one stage.
 
 Up to the last, stages return the columns that they got. Null and empty texts are one text, which
 is not toxic and has no tokens. Rows that repeat both id and text leave the second stage as one,
-and a null id is an id like any other. An empty table stays empty.
+and a row without an id loses only to a copy that has one. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.llm import queries
@@ -16,6 +18,7 @@ from barhouse.llm.exact_dedup import drop_exact_duplicates
 from barhouse.llm.mixing import mix
 from barhouse.llm.near_dedup import Nearness, drop_near_duplicates
 from barhouse.llm.toxicity import drop_toxic
+from barhouse.session import build_session
 from barhouse.storage.scratch import scratch_folder
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenise a corpus.")
+    parser.add_argument("data", help="folder with the tables documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
