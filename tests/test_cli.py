@@ -72,7 +72,8 @@ def test_refreshing_the_live_marts(run, warehouse, odd_dir):
 def test_a_stream_works_off_its_feed(run, warehouse, odd_dir, tmp_path):
     feed = write_tables(tmp_path / "feed", {"fetched_bars": read_rows(odd_dir, "fetched_bars")})
     assert run("stream", "breakouts", f"--feed={feed}", reading=("raw",)) == 0
-    assert_same_rows(warehouse.table(BREAKOUT_ALERTS).read(), by_sql(odd_dir, "streaming", "stream_breakout_alerts"))
+    stored = warehouse.table(BREAKOUT_ALERTS).read().drop("bar_month")
+    assert_same_rows(stored, by_sql(odd_dir, "streaming", "stream_breakout_alerts"))
 
 
 def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path):
