@@ -7,6 +7,7 @@ insult with friendly words cannot cancel it, and a text scores as high as its wo
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ PASSAGE_WORDS = 400
 
 # Added to a passage's length, so that one word does not fill a very short one.
 _PADDING_WORDS = 50
-_SPARSITY = 0.03
+_SPARSITY = 0.01
+_SHRINKAGE = 0.3
 _STEPS = 400
 
 
@@ -56,12 +58,11 @@ def train_toxicity_model(
     examples = materialise(restored.join(drawn, "doc_id").select("text", "toxic").distinct())
 
     toxic, total = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    cues = _pick_cues(examples, toxic / total, max_cues) if 0 < toxic < total else []
+    cues = _pick_cues(examples, toxic / total, max_cues) if 0 < toxic < total else {}
     if not cues:
         return ToxicityModel(character_model, [], np.zeros(0), float(np.log((toxic + 0.5) / (total - toxic + 1))))
-    weights, bias = _fit(_cue_table(examples, cues), len(cues))
-    used = np.flatnonzero(weights)
-    return ToxicityModel(character_model, [cues[index] for index in used], weights[used], bias)
+    weights, bias = _fit(_cue_table(examples, list(cues)), np.array(list(cues.values())))
+    return ToxicityModel(character_model, list(compress(cues, weights)), weights[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,8 +129,8 @@ def _cue_strengths(texts: pa.Array, cues: list[str], passage_words: float) -> tu
     return passage, cue, np.sqrt(counts / (np.repeat(lengths / passages, passages)[passage] + _PADDING_WORDS)), offsets
 
 
-def _pick_cues(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The terms that at least double the odds of the toxic label, the most significant first by a G-test."""
+def _pick_cues(examples: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
+    """The most significant terms that at least double the odds of the toxic label, with their significance."""
     words = examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     stems = [F.concat(F.substring("word", 1, length), F.lit(" ")) for length in STEM_LENGTHS]
     by_word = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
@@ -142,7 +143,7 @@ def _pick_cues(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
     telling = counts.where((toxic >= 2) & (toxic * (1 - toxic_share) >= 2 * clean * toxic_share))
-    return [row.term for row in telling.orderBy(significance.desc(), "term").take(most)]
+    return dict(telling.orderBy(significance.desc(), "term").select("term", significance).take(most))
 
 
 def _cue_table(examples: DataFrame, cues: list[str]) -> pa.Table:
@@ -159,21 +160,24 @@ def _cue_table(examples: DataFrame, cues: list[str]) -> pa.Table:
     return examples.withColumn("lot", F.xxhash64("text", "toxic")).mapInArrow(measure, columns).toArrow().sort_by("lot")
 
 
-def _fit(examples: pa.Table, cues: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights with an L1 penalty, and a bias, by multiplicative updates.
+def _fit(examples: pa.Table, significance: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights with L1 and L2 penalties, and a bias, by multiplicative updates.
 
     Each weight is scaled by how its pull from missed toxic examples compares with the push from
-    wrongly suspected clean ones. Cues that merely accompany better ones fade to nothing.
+    wrongly suspected clean ones. The less significant a cue, the more it is shrunk, so that a few
+    examples are not explained by their chance words.
     """
     toxic = examples["toxic"].to_numpy().astype(np.float64)
     row = pc.list_parent_indices(examples["cues"].combine_chunks()).to_numpy()
     cue, strength = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "strengths"))
+    cues = len(significance)
     weights, bias = np.full(cues, 0.1), float(np.log(toxic.mean() / (1 - toxic.mean())))
     for _ in range(_STEPS):
         scores = _logistic(bias + np.bincount(row, weights[cue] * strength, len(toxic)))
         missed, suspected = toxic * (1 - scores), (1 - toxic) * scores
         pull, push = (np.bincount(cue, error[row] * strength, cues) for error in (missed, suspected))
-        weights *= np.clip((pull / (push + _SPARSITY)) ** 0.2, 0.8, 1.25)
+        penalty = _SPARSITY + _SHRINKAGE * weights / significance**2
+        weights *= np.clip((pull / (push + penalty)) ** 0.2, 0.8, 1.25)
         weights = np.maximum(weights, 1e-3)
         bias += 0.3 * float(np.log((missed.sum() + 0.5) / (suspected.sum() + 0.5)))
     return np.where(weights > 1e-2, weights, 0.0), bias
