@@ -39,8 +39,7 @@ def combine_symbol_files(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     """
     files = dataset_files(objects, "stocks")
     days = run_dates(files)
-    parsed = with_records(spread(files), f"STRUCT<{RECORD_TEXT_COLUMNS}>")
-    parsed = materialise(parsed.withColumn("body", F.when(F.isnull("records"), F.col("body"))))
+    parsed = materialise(with_records(spread(files), f"STRUCT<{RECORD_TEXT_COLUMNS}>"))
     records = (
         parsed.withColumn("file_symbol", F.split("object_key", "/")[2])
         .select("run_date", "file_symbol", F.inline("records"))

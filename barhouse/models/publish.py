@@ -41,7 +41,7 @@ def list_published(spark: SparkSession, location: str) -> DataFrame:
     warehouse = open_warehouse(session, location)
     places = {spec.name: warehouse.table(spec).location for spec in PUBLISHED_TABLES} | {STAGING_MODEL: None}
     listings = [_describe(session.table(name), name, place) for name, place in places.items()]
-    return reduce(DataFrame.unionByName, listings)
+    return spark.createDataFrame(reduce(DataFrame.unionByName, listings).toArrow())
 
 
 def _describe(rows: DataFrame, name: str, location: str | None) -> DataFrame:

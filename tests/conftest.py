@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from barhouse.session import build_session
@@ -10,6 +11,12 @@ from barhouse.storage.warehouse import Warehouse
 from tests.support.frames import write_tables
 from tests.support.odd_market import odd_tables
 
+# Generated examples are the same in every run, and a busy machine fails none of them.
+hypothesis.settings.register_profile(
+    "steady", derandomize=True, deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark():

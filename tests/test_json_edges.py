@@ -4,7 +4,7 @@ import json
 from io import StringIO
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
@@ -31,7 +31,6 @@ def combined(tmp_path):
     return tmp_path / "zone/raw/combined"
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.dictionaries(st.text("ab"), VALUES, max_size=3), max_size=4), st.sampled_from([None, 2]), st.data())
 def test_arrays_are_cut_alike_wherever_the_window_ends(records, indent, data):
     text = json.dumps(records, indent=indent)
