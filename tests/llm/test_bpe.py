@@ -51,7 +51,7 @@ def test_the_sample_agrees_with_the_tokenizers_library(spark, sample_dir, librar
     assert tally(queries.bpe_round_trip(spark, sample_dir)) == expected
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
 def test_any_texts_side_by_side(assert_same_ids, texts):
     assert_same_ids(texts)
