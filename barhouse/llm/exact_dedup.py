@@ -97,7 +97,8 @@ def _merge_tree(leaves: DataFrame, lanes: int, fan_in: int, shards: int) -> Data
         receivers = runs.groupBy(F.floor(F.col("lane") / fan_in).alias("lane"), "shard")
         # The JVM's sort finds the sorted stretches of its input and merges them.
         runs = _one_entry_per_text(receivers.agg(F.sort_array(F.flatten(F.collect_list("run"))).alias("run")))
-    return runs.select(F.inline("run"))
+    # For a plain inline, Catalyst would add a filter that finds the run's borders again for each of its entries.
+    return runs.select(F.inline_outer("run"))
 
 
 def _one_entry_per_text(runs: DataFrame) -> DataFrame:
