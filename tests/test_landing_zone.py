@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from barhouse.landing import load, queries, zone
 from barhouse.landing.ingest import ingest
 from barhouse.landing.zone import LandingZone, symbol_folder
-from tests.support.frames import assert_same_rows, by_sql, frame
+from tests.support.frames import by_sql, frame
 from tests.support.odd_market import RUNS, entry, reply, response
 
 
