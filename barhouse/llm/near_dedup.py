@@ -3,59 +3,22 @@
 1. Documents with the same set become one node.
 2. Each node is compared with its longest-common-prefix neighbours in the forest. That is a few
    comparisons per node, and joins nearly all of any group of near copies.
-3. Regions of the forest that still hold several components are searched exhaustively, in tiles of
-   bounded size. Their largest component is not compared with itself, and nodes that share too few
-   shingles with other components are ruled out first. So no link inside a region is lost. The work
-   of this step grows with a region's size times the near misses that cannot be ruled out.
+3. Regions of the forest that still hold several components are searched exhaustively.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.forest import closest_neighbours, grow_forest, trees_needed
 from barhouse.llm.lookups import checksum, kept_rows, look_up, row_key
-from barhouse.llm.shingles import overlaps, set_digests, shingle_sets, signatures
+from barhouse.llm.region_search import search_regions
+from barhouse.llm.shingles import Nearness, set_digests, shingle_sets, signatures
 from barhouse.llm.texts import describe_texts
-from barhouse.operators.components import connected_components, least_connected
+from barhouse.operators.components import connected_components
 from barhouse.operators.joins import broadcast_if_small
 from barhouse.storage.scratch import materialise
 
-MAX_BLOCK_NODES = 512
-
-
-@dataclass(frozen=True)
-class Nearness:
-    """When documents are linked: their sets of `shingle_words`-word shingles have a Jaccard similarity of `threshold`.
-
-    `miss_rate` bounds the chance that a pair right at the threshold shares no region of the forest.
-    The other values change only the cost: the size at which a region is no longer divided, the
-    neighbours that a node tries first, and the least nodes and most shingles in half a tile.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-6
-    seed: int = 0
-    leaf_size: int = 16
-    neighbours: int = 3
-    block_nodes: int = 64
-    block_shingles: int = 1 << 19
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
-            raise ValueError("Shingles need a word, and the threshold and miss rate lie between 0 and 1.")
-
-    def reached(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
-        """Whether `part` / `whole` is at least the threshold, in whole numbers."""
-        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
-        return part * threshold.denominator >= whole * threshold.numerator
-
 
 def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`), the group of near copies to which it belongs.
@@ -79,7 +42,7 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
     sets = materialise(_full_sets(docs, candidates, nearness))
     links = materialise(_confirm(closest_neighbours(forest, nearness.neighbours), sets, nearness))
     components = _components(candidates, links)
-    remaining = materialise(_search_regions(forest.select("region", "node").join(components, "node"), sets, nearness))
+    remaining = materialise(search_regions(forest.select("region", "node").join(components, "node"), sets, nearness))
     if not remaining.isEmpty():
         components = _components(candidates, links.unionByName(remaining))
 
@@ -135,101 +98,3 @@ def _confirm(pairs: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame
 def _components(candidates: DataFrame, links: DataFrame) -> DataFrame:
     labelled = candidates.join(connected_components(links), "node", "left")
     return materialise(labelled.withColumn("component", F.coalesce("component", "node")))
-
-
-def _search_regions(members: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame:
-    """Links that join all components which have any link between them inside a region."""
-    members = materialise(_areas(members.select("region", "node", "size", "component"), nearness))
-    if not (crowds := members.where("crowded")).isEmpty():
-        members = materialise(members.where("NOT crowded").unionByName(_within_reach(crowds, sets, nearness)))
-    tiles = _tiles(members, nearness)
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        shingles = tile["shingles"].combine_chunks()
-        sizes, shared = pc.list_value_length(shingles).to_numpy(), overlaps(shingles)
-        labels, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
-        sources, targets = np.nonzero(nearness.reached(shared, sizes[:, None] - shared + sizes))
-        roots = labels[least_connected(len(labels), component[sources], component[targets])]
-        return pa.table({"source": labels, "target": roots}).filter(labels != roots)
-
-    # An area's tiles go to the tasks in turn, so that even a few heavy ones are spread evenly.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.pmod(F.hash("area") + F.col("tile"), tasks).cast("INT")
-    filled = tiles.join(sets, "node").withColumn("task", task).repartitionById(tasks, "task")
-    return filled.groupBy("task", "area", "tile").applyInArrow(link_tile, "source BIGINT, target BIGINT")
-
-
-def _areas(members: DataFrame, nearness: Nearness) -> DataFrame:
-    """The members of regions with several components, by the `area` in which they are searched.
-
-    A group of near copies forms much the same region in every tree. Regions with the same largest
-    component, their hub, are one area if that sends fewer sets to tiles. An area is `crowded` if it
-    needs more than one tile.
-    """
-    nodes, others = F.col("nodes"), F.col("others")
-    tiles_per_node = 1 + others / nearness.block_nodes
-    parts = members.groupBy("region", "component").count()
-    regions = parts.groupBy("region").agg(
-        F.max(F.struct("count", "component"))["component"].alias("hub"),
-        F.sum("count").alias("nodes"),
-        (F.sum("count") - F.max("count")).alias("others"),
-    )
-    members = materialise(members.join(materialise(regions.where(others > 0)), "region"))
-
-    by_node = members.groupBy("hub", "node", "component").agg(F.sum(tiles_per_node).alias("sent"))
-    unions = by_node.groupBy("hub").agg(
-        F.count("*").alias("nodes"),
-        F.count_if(F.col("component") != F.col("hub")).alias("others"),
-        F.sum("sent").alias("sent"),
-    )
-    united = unions.where(nodes * tiles_per_node < F.col("sent")).select("hub", nodes.alias("united_nodes"))
-    area = F.when(F.isnull("united_nodes"), F.col("region")).otherwise(F.col("hub")).alias("area")
-    crowded = (F.coalesce("united_nodes", nodes) > 2 * nearness.block_nodes).alias("crowded")
-    return look_up(members, united, "hub", "node").select(area, crowded, "node", "size", "component").distinct()
-
-
-def _within_reach(members: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame:
-    """The members that might be linked to another component. Pages that only have one footer in common are not.
-
-    At best, a single set holds all the shingles that a node shares with any other component, and
-    is as small as any set of the area.
-    """
-    nodes = broadcast_if_small(members.select("node", "component").distinct())
-    shingles = sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-    kinds = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    marked = look_up(shingles, kinds.where("is_shared"), "shingle", "node")
-    counted = members.join(marked.groupBy("node").agg(F.count("is_shared").alias("shared")), "node")
-
-    size, shared = F.col("size"), F.col("shared")
-    hopeful = materialise(counted.where(nearness.reached(shared, size)))
-    sized = look_up(hopeful, hopeful.groupBy("area").agg(F.min(size).alias("smallest")), "area", "node")
-    return sized.where(nearness.reached(shared, size + F.col("smallest") - shared)).select(*members.columns)
-
-
-def _tiles(members: DataFrame, nearness: Nearness) -> DataFrame:
-    """Deal each area's members to blocks, and copy them to each `tile`, a pair of blocks, that needs them.
-
-    The members outside the largest component fill the first blocks. Each of those blocks meets
-    every other, and the blocks of the largest component meet only them. Blocks grow with their area.
-    """
-    parts = members.groupBy("area", "component").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
-    largest = F.max(F.struct("nodes", "shingles", "component"))
-    per_block = F.greatest(F.least(2 * F.sqrt(F.sum("nodes")), F.lit(MAX_BLOCK_NODES)), F.lit(nearness.block_nodes))
-
-    def blocks(nodes: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(nodes / per_block, shingles / nearness.block_shingles))
-
-    layouts = parts.groupBy("area").agg(
-        largest["component"].alias("largest"),
-        blocks(largest["nodes"], largest["shingles"]).alias("inner"),
-        blocks(F.sum("nodes") - largest["nodes"], F.sum("shingles") - largest["shingles"]).alias("outer"),
-    )
-    lot, inner, outer = F.xxhash64("node"), F.col("inner"), F.col("outer")
-    in_largest = F.col("component") == F.col("largest")
-    dealt = members.join(materialise(layouts.where(outer > 0)), "area").select(
-        "*",
-        F.when(in_largest, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)).alias("other"),
-    )
-    tile = (F.least("block", "other") * (outer + inner) + F.greatest("block", "other")).alias("tile")
-    return dealt.where("block <> other").select("area", tile, "node", "component")

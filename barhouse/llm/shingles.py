@@ -1,10 +1,13 @@
 """Sets of word shingles as sorted 64-bit hashes, their MinHash signatures, and their overlaps."""
 
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from barhouse.llm.texts import offsets_of, split_words, strings
@@ -13,9 +16,40 @@ from barhouse.llm.texts import offsets_of, split_words, strings
 VALUE_BITS = 16
 VALUES_PER_WORD = 64 // VALUE_BITS
 
+# Stands for the owner of a shingle that has more than one.
+SEVERAL = -1
+
 _MATRIX_CELLS = 1 << 22
 
 
+@dataclass(frozen=True)
+class Nearness:
+    """When documents are linked: their sets of `shingle_words`-word shingles have a Jaccard similarity of `threshold`.
+
+    `miss_rate` bounds the chance that a pair right at the threshold shares no region of the forest.
+    The other values change only the cost: the size at which a region is no longer divided, the
+    neighbours that a node tries first, and the least nodes and most shingles in half a tile.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    miss_rate: float = 1e-6
+    seed: int = 0
+    leaf_size: int = 16
+    neighbours: int = 3
+    block_nodes: int = 64
+    block_shingles: int = 1 << 19
+
+    def __post_init__(self):
+        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
+            raise ValueError("Shingles need a word, and the threshold and miss rate lie between 0 and 1.")
+
+    def reached(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether `part` / `whole` is at least the threshold, in whole numbers."""
+        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
+        return part * threshold.denominator >= whole * threshold.numerator
+
+
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
     """Each text's distinct shingles, with A to Z in lower case. A text of fewer words is one shingle."""
     words, offsets = split_words(pc.ascii_lower(texts))
@@ -70,6 +104,15 @@ def overlaps(sets: pa.ListArray) -> np.ndarray:
     return counts
 
 
+def sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order, each with its only owner or `SEVERAL`."""
+    order = np.argsort(shingles)
+    shingles, owners = shingles[order], owners[order]
+    starts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+    least = np.minimum.reduceat(owners, starts)
+    return shingles[starts], np.where(least == np.maximum.reduceat(owners, starts), least, SEVERAL)
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64 bits: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

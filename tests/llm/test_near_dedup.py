@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barhouse.llm import near_dedup, queries, shingles
+from barhouse.llm import queries, region_search, shingles
 from barhouse.llm.forest import grow_forest, trees_needed
 from barhouse.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicates
 from tests.llm.support import prose, table, tally, words
@@ -73,8 +73,8 @@ def test_two_large_groups_just_below_the_threshold_are_never_compared(spark, mon
     random = Random(2)
     one = words(random, 300)
     texts = [[*text, f"page{n}"] for text in (one, edited(one, random, 11)) for n in range(300)]
-    searched, tiles = [], near_dedup._tiles
-    monkeypatch.setattr(near_dedup, "_tiles", lambda members, *rest: searched.append(members) or tiles(members, *rest))
+    searched, tiles = [], region_search._tiles
+    monkeypatch.setattr(region_search, "_tiles", lambda rows, *rest: searched.append(rows) or tiles(rows, *rest))
 
     found = near_duplicates(table(spark, list(enumerate(map(" ".join, texts)))), Nearness(4))
     assert tally(found, "component_id") == {(0,): 300, (300,): 300}
