@@ -96,11 +96,15 @@ def by_group_size(
 ) -> DataFrame:
     """Run `job` with plain windows on ordinary groups and with split ones on any that are larger.
 
-    Finding out costs one count of the non-null `keys`. Without a large group, that is all it costs.
+    Finding out costs a count by the first of the non-null `keys`. Further keys are counted only
+    within the groups that are large by the earlier ones.
     """
-    large = frame.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
-    if large.isEmpty():
-        return job(frame, Groups(keys))
-    large = broadcast_if_small(large)
+    suspects = frame
+    for length in range(1, len(keys) + 1):
+        large = suspects.groupBy(*keys[:length]).count().where(F.col("count") > max_group_rows).drop("count")
+        if large.isEmpty():
+            return job(frame, Groups(keys))
+        large = broadcast_if_small(large)
+        suspects = frame.join(large, keys[:length], "left_semi")
     ordinary = job(frame.join(large, keys, "left_anti"), Groups(keys))
-    return ordinary.unionByName(job(frame.join(large, keys, "left_semi"), SplitGroups(keys, max_group_rows)))
+    return ordinary.unionByName(job(suspects, SplitGroups(keys, max_group_rows)))
