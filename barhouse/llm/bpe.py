@@ -8,10 +8,10 @@ to shorter ones where a pair is not compatible. No position is given up twice, s
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import islice, pairwise
 from math import inf
 from pathlib import Path
 
@@ -23,11 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.pieces import character_classes, split_pieces
-from barhouse.llm.texts import SLICE_BYTES, describe_texts, offsets_of, ranges, slices_by_weight, strings
+from barhouse.llm.texts import describe_texts, offsets_of, ranges, slices_by_weight, strings
 
 # The bytes that vocabulary files write as themselves. The others are numbered on from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Working arrays take some fifty bytes for each byte of text, and a remembered piece or pair about a hundred.
+_SLICE_BYTES = 1 << 19
+_REMEMBERED = 1 << 17
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -83,7 +87,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
         return tokenise
 
-    return describe_texts(docs, start_task, "token_ids ARRAY<INT>" + ", decoded STRING" * round_trip)
+    return describe_texts(docs, start_task, "token_ids ARRAY<INT>" + ", decoded STRING" * round_trip, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -98,7 +102,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         decoder = Decoder(tokens.value)
         for batch in batches:
             lengths = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
-            for rows in slices_by_weight(batch, lengths, SLICE_BYTES // 4):
+            for rows in slices_by_weight(batch, lengths, _SLICE_BYTES // 4):
                 yield pa.record_batch({"doc_id": rows["doc_id"], "text": decoder.decode(rows["token_ids"])})
 
     rows = encoded.select("doc_id", F.col("token_ids").cast("ARRAY<BIGINT>"))
@@ -137,23 +141,29 @@ class Encoder:
         self._automaton.make_automaton()
 
         # The table of all pairs would have billions of cells, so it is filled as pairs come up.
-        self._compatible = lru_cache(1 << 17)(self._stay_apart)
-        self._encode_piece = lru_cache(1 << 18)(self._backtrack)
+        self._compatible: dict[int, bool] = {}
+        self._known_pieces: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Each distinct piece is encoded once."""
         pieces, offsets = split_pieces(strings(texts), self._classes, self._special_names)
         pieces = pieces.dictionary_encode()
-        encoded = list(map(self._encode_piece, strings(pieces.dictionary)))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum())
+        distinct, known = strings(pieces.dictionary), self._known_pieces
+        encoded = [known.pop(piece, None) or array("i", self._backtrack(piece)).tobytes() for piece in distinct]
+        known.update(zip(distinct, encoded, strict=True))
+        for table in (known, self._compatible):
+            for oldest in list(islice(table, max(len(table) - _REMEMBERED, 0))):
+                del table[oldest]
+
+        ids = np.frombuffer(b"".join(encoded), np.intc)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
         piece = pieces.indices.to_numpy()
         in_order = ids[ranges(offsets_of(lengths)[piece], lengths[piece])]
         return pa.ListArray.from_arrays(offsets_of(lengths[piece])[offsets], in_order)
 
-    def _backtrack(self, piece: bytes) -> tuple[int, ...]:
+    def _backtrack(self, piece: bytes) -> list[int]:
         if piece in self._special:
-            return (self._special[piece],)
+            return [self._special[piece]]
         # Places count the bytes that follow them. The automaton reports the longest match of a place first.
         longest = dict(reversed(list(self._automaton.iter(piece[::-1].decode("latin-1")))))
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
@@ -161,10 +171,15 @@ class Encoder:
         token = longest[place]
         while True:
             after = place - lengths[token]
-            if after not in dead_ends and (not tokens or compatible(tokens[-1], token)):
+            fits = after not in dead_ends
+            if fits and tokens:
+                pair = tokens[-1] * len(lengths) + token
+                if (fits := compatible.get(pair)) is None:
+                    fits = compatible[pair] = self._stay_apart(tokens[-1], token)
+            if fits:
                 tokens.append(token)
                 if after < 0:
-                    return tuple(tokens)
+                    return tokens
                 place, token = after, longest[after]
             elif shorter[token] >= 0:
                 token = shorter[token]

@@ -6,8 +6,8 @@ channel and a character language model of the corpus together find likeliest.
 """
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -85,9 +85,8 @@ class Restorer:
     """Restores the texts of one task, and remembers the words that it decoded last."""
 
     def __init__(self, character_model: np.ndarray):
-        self._log_probabilities = memoryview(np.ascontiguousarray(character_model, np.float32)).cast("B").cast("f")
-        self._readings = lru_cache(1 << 12)(_readings)
-        self._decode = lru_cache(1 << 17)(self._viterbi)
+        log_probabilities = memoryview(np.ascontiguousarray(character_model, np.float32)).cast("B").cast("f")
+        self._decode = lru_cache(1 << 17)(partial(_viterbi, log_probabilities, lru_cache(1 << 12)(_readings)))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored texts. Each distinct word is looked at once."""
@@ -98,30 +97,32 @@ class Restorer:
         spaced = pa.array([f"{word} " if word else "" for word in restored], pa.string()).take(words.indices)
         return pc.ascii_rtrim(pc.binary_join(pa.ListArray.from_arrays(offsets, spaced), ""), " ")
 
-    def _viterbi(self, written: str) -> str:
-        if not any(map(str.isalpha, written)):
-            return " ".join(written.split())
-        log_probabilities, contexts = self._log_probabilities, _CHAIN.size // _CHAIN.symbols
-        # The best path into each context of the language model: its score, and its readings as a linked list.
-        paths = {0: (0.0, None)}
-        for character, run in groupby(written + " "):
-            extended = {}
-            for reading, symbols, cost in self._readings(character, min(len(list(run)), 3)):
-                for context, (score, trail) in paths.items():
-                    score -= cost
-                    for symbol in symbols:
-                        cell = context * _CHAIN.symbols + symbol
-                        score += log_probabilities[cell]
-                        context = cell % contexts if symbol else 0
-                    if context not in extended or score > extended[context][0]:
-                        extended[context] = (score, (reading, trail))
-            paths = extended
-
-        readings, trail = [], paths[0][1]
-        while trail:
-            reading, trail = trail
-            readings.append(reading)
-        return " ".join("".join(reversed(readings)).split())
+
+def _viterbi(log_probabilities: memoryview, readings_of: Callable, written: str) -> str:
+    """The likeliest words behind what was written."""
+    if not any(map(str.isalpha, written)):
+        return " ".join(written.split())
+    contexts = _CHAIN.size // _CHAIN.symbols
+    # The best path into each context of the language model: its score, and its readings as a linked list.
+    paths = {0: (0.0, None)}
+    for character, run in groupby(written + " "):
+        extended = {}
+        for reading, symbols, cost in readings_of(character, min(len(list(run)), 3)):
+            for context, (score, trail) in paths.items():
+                score -= cost
+                for symbol in symbols:
+                    cell = context * _CHAIN.symbols + symbol
+                    score += log_probabilities[cell]
+                    context = cell % contexts if symbol else 0
+                if context not in extended or score > extended[context][0]:
+                    extended[context] = (score, (reading, trail))
+        paths = extended
+
+    readings, trail = [], paths[0][1]
+    while trail:
+        reading, trail = trail
+        readings.append(reading)
+    return " ".join("".join(reversed(readings)).split())
 
 
 def _symbol(character: str) -> int:

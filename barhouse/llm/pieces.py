@@ -28,11 +28,12 @@ _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
 def character_classes() -> np.ndarray:
     """The class of every code point, by Arrow's Unicode tables, which are newer than Python's."""
-    points = np.concatenate((np.arange(0xD800), np.arange(0xE000, sys.maxunicode + 1))).astype("<u4")
-    characters = _cut(points.tobytes().decode("utf-32-le"), np.arange(len(points))).cast(pa.large_string())
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    classes[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = _LETTER
-    classes[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = _NUMBER
+    for plane in np.arange(len(classes), dtype="<u4").reshape(-1, 1 << 16):
+        points = plane[(plane < 0xD800) | (plane > 0xDFFF)]
+        characters = _cut(points.tobytes().decode("utf-32-le"), np.arange(len(points))).cast(pa.large_string())
+        classes[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = _LETTER
+        classes[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = _NUMBER
     classes[code_points(WHITE_SPACE)] = _WHITE
     return classes
 

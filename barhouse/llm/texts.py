@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barhouse.sources.tables import arrow_schema
 
 SLICE_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
 
 # Makes the result columns for a slice of texts.
 Describe = Callable[[pa.Array], Sequence]
@@ -30,13 +32,27 @@ def slices_by_weight(batch: pa.RecordBatch, weights: np.ndarray, most: int) -> I
     return (batch.slice(start, end - start) for start, end in pairwise([*starts, len(weights)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `SLICE_BYTES` of `text`. No text is ever cut."""
+def map_texts(rows: DataFrame, compute: Callable, columns: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with long texts. Unless the session names a size of Arrow batches, it sets `BATCH_BYTES`.
+
+    A task holds several copies of its batch outside the heap, which at Spark's default size can
+    exhaust an executor's memory overhead.
+    """
+    settings, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(key, None) is None:
+        settings.set(key, BATCH_BYTES)
+    return rows.mapInArrow(compute, columns)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about `size` bytes of `text`. No text is ever cut."""
     for batch in batches:
-        yield from slices_by_weight(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), SLICE_BYTES)
+        yield from slices_by_weight(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size)
 
 
-def describe_texts(docs: DataFrame, start_task: Callable[[], Describe], columns: str) -> DataFrame:
+def describe_texts(
+    docs: DataFrame, start_task: Callable[[], Describe], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """One row per row of `docs`: its `doc_id`, and the `columns` (as DDL) that are made of its `text`.
 
     Each task calls `start_task` once, and applies the function that it returns to all its slices.
@@ -46,11 +62,11 @@ def describe_texts(docs: DataFrame, start_task: Callable[[], Describe], columns:
 
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describe = None
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, slice_bytes):
             describe = describe or start_task()
             yield pa.record_batch([rows["doc_id"], *describe(rows["text"])], schema=schema)
 
-    return docs.select("doc_id", whole_text()).mapInArrow(describe_batches, columns)
+    return map_texts(docs.select("doc_id", whole_text()), describe_batches, columns)
 
 
 def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
@@ -67,7 +83,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[n
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"cell": seen, "count": counts[seen]})
 
-    parts = rows.mapInArrow(count, "cell BIGINT, count BIGINT")
+    parts = map_texts(rows, count, "cell BIGINT, count BIGINT")
     sums = parts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(size, np.int64)
     totals[sums["cell"].to_numpy()] = sums["count"].to_numpy()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.llm.deobfuscation import Restorer, deobfuscate, train_character_model
-from barhouse.llm.texts import describe_texts, offsets_of, split_words, text_slices, whole_text
+from barhouse.llm.texts import describe_texts, map_texts, offsets_of, split_words, text_slices, whole_text
 from barhouse.storage.scratch import materialise
 
 # A stem is so many first letters of a word. It is written with a space after it, which no word has.
@@ -86,7 +86,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
             yield rows.select(["row"]).filter(score(rows["text"])[0] < threshold)
 
     packed = docs.select(F.struct("*").alias("row"), whole_text())
-    return packed.mapInArrow(keep_clean, packed.select("row").schema).select("row.*")
+    return map_texts(packed, keep_clean, packed.select("row").schema).select("row.*")
 
 
 def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable:

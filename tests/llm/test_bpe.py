@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barhouse.llm import queries
+from barhouse.llm import bpe, queries
 from barhouse.llm.bpe import Encoder, Vocabulary, decode, encode
 from tests.llm.support import prose, table, tally
 from tests.support.frames import read_rows
@@ -68,6 +68,12 @@ def test_long_pieces_and_tokens_run_together(assert_same_ids, vocabulary):
     assert_same_ids(["".join(Random(0).choices(letters, k=50_000))])
 
 
+def test_forgetting_pieces_and_pairs_changes_nothing(assert_same_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED", 10)
+    for seed in range(3):
+        assert_same_ids([prose(seed, 500)])
+
+
 def test_odd_rows_come_back_from_their_ids(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, f"a{END} b"), (3, f"a{END} b"), (None, "né 😀"), (4, prose(1, 500_000))]
     decoded = decode(encode(table(spark, rows), vocabulary), vocabulary)
