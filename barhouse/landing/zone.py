@@ -56,7 +56,8 @@ class LandingZone:
         folder, names = f"{self.location}/raw/combined", f"{run_date or '*'}_all_stocks_*.json"
         if not Folder(self._spark, folder).last_name(names):
             return small_frame(self._spark, [], f"{columns}, object_key STRING, run_date DATE")
-        rows = self._spark.read.json(folder, columns, mode="FAILFAST", multiLine=True, pathGlobFilter=names)
+        # A chunk is one line. Spark's reader for several lines is far slower at taking numbers as text.
+        rows = self._spark.read.json(folder, columns, mode="FAILFAST", pathGlobFilter=names)
         name = "_metadata.file_name"
         return rows.selectExpr("*", f"'raw/combined/' || {name} AS object_key", f"date(left({name}, 10)) AS run_date")
 
