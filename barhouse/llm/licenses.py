@@ -1,17 +1,17 @@
 """Finding the licence of each file of a tree, in Spark's own functions only.
 
-Passages that speak of rights are compared with templates by the cosine of their sparse TF-IDF
-vectors, as a join on terms. A file without a licence of its own then takes that of the nearest
-directory above it that has a licence file, by a join on the paths of its ancestors.
+Passages are compared with templates by the cosine of their sparse TF-IDF vectors, as a join on
+terms. Only those are spared whose words prove that they match none. A file without a licence of its
+own then takes that of the nearest directory above it that has a licence file, by a join on the paths
+of its ancestors.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barhouse.llm.license_bounds import CosineBounds
 from barhouse.llm.license_templates import LAST_RESORT, TEMPLATES
 from barhouse.llm.lookups import look_up
 from barhouse.operators.joins import join_with_nulls
@@ -20,11 +20,9 @@ from barhouse.storage.scratch import materialise
 # The licence of a licence file that matches no template.
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is compared with the templates if it has one of these, in any case.
-CUES = ("licens", "licenc", "rights reserved", "public domain", "permission", "redistribut")
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?$"
-_TAG = r"spdx-license-identifier:\s*[\w.-]+"
+_TAG_NAME = "spdx-license-identifier:"
+_TAG = rf"{_TAG_NAME}\s*[\w.-]+"
 
 
 def scan_licenses(
@@ -34,7 +32,7 @@ def scan_licenses(
 
     Returns `doc_id`, `path`, `license`, the `similarity` to its template, and `inherited_from`: the
     directory whose licence file gave it, or null for a file's own. Without any, all three are null.
-    Each line, sentence and block of lines with a cue is compared, wherever in the text it stands,
+    Each line, sentence and block of lines is compared, wherever in the text it stands,
     and a licence file also as a whole. The best match of at least `min_similarity` wins, and the
     first name wins a tie. A licence file that matches nothing is `NOASSERTION`, and hides those
     above it. `templates` holds each licence's wordings; they are part of the plan, and broadcast.
@@ -45,9 +43,13 @@ def scan_licenses(
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file")
     files = files.select("doc_id", "path", "text", is_license_file)
-    passages = materialise(_passages(files))
+    wordings = [(name, text) for name, texts in templates.items() for text in texts]
+    wordings += [(name, f"SPDX-License-Identifier: {name}") for name in templates]
+    known = materialise(_template_terms(files.sparkSession, wordings))
+    bounds = CosineBounds(known, len(wordings), _unknown_idf(len(wordings)), min_similarity)
+    passages = materialise(_passages(files, bounds))
     # Most headers are repeated in many files, and each wording is scored once.
-    scores = _best_templates(passages.select("wording", "passage").distinct(), templates, min_similarity)
+    scores = _best_templates(passages.select("wording", "passage").distinct(), known, len(wordings), min_similarity)
     matches = look_up(passages.drop("passage"), scores, "wording", "path")
     own = matches.groupBy("doc_id", "path").agg(F.min("match").alias("match"))
 
@@ -69,11 +71,11 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Each `passage` of a file that has a cue, in lower case, and a digest of it as its `wording`."""
+def _passages(files: DataFrame, bounds: CosineBounds) -> DataFrame:
+    """Each `passage` that may match or is in a licence file, respelt, and a digest of it as its `wording`."""
 
-    def has_cue(text: Column) -> Column:
-        return reduce(or_, map(text.contains, CUES))
+    def is_compared(passage: Column) -> Column:
+        return F.col("is_license_file") | bounds.may_match(_words(passage))
 
     text = F.col("text")
     parts = F.concat(
@@ -83,15 +85,25 @@ def _passages(files: DataFrame) -> DataFrame:
         F.split(text, r"\n[ \t\r]*\n"),
         F.array(F.when(F.col("is_license_file"), text)),
     )
-    suspects = files.withColumn("text", F.lower(text)).where(has_cue(text))
-    passages = suspects.select("doc_id", "path", F.explode(F.array_distinct(F.filter(parts, has_cue))).alias("passage"))
-    return passages.withColumn("wording", F.unhex(F.sha2("passage", 256)))
+    # A tag may be cut out of longer words, and so have words that its text lacks.
+    is_suspect = F.col("is_license_file") | text.contains(_TAG_NAME) | bounds.may_hold_match(_words(text))
+    suspects = files.withColumn("text", _respelt("text")).where(is_suspect)
+    passage = F.explode(F.filter(F.array_distinct(F.array_compact(parts)), is_compared)).alias("passage")
+    return suspects.select("doc_id", "path", passage).withColumn("wording", F.unhex(F.sha2("passage", 256)))
+
+
+def _respelt(text: str) -> Column:
+    """A text in lower case, with one spelling of "license"."""
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\d+\.\d+|[\p{L}\d]+"), 0)
 
 
 def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
     """The logarithmic `frequency` of each `term` of a `passage`: a word, a version number, or two in a row."""
-    spelt = F.regexp_replace(F.lower("passage"), "licenc", "licens")
-    tokens = passages.select(*keys, F.regexp_extract_all(spelt, F.lit(r"\d+\.\d+|[\p{L}\d]+"), 0).alias("words"))
+    tokens = passages.select(*keys, _words(_respelt("passage")).alias("words"))
     words = tokens.select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
     terms = words.select(*keys, F.explode(F.array("word", pair)).alias("term")).dropna(subset="term")
@@ -111,15 +123,11 @@ def _template_terms(spark: SparkSession, wordings: list[tuple[str, str]]) -> Dat
     return terms.groupBy("term").agg(F.max("idf").alias("idf"), postings.alias("postings"))
 
 
-def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
-    """The best `match` of each `wording` that has any."""
-    wordings = [(name, text) for name, texts in templates.items() for text in texts]
-    wordings += [(name, f"SPDX-License-Identifier: {name}") for name in templates]
-    known = F.broadcast(_template_terms(passages.sparkSession, wordings))
-    terms = _term_counts(passages.repartition("wording"), "wording").join(known, "term", "left")
+def _best_templates(passages: DataFrame, known: DataFrame, templates: int, min_similarity: float) -> DataFrame:
+    """The best `match` of each `wording` that has any, given the `known` terms of so many `templates`."""
+    terms = _term_counts(passages.repartition("wording"), "wording").join(F.broadcast(known), "term", "left")
 
-    # A term of no template lengthens the passage's vector as much as one that a quarter of them have.
-    weight = F.col("frequency") * F.coalesce("idf", _idf(len(wordings), F.lit(len(wordings) / 4)))
+    weight = F.col("frequency") * F.coalesce("idf", _unknown_idf(templates))
     shared = F.when(F.col("postings").isNotNull(), F.struct(weight.alias("weight"), "postings"))
     norm = F.sqrt(F.sum(weight * weight)).alias("norm")
     vectors = terms.groupBy("wording").agg(norm, F.collect_list(shared).alias("shared"))
@@ -133,6 +141,11 @@ def _idf(templates: int, having: Column) -> Column:
     return 1 + F.log((1 + templates) / (1 + having))
 
 
+def _unknown_idf(templates: int) -> Column:
+    """A term of no template lengthens a passage's vector as much as one that a quarter of them have."""
+    return _idf(templates, F.lit(templates / 4))
+
+
 def _match(name: Column, similarity: Column) -> Column:
     """A licence and its similarity, such that the best match is the least."""
     is_weak = name.isin(LAST_RESORT, UNRECOGNISED)
