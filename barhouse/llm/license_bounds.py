@@ -17,7 +17,7 @@ _ROUNDING = 1e-6
 
 
 class CosineBounds:
-    """Conditions on arrays of words that are false only where no template can reach `min_similarity`.
+    """Rules out a template for an array of words only where it cannot reach `min_similarity`.
 
     `known` has each `term` of so many `templates`, with its `idf` and `postings`. Other terms have `unknown_idf`.
     """
@@ -28,26 +28,41 @@ class CosineBounds:
             for posting in postings:
                 credits[max(term.split(" "), key=len)][posting.template] += posting.unit_weight**2
                 scales[posting.template] = max(scales[posting.template], idf / posting.unit_weight)
-        self._vocabulary = _constant(list(credits), "ARRAY<STRING>")
         self._credits = _constant(credits, "MAP<STRING, ARRAY<DOUBLE>>")
         self._scales = _constant(scales, "ARRAY<DOUBLE>")
-        self._uncovered = F.array_repeat(F.lit(0.0), templates)
         self._unknown_idf, self._least = unknown_idf, max(min_similarity - _ROUNDING, 0)
 
-    def may_hold_match(self, words: Column) -> Column:
-        """Whether any part of a text may match. A cosine is at most the root of the coverage."""
-        return F.array_max(self._coverage(F.array_intersect(words, self._vocabulary))) >= self._least**2
+    def candidates(self, words: Column) -> Column:
+        """The `credits` and `scales` of the templates that some part of a text may match, or null if there are none.
 
-    def may_match(self, words: Column) -> Column:
-        """Whether a passage may match as a whole, which many words of no template also rule out.
+        A cosine is at most the root of the coverage, and no part covers more than the whole.
+        """
+
+        def narrowed(shared: Column, places: Column) -> Column:
+            def pick(values: Column) -> Column:
+                return F.transform(places, lambda place: values[place])
+
+            credits = F.map_from_arrays(shared, F.transform(shared, lambda word: once(self._credits[word], pick)))
+            return F.when(F.size(places) > 0, F.struct(credits.alias("credits"), pick(self._scales).alias("scales")))
+
+        def within_reach(shared: Column) -> Column:
+            coverage = _coverage(shared, self._credits, self._scales)
+            places = F.transform(coverage, lambda covered, place: F.when(covered >= self._least**2, place))
+            return once(F.filter(places, lambda place: place.isNotNull()), lambda places: narrowed(shared, places))
+
+        return once(F.array_intersect(words, F.map_keys(self._credits)), within_reach)
+
+    def may_match(self, words: Column, candidates: Column) -> Column:
+        """Whether a passage may match one of its text's `candidates`, which many words of no template also rule out.
 
         Its product with a template is at most its greatest frequency, times the coverage, times the
         template's scale: the greatest ratio of idf to unit weight. Its norm is at least that of its
         unknown words, and of the pair that each of them but the last begins.
         """
+        credits, scales = candidates["credits"], candidates["scales"]
 
         def measure(words: Column) -> Column:
-            shared, distinct = F.array_intersect(words, self._vocabulary), F.size(F.array_distinct(words))
+            shared, distinct = F.array_intersect(words, F.map_keys(credits)), F.size(F.array_distinct(words))
             return F.struct(shared.alias("shared"), distinct.alias("distinct"), F.size(words).alias("all"))
 
         def reaches(counted: Column) -> Column:
@@ -55,26 +70,27 @@ class CosineBounds:
             norm = self._unknown_idf * F.sqrt(F.greatest(2 * unknown - 1, F.lit(0)))
             frequency = 1 + F.log(counted["all"] - counted["distinct"] + 1)
             products = F.zip_with(
-                self._coverage(counted["shared"]),
-                self._scales,
-                lambda coverage, scale: F.when(coverage >= self._least**2, coverage * scale),
+                _coverage(counted["shared"], credits, scales),
+                scales,
+                lambda covered, scale: F.when(covered >= self._least**2, covered * scale),
             )
             return F.coalesce(frequency * F.array_max(products) >= self._least * norm, F.lit(False))
 
-        return _once(_once(words, measure), reaches)
+        return once(once(words, measure), reaches)
 
-    def _coverage(self, shared: Column) -> Column:
-        def add(sums: Column, word: Column) -> Column:
-            return F.zip_with(sums, self._credits[word], lambda total, credit: total + credit)
 
-        return F.aggregate(shared, self._uncovered, add)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _coverage(shared: Column, credits: Column, scales: Column) -> Column:
+    def add(sums: Column, word: Column) -> Column:
+        return F.zip_with(sums, credits[word], lambda total, credit: total + credit)
+
+    return F.aggregate(shared, F.array_repeat(F.lit(0.0), F.size(scales)), add)
 
 
 def _constant(value: list | dict, shape: str) -> Column:
     """A large literal, made without a call to the JVM for each element."""
     return F.from_json(F.lit(json.dumps(value)), shape)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]

@@ -6,12 +6,12 @@ own then takes that of the nearest directory above it that has a licence file, b
 of its ancestors.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm.license_bounds import CosineBounds
+from barhouse.llm.license_bounds import CosineBounds, once
 from barhouse.llm.license_templates import LAST_RESORT, TEMPLATES
 from barhouse.llm.lookups import look_up
 from barhouse.operators.joins import join_with_nulls
@@ -21,8 +21,8 @@ from barhouse.storage.scratch import materialise
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?$"
-_TAG_NAME = "spdx-license-identifier:"
-_TAG = rf"{_TAG_NAME}\s*[\w.-]+"
+_TAG = r"spdx-license-identifier:\s*[\w.-]+"
+_WORD = r"\d+\.\d+|[\p{L}\d]+"
 
 
 def scan_licenses(
@@ -32,10 +32,11 @@ def scan_licenses(
 
     Returns `doc_id`, `path`, `license`, the `similarity` to its template, and `inherited_from`: the
     directory whose licence file gave it, or null for a file's own. Without any, all three are null.
-    Each line, sentence and block of lines is compared, wherever in the text it stands,
-    and a licence file also as a whole. The best match of at least `min_similarity` wins, and the
-    first name wins a tie. A licence file that matches nothing is `NOASSERTION`, and hides those
-    above it. `templates` holds each licence's wordings; they are part of the plan, and broadcast.
+    Each line, sentence and block of lines is compared, wherever in the text it stands. So is each
+    run of blocks that a notice as long as the longest template could span, and a licence file also
+    as a whole. The best match of at least `min_similarity` wins, and the first name wins a tie. A
+    licence file that matches nothing is `NOASSERTION`, and hides those above it. `templates` holds
+    each licence's wordings; they are part of the plan, and broadcast.
 
     A null text is empty. Empty parts of a path are ignored, and the top directory is "". A file
     with a null path inherits nothing. Rows with the same id and path, null or not, are all returned,
@@ -47,7 +48,7 @@ def scan_licenses(
     wordings += [(name, f"SPDX-License-Identifier: {name}") for name in templates]
     known = materialise(_template_terms(files.sparkSession, wordings))
     bounds = CosineBounds(known, len(wordings), _unknown_idf(len(wordings)), min_similarity)
-    passages = materialise(_passages(files, bounds))
+    passages = materialise(_passages(files, bounds, _most_words(files.sparkSession, wordings)))
     # Most headers are repeated in many files, and each wording is scored once.
     scores = _best_templates(passages.select("wording", "passage").distinct(), known, len(wordings), min_similarity)
     matches = look_up(passages.drop("passage"), scores, "wording", "path")
@@ -71,25 +72,58 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame, bounds: CosineBounds) -> DataFrame:
-    """Each `passage` that may match or is in a licence file, respelt, and a digest of it as its `wording`."""
+def _passages(files: DataFrame, bounds: CosineBounds, most_words: int) -> DataFrame:
+    """Each `passage` that may match, respelt, and a digest of it as its `wording`."""
+    text, blocks, candidates, is_license_file = map(F.col, ("text", "blocks", "candidates", "is_license_file"))
 
-    def is_compared(passage: Column) -> Column:
-        return F.col("is_license_file") | bounds.may_match(_words(passage))
+    def may_match(words: Column) -> Column:
+        return bounds.may_match(words, candidates)
 
-    text = F.col("text")
-    parts = F.concat(
-        F.regexp_extract_all(text, F.lit(_TAG), 0),
-        F.split(text, r"\n|\.\s"),
-        F.split(text, r"\n"),
-        F.split(text, r"\n[ \t\r]*\n"),
-        F.array(F.when(F.col("is_license_file"), text)),
+    parts = F.concat(F.split(text, r"\n|\.\s"), F.split(text, r"\n"), blocks)
+    suspects = F.filter(F.array_distinct(parts), lambda part: may_match(_words(part)))
+    kept = F.when(is_license_file, F.array_append(parts, text)).when(candidates.isNotNull(), suspects)
+    singles = F.array_union(F.regexp_extract_all(text, F.lit(_TAG), 0), kept.otherwise(F.array()))
+    runs = once(F.transform(blocks, _words), lambda words: _runs(words, most_words, may_match))
+    runs = F.when(candidates.isNotNull() & (F.size(blocks) > 1), runs).otherwise(F.array())
+
+    cut = files.withColumn("text", _respelt("text")).withColumns(
+        {"blocks": F.split(text, r"\n[ \t\r]*\n"), "candidates": bounds.candidates(_words(text))}
     )
-    # A tag may be cut out of longer words, and so have words that its text lacks.
-    is_suspect = F.col("is_license_file") | text.contains(_TAG_NAME) | bounds.may_hold_match(_words(text))
-    suspects = files.withColumn("text", _respelt("text")).where(is_suspect)
-    passage = F.explode(F.filter(F.array_distinct(F.array_compact(parts)), is_compared)).alias("passage")
-    return suspects.select("doc_id", "path", passage).withColumn("wording", F.unhex(F.sha2("passage", 256)))
+    cut = cut.withColumn("blocks", F.filter(blocks, lambda block: block.rlike(_WORD)))
+    # Runs overlap, so their texts are made only after they have rows of their own. Unlike the plain
+    # function, the outer one does not have Spark compute the array again to test it for emptiness.
+    found = cut.select("doc_id", "path", blocks, F.arrays_zip(singles.alias("part"), runs.alias("run")).alias("found"))
+    pairs = found.select("doc_id", "path", blocks, F.inline_outer("found").alias("part", "run"))
+    joined = F.array_join(F.slice(blocks, F.col("run.first"), F.col("run.count")), "\n\n")
+    passages = pairs.select("doc_id", "path", F.explode(F.array("part", joined)).alias("passage"))
+    return passages.dropna(subset="passage").withColumn("wording", F.unhex(F.sha2("passage", 256)))
+
+
+def _runs(blocks: Column, most_words: int, may_match: Callable[[Column], Column]) -> Column:
+    """The `first` and `count` of each run of two or more `blocks`, non-empty arrays of words, that may match.
+
+    A notice may begin and end inside a block, so only those between the two ends count towards `most_words`.
+    """
+
+    def add(inner: Column, size: Column) -> Column:
+        words = inner["words"] + size
+        return F.struct(words.alias("words"), (inner["count"] + (words <= most_words).cast("INT")).alias("count"))
+
+    def starting_at(first: Column, sizes: Column) -> Column:
+        nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("count"))
+        inner = F.aggregate(F.slice(sizes, first + 1, most_words), nothing, add)["count"]
+        counts = F.sequence(F.lit(2), F.least(inner + 2, F.size(blocks) - first + 1))
+        counts = F.filter(counts, lambda count: may_match(F.flatten(F.slice(blocks, first, count))))
+        return F.transform(counts, lambda count: F.struct(first.alias("first"), count.alias("count")))
+
+    firsts, sizes = F.sequence(F.lit(1), F.size(blocks) - 1), F.transform(blocks, lambda words: F.size(words))
+    return once(sizes, lambda sizes: F.flatten(F.transform(firsts, lambda first: starting_at(first, sizes))))
+
+
+def _most_words(spark: SparkSession, wordings: list[tuple[str, str]]) -> int:
+    """The number of words of the longest template."""
+    sizes = F.transform(F.lit([text for _, text in wordings]), lambda text: F.size(_words(text)))
+    return spark.range(1, numPartitions=1).select(F.array_max(sizes)).first()[0]
 
 
 def _respelt(text: str) -> Column:
@@ -98,7 +132,7 @@ def _respelt(text: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\d+\.\d+|[\p{L}\d]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
