@@ -9,6 +9,7 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import TextIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -60,10 +61,17 @@ def read_objects(
     return small.unionByName(others, allowMissingColumns=True)
 
 
-def open_text(path: str) -> TextIO:
-    """A file as a stream of text, in a task."""
+def open_bytes(path: str) -> pa.NativeFile:
+    """A file that can be read at any place, in a task."""
     files, name = FileSystem.from_uri(arrow_location(path))
-    return io.TextIOWrapper(files.open_input_stream(name), "utf-8", errors="replace", newline="")
+    return files.open_input_file(name)
+
+
+@contextmanager
+def open_text(path: str, start: int, end: int) -> Iterator[TextIO]:
+    """A range of a file's bytes as a stream of text, in a task."""
+    with open_bytes(path) as file:
+        yield io.TextIOWrapper(file.get_stream(start, end - start), "utf-8", errors="replace", newline="")
 
 
 def write_objects(objects: DataFrame, root: str, overwrite: bool = False) -> None:

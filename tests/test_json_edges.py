@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from barhouse.functions import json_values
 from barhouse.landing import audit, load
 from barhouse.landing.ingest import response_outcomes, response_preview
-from barhouse.sources import json_arrays
+from barhouse.sources import json_arrays, json_segments
 from barhouse.sources.json_arrays import NotAnArrayOfObjects, array_items
+from barhouse.sources.landed_files import split_files
 from barhouse.sources.landing_folder import read_landing_folder
 from barhouse.storage import objects
 from tests.support import plain_landing
@@ -71,6 +72,38 @@ def test_streamed_files_are_judged_like_those_read_whole(spark, odd_dir, tmp_pat
     assert_same_rows(audit.schema_drift(files), plain_landing.drift(landed))
 
 
+def test_a_large_file_is_shared_among_tasks(spark, combined, monkeypatch):
+    monkeypatch.setattr(objects, "MAX_BODY_BYTES", 0)
+    monkeypatch.setattr(json_segments, "RANGE_BYTES", 1000)
+    (combined / "2025-06-03_all_stocks_0.json").write_text(f"[{','.join([record()] * 50)}]")
+    segments = json_segments.array_segments(read_landing_folder(spark, str(combined.parents[1])))
+    shares = [sum(row.end - row.start for row in task) for task in segments.rdd.glom().collect()]
+    assert len(shares) > 5 and max(shares) <= 1000 + len(record())
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7, 50, 20_000])
+def test_files_are_cut_alike_wherever_their_ranges_end(spark, combined, monkeypatch, range_bytes):
+    tricky = [{"a": '"},{"'}, {"b": "\\", "c": [{"d": 1}, {"e": "é😀],"}]}, {}, {"f": '\\\\",\\'}, {"g": [1, 2]}]
+    sound = json.dumps(tricky, ensure_ascii=False)
+    texts = [sound, json.dumps(tricky, indent=1), " [ ] ", sound[:-1], sound[:40], f"{sound},{sound}", f"[{sound}]"]
+    texts += ["[{},]", "[,{}]", "[{},,{}]", "[{},", "[],[]", "[{},1,{}]", '[{},{"a":1,"a":2}]', '{"a":{},"b":{}}']
+    if range_bytes > 1000:
+        long = json.dumps([{"n": n} for n in range(4500)])
+        texts += [long, long[:-1]]
+    for number, text in enumerate(texts):
+        (combined / f"{number}.json").write_bytes(text.encode())
+
+    def records() -> list:
+        pieces = split_files(read_landing_folder(spark, str(combined.parents[1])))
+        rows = pieces.selectExpr("*", "posexplode_outer(texts) AS (place, text)")
+        return sorted(rows.selectExpr("object_key", "earlier_records + place", "text", "file_records").collect())
+
+    whole = records()
+    monkeypatch.setattr(objects, "MAX_BODY_BYTES", 0)
+    monkeypatch.setattr(json_segments, "RANGE_BYTES", range_bytes)
+    assert records() == whole
+
+
 def test_a_file_of_no_bytes_is_quarantined_and_a_false_date_ignored(warehouse, combined):
     (combined / "2025-06-03_all_stocks_0.json").touch()
     (combined / "2025-13-45_all_stocks_0.json").write_text(f"[{record()}]")
