@@ -93,5 +93,8 @@ TEMPLATES = {
     "LicenseRef-Proprietary": ("All rights reserved.",),
 }
 
+# Names that are everyday words too, as "mit" is in German.
+HOMOGRAPHS = ("MIT",)
+
 # Open licences often follow this formula, so it counts only where nothing else is found.
 LAST_RESORT = "LicenseRef-Proprietary"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barhouse.llm.license_bounds import CosineBounds, once
-from barhouse.llm.license_templates import LAST_RESORT, TEMPLATES
+from barhouse.llm.license_templates import HOMOGRAPHS, LAST_RESORT, TEMPLATES
 from barhouse.llm.lookups import look_up
 from barhouse.operators.joins import join_with_nulls
 from barhouse.storage.scratch import materialise
@@ -21,8 +21,10 @@ from barhouse.storage.scratch import materialise
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(txt|md|rst))?$"
-_TAG = r"spdx-license-identifier:\s*[\w.-]+"
+_TAG = r"(?i)spdx-licen[cs]e-identifier:\s*[\w.-]+"
 _WORD = r"\d+\.\d+|[\p{L}\d]+"
+_NAMES = "|".join(HOMOGRAPHS)
+_EVERYDAY_WORD = rf"\A(?:[^\p{{L}}\d]|(?!{_NAMES})(?i:{_NAMES}))*+\z"
 
 
 def scan_licenses(
@@ -36,7 +38,8 @@ def scan_licenses(
     run of blocks that a notice as long as the longest template could span, and a licence file also
     as a whole. The best match of at least `min_similarity` wins, and the first name wins a tie. A
     licence file that matches nothing is `NOASSERTION`, and hides those above it. `templates` holds
-    each licence's wordings; they are part of the plan, and broadcast.
+    each licence's wordings; they are part of the plan, and broadcast. Outside licence files, one of
+    the `HOMOGRAPHS` that stands alone names a licence only in capitals.
 
     A null text is empty. Empty parts of a path are ignored, and the top directory is "". A file
     with a null path inherits nothing. Rows with the same id and path, null or not, are all returned,
@@ -86,17 +89,20 @@ def _passages(files: DataFrame, bounds: CosineBounds, most_words: int) -> DataFr
     runs = once(F.transform(blocks, _words), lambda words: _runs(words, most_words, may_match))
     runs = F.when(candidates.isNotNull() & (F.size(blocks) > 1), runs).otherwise(F.array())
 
-    cut = files.withColumn("text", _respelt("text")).withColumns(
+    cut = files.withColumns(
         {"blocks": F.split(text, r"\n[ \t\r]*\n"), "candidates": bounds.candidates(_words(text))}
     )
     cut = cut.withColumn("blocks", F.filter(blocks, lambda block: block.rlike(_WORD)))
     # Runs overlap, so their texts are made only after they have rows of their own. Unlike the plain
     # function, the outer one does not have Spark compute the array again to test it for emptiness.
-    found = cut.select("doc_id", "path", blocks, F.arrays_zip(singles.alias("part"), runs.alias("run")).alias("found"))
-    pairs = found.select("doc_id", "path", blocks, F.inline_outer("found").alias("part", "run"))
+    file = "doc_id", "path", "is_license_file"
+    found = cut.select(*file, blocks, F.arrays_zip(singles.alias("part"), runs.alias("run")).alias("found"))
+    pairs = found.select(*file, blocks, F.inline_outer("found").alias("part", "run"))
     joined = F.array_join(F.slice(blocks, F.col("run.first"), F.col("run.count")), "\n\n")
-    passages = pairs.select("doc_id", "path", F.explode(F.array("part", joined)).alias("passage"))
-    return passages.dropna(subset="passage").withColumn("wording", F.unhex(F.sha2("passage", 256)))
+    passages = pairs.select(*file, F.explode(F.array("part", joined)).alias("passage")).dropna(subset="passage")
+    passages = passages.where(is_license_file | ~F.col("passage").rlike(_EVERYDAY_WORD))
+    respelt = passages.select("doc_id", "path", _respelt(F.col("passage")).alias("passage"))
+    return respelt.withColumn("wording", F.unhex(F.sha2("passage", 256)))
 
 
 def _runs(blocks: Column, most_words: int, may_match: Callable[[Column], Column]) -> Column:
@@ -126,18 +132,18 @@ def _most_words(spark: SparkSession, wordings: list[tuple[str, str]]) -> int:
     return spark.range(1, numPartitions=1).select(F.array_max(sizes)).first()[0]
 
 
-def _respelt(text: str) -> Column:
+def _respelt(text: Column) -> Column:
     """A text in lower case, with one spelling of "license"."""
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(_respelt(text), F.lit(_WORD), 0)
 
 
 def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
     """The logarithmic `frequency` of each `term` of a `passage`: a word, a version number, or two in a row."""
-    tokens = passages.select(*keys, _words(_respelt("passage")).alias("words"))
+    tokens = passages.select(*keys, _words(F.col("passage")).alias("words"))
     words = tokens.select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
     terms = words.select(*keys, F.explode(F.array("word", pair)).alias("term")).dropna(subset="term")
