@@ -7,7 +7,7 @@ The table is divided by month and symbol bucket, and a merge rewrites only the p
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, unusable_rows, usable_rows
@@ -38,14 +38,13 @@ def with_month(bars: DataFrame) -> DataFrame:
 
 def start_history(warehouse: Warehouse, raw: DataFrame) -> None:
     """Write the bars of the raw table as the history, unless there is one already."""
-    history = warehouse.table(PRICE_HISTORY)
-    if not history.exists():
-        history.replace(_winners(usable_rows(raw)))
+    if not warehouse.holds(PRICE_HISTORY):
+        merge_rows(warehouse, raw)
 
 
 def merge_rows(warehouse: Warehouse, rows: DataFrame, **notes) -> None:
     """Merge the usable ones of some fetched rows into the history."""
-    warehouse.table(PRICE_HISTORY).upsert(usable_rows(rows), BAR_KEY, _winners, **notes)
+    warehouse.table(PRICE_HISTORY).upsert(with_month(usable_rows(rows)), BAR_KEY, _winners, **notes)
 
 
 def merge_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
@@ -81,12 +80,13 @@ def rows_of(runs: list[PendingRun], fetched: DataFrame) -> DataFrame:
 def history_since_start(warehouse: Warehouse) -> DataFrame:
     """The history, each bar marked as inserted, updated or unchanged since the table was first written."""
     history = warehouse.table(PRICE_HISTORY)
-    values, at_start = F.struct(*BAR_VALUES), F.col("at_start")
-    start = history.read(version=1).select(*BAR_KEY, values.alias("at_start"))
-    action = F.when(at_start.isNull(), "inserted").when(at_start == values, "unchanged").otherwise("updated")
+    start = history.read(version=1).select(*BAR_KEY, *(F.col(name).alias(f"first_{name}") for name in BAR_VALUES))
+    same = F.struct(*BAR_VALUES) == F.struct(*(F.col(f"first_{name}").alias(name) for name in BAR_VALUES))
+    # Every stored bar has a close.
+    action = F.when(F.isnull("first_close_price"), "inserted").when(same, "unchanged").otherwise("updated")
     compared = history.read().join(start, BAR_KEY, "left")
     return compared.select(*BAR_KEY, *BAR_VALUES, "fetched_at", action.alias("action"))
 
 
-def _winners(reports: DataFrame) -> DataFrame:
-    return with_month(greatest_per_key(reports, BAR_KEY, PRECEDENCE))
+def _winners(reports: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    return greatest_per_key(reports, keys, PRECEDENCE, *aggregates)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barhouse.storage import upserts
 from barhouse.storage.files import Document, Folder
-from barhouse.storage.scratch import materialise
+from barhouse.storage.upserts import Reduce
 
 if TYPE_CHECKING:
     from barhouse.storage.warehouse import Warehouse
@@ -26,12 +27,12 @@ if TYPE_CHECKING:
 Transform = Callable[[DataFrame], DataFrame]
 Verify = Callable[[DataFrame], None]
 
-MAX_BROADCAST_KEYS = 500_000
-
 _BUCKET = "symbol_bucket"
 
 # The contents document tells which writes are complete, so Spark's marker file is not needed.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Parts are rewritten often. A symbol's neighbouring bars differ little, which delta encoding makes use of.
+_PART_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -135,30 +136,38 @@ class Table:
         """Put `transform` of the rows of some folders in their place."""
         self._swap(self._contents.version(), folders, self._write(transform(self._scan(folders))), {})
 
-    def upsert(self, rows: DataFrame, keys: list[str], reduce: Transform | None = None, **notes) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: list[str], reduce: Reduce | None = None, **notes) -> DataFrame:
         """Put `rows` in place of any stored ones with the same non-null `keys`, which must settle a row's part.
 
-        `reduce` makes one row of all that have a key. If given, it shrinks `rows` first, and then
-        combines them with the stored ones. Only the parts in which a row is new or differs are
-        rewritten. Returns those rows, each marked `is_new` or not.
+        With `reduce`, a key's stored and incoming rows are combined instead. `rows` is read twice and
+        must be the same both times. The parts that it reaches are merged in one shuffle, and those
+        in which a row is new or differs replace the stored ones. Returns those rows, each marked
+        `is_new` or not.
         """
         version = self._contents.version()
-        rows = materialise(self._conformed(reduce(rows) if reduce else rows))
-        folders, incoming, count = self._reached_by(rows, keys, version)
-        changes = rows.withColumn("is_new", F.lit(True))
-        if folders:
-            stored = self._scan(folders).join(incoming, keys, "left_semi")
-            due, values = reduce(stored.unionByName(rows)) if reduce else rows, F.struct(*self._schema.names)
-            before = stored.select(*keys, values.alias("before")).dropDuplicates(keys)
-            differing = self._conformed(due).join(before, keys, "left").where(~F.equal_null("before", values))
-            changes = materialise(differing.select(*self._schema.names, F.isnull("before").alias("is_new")))
-            folders, incoming, count = self._reached_by(changes, keys, version)
-        if count:
-            kept = self._scan(folders).join(incoming, keys, "left_anti")
-            self._swap(version, folders, self._write(kept.unionByName(changes.drop("is_new"))), notes)
-        elif notes or not version:
-            self._swap(version, [], [], notes)
-        return changes
+        incoming, columns = self._with_parts(rows if reduce else self._conformed(rows))
+        sizes, has_hot_key = upserts.part_sizes(incoming, columns, keys)
+        old, new = [folder for folder in self._folders(version) if _part(folder) in sizes], []
+        if sizes:
+            stored, _ = self._with_parts(self._scan(old))
+            if old:
+                counts = stored.groupBy(*columns).count().select(upserts.part_name(columns), "count")
+                sizes.update(dict(counts.collect()))
+            if reduce and has_hot_key:
+                incoming = reduce(incoming, list(dict.fromkeys([*keys, *columns])))
+            both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+                incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+            )
+            both, group = upserts.in_cells(both, columns, keys, sizes), list(dict.fromkeys([*columns, *keys, "cell"]))
+            values = F.struct(*(name for name in self._schema.names if name not in group))
+            merged = upserts.combined(both, group, values, reduce) if reduce else upserts.replaced(both, group, values)
+            extras = [merged.schema[name] for name in (*columns, "is_new") if name not in self._schema.names]
+            new = self._save(merged.to(StructType([*self._schema, *extras])), columns)
+            new = self._only_changed(new) if old else new
+        if new or notes or not version:
+            changed = set(map(_part, new))
+            self._swap(version, [folder for folder in old if _part(folder) in changed], new, notes)
+        return self._changes(new)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove while no writer runs."""
@@ -192,13 +201,18 @@ class Table:
             return rows.withColumn(_BUCKET, bucket), [*columns, _BUCKET]
         return rows, columns
 
-    def _reached_by(self, rows: DataFrame, keys: list[str], version: int) -> tuple[list[str], DataFrame, int]:
-        """The stored folders of the parts in which `rows` lie, their keys, broadcast if few, and their number."""
-        placed, columns = self._with_parts(rows)
-        counts = {tuple(map(str, part)): count for *part, count in placed.groupBy(*columns).count().collect()}
-        folders = [folder for folder in self._folders(version) if tuple(_labels(folder).values())[1:] in counts]
-        total, incoming = sum(counts.values()), rows.select(*keys)
-        return folders, F.broadcast(incoming) if total <= MAX_BROADCAST_KEYS else incoming, total
+    def _changes(self, written: list[str]) -> DataFrame:
+        """The new and differing rows among all that one upsert has `written`."""
+        return self._scan([folder.split("/")[0] for folder in written[:1]], "is_new BOOLEAN").dropna(subset="is_new")
+
+    def _only_changed(self, written: list[str]) -> list[str]:
+        """Of the folders that an upsert has just written, those with a change. It removes the others."""
+        changes, columns = self._with_parts(self._changes(written))
+        parts = {row.part for row in changes.select(upserts.part_name(columns)).distinct().collect()}
+        changed = [folder for folder in written if _part(folder) in parts]
+        for unused in {*written} - {*changed} if changed else {folder.split("/")[0] for folder in written}:
+            Folder(self._spark, self.location).remove(unused)
+        return changed
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write the rows to a new folder, and return the folder of each part in it."""
@@ -206,9 +220,14 @@ class Table:
         if self.spec.bucketed:
             # Otherwise every task would write a small file to every part. Spark splits any that is large.
             rows = rows.hint("rebalance", *map(F.col, columns))
+        return self._save(rows, columns)
+
+    def _save(self, rows: DataFrame, columns: list[str]) -> list[str]:
+        """The same for rows that have the `columns` of their part, and lie in the tasks that are to write them."""
+        options = _WRITE_OPTIONS | (_PART_OPTIONS if self.spec.bucketed else {})
         folders = [f"write=w{uuid4().hex}"]
         partition_by = [*columns, *self.spec.partition_by[1:]]
-        rows.write.save(f"{self.location}/{folders[0]}", self.spec.file_format, None, partition_by, **_WRITE_OPTIONS)
+        rows.write.save(f"{self.location}/{folders[0]}", self.spec.file_format, None, partition_by, **options)
         for column in columns:
             folders = [f"{folder}/{name}" for folder in folders for name in self.folder(folder).names(f"{column}=*")]
         return folders
@@ -226,12 +245,19 @@ class Table:
         if self.spec in self._warehouse.exposed:
             self._warehouse.expose(self.spec)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], *more_columns: str) -> DataFrame:
+        columns = ", ".join([self.spec.columns, *more_columns])
+        schema = StructType.fromDDL(columns) if more_columns else self._schema
         if not folders:
-            return self._spark.range(0).limit(0).select().to(self._schema)
-        reader = self._spark.read.schema(f"{self.spec.columns}, write STRING")
+            return self._spark.range(0).limit(0).select().to(schema)
+        reader = self._spark.read.schema(f"{columns}, write STRING")
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST").to(self._schema)
+        return reader.load(paths, self.spec.file_format, basePath=self.location, mode="FAILFAST").to(schema)
+
+
+def _part(folder: str) -> str:
+    """A folder's part, as `upserts.part_name` spells it."""
+    return "/".join(list(_labels(folder).values())[1:])
 
 
 def _labels(folder: str) -> dict[str, str]:

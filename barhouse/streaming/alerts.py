@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -99,7 +99,7 @@ def watch_revisions(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWrite
         )
         warehouse.together(
             lambda: append_once(ledger, new, batch_id),
-            lambda: merge_once(revisions, reports, batch_id, BAR_KEY, _add_reports),
+            lambda: merge_once(revisions, with_month(reports), batch_id, BAR_KEY, _add_reports),
         )
 
     closes = usable_rows(fetched).select("record_id", "run_date", *BAR_KEY, "close_price", "fetched_at")
@@ -140,40 +140,42 @@ def watch_breakouts(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWrite
             .select(*closes.columns, F.explode(bounds_passed).alias("kind", "bound"))
             .where("bound IS NOT NULL")
         )
-        warehouse.table(BREAKOUT_ALERTS).upsert(breakouts, [*BAR_KEY, "kind"], _earliest_breakouts)
+        warehouse.table(BREAKOUT_ALERTS).upsert(with_month(breakouts), [*BAR_KEY, "kind"], _earliest_breakouts)
 
     reported = usable_rows(fetched).select(*BAR_KEY, "close_price", "fetched_at")
     return for_each_batch(warehouse, "watch_breakouts", reported, apply)
 
 
-def _add_hours(hours: DataFrame) -> DataFrame:
+def _add_hours(hours: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in _HOURLY_COUNTS]
     return (
-        hours.groupBy("hour_start")
-        .agg(*totals, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        hours.groupBy(*keys)
+        .agg(*totals, F.max("max_delay_seconds").alias("max_delay_seconds"), *aggregates)
         .withColumn("alert", F.col("failing") > 0)
     )
 
 
-def _add_reports(reports: DataFrame) -> DataFrame:
-    keys = (
-        reports.groupBy(*BAR_KEY)
+def _add_reports(reports: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    totals = (
+        reports.groupBy(*keys)
         .agg(
             F.sum("reports").alias("reports"),
             F.min("min_close").alias("min_close"),
             F.max("max_close").alias("max_close"),
             F.min(F.struct("first_fetched_at", "first_close")).alias("first"),
             F.max(F.struct("latest_fetched_at", "latest_close")).alias("latest"),
+            *aggregates,
         )
         .select("*", "first.*", "latest.*")
+        .drop("first", "latest")
     )
     flags = {
         "reverted": F.col("first_close") == F.col("latest_close"),
         "alert": F.col("max_close") > F.col("min_close") * REVISION_RATIO,
     }
-    return with_month(keys).withColumns(flags)
+    return totals.withColumns(flags)
 
 
-def _earliest_breakouts(breakouts: DataFrame) -> DataFrame:
+def _earliest_breakouts(breakouts: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     earliest = F.min(F.struct("fetched_at", "close_price", "bound")).alias("earliest")
-    return with_month(breakouts.groupBy(*BAR_KEY, "kind").agg(earliest).select("*", "earliest.*"))
+    return breakouts.groupBy(*keys).agg(earliest, *aggregates).select("*", "earliest.*").drop("earliest")

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barhouse.sources.tables import SCHEMAS, Inputs, read_as, read_table, table_path
 from barhouse.storage.scratch import materialise, scratch_folder
-from barhouse.storage.table import Table, TableSpec, Transform
+from barhouse.storage.table import Table, TableSpec
+from barhouse.storage.upserts import Reduce
 from barhouse.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -79,7 +80,7 @@ def append_once(log: Table, rows: DataFrame, batch_id: int) -> None:
         _merge_small_folders(log)
 
 
-def merge_once(totals: Table, rows: DataFrame, batch_id: int, keys: list[str], add_up: Transform) -> None:
+def merge_once(totals: Table, rows: DataFrame, batch_id: int, keys: list[str], add_up: Reduce) -> None:
     """Merge a batch into a table of counts, unless an earlier attempt got that far."""
     if _lacks_batch(totals, batch_id):
         totals.upsert(rows, keys, add_up, batch_id=batch_id)

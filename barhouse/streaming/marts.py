@@ -1,6 +1,6 @@
 """Current bars and both marts, kept live from the fetch feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,12 +21,12 @@ UNUSABLE_BARS = log_spec("quarantine/streamed_bars", f"{SCHEMAS['fetched_bars']}
 def upsert_bars(warehouse: Warehouse, fetched: DataFrame) -> DataStreamWriter:
     """Keep each bar's winning report and its first fetch time. Unusable rows are set aside."""
 
-    def winners(reports: DataFrame) -> DataFrame:
+    def winners(reports: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
         first_fetch = F.min("first_fetched_at").alias("first_fetched_at")
-        return with_month(greatest_per_key(reports, BAR_KEY, PRECEDENCE, first_fetch))
+        return greatest_per_key(reports, keys, PRECEDENCE, first_fetch, *aggregates)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = usable_rows(batch).withColumn("first_fetched_at", F.col("fetched_at"))
+        incoming = with_month(usable_rows(batch)).withColumn("first_fetched_at", F.col("fetched_at"))
         warehouse.together(
             lambda: warehouse.table(CURRENT_BARS).upsert(incoming, BAR_KEY, winners),
             lambda: append_once(warehouse.table(UNUSABLE_BARS), unusable_rows(batch), batch_id),
