@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.prices import price_ratio
 from barhouse.functions.windows import previous
+from barhouse.operators.tasks import in_bounded_tasks
 
 BAR_KEY = ["symbol", "price_date"]
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -76,7 +77,9 @@ def daily_bars(rows: DataFrame, *values: str) -> DataFrame:
     """The winning usable row of each symbol and date.
 
     Name the `values` that are needed to leave later tie-breakers out of the scan and the shuffle:
-    they cannot change the winner's earlier columns.
+    they cannot change the winner's earlier columns. The rows are counted first, and the bars of a large
+    table come partitioned by symbol, in tasks of a bounded size.
     """
     last_needed = max(map(PRECEDENCE.index, values or PRECEDENCE))
-    return greatest_per_key(usable_rows(rows), BAR_KEY, PRECEDENCE[: last_needed + 1])
+    bars = greatest_per_key(usable_rows(rows), BAR_KEY, PRECEDENCE[: last_needed + 1])
+    return in_bounded_tasks(bars, rows.count(), "symbol")
