@@ -15,6 +15,7 @@ from barhouse.models.summary import TREND_COLUMNS, YEAR_ROWS, with_bar_trends
 from barhouse.operators.bars import BAR_KEY, usable_rows
 from barhouse.operators.joins import broadcast_if_small
 from barhouse.sources.tables import PRICE_COLUMNS
+from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec
 from barhouse.storage.warehouse import Warehouse
 
@@ -78,9 +79,11 @@ def refresh_performance(warehouse: Warehouse, fetched: DataFrame, **notes) -> No
     years, buckets = touched.agg(F.collect_set("price_year")).first()[0], warehouse.buckets_of(touched)
     history, by_year = warehouse.table(PRICE_HISTORY), warehouse.table(YEARLY_TALLIES)
     bars = history.read([month for month in history.partitions() if int(month) // 100 in years], buckets)
-    by_year.upsert(tallies(bars.select("*", year).join(touched, touched.columns), *touched.columns), touched.columns)
+    # Tallying before the join spares the bars a shuffle when the touched symbols are too many to broadcast.
+    recounted = tallies(bars.select("*", year), *touched.columns).join(touched, touched.columns, "left_semi")
+    by_year.upsert(materialise(recounted), touched.columns)
     lines = performance_from_tallies(by_year.read(buckets=buckets).join(touched, "symbol", "left_semi"))
-    warehouse.table(LIVE_PERFORMANCE).upsert(lines, ["symbol"], **notes)
+    warehouse.table(LIVE_PERFORMANCE).upsert(materialise(lines), ["symbol"], **notes)
 
 
 def refresh_performance_by_run(warehouse: Warehouse, fetched: DataFrame) -> None:
