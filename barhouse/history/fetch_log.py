@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.tasks import cores, slices
 from barhouse.sources.tables import SCHEMAS
 from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec, Transform
@@ -40,7 +41,7 @@ def compact(warehouse: Warehouse, cutoff: date | None = None, file_bytes: int =
         places = [log.folder(folder) for folder in folders]
         if day < first_open and any(place.names("delivery=*") != [f"delivery={COMPACTED}"] for place in places):
             files, size = map(sum, zip(*(place.usage() for place in places), strict=True))
-            log.rewrite(folders, _each_record_once(min(files, ceil(size / file_bytes))))
+            log.rewrite_into(folders, _each_record_once(min(files, ceil(size / file_bytes))), day, COMPACTED)
             log.free_space()
 
     close_sum = F.sum(F.col("close_price").cast("DECIMAL(14,4)")).alias("close_sum")
@@ -53,8 +54,9 @@ def compact(warehouse: Warehouse, cutoff: date | None = None, file_bytes: int =
 
 def _each_record_once(files: int) -> Transform:
     def compacted(rows: DataFrame) -> DataFrame:
-        distinct = rows.drop("delivery").distinct()
-        return distinct.repartition(files, "record_id").withColumn("delivery", F.lit(COMPACTED))
+        # Few rows repeat, so looking for repeats before this shuffle would hold whole files in memory.
+        dealt = rows.drop("delivery").repartition(max(slices(rows.count()), cores(rows.sparkSession)), "record_id")
+        return dealt.distinct().repartition(files, "record_id")
 
     return compacted
 

@@ -136,6 +136,18 @@ class Table:
         """Put `transform` of the rows of some folders in their place."""
         self._swap(self._contents.version(), folders, self._write(transform(self._scan(folders))), {})
 
+    def rewrite_into(self, folders: list[str], transform: Transform, *values) -> None:
+        """The same in a table without buckets, giving all rows these plain `values` of the partition columns.
+
+        Each task streams its rows into one file. A partitioned write would first sort them all.
+        """
+        version, columns = self._contents.version(), self.spec.partition_by
+        path = [f"write=w{uuid4().hex}", *(f"{name}={value}" for name, value in zip(columns, values, strict=True))]
+        fields = StructType([field for field in self._schema if field.name not in columns])
+        rows = transform(self._scan(folders)).select(*fields.names).to(fields)
+        rows.write.save("/".join([self.location, *path]), self.spec.file_format, **_WRITE_OPTIONS)
+        self._swap(version, folders, ["/".join(path[:2])], {})
+
     def upsert(self, rows: DataFrame, keys: list[str], reduce: Reduce | None = None, **notes) -> DataFrame:
         """Put `rows` in place of any stored ones with the same non-null `keys`, which must settle a row's part.
 

@@ -10,6 +10,7 @@ from barhouse.history.queries import compact_fetch_log
 from barhouse.sources.tables import read_table, table_path
 from tests.support.frames import assert_same_rows, bar, failing_before, frame, read_rows, stored_files
 from tests.support.odd_market import RUNS
+from tests.support.stages import plans_saved
 
 
 def test_the_report_follows_from_the_rows(spark, odd_dir):
@@ -55,3 +56,13 @@ def test_the_commands_take_a_cutoff_and_a_file_size(spark, warehouse, odd_dir):
     stored = warehouse.table(FETCH_LOG).read()
     assert_same_rows(stored.drop("delivery"), read_table(spark, odd_dir, "fetched_bars").distinct())
     assert len(stored.inputFiles()) > len(RUNS)
+
+
+def test_repeats_are_sought_only_after_the_rows_are_dealt_out(spark, warehouse, monkeypatch):
+    rows = [bar("ACE", 0) | {"record_id": id_, "run_date": RUNS[0]} for id_ in (1, 1, 2)]
+    log_fetches(warehouse, frame(spark, "fetched_bars", rows))
+    (plan,) = plans_saved(monkeypatch, lambda: compact(warehouse, RUNS[1]), FETCH_LOG.name)
+
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    stored = warehouse.table(FETCH_LOG).read().select("record_id", "run_date", "delivery")
+    assert sorted(stored.collect()) == [(1, RUNS[0], "compacted"), (2, RUNS[0], "compacted")]
