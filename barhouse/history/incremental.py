@@ -8,12 +8,12 @@ replaced bar leaves no trace.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.windows import newest_first
 from barhouse.history.merge import PRICE_HISTORY, merge_rows, pending_runs, rows_of, with_month
 from barhouse.models.performance import MART_PERFORMANCE, TALLY_COLUMNS, performance_from_tallies, tallies
 from barhouse.models.summary import TREND_COLUMNS, YEAR_ROWS, with_bar_trends
 from barhouse.operators.bars import BAR_KEY, usable_rows
 from barhouse.operators.joins import broadcast_if_small
+from barhouse.operators.tasks import in_bounded_tasks
 from barhouse.sources.tables import PRICE_COLUMNS
 from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec
@@ -36,7 +36,7 @@ def start_summary(warehouse: Warehouse) -> None:
     """Write the summary of the stored history, unless there is one already."""
     summary = warehouse.table(LIVE_SUMMARY)
     if not summary.exists():
-        summary.replace(with_bar_trends(warehouse.table(PRICE_HISTORY).read()))
+        summary.replace(_with_trends(warehouse.table(PRICE_HISTORY).read()))
 
 
 def refresh_summary(warehouse: Warehouse, fetched: DataFrame, **notes) -> DataFrame:
@@ -47,7 +47,7 @@ def refresh_summary(warehouse: Warehouse, fetched: DataFrame, **notes) -> DataFr
     """
     merge_rows(warehouse, fetched)
     touched = broadcast_if_small(usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since")))
-    due = with_bar_trends(_bars_in_reach(warehouse, touched)).where("price_date >= since")
+    due = _with_trends(_bars_in_reach(warehouse, touched)).where("price_date >= since")
     changes = warehouse.table(LIVE_SUMMARY).upsert(due, BAR_KEY, **notes)
     action = F.when(F.col("is_new"), "inserted").otherwise("updated")
     return changes.withColumn("action", action).drop("bar_month", "is_new")
@@ -92,8 +92,12 @@ def refresh_performance_by_run(warehouse: Warehouse, fetched: DataFrame) -> None
         refresh_performance(warehouse, run.rows, **run.notes)
 
 
+def _with_trends(bars: DataFrame) -> DataFrame:
+    return with_bar_trends(in_bounded_tasks(bars, bars.count(), "symbol"))
+
+
 def _bars_in_reach(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
-    """Each touched symbol's bars from its date `since` on, and the 251 before them that its windows need.
+    """Each touched symbol's bars from its date `since` on, and at least the 251 before them that its windows need.
 
     Months long past are searched only for the symbols that have too few bars after them.
     """
@@ -102,11 +106,9 @@ def _bars_in_reach(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
     first_month, months = start.first().bar_month, history.partitions()
     distant = [month for month in months if first_month is None or int(month) < first_month]
     bars = history.read({*months} - {*distant}, warehouse.buckets_of(touched)).join(touched, "symbol")
-    before = bars.where(earlier)
     if distant:
-        served = before.groupBy("symbol").count().where(F.col("count") >= YEAR_ROWS - 1)
+        served = bars.where(earlier).groupBy("symbol").count().where(F.col("count") >= YEAR_ROWS - 1)
         short = broadcast_if_small(touched.join(served, "symbol", "left_anti"))
         if not short.isEmpty():
-            before = before.unionByName(history.read(distant, warehouse.buckets_of(short)).join(short, "symbol"))
-    latest = before.withColumn("age", F.row_number().over(newest_first())).where(F.col("age") < YEAR_ROWS)
-    return bars.where(~earlier).unionByName(latest.drop("age"))
+            return bars.unionByName(history.read(distant, warehouse.buckets_of(short)).join(short, "symbol"))
+    return bars
