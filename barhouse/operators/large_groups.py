@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barhouse.functions.prices import whole_quotient
 from barhouse.functions.windows import all_rows, so_far
 from barhouse.operators.joins import broadcast_if_small, join_with_nulls
+from barhouse.operators.tasks import in_bounded_tasks
 from barhouse.storage.scratch import materialise
 
 # About two centuries of trading days, so only repeats can make a symbol this large.
@@ -99,12 +100,14 @@ def by_group_size(
     Finding out costs a count by the first of the non-null `keys`. Further keys are counted only
     within the groups that are large by the earlier ones.
     """
-    suspects = frame
+    suspects, rows, is_large = frame, 0, F.col("count") > max_group_rows
     for length in range(1, len(keys) + 1):
-        large = suspects.groupBy(*keys[:length]).count().where(F.col("count") > max_group_rows).drop("count")
-        if large.isEmpty():
-            return job(frame, Groups(keys))
-        large = broadcast_if_small(large)
+        sizes = suspects.groupBy(*keys[:length]).count()
+        counted, large_groups = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_large)).first()
+        rows = max(rows, counted)
+        if not large_groups:
+            return job(in_bounded_tasks(frame, rows, *keys), Groups(keys))
+        large = broadcast_if_small(sizes.where(is_large).drop("count"))
         suspects = frame.join(large, keys[:length], "left_semi")
-    ordinary = job(frame.join(large, keys, "left_anti"), Groups(keys))
+    ordinary = job(in_bounded_tasks(frame.join(large, keys, "left_anti"), rows, *keys), Groups(keys))
     return ordinary.unionByName(job(suspects, SplitGroups(keys, max_group_rows)))
