@@ -15,6 +15,7 @@ from tests.support.stages import plans_saved, tasks_by_symbol
         queries.build_and_test_models,
         queries.declared_model_tests,
         queries.mart_summary,
+        queries.publish_warehouse,
     ],
 )
 def test_the_summary_gets_a_task_for_each_share_of_the_rows(spark, tmp_path, monkeypatch, query):
