@@ -1,6 +1,7 @@
 """Landing API responses as raw JSON, and accounting for every call."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from barhouse.landing.zone import LandingZone
 from barhouse.operators.bars import BAR_VALUES, greatest_per_key
 from barhouse.operators.joins import with_group_totals
+from barhouse.operators.tasks import cores
 from barhouse.sources.records import PRICE_FIELDS
 from barhouse.sources.responses import PRICE_KEYS, VOLUME_KEY, parse_responses, read_series
 from barhouse.sources.tables import SCHEMAS, run_dates, spread
@@ -25,6 +27,8 @@ INGEST_REPORT = TableSpec(
 # A reply without a series is the API's way to say no. The other failures need a person's attention.
 MALFORMED = "outcome NOT IN ('ok', 'no_series')"
 
+RESPONSES_PER_TASK = 2000
+
 _CALL = ["run_date", "symbol"]
 
 
@@ -34,13 +38,12 @@ def ingest(warehouse: Warehouse, responses: DataFrame, run_date: date | None = N
     Each symbol contributes its latest usable response. Malformed responses are quarantined, and
     the report tells which symbols were skipped. Only the run dates at hand are replaced.
     """
-    if run_date:
-        responses = responses.where(F.col("run_date") == run_date)
     days = [run_date] if run_date else run_dates(responses)
+    responses = _of_run(responses, run_date) if run_date else spread(responses)
     # Of a usable response only the text of its file is kept, and of any other the body if it is malformed.
     ok = F.col("outcome") == "ok"
     body = F.when(ok, F.to_json(F.transform("bars", _as_record))).when(F.expr(MALFORMED), F.col("body"))
-    timed = spread(responses).withColumn("iso_time", F.translate(F.col("fetched_at").cast("STRING"), " ", "T"))
+    timed = responses.withColumn("iso_time", F.translate(F.col("fetched_at").cast("STRING"), " ", "T"))
     parsed = materialise(parse_responses(timed).withColumn("body", body).drop("bars", "iso_time"))
     symbol_files = greatest_per_key(parsed.where(ok), _CALL, ["fetched_at", "response_id", "body"])
     malformed = parsed.where(MALFORMED).dropDuplicates(["response_id"])
@@ -93,6 +96,14 @@ def response_preview(responses: DataFrame, days: int = 3) -> DataFrame:
     return spread(responses).select("response_id", F.inline(read_series(newest_lines))).distinct()
 
 
+def _of_run(responses: DataFrame, run_date: date) -> DataFrame:
+    """One run's responses, dealt out evenly. They lie together in a log, where few tasks would parse them all."""
+    run = responses.where(F.col("run_date") == run_date)
+    at_once = cores(run.sparkSession)
+    waves = max(ceil(run.count() / (at_once * RESPONSES_PER_TASK)), 1)
+    return run.repartition(waves * at_once)
+
+
 def _as_report(parsed: DataFrame) -> DataFrame:
     """Per run and symbol, the latest usable response, or else the latest of any kind."""
     judged = parsed.withColumn("usable", F.col("outcome") == "ok")

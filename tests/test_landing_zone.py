@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from barhouse.landing import load, queries, zone
 from barhouse.landing.ingest import ingest
 from barhouse.landing.zone import LandingZone, symbol_folder
+from barhouse.sources.responses import parse_responses
 from tests.support.frames import by_sql, frame
 from tests.support.odd_market import RUNS, entry, reply, response
 
@@ -57,3 +58,21 @@ def test_a_refused_key_fails_by_name_and_its_run_is_not_loaded(spark, warehouse)
         ingest(warehouse, calls(spark, "ACE", "L" * 300))
     with pytest.raises(FileNotFoundError, match="not finished"):
         load.load_landed_run(warehouse, RUNS[0], allow_empty=True)
+
+
+def test_a_run_that_lies_in_one_part_of_a_large_log_is_parsed_by_every_core(spark, warehouse, monkeypatch):
+    cores, shares = spark.sparkContext.defaultParallelism, []
+
+    def parse(responses):
+        shares.extend(responses.selectExpr("spark_partition_id()").distinct().collect())
+        return parse_responses(responses)
+
+    monkeypatch.setattr("barhouse.landing.ingest.parse_responses", parse)
+    run = calls(spark, *(f"S{number}" for number in range(2 * cores)))
+    later = frame(spark, "api_responses", [response(-n, "ACE", "{}", RUNS[1]) for n in range(1, 4 * cores)])
+    run.coalesce(1).write.parquet(f"{warehouse.root}/log")
+    later.repartition(2 * cores - 1).write.parquet(f"{warehouse.root}/log", "append")
+
+    ingest(warehouse, spark.read.parquet(f"{warehouse.root}/log"), RUNS[0])
+    assert len(shares) == cores
+    assert LandingZone(warehouse).records().count() == 2 * cores
