@@ -17,6 +17,7 @@ PACKAGES = {"analytics": analytics, "history": history, "quality": quality}
     ("package", "name", "table"),
     [
         ("analytics", "calendar_window_summary", "raw_prices"),
+        ("analytics", "top_movers", "raw_prices"),
     ],
 )
 def test_sorts_get_a_task_for_each_share_of_the_rows(spark, odd_dir, monkeypatch, package, name, table):
