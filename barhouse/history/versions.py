@@ -9,6 +9,7 @@ from barhouse.functions.prices import mean_price, percentage, ticks
 from barhouse.functions.windows import so_far
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, keyed_rows, usable_rows
 from barhouse.operators.large_groups import MAX_GROUP_ROWS, Groups, by_group_size
+from barhouse.operators.tasks import in_bounded_tasks
 from barhouse.sources.tables import PRICE_COLUMNS, run_date_array
 from barhouse.storage.table import TableSpec
 
@@ -52,7 +53,7 @@ def run_changes(fetched: DataFrame) -> DataFrame:
     snapshots = greatest_per_key(keyed_rows(fetched), [*BAR_KEY, "run_date"], PRECEDENCE)
     old, new = F.col("old"), F.col("new")
     return (
-        _snapshot_comparisons(snapshots)
+        _snapshot_comparisons(in_bounded_tasks(snapshots, fetched.count(), "symbol"))
         .where(F.isnotnull("previous_run") & ~old.eqNullSafe(new))
         .select(
             "symbol",

@@ -19,6 +19,7 @@ PACKAGES = {"analytics": analytics, "history": history, "quality": quality}
         ("analytics", "calendar_window_summary", "raw_prices"),
         ("analytics", "top_movers", "raw_prices"),
         ("analytics", "week_52_breakouts", "raw_prices"),
+        ("history", "run_changes", "fetched_bars"),
     ],
 )
 def test_sorts_get_a_task_for_each_share_of_the_rows(spark, odd_dir, monkeypatch, package, name, table):
