@@ -20,6 +20,7 @@ PACKAGES = {"analytics": analytics, "history": history, "quality": quality}
         ("analytics", "top_movers", "raw_prices"),
         ("analytics", "week_52_breakouts", "raw_prices"),
         ("history", "run_changes", "fetched_bars"),
+        ("quality", "frozen_price_runs", "raw_prices"),
     ],
 )
 def test_sorts_get_a_task_for_each_share_of_the_rows(spark, odd_dir, monkeypatch, package, name, table):
