@@ -151,7 +151,7 @@ def _daily_changes(fetched: DataFrame) -> DataFrame:
         "wins": F.when(F.col("bar.close_price") > F.col("bar.open_price"), 1).otherwise(0),
     }
     return (
-        best_of_day.repartition("symbol")
+        in_bounded_tasks(best_of_day.repartition("symbol"), fetched.count(), "symbol")
         .withColumn("bar", F.max(F.struct("price_date", *compared)).over(so_far(per_bar)))
         .withColumns({name: share - F.lag(share, 1, 0).over(per_bar) for name, share in shares.items()})
         .groupBy("symbol", "known_on")

@@ -21,6 +21,7 @@ PACKAGES = {"analytics": analytics, "history": history, "quality": quality}
         ("analytics", "week_52_breakouts", "raw_prices"),
         ("history", "run_changes", "fetched_bars"),
         ("quality", "frozen_price_runs", "raw_prices"),
+        ("history", "performance_as_known", "fetched_bars"),
     ],
 )
 def test_sorts_get_a_task_for_each_share_of_the_rows(spark, odd_dir, monkeypatch, package, name, table):
