@@ -27,12 +27,13 @@ def exact_duplicates(
     lanes: int = 64,
     fan_in: int = 4,
     run_length: int = 4096,
+    with_checksum: bool = False,
 ) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`), the row that stays of all those with the same text.
 
-    Returns `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `checksum`. `keep` tells
-    which id stays. A round merges `fan_in` runs: 2 gives the plain binomial tree, and 4 takes two
-    of its steps with one shuffle. `run_length` is the usual number of entries of a fully merged run.
+    Returns `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and, if asked for, `checksum`.
+    `keep` tells which id stays. A round merges `fan_in` runs: 2 gives the plain binomial tree, and 4
+    takes two of its steps with one shuffle. `run_length` is the usual number of entries of a fully merged run.
 
     At every level, entries with one digest are merged only if their length and an independent
     checksum agree too. At the end the texts of all copies are compared byte for byte, and
@@ -71,13 +72,13 @@ def exact_duplicates(
         F.coalesce("copies", F.lit(1)).alias("group_size"),
         F.equal_null("doc_id", keep_id).alias("kept"),
         F.lower(F.hex("fingerprint.sha256")).alias("text_sha256"),
-        "fingerprint.checksum",
+        *(["fingerprint.checksum"] if with_checksum else []),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
     """Exactly one row of `docs`, with all its columns, for each distinct text, even if ids are null or repeated."""
-    copies = exact_duplicates(docs, keep).where(F.col("group_size") > 1)
+    copies = exact_duplicates(docs, keep, with_checksum=True).where(F.col("group_size") > 1)
     return kept_rows(docs, copies.withColumn("row_key", row_key(F.col("doc_id"), F.col("checksum"))))
 
 
