@@ -25,6 +25,7 @@ from barhouse.sources.tables import small_frame
 from barhouse.storage.files import Folder
 from barhouse.storage.objects import ObjectWriter, arrow_location, write_objects
 from barhouse.storage.scratch import materialise
+from barhouse.storage.walk import walk_objects
 from barhouse.storage.warehouse import Warehouse
 
 CHUNK_CHARACTERS = 1 << 23
@@ -49,7 +50,7 @@ class LandingZone:
 
     def objects(self) -> DataFrame:
         """All files, as the audits take them."""
-        return read_landing_folder(self._spark, self.location)
+        return walk_objects(self._spark, self.location, "raw")
 
     def records(self, run_date: date | None = None, columns: str = RECORD_COLUMNS) -> DataFrame:
         """The combined records of one run or of all, as the given `columns`, with `object_key` and `run_date`."""
