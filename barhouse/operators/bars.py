@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.prices import price_ratio
 from barhouse.functions.windows import previous
-from barhouse.operators.tasks import in_bounded_tasks
+from barhouse.operators.joins import broadcast_if_small
+from barhouse.operators.large_groups import MAX_GROUP_ROWS
+from barhouse.operators.tasks import fills_cores, in_bounded_tasks
 
 BAR_KEY = ["symbol", "price_date"]
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -77,9 +79,24 @@ def daily_bars(rows: DataFrame, *values: str) -> DataFrame:
     """The winning usable row of each symbol and date.
 
     Name the `values` that are needed to leave later tie-breakers out of the scan and the shuffle:
-    they cannot change the winner's earlier columns. The rows are counted first, and the bars of a large
-    table come partitioned by symbol, in tasks of a bounded size.
+    they cannot change the winner's earlier columns. Picking winners sorts all rows of a task, so a large
+    table is first partitioned by symbol, in tasks of a bounded size. Windows by symbol share that sort.
     """
-    last_needed = max(map(PRECEDENCE.index, values or PRECEDENCE))
-    bars = greatest_per_key(usable_rows(rows), BAR_KEY, PRECEDENCE[: last_needed + 1])
-    return in_bounded_tasks(bars, rows.count(), "symbol")
+    by = PRECEDENCE[: max(map(PRECEDENCE.index, values or PRECEDENCE)) + 1]
+    reports, count = usable_rows(rows).select(*BAR_KEY, *by), rows.count()
+    if fills_cores(rows.sparkSession, count):
+        reports = in_bounded_tasks(_with_large_symbols_reduced(reports, by), count, "symbol")
+    return greatest_per_key(reports, BAR_KEY, by)
+
+
+def _with_large_symbols_reduced(reports: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same reports, but only the winning ones of any symbol that has too many for one task."""
+    large = reports.groupBy("symbol").count().where(F.col("count") > MAX_GROUP_ROWS)
+    (count,) = large.agg(F.sum("count")).first()
+    if not count:
+        return reports
+    symbols = broadcast_if_small(large.select("symbol"))
+    # With the task that read a row among the keys, not even exact copies all meet in one task.
+    keys = [*reports.columns, F.spark_partition_id()]
+    scattered = in_bounded_tasks(reports.join(symbols, "symbol", "left_semi"), count, *keys)
+    return reports.join(symbols, "symbol", "left_anti").unionByName(greatest_per_key(scattered, BAR_KEY, by))

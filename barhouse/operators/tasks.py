@@ -6,7 +6,7 @@ gets millions of them, and holds them all in each of its sorts.
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ROWS_PER_TASK = 300_000
 
@@ -21,9 +21,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def in_bounded_tasks(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+def fills_cores(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows fill more tasks than run at once."""
+    return slices(rows) > cores(spark)
+
+
+def in_bounded_tasks(frame: DataFrame, rows: int, *keys: str | Column) -> DataFrame:
     """Partition a frame of at most `rows` rows by `keys`. Windows and groups within those keys share this shuffle.
 
     A frame that cannot fill every core is left to Spark.
     """
-    return frame.repartition(slices(rows), *keys) if slices(rows) > cores(frame.sparkSession) else frame
+    return frame.repartition(slices(rows), *keys) if fills_cores(frame.sparkSession, rows) else frame

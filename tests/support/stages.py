@@ -19,6 +19,12 @@ def tasks_by_symbol(plan: str) -> list[int]:
     return list(map(int, re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\), REPARTITION_BY_NUM", plan)))
 
 
+def feeders(plan: str, step: str) -> list[str]:
+    """For each step that matches the pattern, the shuffle or scan that gives its tasks their rows."""
+    source = re.compile(r"\b(Exchange|FileScan|Scan|Range) .*")
+    return [source.search(plan, found.end())[0] for found in re.finditer(step, plan)]
+
+
 def plans_saved(monkeypatch, work: Callable[[], object], table: str) -> list[str]:
     """The plan of each frame that `work` writes to a table."""
     plans, save = [], DataFrameWriter.save
