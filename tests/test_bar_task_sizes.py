@@ -17,6 +17,7 @@ SORT_BY_SYMBOL = r"Sort \[symbol#"
     ("package", "query"),
     [
         ("analytics", analytics.top_movers),
+        ("analytics", analytics.week_52_breakouts),
     ],
 )
 def test_no_report_is_sorted_before_it_lies_in_a_bounded_task(spark, odd_dir, monkeypatch, package, query):
