@@ -6,6 +6,7 @@ import pytest
 
 from barhouse.analytics import queries as analytics
 from barhouse.operators import bars, tasks
+from barhouse.quality import queries as quality
 from barhouse.sources.tables import read_table
 from tests.support.frames import MORNING, assert_same_rows, bar, by_sql, read_rows, write_tables
 from tests.support.stages import feeders, plan_of
@@ -18,6 +19,7 @@ SORT_BY_SYMBOL = r"Sort \[symbol#"
     [
         ("analytics", analytics.top_movers),
         ("analytics", analytics.week_52_breakouts),
+        ("quality", quality.frozen_price_runs),
     ],
 )
 def test_no_report_is_sorted_before_it_lies_in_a_bounded_task(spark, odd_dir, monkeypatch, package, query):
