@@ -18,6 +18,8 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.tasks import fills_cores, in_bounded_tasks
+
 KEY_TESTS = files("barhouse.models") / "declarations" / "keys.toml"
 STRICT_TESTS = files("barhouse.models") / "declarations" / "strict.toml"
 
@@ -94,7 +96,7 @@ def _check(test: Declaration, models: Mapping[str, DataFrame], tables: Mapping[s
 
 def _by_value(test: Declaration, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Judge each distinct value once, so that a frequent one is no hot key."""
-    values = tables[test.model].groupBy(*test.columns).agg(F.count("*").alias("occurrences"))
+    values = _occurrences(tables[test.model], test.columns)
     value, occurrences = F.col(test.columns[0]), F.col("occurrences")
     if test.test == "unique":
         failures = (occurrences > 1).cast("BIGINT")
@@ -102,7 +104,8 @@ def _by_value(test: Declaration, tables: Mapping[str, DataFrame]) -> DataFrame:
         failures = (~value.isin(test.argument)).cast("BIGINT")
     else:
         table, _, column = test.argument.partition(".")
-        known = tables[table].select(F.col(column).alias("known_value")).distinct()
+        listed = tables[table].select(F.col(column).alias("known_value"))
+        known = _occurrences(listed, listed.columns).drop("occurrences")
         values = values.join(known, value == F.col("known_value"), "left")
         failures = F.when(F.isnull("known_value"), occurrences)
     complete = reduce(lambda so_far, column: so_far & F.isnotnull(column), test.columns, F.lit(True))
@@ -110,6 +113,21 @@ def _by_value(test: Declaration, tables: Mapping[str, DataFrame]) -> DataFrame:
     return values.agg(result.alias("result")).select("result.*")
 
 
+def _occurrences(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct value of `columns`, with the number of its `occurrences`.
+
+    A task holds every value that it counts, so many values are counted in tasks of a bounded size:
+    first apart for each task that read them, which keeps a frequent one spread out, and then in all.
+    """
+    tally = F.count("*").alias("occurrences")
+    count, distinct = rows.agg(tally, F.approx_count_distinct(F.xxhash64(*columns))).first()
+    if not fills_cores(rows.sparkSession, distinct):
+        return rows.groupBy(*columns).agg(tally)
+    values = rows.select(*columns, F.spark_partition_id().alias("reading_task"))
+    parts = in_bounded_tasks(values, count, *values.columns).groupBy(*values.columns).agg(tally)
+    return in_bounded_tasks(parts, count, *columns).groupBy(*columns).agg(F.sum("occurrences").alias("occurrences"))
+
+
 def _result(test: Declaration, rows_tested: Column, failures: Column) -> Column:
     return F.struct(
         F.lit(test.model).alias("model"),
