@@ -39,6 +39,7 @@ TABLES = (
     incremental.LIVE_SUMMARY,
     incremental.LIVE_PERFORMANCE,
     incremental.YEARLY_TALLIES,
+    incremental.YEARS_BY_RUN,
     versions.BAR_VERSIONS,
     landing.BAR_LOG,
     landing.RESPONSE_LEDGER,

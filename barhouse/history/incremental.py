@@ -8,7 +8,7 @@ replaced bar leaves no trace.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.history.merge import PRICE_HISTORY, merge_rows, pending_runs, rows_of, with_month
+from barhouse.history.merge import PRICE_HISTORY, merge_rows, pending_runs, rows_of, sizes_by_run, with_month
 from barhouse.models.performance import MART_PERFORMANCE, TALLY_COLUMNS, performance_from_tallies, tallies
 from barhouse.models.summary import TREND_COLUMNS, YEAR_ROWS, with_bar_trends
 from barhouse.operators.bars import BAR_KEY, usable_rows
@@ -17,6 +17,7 @@ from barhouse.operators.tasks import in_bounded_tasks
 from barhouse.sources.tables import PRICE_COLUMNS
 from barhouse.storage.scratch import materialise
 from barhouse.storage.table import TableSpec
+from barhouse.storage.upserts import PartSizes
 from barhouse.storage.warehouse import Warehouse
 
 LIVE_SUMMARY = TableSpec(
@@ -27,6 +28,7 @@ LIVE_SUMMARY = TableSpec(
 )
 LIVE_PERFORMANCE = TableSpec("live_performance", MART_PERFORMANCE.columns, bucketed=True)
 YEARLY_TALLIES = TableSpec("yearly_tallies", f"{TALLY_COLUMNS}, price_year INT", ("price_year",), bucketed=True)
+YEARS_BY_RUN = TableSpec("years_by_run", "symbol STRING, price_year INT, run_date DATE", ("run_date",))
 
 # A symbol that trades on most days has a year's rows within so many months.
 LOOKBACK_MONTHS = 13
@@ -68,14 +70,17 @@ def start_performance(warehouse: Warehouse) -> None:
         mart.replace(performance_from_tallies(warehouse.store(YEARLY_TALLIES, by_year)))
 
 
-def refresh_performance(warehouse: Warehouse, fetched: DataFrame, **notes) -> None:
+def refresh_performance(
+    warehouse: Warehouse, fetched: DataFrame, sizes: PartSizes | None = None, reported: DataFrame | None = None, **notes
+) -> None:
     """Merge fetched rows into the history, and upsert the lines of the symbols that they touch.
 
     Tallies are kept per symbol and year, and only those that the rows report on are counted again.
+    Given the `sizes` of the rows and the symbols and years `reported` on, only the merge reads them.
     """
-    merge_rows(warehouse, fetched)
+    merge_rows(warehouse, fetched, sizes)
     year = F.year("price_date").alias("price_year")
-    touched = broadcast_if_small(usable_rows(fetched).select("symbol", year).distinct())
+    touched = broadcast_if_small(_reported_years(fetched) if reported is None else reported)
     years, buckets = touched.agg(F.collect_set("price_year")).first()[0], warehouse.buckets_of(touched)
     history, by_year = warehouse.table(PRICE_HISTORY), warehouse.table(YEARLY_TALLIES)
     bars = history.read([month for month in history.partitions() if int(month) // 100 in years], buckets)
@@ -87,9 +92,23 @@ def refresh_performance(warehouse: Warehouse, fetched: DataFrame, **notes) -> No
 
 
 def refresh_performance_by_run(warehouse: Warehouse, fetched: DataFrame) -> None:
-    """Apply, one at a time, the runs that the performance mart has not taken in."""
-    for run in pending_runs(warehouse.table(LIVE_PERFORMANCE), fetched):
-        refresh_performance(warehouse, run.rows, **run.notes)
+    """Apply, one at a time, the runs that the performance mart has not taken in.
+
+    Reading one run may take a scan of all, so what each run touches is found for all of them beforehand.
+    """
+    runs = pending_runs(warehouse.table(LIVE_PERFORMANCE), fetched)
+    if not runs:
+        return
+    pending, years_by_run = rows_of(runs, fetched), Warehouse.scratch(warehouse.spark).table(YEARS_BY_RUN)
+    sizes = sizes_by_run(warehouse, pending)
+    years_by_run.replace(_reported_years(pending, "run_date").hint("rebalance", F.col("run_date")))
+    for run in runs:
+        reported = years_by_run.read([run.run_date]).drop("run_date")
+        refresh_performance(warehouse, run.rows, sizes[run.run_date], reported, **run.notes)
+
+
+def _reported_years(fetched: DataFrame, *keys: str) -> DataFrame:
+    return usable_rows(fetched).select(*keys, "symbol", F.year("price_date").alias("price_year")).distinct()
 
 
 def _with_trends(bars: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The winner of a key is the greatest of all its reports, so runs may be merged tw
 The table is divided by month and symbol bucket, and a merge rewrites only the parts that it changes.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from barhouse.operators.bars import BAR_KEY, BAR_VALUES, PRECEDENCE, greatest_per_key, unusable_rows, usable_rows
 from barhouse.sources.tables import BAR_COLUMNS, SCHEMAS
 from barhouse.storage.table import Table, TableSpec
+from barhouse.storage.upserts import PartSizes
 from barhouse.storage.warehouse import Warehouse
 
 PRICE_HISTORY = TableSpec("price_history", f"{BAR_COLUMNS}, bar_month INT", ("bar_month",), bucketed=True)
@@ -24,10 +26,11 @@ REMEMBERED_DELIVERIES = 8
 
 @dataclass(frozen=True)
 class PendingRun:
-    """A run that a table lacks: its `rows`, and the `notes` that mark it and the pending runs before it as applied."""
+    """A run that a table lacks. The `notes` mark it and the pending runs before it as applied."""
 
     run_date: date
     rows: DataFrame
+    row_count: int
     notes: dict
 
 
@@ -42,18 +45,29 @@ def start_history(warehouse: Warehouse, raw: DataFrame) -> None:
         merge_rows(warehouse, raw)
 
 
-def merge_rows(warehouse: Warehouse, rows: DataFrame, **notes) -> None:
-    """Merge the usable ones of some fetched rows into the history."""
-    warehouse.table(PRICE_HISTORY).upsert(with_month(usable_rows(rows)), BAR_KEY, _winners, **notes)
+def merge_rows(warehouse: Warehouse, rows: DataFrame, sizes: PartSizes | None = None, **notes) -> None:
+    """Merge the usable ones of some fetched rows into the history. With their `sizes`, they are read only once."""
+    warehouse.table(PRICE_HISTORY).upsert(with_month(usable_rows(rows)), BAR_KEY, _winners, sizes, **notes)
+
+
+def sizes_by_run(warehouse: Warehouse, fetched: DataFrame) -> dict[date, PartSizes]:
+    """The `sizes` for merging each run, from one scan of all."""
+    return warehouse.table(PRICE_HISTORY).part_sizes(with_month(usable_rows(fetched)), F.col("run_date"), BAR_KEY)
 
 
 def merge_runs(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Merge, one at a time, the runs that the history has not taken in. Unusable rows are set aside first."""
     runs = pending_runs(warehouse.table(PRICE_HISTORY), fetched)
-    if runs:
-        warehouse.table(UNUSABLE_FETCHES).upsert(unusable_rows(rows_of(runs, fetched)), ["run_date", "record_id"])
+    if not runs:
+        return
+    pending = rows_of(runs, fetched)
+    sizes = sizes_by_run(warehouse, pending)
+    # Whatever a run does not merge is unusable, so those rows need no count of their own.
+    rest = {str(run.run_date): run.row_count - sizes[run.run_date].rows.total() for run in runs}
+    unusable = PartSizes(Counter({part: count for part, count in rest.items() if count}))
+    warehouse.table(UNUSABLE_FETCHES).upsert(unusable_rows(pending), ["run_date", "record_id"], sizes=unusable)
     for run in runs:
-        merge_rows(warehouse, run.rows, **run.notes)
+        merge_rows(warehouse, run.rows, sizes[run.run_date], **run.notes)
 
 
 def pending_runs(table: Table, fetched: DataFrame) -> list[PendingRun]:
@@ -64,11 +78,11 @@ def pending_runs(table: Table, fetched: DataFrame) -> list[PendingRun]:
     """
     digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("record_id").cast("DECIMAL(38,0)")))
     applied, pending = table.notes().get("runs", {}), []
-    for run_date, delivery in sorted(fetched.groupBy("run_date").agg(digest).collect()):
+    for run_date, count, delivery in sorted(fetched.groupBy("run_date").agg(F.count("*"), digest).collect()):
         earlier = applied.get(run_date.isoformat(), [])
         if delivery not in earlier:
             applied = applied | {run_date.isoformat(): [*earlier, delivery][-REMEMBERED_DELIVERIES:]}
-            pending.append(PendingRun(run_date, fetched.where(F.col("run_date") == run_date), {"runs": applied}))
+            pending.append(PendingRun(run_date, fetched.where(F.col("run_date") == run_date), count, {"runs": applied}))
     return pending
 
 

@@ -13,13 +13,13 @@ from pathlib import PurePosixPath
 from typing import TYPE_CHECKING
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.storage import upserts
 from barhouse.storage.files import Document, Folder
-from barhouse.storage.upserts import Reduce
+from barhouse.storage.upserts import PartSizes, Reduce
 
 if TYPE_CHECKING:
     from barhouse.storage.warehouse import Warehouse
@@ -148,29 +148,38 @@ class Table:
         rows.write.save("/".join([self.location, *path]), self.spec.file_format, **_WRITE_OPTIONS)
         self._swap(version, folders, ["/".join(path[:2])], {})
 
-    def upsert(self, rows: DataFrame, keys: list[str], reduce: Reduce | None = None, **notes) -> DataFrame:
+    def part_sizes(self, rows: DataFrame, batch: Column, keys: Sequence[str] = ()) -> dict[object, PartSizes]:
+        """The `sizes` for an upsert of each value of `batch`, from one scan. Give the `keys` if it is to reduce."""
+        incoming, columns = self._with_parts(rows)
+        return upserts.part_sizes(incoming, columns, batch, keys)
+
+    def upsert(
+        self, rows: DataFrame, keys: list[str], reduce: Reduce | None = None, sizes: PartSizes | None = None, **notes
+    ) -> DataFrame:
         """Put `rows` in place of any stored ones with the same non-null `keys`, which must settle a row's part.
 
-        With `reduce`, a key's stored and incoming rows are combined instead. `rows` is read twice and
-        must be the same both times. The parts that it reaches are merged in one shuffle, and those
-        in which a row is new or differs replace the stored ones. Returns those rows, each marked
-        `is_new` or not.
+        With `reduce`, a key's stored and incoming rows are combined instead. `rows` is counted first,
+        unless its `sizes` are given, and must not change once counted. The parts that it reaches are
+        merged in one shuffle, and those in which a row is new or differs replace the stored ones.
+        Returns those rows, each marked `is_new` or not.
         """
         version = self._contents.version()
         incoming, columns = self._with_parts(rows if reduce else self._conformed(rows))
-        sizes, has_hot_key = upserts.part_sizes(incoming, columns, keys)
-        old, new = [folder for folder in self._folders(version) if _part(folder) in sizes], []
-        if sizes:
+        if sizes is None:
+            sizes = self.part_sizes(incoming, F.lit("all"), keys if reduce else ())["all"]
+        reached = sizes.rows.copy()
+        old, new = [folder for folder in self._folders(version) if _part(folder) in reached], []
+        if reached:
             stored, _ = self._with_parts(self._scan(old))
             if old:
                 counts = stored.groupBy(*columns).count().select(upserts.part_name(columns), "count")
-                sizes.update(dict(counts.collect()))
-            if reduce and has_hot_key:
+                reached.update(dict(counts.collect()))
+            if reduce and sizes.has_hot_key:
                 incoming = reduce(incoming, list(dict.fromkeys([*keys, *columns])))
             both = stored.withColumn("is_stored", F.lit(True)).unionByName(
                 incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
             )
-            both, group = upserts.in_cells(both, columns, keys, sizes), list(dict.fromkeys([*columns, *keys, "cell"]))
+            both, group = upserts.in_cells(both, columns, keys, reached), list(dict.fromkeys([*columns, *keys, "cell"]))
             values = F.struct(*(name for name in self._schema.names if name not in group))
             merged = upserts.combined(both, group, values, reduce) if reduce else upserts.replaced(both, group, values)
             extras = [merged.schema[name] for name in (*columns, "is_new") if name not in self._schema.names]

@@ -3,8 +3,9 @@
 A row's part is the folder that it is stored in, and `columns` are those that tell it.
 """
 
-from collections import Counter
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,31 @@ Reduce = Callable[..., DataFrame]
 _KEY_CLASSES = 64
 
 
+@dataclass
+class PartSizes:
+    """The number of incoming `rows` in each part, and whether one key may have more than a task should get."""
+
+    rows: Counter = field(default_factory=Counter)
+    has_hot_key: bool = False
+
+
 def part_name(columns: list[str]) -> Column:
     """A row's part as text, such as 202506/3."""
     return F.concat_ws("/", *columns).alias("part")
 
 
-def part_sizes(rows: DataFrame, columns: list[str], keys: list[str]) -> tuple[Counter, bool]:
-    """The number of rows in each part, and whether one key may have more of them than a task should get."""
-    classes = rows.groupBy(*columns, F.pmod(F.xxhash64(*keys), _KEY_CLASSES)).count()
-    parts = classes.groupBy(part_name(columns)).agg(F.sum("count"), F.max("count")).collect()
-    return Counter({part: size for part, size, _ in parts}), any(slices(most) > 1 for *_, most in parts)
+def part_sizes(rows: DataFrame, columns: list[str], batch: Column, keys: Sequence[str]) -> dict[object, PartSizes]:
+    """The sizes for each value of `batch`, empty for a value without rows. Hot keys are sought only among `keys`."""
+    if keys:
+        classes = rows.groupBy(batch.alias("batch"), *columns, F.pmod(F.xxhash64(*keys), _KEY_CLASSES)).count()
+        parts = classes.groupBy("batch", *columns).agg(F.sum("count").alias("count"), F.max("count").alias("most"))
+    else:
+        parts = rows.groupBy(batch.alias("batch"), *columns).count().withColumn("most", F.lit(0))
+    sizes = defaultdict(PartSizes)
+    for value, part, size, most in parts.select("batch", part_name(columns), "count", "most").collect():
+        sizes[value].rows[part] = size
+        sizes[value].has_hot_key |= slices(most) > 1
+    return sizes
 
 
 def in_cells(rows: DataFrame, columns: list[str], keys: list[str], sizes: Counter) -> DataFrame:

@@ -6,10 +6,10 @@ import hypothesis
 import pytest
 
 from barhouse.session import build_session
-from barhouse.sources.tables import SCHEMAS
+from barhouse.sources.tables import SCHEMAS, read_table
 from barhouse.storage.warehouse import Warehouse
-from tests.support.frames import write_tables
-from tests.support.odd_market import odd_tables
+from tests.support.frames import bar, write_tables
+from tests.support.odd_market import RUNS, odd_tables
 
 # Generated examples are the same in every run, and a busy machine fails none of them.
 hypothesis.settings.register_profile(
@@ -60,6 +60,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), symbol_buckets=3)
 
 
+@pytest.fixture
+def three_runs(spark, tmp_path):
+    """One file with a repeated correction, a run of unusable rows alone, and a bar with a blank symbol and no open."""
+    # The damaged rows are made up for the tests.
+    rows = [
+        *[bar(" ace", 1, 20, record_id=1, run_date=RUNS[0])] * 2,
+        *[bar(None, 1, record_id=2, run_date=RUNS[1])] * 2,
+        bar("ACE", None, record_id=3, run_date=RUNS[1]),
+        bar(" ", 400, 30, open_price=None, record_id=4, run_date=RUNS[2]),
+        bar("BOLT", 0, 99, volume=None, record_id=5, run_date=RUNS[2]),
+    ]
+    return read_table(spark, write_tables(tmp_path / "inputs", {"fetched_bars": rows}), "fetched_bars")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -4,8 +4,9 @@ import re
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -25,6 +26,23 @@ def feeders(plan: str, step: str) -> list[str]:
     return [source.search(plan, found.end())[0] for found in re.finditer(step, plan)]
 
 
+def scans_of(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The locations that `work` scans, each once for every statement that reads it."""
+    context, label = spark.sparkContext, uuid4().hex
+    context.setJobDescription(label)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        work()
+    finally:
+        context.setJobDescription(None)
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    statements = spark._jsparkSession.sharedState().statusStore().executionsList()
+    statements = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(statements)
+    plans = [statement.physicalPlanDescription() for statement in statements if statement.description() == label]
+    return [scan for plan in plans for scan in set(re.findall(r"Location: .*", plan))]
+
+
 def plans_saved(monkeypatch, work: Callable[[], object], table: str) -> list[str]:
     """The plan of each frame that `work` writes to a table."""
     plans, save = [], DataFrameWriter.save

@@ -4,7 +4,7 @@ from barhouse.history import incremental, merge
 from barhouse.models.performance import tallies
 from barhouse.operators import joins
 from tests.support.frames import bar, frame
-from tests.support.stages import plan_of
+from tests.support.stages import plan_of, scans_of
 
 
 def test_bars_are_tallied_where_they_are_read(spark, warehouse, monkeypatch, configure):
@@ -24,3 +24,17 @@ def test_bars_are_tallied_where_they_are_read(spark, warehouse, monkeypatch, con
     assert ["Exchange" in plan for plan in plans] == [False]
     mart = warehouse.table(incremental.LIVE_PERFORMANCE).read()
     assert sorted(mart.select("symbol", "avg_close_price").collect()) == [("ACE", 15), ("BOLT", 10)]
+
+
+def test_each_run_adds_one_scan_of_the_fetched_rows(spark, warehouse, three_runs):
+    merge.start_history(warehouse, frame(spark, "raw_prices", [bar("ACE", 0), bar("ACE", 1), bar("BOLT", 0)]))
+    incremental.start_performance(warehouse)
+    incremental.refresh_performance_by_run(warehouse, three_runs.limit(0))
+    scans = scans_of(spark, lambda: incremental.refresh_performance_by_run(warehouse, three_runs))
+
+    mart = warehouse.table(incremental.LIVE_PERFORMANCE)
+    lines = mart.read().select("symbol", "total_trading_days", "avg_close_price").collect()
+    assert sorted(lines) == [("", 1, 30), ("ACE", 2, 15), ("BOLT", 1, 10)]
+    assert len(mart.notes()["runs"]) == 3
+    # One scan each for the deliveries, sizes and years of all runs, and one for each run with bars to merge.
+    assert sum("fetched_bars.parquet" in scan for scan in scans) == 3 + 2

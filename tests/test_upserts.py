@@ -8,6 +8,7 @@ from barhouse.history.merge import PRICE_HISTORY
 from barhouse.operators import tasks
 from barhouse.operators.bars import daily_bars
 from tests.support.frames import MORNING, assert_same_rows, bar, frame
+from tests.support.odd_market import RUNS
 from tests.support.stages import plans_saved
 
 
@@ -33,3 +34,13 @@ def test_large_parts_and_hot_keys_are_shared_among_tasks(spark, warehouse, monke
     history, expected = warehouse.table(PRICE_HISTORY).read(), daily_bars(frame(spark, "raw_prices", stored + polls))
     assert_same_rows(history.select(*expected.columns), expected)
     assert len(history.inputFiles()) > 1
+
+
+def test_runs_that_are_sized_together_keep_their_own_sizes_and_hot_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    polls = [bar("ACE", 3, run_date=RUNS[0])] * 11
+    others = [bar("ACE", 3, run_date=RUNS[1]), bar("ACE", 40, run_date=RUNS[1]), bar(None, 3, run_date=RUNS[2])]
+    sizes = merge.sizes_by_run(warehouse, frame(spark, "fetched_bars", polls + others))
+
+    found = [(list(sizes[run].rows.values()), sizes[run].has_hot_key) for run in RUNS[:3]]
+    assert found == [([11], True), ([1, 1], False), ([], False)]
