@@ -92,14 +92,22 @@ def rows_of(runs: list[PendingRun], fetched: DataFrame) -> DataFrame:
 
 
 def history_since_start(warehouse: Warehouse) -> DataFrame:
-    """The history, each bar marked as inserted, updated or unchanged since the table was first written."""
+    """The history, each bar marked as inserted, updated or unchanged since the table was first written.
+
+    A month that still lies in its first folders is unchanged, so only the others are compared.
+    """
     history = warehouse.table(PRICE_HISTORY)
-    start = history.read(version=1).select(*BAR_KEY, *(F.col(name).alias(f"first_{name}") for name in BAR_VALUES))
+    first, now = history.folders_by_partition(version=1), history.folders_by_partition()
+    rewritten = [month for month in now if now[month] != first.get(month)]
+    first_values = [F.col(name).alias(f"first_{name}") for name in BAR_VALUES]
+    start = history.read(rewritten, version=1).select(*BAR_KEY, *first_values)
     same = F.struct(*BAR_VALUES) == F.struct(*(F.col(f"first_{name}").alias(name) for name in BAR_VALUES))
     # Every stored bar has a close.
     action = F.when(F.isnull("first_close_price"), "inserted").when(same, "unchanged").otherwise("updated")
-    compared = history.read().join(start, BAR_KEY, "left")
-    return compared.select(*BAR_KEY, *BAR_VALUES, "fetched_at", action.alias("action"))
+    columns = [*BAR_KEY, *BAR_VALUES, "fetched_at"]
+    compared = history.read(rewritten).join(start, BAR_KEY, "left").select(*columns, action.alias("action"))
+    untouched = history.read({*now} - {*rewritten}).select(*columns, F.lit("unchanged").alias("action"))
+    return compared.unionByName(untouched)
 
 
 def _winners(reports: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:

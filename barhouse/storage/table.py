@@ -77,10 +77,10 @@ class Table:
         """The stored values of the first partition column, as text."""
         return sorted(self.folders_by_partition())
 
-    def folders_by_partition(self) -> dict[str, list[str]]:
+    def folders_by_partition(self, version: int | None = None) -> dict[str, list[str]]:
         """The folders below `location` that hold each of those values, oldest first."""
         grouped = {}
-        for folder in self._folders():
+        for folder in self._folders(version):
             grouped.setdefault(_labels(folder)[self.spec.partition_by[0]], []).append(folder)
         return grouped
 

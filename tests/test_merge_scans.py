@@ -17,3 +17,15 @@ def test_each_run_adds_one_scan_of_the_fetched_rows(spark, warehouse, three_runs
     assert sorted(set_aside) == [(2, "null_symbol"), (2, "null_symbol"), (3, "null_date"), (5, "bad_volume")]
     # One scan each for the deliveries, sizes and unusable rows of all runs, and one for each run with bars to merge.
     assert sum("fetched_bars.parquet" in scan for scan in scans) == 3 + 2
+
+
+def test_a_month_that_was_never_rewritten_is_not_compared_with_itself(spark, warehouse):
+    stored = [bar("ACE", 0), bar("ACE", 40, open_price=None), bar("ACE", 41, open_price=None)]
+    merge.start_history(warehouse, frame(spark, "raw_prices", stored))
+    merge.merge_rows(warehouse, frame(spark, "raw_prices", [bar("ACE", 40), bar("ACE", 70)]))
+    (january,) = warehouse.table(PRICE_HISTORY).folders_by_partition()["202401"]
+    bars = []
+    scans = scans_of(spark, lambda: bars.extend(merge.history_since_start(warehouse).collect()))
+
+    assert [row.action for row in sorted(bars)] == ["unchanged", "updated", "unchanged", "inserted"]
+    assert [scan.endswith(f"{january}]") for scan in scans if january in scan] == [True]
