mart_summary_incremental: count the bars in reach once

Symptom: A refresh scanned the recent history and joined it to the touched symbols four times.
Evidence: Three of those passes only counted: to find symbols that need older bars, to size the windows, and to size the upsert. They read 766,500 of the query's 4,686,881 rows.
Fix: Count the bars once by symbol and month, and take all three answers from those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 1245 s, shuffle 5.91 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.84 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9024 -> 5079 s, shuffle 41.13 -> 40.77 GB, spill 0.00 -> 0.00 GB, read 24.34 -> 23.72 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2180 -> 1275 s, shuffle 5.94 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.89 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -38,7 +38,8 @@ def start_summary(warehouse: Warehouse) -> None:
     """Write the summary of the stored history, unless there is one already."""
     summary = warehouse.table(LIVE_SUMMARY)
     if not summary.exists():
-        summary.replace(_with_trends(warehouse.table(PRICE_HISTORY).read()))
+        bars = warehouse.table(PRICE_HISTORY).read()
+        summary.replace(_with_trends(bars, bars.count()))
 
 
 def refresh_summary(warehouse: Warehouse, fetched: DataFrame, **notes) -> DataFrame:
@@ -49,8 +50,12 @@ def refresh_summary(warehouse: Warehouse, fetched: DataFrame, **notes) -> DataFr
     """
     merge_rows(warehouse, fetched)
     touched = broadcast_if_small(usable_rows(fetched).groupBy("symbol").agg(F.min("price_date").alias("since")))
-    due = _with_trends(_bars_in_reach(warehouse, touched)).where("price_date >= since")
-    changes = warehouse.table(LIVE_SUMMARY).upsert(due, BAR_KEY, **notes)
+    bars, counts = _bars_in_reach(warehouse, touched)
+    # Each bar that is due gives one summary row, so the counts of the bars size both the windows and the upsert.
+    summary, is_due = warehouse.table(LIVE_SUMMARY), F.isnotnull("bar_month")
+    sizes = summary.part_sizes(counts, is_due, weight=F.col("count"))
+    due = _with_trends(bars, sum(size.rows.total() for size in sizes.values())).where("price_date >= since")
+    changes = summary.upsert(due, BAR_KEY, sizes=sizes[True], **notes)
     action = F.when(F.col("is_new"), "inserted").otherwise("updated")
     return changes.withColumn("action", action).drop("bar_month", "is_new")
 
@@ -111,23 +116,33 @@ def _reported_years(fetched: DataFrame, *keys: str) -> DataFrame:
     return usable_rows(fetched).select(*keys, "symbol", F.year("price_date").alias("price_year")).distinct()
 
 
-def _with_trends(bars: DataFrame) -> DataFrame:
-    return with_bar_trends(in_bounded_tasks(bars, bars.count(), "symbol"))
+def _with_trends(bars: DataFrame, count: int) -> DataFrame:
+    return with_bar_trends(in_bounded_tasks(bars, count, "symbol"))
 
 
-def _bars_in_reach(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+def _bars_in_reach(warehouse: Warehouse, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each touched symbol's bars from its date `since` on, and at least the 251 before them that its windows need.
 
     Months long past are searched only for the symbols that have too few bars after them.
+    Returns the bars and their `_bar_counts`.
     """
-    history, earlier = warehouse.table(PRICE_HISTORY), F.col("price_date") < F.col("since")
+    history = warehouse.table(PRICE_HISTORY)
     start = with_month(touched.agg(F.add_months(F.min("since"), -LOOKBACK_MONTHS).alias("price_date")))
     first_month, months = start.first().bar_month, history.partitions()
     distant = [month for month in months if first_month is None or int(month) < first_month]
     bars = history.read({*months} - {*distant}, warehouse.buckets_of(touched)).join(touched, "symbol")
+    counts = _bar_counts(bars)
     if distant:
-        served = bars.where(earlier).groupBy("symbol").count().where(F.col("count") >= YEAR_ROWS - 1)
+        counts = materialise(counts)
+        served = counts.where(F.isnull("bar_month") & (F.col("count") >= YEAR_ROWS - 1))
         short = broadcast_if_small(touched.join(served, "symbol", "left_anti"))
         if not short.isEmpty():
-            return bars.unionByName(history.read(distant, warehouse.buckets_of(short)).join(short, "symbol"))
-    return bars
+            older = history.read(distant, warehouse.buckets_of(short)).join(short, "symbol")
+            return bars.unionByName(older), counts.unionByName(_bar_counts(older))
+    return bars, counts
+
+
+def _bar_counts(bars: DataFrame) -> DataFrame:
+    """Each symbol's `count` of bars by `bar_month` from its date `since` on, and of all before under a null month."""
+    month = F.when(F.col("price_date") >= F.col("since"), F.col("bar_month"))
+    return bars.groupBy("symbol", month.alias("bar_month")).count()

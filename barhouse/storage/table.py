@@ -148,10 +148,15 @@ class Table:
         rows.write.save("/".join([self.location, *path]), self.spec.file_format, **_WRITE_OPTIONS)
         self._swap(version, folders, ["/".join(path[:2])], {})
 
-    def part_sizes(self, rows: DataFrame, batch: Column, keys: Sequence[str] = ()) -> dict[object, PartSizes]:
-        """The `sizes` for an upsert of each value of `batch`, from one scan. Give the `keys` if it is to reduce."""
+    def part_sizes(
+        self, rows: DataFrame, batch: Column, keys: Sequence[str] = (), weight: Column | int = 1
+    ) -> dict[object, PartSizes]:
+        """The `sizes` for an upsert of each value of `batch`, from one scan. Give the `keys` if it is to reduce.
+
+        Each of the `rows` stands for `weight` incoming ones.
+        """
         incoming, columns = self._with_parts(rows)
-        return upserts.part_sizes(incoming, columns, batch, keys)
+        return upserts.part_sizes(incoming, columns, batch, keys, weight)
 
     def upsert(
         self, rows: DataFrame, keys: list[str], reduce: Reduce | None = None, sizes: PartSizes | None = None, **notes

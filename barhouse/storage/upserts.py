@@ -32,13 +32,16 @@ def part_name(columns: list[str]) -> Column:
     return F.concat_ws("/", *columns).alias("part")
 
 
-def part_sizes(rows: DataFrame, columns: list[str], batch: Column, keys: Sequence[str]) -> dict[object, PartSizes]:
+def part_sizes(
+    rows: DataFrame, columns: list[str], batch: Column, keys: Sequence[str], weight: Column | int
+) -> dict[object, PartSizes]:
     """The sizes for each value of `batch`, empty for a value without rows. Hot keys are sought only among `keys`."""
+    count = F.sum(F.lit(weight)).alias("count")
     if keys:
-        classes = rows.groupBy(batch.alias("batch"), *columns, F.pmod(F.xxhash64(*keys), _KEY_CLASSES)).count()
+        classes = rows.groupBy(batch.alias("batch"), *columns, F.pmod(F.xxhash64(*keys), _KEY_CLASSES)).agg(count)
         parts = classes.groupBy("batch", *columns).agg(F.sum("count").alias("count"), F.max("count").alias("most"))
     else:
-        parts = rows.groupBy(batch.alias("batch"), *columns).count().withColumn("most", F.lit(0))
+        parts = rows.groupBy(batch.alias("batch"), *columns).agg(count).withColumn("most", F.lit(0))
     sizes = defaultdict(PartSizes)
     for value, part, size, most in parts.select("batch", part_name(columns), "count", "most").collect():
         sizes[value].rows[part] = size

@@ -4,8 +4,9 @@ import re
 
 from barhouse.history import incremental, merge
 from barhouse.history.incremental import LIVE_SUMMARY
+from barhouse.operators import tasks
 from tests.support.frames import bar, frame
-from tests.support.stages import plans_saved
+from tests.support.stages import plans_saved, scans_of, tasks_by_symbol
 
 
 def test_bars_are_shuffled_once_for_their_windows_and_once_to_be_stored(spark, warehouse, monkeypatch):
@@ -17,3 +18,25 @@ def test_bars_are_shuffled_once_for_their_windows_and_once_to_be_stored(spark, w
     assert len(re.findall(r"\bExchange\b", plan)) == 2 and "row_number" in plan
     stored = warehouse.table(LIVE_SUMMARY).read().orderBy("price_date")
     assert [row.moving_avg_7d for row in stored.collect()] == [40, 25, 20]
+
+
+def test_the_bars_in_reach_are_counted_once(spark, warehouse, three_runs):
+    merge.start_history(warehouse, frame(spark, "raw_prices", [bar("ACE", -900, 40), bar("ACE", 1), bar("ACE", 40)]))
+    incremental.start_summary(warehouse)
+    changes = []
+    scans = scans_of(spark, lambda: changes.extend(incremental.refresh_summary(warehouse, three_runs).collect()))
+
+    found = sorted((row.symbol, round(row.moving_avg_7d), row.action) for row in changes)
+    assert found == [("", 30, "inserted"), ("ACE", 23, "updated"), ("ACE", 30, "updated")]
+    # The merge takes three scans. Then the recent and the distant months are each counted once and windowed once.
+    assert sum("/price_history/" in scan for scan in scans) == 3 + 2 + 2
+
+
+def test_the_windows_are_sized_for_the_earlier_bars_too(spark, warehouse, monkeypatch):
+    days = tasks.cores(spark) + 1
+    merge.start_history(warehouse, frame(spark, "raw_prices", [bar("ACE", day) for day in range(days)]))
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    fetched = frame(spark, "raw_prices", [bar("ACE", days)])
+    (plan,) = plans_saved(monkeypatch, lambda: incremental.refresh_summary(warehouse, fetched), LIVE_SUMMARY.name)
+
+    assert tasks_by_symbol(plan) == [days + 1]
